@@ -10,6 +10,7 @@ from clipledger.session import run_side_by_side
 from clipledger.sinks.outputs import write_offline_csv, write_partition, write_table
 from clipledger.sources.offline import read_offline_csv
 from clipledger.sources.online import parse_online_lines, read_online_lines, short_lines
+from clipledger.sources.tables import table_path
 
 TYPED_TABLE = "typed_ledger"
 
@@ -21,12 +22,16 @@ def load_online(spark: SparkSession, online_paths: str | list[str], output_dir:
 
 
 def load_offline(
-    spark: SparkSession, ledger_paths: str | list[str], output_dir: str, *, multiline: bool = False
+    spark: SparkSession,
+    ledger_paths: str | list[str],
+    output_dir: str,
+    *,
+    table: str = "offline_ledger",
+    multiline: bool = False,
 ) -> JobResult:
-    """Read in-store CSV files into the all-text ledger table. No line is judged and none fails the load."""
-    ledger = read_offline_csv(spark, ledger_paths, multiline=multiline)
-    table = write_table(ledger, child(output_dir, "offline_ledger.parquet"))
-    return JobResult(table.records, {"offline_ledger": table})
+    """Read in-store CSV files into an all-text ledger table. No line is rejected and none fails the load."""
+    written = write_table(read_offline_csv(spark, ledger_paths, multiline=multiline), table_path(output_dir, table))
+    return JobResult(written.records, {table: written})
 
 
 def export_offline(ledger: DataFrame, output_dir: str) -> JobResult:
@@ -47,7 +52,7 @@ def replace_typed_month(ledger: DataFrame, output_dir: str, month: str) -> JobRe
     """Replace one month of the typed ledger by the valid rows that ``ledger`` has for it; the rest stays as it is."""
     accepted, _ = typed_ledger(ledger)
     rows = accepted.where(F.col("ledger_month") == month)
-    written = write_partition(rows, child(output_dir, f"{TYPED_TABLE}.parquet"), "ledger_month", month)
+    written = write_partition(rows, table_path(output_dir, TYPED_TABLE), "ledger_month", month)
     return JobResult(written.records, {TYPED_TABLE: written})
 
 
@@ -55,8 +60,8 @@ def _write_with_quarantine(
     accepted: DataFrame, rejected: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> JobResult:
     writers = [
-        lambda: write_table(accepted, child(output_dir, f"{name}.parquet"), partition_by=partition_by),
-        lambda: write_table(rejected, child(output_dir, f"{name}_quarantine.parquet")),
+        lambda: write_table(accepted, table_path(output_dir, name), partition_by=partition_by),
+        lambda: write_table(rejected, table_path(output_dir, f"{name}_quarantine")),
     ]
     table, quarantine = run_side_by_side(accepted.sparkSession, lambda write: write(), writers)
     return JobResult(table.records, {name: table, "quarantine": quarantine})

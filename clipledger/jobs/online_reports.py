@@ -14,6 +14,7 @@ from clipledger.operators.ordering import REPORT_LENGTH
 from clipledger.session import materialize, run_side_by_side
 from clipledger.sinks.outputs import Output, write_catalog_table, write_csv, write_lines, write_report
 from clipledger.sources.online import parse_online_lines, read_online_lines
+from clipledger.sources.tables import table_path
 
 MERCHANT_TABLE = "online_consumption_table"
 
@@ -49,7 +50,7 @@ def run_positive_ratio(spark: SparkSession, output_dir: str, table: str = MERCHA
     under ``output_dir`` are read instead.
     """
     in_catalog = spark.catalog.tableExists(table)
-    counts = spark.table(table) if in_catalog else spark.read.parquet(_table_folder(output_dir, table))
+    counts = spark.table(table) if in_catalog else spark.read.parquet(table_path(output_dir, table))
     leaders = materialize(merchants.best_ratios(counts))
     return JobResult(leaders, {"ratio_top10": _write_ratio_report(leaders, output_dir)})
 
@@ -70,7 +71,7 @@ def run_summaries(online: DataFrame, output_dir: str) -> JobResult:
 
 def save_merchant_table(online: DataFrame, output_dir: str, table: str = MERCHANT_TABLE) -> Output:
     """Save the sample counts per merchant as a catalog table whose files lie under ``output_dir``."""
-    return write_catalog_table(merchants.consumption(online), table, _table_folder(output_dir, table))
+    return write_catalog_table(merchants.consumption(online), table, table_path(output_dir, table))
 
 
 def write_usage_report(counts: DataFrame, output_dir: str) -> Output:
@@ -78,10 +79,6 @@ def write_usage_report(counts: DataFrame, output_dir: str) -> Output:
     return write_report(_usage_lines(counts), child(output_dir, "usage_top10.txt"), REPORT_LENGTH)
 
 
-def _table_folder(output_dir: str, table: str) -> str:
-    return child(output_dir, f"{table}.parquet")
-
-
 def _usage_lines(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*usage.most_used_first()).select(report_line("coupon_id", "used_count"))
 

@@ -7,6 +7,7 @@ while a new merchant or coupon is learned at once.
 """
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from clipledger.session import materialize
 from clipledger.sources.schemas import ID_COLUMNS
 
 TERMS = (*NUMERIC_FEATURES, "intercept")
+TERM_VALUES = (*NUMERIC_FEATURES, "1")
 TERM_SCHEMA = "term string, weight double, precision array<double>"
 BUCKET_SCHEMA = "bucket int, weight double, precision double"
 
@@ -59,7 +61,7 @@ class IncrementalModel:
         """Add each row's ``probability`` of redemption, its buckets, and their summed weight as ``id_effect``."""
         rows = with_defaults(features).withColumn("id_effect", F.lit(0.0))
         for column in ID_COLUMNS:
-            rows = Encoding().with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
+            rows = Encoding(id_columns=(column,)).with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
             rows = _add_effect(rows, column, self.buckets)
         return rows.withColumn("probability", _probability(self.weights))
 
@@ -101,13 +103,9 @@ def log_loss(weights: np.ndarray) -> Column:
     return F.greatest(margin, F.lit(0.0)) - F.col("label") * margin + F.log1p(F.exp(-F.abs(margin)))
 
 
-def _term_values() -> list[Column]:
-    return [*map(F.col, NUMERIC_FEATURES), F.lit(1.0)]
-
-
 def _margin(weights: np.ndarray) -> Column:
-    products = (value * float(weight) for value, weight in zip(_term_values(), weights, strict=True))
-    return sum(products, F.col("id_effect"))
+    products = (f"{value} * {weight:.17e}D" for value, weight in zip(TERM_VALUES, weights, strict=True))
+    return F.expr(" + ".join(["id_effect", *products]))
 
 
 def _probability(weights: np.ndarray) -> Column:
@@ -121,17 +119,11 @@ def _with_errors(rows: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def _loss_and_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    values, upper = _term_values(), np.triu_indices(len(TERMS))
-    loss, gradient, products = (
-        _with_errors(rows, weights)
-        .agg(
-            F.sum(log_loss(weights)),
-            F.array(*(F.sum(F.col("error") * value) for value in values)),
-            F.array(*(F.sum(F.col("variance") * values[i] * values[j]) for i, j in zip(*upper, strict=True))),
-        )
-        .first()
-    )
-    curvature = np.zeros((len(TERMS), len(TERMS)))
+    firsts = ", ".join(f"sum(error * {value})" for value in TERM_VALUES)
+    seconds = ", ".join(f"sum(variance * {a} * {b})" for a, b in combinations_with_replacement(TERM_VALUES, 2))
+    sums = [F.sum(log_loss(weights)), F.expr(f"array({firsts})"), F.expr(f"array({seconds})")]
+    loss, gradient, products = _with_errors(rows, weights).agg(*sums).first()
+    curvature, upper = np.zeros((len(TERMS), len(TERMS))), np.triu_indices(len(TERMS))
     curvature[upper] = curvature.T[upper] = products
     return loss, np.array(gradient), curvature
 

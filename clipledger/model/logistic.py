@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, ProbabilisticClassificationModel
@@ -20,6 +21,7 @@ from clipledger.sources.schemas import RECEIPT_KEY
 log = logging.getLogger(__name__)
 
 SETTINGS_FILE = "settings.json"
+MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class RedemptionModel:
 
     @classmethod
     def fit_vectors(cls, vectors: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> "RedemptionModel":
-        """Fit on rows that have their ``vector`` already. One may stand for several, counted in ``rows``.
+        """Fit on stored rows that have their ``vector`` already. One may stand for several, counted in ``rows``.
 
         Unless both labels occur there is nothing to tell apart, and the model gives every receipt the same
         smoothed rate.
@@ -60,8 +62,8 @@ class RedemptionModel:
         if "rows" not in vectors.columns:
             vectors = vectors.withColumn("rows", F.lit(1))
         count = F.col("rows")
-        sums = vectors.agg(F.sum(count), F.sum(F.when(is_redeemed(), count)), F.sum(count**2)).first()
-        rows, positives, squares = (value or 0 for value in sums)
+        sums = vectors.agg(F.count("*"), F.sum(count), F.sum(F.when(is_redeemed(), count)), F.sum(count**2)).first()
+        stored, rows, positives, squares = (value or 0 for value in sums)
         penalty = settings.penalty
         if 0 < positives < rows:
             # MLlib takes weights for reliabilities, not repeats, when it estimates the variances that scale
@@ -79,7 +81,7 @@ class RedemptionModel:
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
         )
-        return cls(settings, learner.fit(vectors), rows, positives)
+        return cls(settings, learner.fit(_sized_for_fitting(vectors, stored)), rows, positives)
 
     @property
     def saw_both_labels(self) -> bool:
@@ -128,3 +130,9 @@ def with_probability(classifier: ProbabilisticClassificationModel, vectors: Data
     """
     scored = classifier.transform(vectors, {classifier.rawPredictionCol: "", classifier.predictionCol: ""})
     return scored.withColumn("probability", F.nanvl(vector_to_array("probability")[1], F.lit(0.5))).drop("vector")
+
+
+def _sized_for_fitting(vectors: DataFrame, rows: int) -> DataFrame:
+    """Merge small partitions, because each sends a gradient of the full width in every iteration."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return vectors.coalesce(max(min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS), 1))

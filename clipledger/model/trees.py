@@ -1,8 +1,8 @@
-"""A random forest on the numeric features, as a rival to the linear model."""
+"""Gradient-boosted trees on the numeric features, as a rival to the linear model."""
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
 from clipledger.model.features import HOLDOUT_START, feature_cells, received_before
@@ -11,12 +11,12 @@ from clipledger.model.vectors import Encoding
 from clipledger.session import materialize
 
 
-def forest_holdout_scores(
-    features: DataFrame, holdout_start: date = HOLDOUT_START, *, trees: int = 40, depth: int = 7, seed: int = 42
+def boosted_holdout_scores(
+    features: DataFrame, holdout_start: date = HOLDOUT_START, *, trees: int = 15, depth: int = 3, step: float = 0.3
 ) -> DataFrame:
-    """The training receipts from ``holdout_start`` on, scored by a forest grown on the earlier ones.
+    """The training receipts from ``holdout_start`` on, scored by trees grown on the earlier ones.
 
-    The forest learns from weighted cells of equal features, so the receipts are scanned once, not per level.
+    The trees learn from weighted cells of equal features, so the receipts are scanned once, not per level.
     If they lack a label there is nothing to split on, and all rows get the same smoothed rate.
     """
     earlier, encoding = received_before(holdout_start), Encoding(id_columns=())
@@ -24,12 +24,8 @@ def forest_holdout_scores(
     if cells.select("label").distinct().count() < 2:
         classifier = RedemptionModel.fit_vectors(cells, ModelSettings(encoding)).regression
     else:
-        classifier = RandomForestClassifier(
-            featuresCol="vector",
-            weightCol="rows",
-            numTrees=trees,
-            maxDepth=depth,
-            minWeightFractionPerNode=0.002,
-            seed=seed,
-        ).fit(cells)
+        learner = GBTClassifier(
+            featuresCol="vector", weightCol="rows", maxIter=trees, maxDepth=depth, stepSize=step, seed=42
+        )
+        classifier = learner.fit(cells)
     return with_probability(classifier, encoding.with_vectors(features.where(~earlier)))

@@ -11,6 +11,9 @@ from clipledger.sources.schemas import HEADER_NAMES, ID_COLUMNS
 
 HASH_BUCKETS = 262_144
 
+# With fewer buckets MLlib would store some vectors densely.
+MIN_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -23,6 +26,10 @@ class Encoding:
     id_columns: tuple[str, ...] = ID_COLUMNS
     buckets: int = HASH_BUCKETS
 
+    def __post_init__(self) -> None:
+        if self.buckets < MIN_BUCKETS:
+            raise ValueError(f"ids need at least {MIN_BUCKETS} buckets, not {self.buckets}")
+
     @property
     def size(self) -> int:
         """The length of the vectors."""
@@ -41,8 +48,7 @@ class Encoding:
     def with_bucket(self, ids: DataFrame, id_column: Column, id_value: Column, name: str = "bucket") -> DataFrame:
         """Add the position that ``id_value`` takes as an id of the column named by ``id_column``; null for null."""
         alone = {column: F.when(id_column == column, id_value) for column in self.id_columns}
-        bucket = F.get(nonzero_entries("_hashed"), 0)["position"]
-        return self._hash_ids(ids, alone).withColumn(name, bucket).drop("_hashed")
+        return self._hash_ids(ids, alone).withColumn(name, F.get(nonzero_positions("_hashed"), 0)).drop("_hashed")
 
     def _hash_ids(self, rows: DataFrame, ids: dict[str, Column] | None = None) -> DataFrame:
         ids = ids or {column: F.col(column) for column in self.id_columns}
@@ -52,14 +58,14 @@ class Encoding:
         return hasher.transform(rows.select(F.struct("*").alias("_row"), *titled)).select("_row.*", "_hashed")
 
 
+def nonzero_positions(vector: str) -> Column:
+    """The ascending positions at which a vector with hashed ids is not zero."""
+    return F.unwrap_udt(F.col(vector))["indices"]
+
+
 def nonzero_entries(vector: str) -> Column:
-    """The ``position`` and ``entry`` of each non-zero element of a sparse or dense vector column, in order."""
-    stored = F.unwrap_udt(F.col(vector))
-    entries = F.transform(
-        stored["values"],
-        lambda entry, at: F.struct(F.coalesce(stored["indices"][at], at).alias("position"), entry.alias("entry")),
-    )
-    return F.filter(entries, lambda element: element["entry"] != 0)
+    """The values at its ``nonzero_positions``."""
+    return F.unwrap_udt(F.col(vector))["values"]
 
 
 def _declare_size(rows: DataFrame, vector: str, size: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipledger.model.features import NUMERIC_FEATURES, feature_cells
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.model.vectors import Encoding, nonzero_entries
+from clipledger.model.vectors import Encoding, nonzero_positions
 from clipledger.session import materialize
 
 INTERCEPT_POSITION = -1
@@ -26,7 +26,7 @@ def weight_table(spark: SparkSession, model: RedemptionModel) -> DataFrame:
 
 def weights_in_use(model: RedemptionModel, vectors: DataFrame) -> DataFrame:
     """The intercept and the weight of every position that ``vectors`` use, with the number of rows that use it."""
-    positions = F.array_append(nonzero_entries("vector")["position"], INTERCEPT_POSITION)
+    positions = F.array_append(nonzero_positions("vector"), INTERCEPT_POSITION)
     support = vectors.select(F.explode(positions).alias("feature_position")).groupBy("feature_position").count()
     return support.join(weight_table(vectors.sparkSession, model), "feature_position", "left").select(
         "feature_position", F.col("count").alias("nonzero_rows"), F.coalesce("weight", F.lit(0.0)).alias("weight")

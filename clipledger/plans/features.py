@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clipledger.model import diagnostics, features
 from clipledger.model.baseline import merchant_rate_scores
-from clipledger.model.vectors import Encoding, nonzero_entries
+from clipledger.model.vectors import Encoding, nonzero_entries, nonzero_positions
 from clipledger.operators import roc
 from clipledger.plans import sql
 from clipledger.session import spread
@@ -47,12 +47,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's sparse input vector for every training receipt, as its non-zero positions and entries."""
     encoding = Encoding()
     vectors = encoding.with_vectors(features.training_features(spread(tables.offline_ledger(spark, data_dir))))
-    return vectors.withColumn("nonzero", nonzero_entries("vector")).select(
+    return vectors.select(
         *RECEIPT_KEY,
         "label",
         F.lit(encoding.size).alias("vector_size"),
-        F.col("nonzero.position").alias("positions"),
-        F.col("nonzero.entry").alias("entries"),
+        nonzero_positions("vector").alias("positions"),
+        nonzero_entries("vector").alias("entries"),
     )
 
 

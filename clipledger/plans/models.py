@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.model import evaluation, targeting, weights
 from clipledger.model.features import training_features
-from clipledger.model.forest import forest_holdout_scores
 from clipledger.model.logistic import RedemptionModel
+from clipledger.model.trees import boosted_holdout_scores
 from clipledger.model.vectors import Encoding
 from clipledger.session import materialize, scratch_folder, spread
 from clipledger.sources import tables
@@ -51,8 +51,8 @@ def model_gain_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June's receipts scored by a random forest on the numeric features, as a rival to the linear model."""
-    return forest_holdout_scores(_training(spark, data_dir)).select(*RECEIPT_KEY, "label", "probability")
+    """June's receipts scored by boosted trees on the numeric features, as a rival to the linear model."""
+    return boosted_holdout_scores(_training(spark, data_dir)).select(*RECEIPT_KEY, "label", "probability")
 
 
 def merchant_expected_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, OFFLINE_COLUMNS, text_schema
 
+# Spark's parser gives up on a line with more cells than this, even in permissive mode.
+MAX_CELLS_PER_LINE = 1_000_000
+
 
 def csv_options(multiline: bool = False) -> dict[str, str]:
     """Reader options for the exchange format.
@@ -11,7 +14,14 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
     Delivered files are read line by line, so a stray quote spoils only its own row. ``multiline`` is for
     files from a careful writer, whose quoted values may hold line breaks.
     """
-    options = {"header": "true", "nullValue": NULL_MARKER, "escape": '"', "mode": "PERMISSIVE"}
+    options = {
+        "header": "true",
+        "nullValue": NULL_MARKER,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "mode": "PERMISSIVE",
+        "maxColumns": str(MAX_CELLS_PER_LINE),
+    }
     return options | {"multiLine": "true", "lineSep": "\n"} if multiline else options
 
 

@@ -26,4 +26,5 @@ def text_schema(*columns: str) -> str:
 LEDGER_SCHEMA = text_schema(*OFFLINE_COLUMNS)
 UNLABELLED_SCHEMA = text_schema(*OFFLINE_COLUMNS[:-1])
 UPDATES_SCHEMA = f"update_id bigint, reported_at timestamp_ntz, {LEDGER_SCHEMA}"
+ONLINE_SCHEMA = f"user_id string, merchant_id int, {text_schema(*ONLINE_COLUMNS[2:])}"
 LINES_SCHEMA = "file_name string, line_no bigint, line string"

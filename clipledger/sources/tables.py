@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipledger.files import child
+from clipledger.files import child, exists
 from clipledger.sources.online import parse_online_lines
-from clipledger.sources.schemas import LEDGER_SCHEMA, LINES_SCHEMA, UNLABELLED_SCHEMA, UPDATES_SCHEMA
+from clipledger.sources.schemas import LEDGER_SCHEMA, LINES_SCHEMA, ONLINE_SCHEMA, UNLABELLED_SCHEMA, UPDATES_SCHEMA
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
+    return child(data_dir, f"{name}.parquet")
 
 
 def offline_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +38,11 @@ def online_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in ``online_lines``."""
+    """The online rows: from the loaded table of this name if the folder has one, else parsed from ``online_lines``."""
+    if exists(spark, table_path(data_dir, "online_ledger")):
+        return _read(spark, data_dir, "online_ledger", ONLINE_SCHEMA)
     return parse_online_lines(online_lines(spark, data_dir))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(child(data_dir, f"{name}.parquet"))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
