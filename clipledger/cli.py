@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipledger import plans
 from clipledger.jobs import full_run, loading, online_reports, predictions, time_distribution
-from clipledger.jobs.late_reports import StoredLedger, StoredTimeCounts
 from clipledger.jobs.merchant_merge import MerchantTable
 from clipledger.jobs.result import JobResult
 from clipledger.model.features import TRAINING_CUTOFF

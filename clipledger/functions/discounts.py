@@ -19,9 +19,10 @@ def is_threshold_offer(discount: Column) -> Column:
 
 def is_valid_discount(discount: Column) -> Column:
     """Whether the text is one number, or exactly two joined by a colon."""
-    two_pieces = F.size(F.split(discount, ":")) == 2
-    two_numbers = two_pieces & _amount(discount, 1).isNotNull() & _amount(discount, 2).isNotNull()
-    return parse_number(discount).isNotNull() | two_numbers
+    spend, off = _piece(discount, 1), _piece(discount, 2)
+    two_pieces = F.substring_index(discount, ":", 2) == discount
+    two_numbers = two_pieces & parse_number(spend).isNotNull() & parse_number(off).isNotNull()
+    return F.when(is_threshold_offer(discount), two_numbers).otherwise(parse_number(discount).isNotNull())
 
 
 def with_discount_terms(rows: DataFrame) -> DataFrame:
@@ -34,14 +35,18 @@ def with_discount_terms(rows: DataFrame) -> DataFrame:
     offer = is_threshold_offer(discount)
     spend, off = F.col("manjian_threshold"), F.col("manjian_reduction")
     share_to_pay = F.when(~offer, parse_number(discount)).when(spend > 0, F.try_divide(spend - off, spend))
-    return rows.withColumns(
-        {
-            "is_manjian": offer.cast("double"),
-            "manjian_threshold": F.when(offer, _amount(discount, 1)).otherwise(0.0),
-            "manjian_reduction": F.when(offer, _amount(discount, 2)).otherwise(0.0),
-        }
-    ).withColumn("discount_rate_f", F.coalesce(share_to_pay, F.lit(FULL_PRICE)))
-
-
-def _amount(discount: Column, position: int) -> Column:
-    return parse_number(F.substring_index(F.substring_index(discount, ":", position), ":", -1))
+    amounts = {
+        "is_manjian": offer.cast("double"),
+        "manjian_threshold": F.when(offer, parse_number(F.col("_spend"))).otherwise(0.0),
+        "manjian_reduction": F.when(offer, parse_number(F.col("_off"))).otherwise(0.0),
+    }
+    return (
+        rows.withColumns({"_spend": _piece(discount, 1), "_off": _piece(discount, 2)})
+        .withColumns(amounts)
+        .withColumn("discount_rate_f", F.coalesce(share_to_pay, F.lit(FULL_PRICE)))
+        .drop("_spend", "_off")
+    )
+
+
+def _piece(discount: Column, position: int) -> Column:
+    return F.substring_index(F.substring_index(discount, ":", position), ":", -1)

@@ -7,15 +7,20 @@ Spark's casts alone are too lenient: they accept ``NaN``, ``1d``, tabs and parti
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PATTERN = r"\A(?!0000)[0-9]{8}\z"
 INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def parse_day(text: Column) -> Column:
-    """The date spelled by exactly eight ASCII digits, ``yyyyMMdd``, if the calendar has that day."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(DAY_PATTERN), dashed.try_cast("date"))
+    """The date spelled by exactly eight ASCII digits, ``yyyyMMdd``, if the calendar has that day.
+
+    Nearly every job runs this on every row, and slicing bytes costs a quarter of what a pattern does. The cast
+    checks the digits and the calendar, except that it would allow the year 0 and a tail after a one-digit day.
+    """
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    dashed = F.concat(raw.substr(1, 4), dash, raw.substr(5, 2), dash, raw.substr(7, 2)).cast("string")
+    well_shaped = (F.octet_length(text) == 8) & (text >= "0001") & raw.substr(8, 1).between(b"0", b"9")
+    return F.when(well_shaped, dashed.try_cast("date"))
 
 
 def parse_integer(text: Column) -> Column:

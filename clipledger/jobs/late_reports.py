@@ -42,7 +42,8 @@ class StoredLedger:
         winners = materialize(corrections.latest_reports(updates))
         months = [month for (month,) in winners.select(_receipt_month()).distinct().collect()]
         with self._store.transaction():
-            self._rows.replace_partitions(corrections.corrected_ledger(self._rows.read(months), winners))
+            self._rows.replace_partitions(corrections.revised_bookings(self._rows.read(months), winners))
+            self._rows.append(corrections.unbooked_receipts(self._rows.read(months), winners))
             self.quarantine.upsert(updates.where(~corrections.names_a_receipt()).distinct())
 
     def read(self) -> DataFrame:

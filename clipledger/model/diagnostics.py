@@ -11,7 +11,8 @@ from clipledger.model.features import NUMERIC_FEATURES, feature_cells, is_redeem
 from clipledger.model.vectors import HASH_BUCKETS, Encoding
 from clipledger.operators.events import having
 from clipledger.operators.roc import exact_auc
-from clipledger.operators.skew import salted_lookup
+from clipledger.operators.skew import look_up
+from clipledger.session import materialize
 from clipledger.sources.schemas import ID_COLUMNS
 
 PROFILED_WIDTHS = (4_096, 65_536, 262_144, 4_194_304)
@@ -77,14 +78,15 @@ def single_feature_auc(features: DataFrame) -> DataFrame:
 def id_coverage(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """How many scoring rows have each combination of a known or unknown user, merchant and coupon.
 
-    All three kinds of id are looked up in one salted join, so the training rows are read only once.
+    All three kinds of id are looked up in one join, so the training rows are read only once.
     """
     known = id_counts(training).select("id_column", "id_value", F.lit(True).alias("known"))
-    wanted = scoring.groupBy(*ID_COLUMNS).agg(F.count("*").alias("receipts")).select("*", _each_id())
+    triples = materialize(scoring.groupBy(*ID_COLUMNS).agg(F.count("*").alias("receipts")))
+    wanted = having(triples.select("*", _each_id()), "id_value")
     flags = {column: f"{column.removesuffix('_id')}_known" for column in ID_COLUMNS}
     found = F.col("known").isNotNull()
     combinations = (
-        salted_lookup(wanted, known, ["id_column", "id_value"])
+        look_up(wanted, known, ["id_column", "id_value"])
         .groupBy(*ID_COLUMNS, "receipts")
         .agg(*(F.bool_or(found & (F.col("id_column") == column)).alias(flag) for column, flag in flags.items()))
         .groupBy(*flags.values())

@@ -21,7 +21,11 @@ from clipledger.sources.schemas import RECEIPT_KEY
 log = logging.getLogger(__name__)
 
 SETTINGS_FILE = "settings.json"
+
+# In every iteration each task sends a gradient of the vectors' full width. So tasks should not be small, and
+# their gradients are added up in a tree in which no task takes in more than a few dozen.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
+GRADIENTS_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
@@ -74,14 +78,16 @@ class RedemptionModel:
             blank = Vectors.sparse(settings.encoding.size, [])
             smoothed = [(blank, 1.0, positives + 1), (blank, 0.0, rows - positives + 1)]
             vectors = vectors.sparkSession.createDataFrame(smoothed, ["vector", "label", "rows"])
+        tasks = _fitting_tasks(vectors.sparkSession, stored)
         learner = LogisticRegression(
             featuresCol="vector",
             weightCol="rows",
             regParam=penalty,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
+            aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
         )
-        return cls(settings, learner.fit(_sized_for_fitting(vectors, stored)), rows, positives)
+        return cls(settings, learner.fit(vectors.coalesce(tasks)), rows, positives)
 
     @property
     def saw_both_labels(self) -> bool:
@@ -132,7 +138,6 @@ def with_probability(classifier: ProbabilisticClassificationModel, vectors: Data
     return scored.withColumn("probability", F.nanvl(vector_to_array("probability")[1], F.lit(0.5))).drop("vector")
 
 
-def _sized_for_fitting(vectors: DataFrame, rows: int) -> DataFrame:
-    """Merge small partitions, because each sends a gradient of the full width in every iteration."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return vectors.coalesce(max(min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS), 1))
+def _fitting_tasks(spark: SparkSession, rows: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS), 1)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clipledger.functions.days import MONTH_PARTS, in_month_part
 from clipledger.functions.parsing import parse_day
 from clipledger.operators.events import having
-from clipledger.operators.skew import salted_lookup
-from clipledger.sources.schemas import OFFLINE_COLUMNS, RECEIPT_KEY, RECEIPT_STATE
+from clipledger.operators.skew import look_up
+from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE
 
 REPORT_ORDER = ("reported_at", "update_id")
 REPORT_FIELDS = (*REPORT_ORDER, *RECEIPT_STATE)
@@ -35,20 +35,25 @@ def latest_reports(updates: DataFrame) -> DataFrame:
     )
 
 
-def corrected_ledger(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply ``latest_reports`` to ledger rows that carry the ``REPORT_ORDER`` of the report they last took.
+def revised_bookings(bookings: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give every booking the state of its receipt's latest report, unless it has taken that or a newer one.
 
-    Every booking of a receipt takes a newer report's state, and a receipt without a booking is added once.
+    ``bookings`` are ledger rows with a whole key and the ``REPORT_ORDER`` of the report they last took, if any.
     """
     reports = winners.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report"))
-    paired = salted_lookup(stored, reports, RECEIPT_KEY)
     report = F.col("report")
     newer = report.isNotNull() & (F.struct(*(report[name] for name in REPORT_ORDER)) > F.struct(*REPORT_ORDER))
-    revised = paired.withColumns({name: F.when(newer, report[name]).otherwise(F.col(name)) for name in REPORT_FIELDS})
-    booked = having(paired, "report").select("report.update_id").distinct()
-    added = winners.join(booked, "update_id", "left_anti")
-    columns = (*OFFLINE_COLUMNS, *REPORT_ORDER)
-    return revised.select(*columns).unionByName(added.select(*columns))
+    revisions = {name: F.when(newer, report[name]).otherwise(F.col(name)) for name in REPORT_FIELDS}
+    return look_up(bookings, reports, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
+
+
+def unbooked_receipts(revised: DataFrame, winners: DataFrame) -> DataFrame:
+    """A new booking for each of the ``winners`` that found none among the ``revised_bookings``.
+
+    A booking that was found bears a report by now, so only those few are compared.
+    """
+    reported = having(revised, "update_id").select(*RECEIPT_KEY).distinct()
+    return winners.join(reported, list(RECEIPT_KEY), "left_anti").select(*revised.columns)
 
 
 def superseding_reports(winners: DataFrame, applied: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def time_count_changes(ledger: DataFrame, reports: DataFrame) -> DataFrame:
 
     keyed = ledger.where(names_a_receipt()).select(*RECEIPT_KEY, "date_used")
     booked = (
-        salted_lookup(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
+        look_up(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
         .groupBy("update_id")
         .agg(F.count("*").alias("rows"), *(F.sum(uses(F.col("date_used"), part)).alias(part) for part in MONTH_PARTS))
     )

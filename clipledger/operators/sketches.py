@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.days import month_of
@@ -11,6 +11,10 @@ from clipledger.operators.usage import coupon_uses
 
 DELAY_QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
 
+# A sketch of a whole table is merged in this many groups first. In one step, a single task would have to read
+# the sketches of all input partitions, of which a large table has hundreds of thousands.
+MERGE_GROUPS = 512
+
 
 def merchant_reach(ledger: DataFrame, precision_bits: int = 13) -> DataFrame:
     """About how many different users received each merchant's coupons, per month and in ``all``.
@@ -36,15 +40,14 @@ def channel_overlap(online: DataFrame, ledger: DataFrame, precision_bits: int =
     The default's standard error is about 0.4%. The overlap follows from the other three by subtraction.
     """
 
-    def users_of(rows: DataFrame, channel: str) -> DataFrame:
-        sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision_bits).alias("users")
-        return having(rows, "user_id").agg(sketch).withColumn(channel, F.hll_sketch_estimate("users"))
+    def sketches_of(rows: DataFrame, channel: str) -> DataFrame:
+        sketch = F.hll_sketch_agg(F.xxhash64("user_id"), precision_bits).alias(channel)
+        return having(rows, "user_id").groupBy(_merge_group()).agg(sketch)
 
-    channels = users_of(online, "online").unionByName(users_of(ledger, "offline"), allowMissingColumns=True)
-    estimates = channels.agg(
-        F.max("online").alias("online_users"),
-        F.max("offline").alias("offline_users"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("either_users"),
+    sketches = sketches_of(online, "online").unionByName(sketches_of(ledger, "offline"), allowMissingColumns=True)
+    audiences = {"online": F.col("online"), "offline": F.col("offline"), "either": F.coalesce("online", "offline")}
+    estimates = sketches.agg(
+        *(F.hll_sketch_estimate(F.hll_union_agg(users)).alias(f"{name}_users") for name, users in audiences.items())
     )
     apart = F.col("online_users") + F.col("offline_users")
     consistent = F.greatest("online_users", "offline_users", F.least("either_users", apart))
@@ -54,15 +57,20 @@ def channel_overlap(online: DataFrame, ledger: DataFrame, precision_bits: int =
 def heavy_coupons(online: DataFrame, share: float = 0.001) -> DataFrame:
     """The coupons with at least ``share`` of all uses, and none with less than half of that.
 
-    A frequent-items sketch of n counters overstates a count by at most 3.5/n of all uses. It is sized to
-    keep that under a quarter of ``share``, and coupons are reported from three quarters of ``share`` up.
+    Each merge group lists its commonest coupons from a frequent-items sketch. Sketch and list are sized so that
+    a count, or an omission, is off by under a quarter of ``share``, and coupons are reported from three quarters up.
     """
-    counters, candidates = math.ceil(14 / share), math.ceil(2 / share)
-    commonest = F.call_function("approx_top_k", F.col("coupon_id"), F.lit(candidates), F.lit(counters))
+    counters, listed = math.ceil(21 / share), math.ceil(8 / share)
+    commonest = F.call_function("approx_top_k", F.col("coupon_id"), F.lit(listed), F.lit(counters))
+    all_merge_groups = Window.partitionBy()
     return (
         coupon_uses(online)
-        .agg(commonest.alias("commonest"), F.count("*").alias("total_uses"))
-        .select(F.inline("commonest").alias("coupon_id", "approx_uses"), "total_uses")
+        .groupBy(_merge_group())
+        .agg(commonest.alias("commonest"), F.count("*").alias("uses"))
+        .withColumn("total_uses", F.sum("uses").over(all_merge_groups))
+        .select(F.inline("commonest").alias("coupon_id", "uses"), "total_uses")
+        .groupBy("coupon_id")
+        .agg(F.sum("uses").alias("approx_uses"), F.max("total_uses").alias("total_uses"))
         .where(F.col("approx_uses") >= 0.75 * share * F.col("total_uses"))
     )
 
@@ -78,3 +86,7 @@ def delay_quantiles(ledger: DataFrame, rank_error: float = 0.001) -> DataFrame:
         .agg(F.count("*").alias("uses"), quantiles.alias("quantiles"))
         .select("merchant_id", "uses", *named)
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

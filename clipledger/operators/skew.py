@@ -1,56 +1,80 @@
-"""Joining and numbering when one key, or one repeated row, holds a large share of a table."""
+"""Joining, repeating and numbering rows when one key, or one repeated row, holds a large share of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this many rows on. Any key beyond the hottest thousand has under a thousandth of the table.
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
+SAMPLE_SHARE = 0.01
 
+# The most copies of a row that are written out in one piece.
+RUN_LENGTH = 100_000
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Left- or inner-join ``rows`` to a ``lookup`` that has one row per key, spreading hot keys over many tasks.
 
-    A sketch finds the keys that hold a thousandth of the rows or more. Only their hashes, at most
-    ``MAX_HOT_KEYS``, are broadcast, and only their lookup rows are repeated for every salt. A row's salt is
-    its input partition, which separates identical rows too and is the same when a task is retried. The
-    sketch decides where rows meet, never whether they do.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_key_hashes(rows, key))
-
-    def marked(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*key)).join(hot, "_hash", "left").drop("_hash")
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", *, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Left- or inner-join ``rows``, whose keys hold no null, to a ``lookup`` that has one row per key.
 
-    own_salt = F.when(F.col("_hot"), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
-    left = marked(rows).withColumn("_salt", own_salt).drop("_hot")
-    right = marked(lookup).withColumn("_salt", every_salt).drop("_hot")
-    return left.join(right, [*key, "_salt"], how).drop("_salt")
+    The rows of hot keys are not shuffled at all. They stay where they are and get their lookup rows, at most
+    ``MAX_HOT_KEYS``, by broadcast. A sample finds those keys; it decides where rows meet, never whether they do.
+    """
+    key = list(key)
+    hottest = _hot_keys(rows, key, hot_rows)
+    if not hottest.num_rows:
+        return rows.join(lookup, key, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest))
+    in_place = rows.join(hot, key, "left_semi").join(F.broadcast(lookup.join(hot, key, "left_semi")), key, how)
+    return rows.join(hot, key, "left_anti").join(lookup, key, how).unionByName(in_place)
 
 
-def number_copies(rows: DataFrame, *, run_length: int = 100_000) -> DataFrame:
-    """Number the identical copies of each row from 1 in ``copy_no``.
+def repeat_rows(counted: DataFrame, *, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Write each row out as many times as its ``copies`` say, numbered from 1 in ``copy_no``.
 
-    The result does not depend on the order or partitioning of the input. Copies are counted before the
-    shuffle and written out again after it; more than ``run_length`` of them are shared among tasks.
+    A row with more than ``run_length`` copies is cut into runs, which are dealt out among tasks first.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= run_length).withColumn("_first", F.lit(1))
+    columns = [column for column in counted.columns if column != "copies"]
+    few = counted.where(F.col("copies").between(1, run_length)).withColumn("_first", F.lit(1))
     many = (
-        counted.where(F.col("_copies") > run_length)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(run_length))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_first")
+        counted.where(F.col("copies") > run_length)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), "copies", F.lit(run_length))))
+        .repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns, "_first")
     )
-    run = F.sequence("_first", F.least("_copies", F.col("_first") + run_length - 1))
-    return few.unionByName(many).select(*rows.columns, F.explode(run).alias("copy_no"))
+    run = F.sequence("_first", F.least("copies", F.col("_first") + run_length - 1))
+    return few.unionByName(many).select(*columns, F.explode(run).alias("copy_no"))
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    commonest = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(MAX_HOT_KEYS))
-    return (
-        rows.agg(commonest.alias("commonest"), F.count("*").alias("total"))
-        .select(F.inline("commonest"), "total")
-        .where(F.col("count") * MAX_HOT_KEYS >= F.col("total"))
-        .select(F.col("item").alias("_hash"), F.lit(True).alias("_hot"))
-    )
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``. Every task counts its own before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def number_copies(rows: DataFrame, *, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Number the identical copies of each row from 1 in ``copy_no``, whatever the input's order or partitioning."""
+    return repeat_rows(count_copies(rows), run_length=run_length)
+
+
+def first_deliveries(rows: DataFrame, id_column: str) -> DataFrame:
+    """A stream without the rows whose id it has brought before.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` sends every copy of a row to the same task. So each
+    task first drops the copies within its own Arrow batches, which takes no state.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(id_column)
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates([id_column])
+
+
+def _hot_keys(rows: DataFrame, key: list[str], hot_rows: int) -> pa.Table:
+    sampled = count_copies(rows.select(*key).sample(SAMPLE_SHARE, seed=0))
+    hottest = sampled.where(F.col("copies") >= hot_rows * SAMPLE_SHARE).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)
+    return hottest.drop("copies").toArrow()

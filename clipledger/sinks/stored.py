@@ -7,7 +7,7 @@ has one writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -131,16 +131,28 @@ class PartitionedTable:
         self._schema = schema
         self._partition = partition
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the named partitions, or of all."""
-        stored = self._parts_with([])
-        wanted = stored.keys() if partitions is None else stored.keys() & partitions
-        return self._store.read((stored[name] for name in sorted(wanted)), self._schema)
+        wanted = (part for part in self._parts if partitions is None or _partition_of(part) in partitions)
+        return self._store.read(wanted, self._schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the partitions in which they fall."""
+        self._store.parts[self._name] = self._parts + self._write(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions in which they fall, and leave the others alone."""
-        written = self._store.write(rows.withColumn("part", self._partition), partition_by="part")
-        self._store.parts[self._name] = list(self._parts_with(written).values())
+        written = self._write(rows)
+        replaced = set(map(_partition_of, written))
+        self._store.parts[self._name] = [part for part in self._parts if _partition_of(part) not in replaced] + written
+
+    @property
+    def _parts(self) -> list[str]:
+        return self._store.parts.get(self._name, [])
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        return self._store.write(rows.withColumn("part", self._partition), partition_by="part")
+
 
-    def _parts_with(self, newer: list[str]) -> dict[str, str]:
-        return {part.rpartition("=")[2]: part for part in self._store.parts.get(self._name, []) + newer}
+def _partition_of(part: str) -> str:
+    return part.rpartition("=")[2]

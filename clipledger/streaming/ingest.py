@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clipledger.files import child
 from clipledger.operators.validation import convert_columns
-from clipledger.sinks.outputs import write_partition
 from clipledger.sources.schemas import DATE_COLUMNS, ID_COLUMNS, LEDGER_SCHEMA, text_schema
 from clipledger.streaming import writers
 
@@ -14,14 +12,13 @@ QUARANTINE_SCHEMA = f"{LEDGER_SCHEMA}, failed_columns array<string>"
 
 
 class LedgerIngest:
-    """A ledger table with real dates, and a quarantine for the rows whose dates are invalid.
-
-    Each batch is a partition of both tables, so a batch that is replayed after a stop replaces itself.
-    """
+    """A ledger table with real dates, and a quarantine for the rows whose dates are invalid."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._ledger = writers.BatchTable(spark, folder, "ledger", DATED_SCHEMA)
+        self._quarantine = writers.BatchTable(spark, folder, "quarantine", QUARANTINE_SCHEMA)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume ingesting a stream of all-text rows."""
@@ -29,16 +26,16 @@ class LedgerIngest:
 
     def read(self) -> DataFrame:
         """The good rows so far."""
-        return writers.read_appended(self.spark, self.folder, "ledger", DATED_SCHEMA).drop("batch_id")
+        return self._ledger.read().drop("batch_id")
 
     def read_quarantine(self) -> DataFrame:
         """The rejected rows so far, as they came, with their ``failed_columns``."""
-        return writers.read_appended(self.spark, self.folder, "quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+        return self._quarantine.read().drop("batch_id")
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        accepted, rejected = convert_columns(batch.persist(), DATE_COLUMNS)
         try:
-            for table, rows in zip(("ledger", "quarantine"), convert_columns(batch, DATE_COLUMNS), strict=True):
-                write_partition(rows, child(self.folder, table), "batch_id", str(batch_id))
+            self._ledger.write(accepted, batch_id)
+            self._quarantine.write(rejected, batch_id)
         finally:
             batch.unpersist()

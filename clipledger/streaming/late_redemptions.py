@@ -1,48 +1,70 @@
-"""Finding receipts that the ledger shows as unused although a late report says they were redeemed."""
+"""Finding receipts that the ledger shows as unused although a late report says they were redeemed.
 
-from pyspark.sql import DataFrame, SparkSession
+Either half of a match may come first, by any length of time, so both must be kept for good. A stream-stream join
+would hold every unused receipt in executor state, and all bookings of a receipt in one partition of it. Here
+they are counted and kept in a Parquet table instead, of which a batch reads only the days that it names.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipledger.operators.corrections import names_a_receipt
 from clipledger.operators.events import receipts
+from clipledger.operators.skew import count_copies, look_up, repeat_rows
 from clipledger.sources.schemas import RECEIPT_KEY, text_schema
-from clipledger.streaming.writers import append_rows, read_appended
+from clipledger.streaming import writers
 
+MATCH_COLUMNS = ("update_id", *RECEIPT_KEY, "date_used", "delay_days")
 MATCH_SCHEMA = f"update_id bigint, {text_schema(*RECEIPT_KEY, 'date_used')}, delay_days int"
 
 
-def match_late_redemptions(ledger: DataFrame, updates: DataFrame, salts: int = 8) -> DataFrame:
-    """One row for each report of a redemption and each unused booking of its receipt, from batches or streams.
+def candidates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that can be part of a match: reports of a redemption, and unused bookings without an ``update_id``."""
+    bookings = receipts(ledger.where(names_a_receipt() & F.col("date_used").isNull())).select(*RECEIPT_KEY)
+    reports = receipts(updates.where(names_a_receipt())).where("redeemed").select(*MATCH_COLUMNS)
+    return reports.unionByName(bookings, allowMissingColumns=True)
+
 
-    Both sides are narrowed before the join, which as a stream keeps them in its state. Adaptive execution
-    cannot split a stream's hot key, so the bookings of a receipt are spread over ``salts`` state partitions
-    and the far fewer reports go to all of them.
+def new_matches(counted: DataFrame, is_new: Column) -> DataFrame:
+    """The matches that the new rows among ``candidates``, counted in ``copies``, add to those of the others.
+
+    A report that is delivered for the first time matches all bookings of its receipt, any other only the new ones.
     """
-    unused = receipts(ledger.where(names_a_receipt() & F.col("date_used").isNull()))
-    bookings = unused.select(*RECEIPT_KEY, (F.spark_partition_id() % salts).alias("salt"))
-    reported = ("update_id", *RECEIPT_KEY, "date_used", "delay_days")
-    reports = (
-        receipts(updates.where(names_a_receipt()))
-        .where("redeemed")
-        .select(*reported)
-        .dropDuplicates(["update_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    is_booking, key = F.col("update_id").isNull(), list(RECEIPT_KEY)
+    reports = counted.where(~is_booking).groupBy(*MATCH_COLUMNS).agg(F.bool_and(is_new).alias("first_delivery"))
+    bookings = (
+        counted.where(is_booking)
+        .join(counted.where(~is_booking).select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("all_bookings"), F.sum(F.when(is_new, F.col("copies"))).alias("new_bookings"))
     )
-    return reports.join(bookings, [*RECEIPT_KEY, "salt"]).select(*reported)
+    copies = F.when(F.col("first_delivery"), F.col("all_bookings")).otherwise(F.col("new_bookings"))
+    matched = look_up(reports, bookings, key, "inner").select(*MATCH_COLUMNS, copies.alias("copies"))
+    return repeat_rows(matched).drop("copy_no")
 
 
 class LateRedemptions:
-    """The table of matches between two streams, of which either may bring its half first."""
+    """A table with one row for each report of a redemption and each unused booking of its receipt."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._candidates = writers.BatchTable(spark, folder, "candidates", f"{MATCH_SCHEMA}, copies bigint")
+        self._matches = writers.BatchTable(spark, folder, "matches", MATCH_SCHEMA)
 
-    def start(self, ledger: DataFrame, updates: DataFrame, every: str | None = None, salts: int = 8) -> StreamingQuery:
-        """Start or resume matching. Like the number of state partitions, ``salts`` must not change on a resume."""
-        return append_rows(match_late_redemptions(ledger, updates, salts), self.folder, "matches", every)
+    def start(self, ledger: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume matching a stream of in-store rows with a stream of late reports."""
+        writer = candidates(ledger, updates).writeStream.foreachBatch(self._match)
+        return writers.start(self.spark, writer, self.folder, every)
 
     def read(self) -> DataFrame:
         """The matches so far."""
-        return read_appended(self.spark, self.folder, "matches", MATCH_SCHEMA)
+        return self._matches.read().drop("batch_id")
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        """Candidates are sorted by day, so that Parquet's statistics let later batches skip the other days."""
+        arrived = self._candidates.write(count_copies(batch).sortWithinPartitions("date_received"), batch_id)
+        days = [day for (day,) in arrived.select("date_received").distinct().collect()]
+        same_days = self._candidates.read().where(F.col("date_received").isin(days))
+        self._matches.write(new_matches(same_days, F.col("batch_id") == batch_id), batch_id)

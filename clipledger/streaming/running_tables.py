@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clipledger.functions.samples import positive_ratio
 from clipledger.jobs.online_reports import write_usage_report
 from clipledger.operators import corrections, merchants, timing, usage
+from clipledger.operators.skew import first_deliveries
 from clipledger.sinks.stored import KeyedTable, TableStore
 from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE, text_schema
 from clipledger.streaming.writers import commit_batches
@@ -102,5 +103,5 @@ class ReceiptStates(RunningTable):
     key = RECEIPT_KEY
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        first_deliveries = rows.where(corrections.names_a_receipt()).dropDuplicates(["update_id"])
-        return corrections.latest_reports(first_deliveries).drop("reported_at")
+        reports = first_deliveries(rows.where(corrections.names_a_receipt()), "update_id")
+        return corrections.latest_reports(reports).drop("reported_at")

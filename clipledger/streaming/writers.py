@@ -1,4 +1,4 @@
-"""The two ways in which a stream's output is written exactly once: appended to a table, or committed to a store.
+"""Writing a stream's output exactly once: appended to a table, or committed to a store.
 
 With ``every``, such as ``"5 minutes"``, a stream keeps running. Without it, it stops once it has caught up.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clipledger.files import child, exists
+from clipledger.sinks.outputs import write_partition
 from clipledger.sinks.stored import TableStore
 
 # State is never evicted, so it belongs on disk rather than on the heap, and a batch should upload only its changes.
@@ -33,6 +34,24 @@ def read_appended(spark: SparkSession, folder: str, table: str, schema: str) ->
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
 
 
+class BatchTable:
+    """A table for ``foreachBatch`` to append to. Each batch is a partition, so a replayed batch replaces itself."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, schema: str):
+        self._spark = spark
+        self._folder = folder
+        self._table = table
+        self._schema = f"{schema}, batch_id bigint"
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of one batch, and return them as stored."""
+        return write_partition(rows, child(self._folder, self._table), "batch_id", str(batch_id)).records
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far, with their ``batch_id``."""
+        return read_appended(self._spark, self._folder, self._table, self._schema)
+
+
 def commit_batches(
     rows: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], None], every: str | None
 ) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clipledger.operators.ordering import running_totals, top_rows, with_places
 from clipledger.operators.roc import binned_auc, exact_auc, roc_curve, score_counts
-from clipledger.operators.skew import number_copies, salted_lookup
+from clipledger.operators.skew import look_up, number_copies, repeat_rows
 from tests import brute_force
 from tests.helpers import assert_same_rows, tuples
 
@@ -53,19 +53,26 @@ def test_top_rows_overall_and_per_group(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_salted_lookup_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize("hot_rows", [1, 1000, 10**9], ids=["many hot keys", "one hot key", "no hot key"])
+def test_a_lookup_equals_a_plain_join(spark, how, hot_rows):
     keys = ["hot"] * 3000 + [None] * 1000 + [f"cold {number % 2500}" for number in range(5000)]
     rows = frame(spark, key=keys, amount=[1] * len(keys)).repartition(8)
     known = ["hot", None, "unused", *(f"cold {number}" for number in range(0, 2500, 2))]
     lookup = frame(spark, key=known, value=list(range(len(known))))
-    assert_same_rows(salted_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+    assert_same_rows(look_up(rows, lookup, ["key"], how, hot_rows=hot_rows), rows.join(lookup, "key", how))
 
 
-def test_a_salted_lookup_spreads_identical_rows(spark):
-    rows = spark.range(24_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
-    lookup = spark.range(24_000).withColumn("value", F.col("id") * 2)
-    assert largest_partition(rows.join(lookup, "id")) >= 8000
-    assert largest_partition(salted_lookup(rows, lookup, ["id"], "inner")) < 6000
+def test_a_lookup_keeps_identical_rows_spread(spark):
+    every_third_the_same = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(240_000, numPartitions=8).select(every_third_the_same.alias("id"))
+    lookup = spark.range(240_000).withColumn("value", F.col("id") * 2)
+    assert largest_partition(rows.join(lookup, "id")) >= 80_000
+    assert largest_partition(look_up(rows, lookup, ["id"], "inner")) < 25_000
+
+
+def test_rows_without_copies_are_not_repeated(spark):
+    counted = frame(spark, value=list("abc"), copies=[2, 0, None])
+    assert_same_rows(repeat_rows(counted), [("a", 1), ("a", 2)])
 
 
 def test_copies_are_numbered_without_gaps_and_shared_among_tasks(spark):

@@ -3,6 +3,7 @@
 import math
 import re
 from datetime import date
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -61,14 +62,25 @@ def test_numbers_agree_with_python(spark, texts):
     assert evaluate(spark, parse_number, texts) == {text: as_number(text) for text in texts}
 
 
+def as_day(text):
+    digits = re.fullmatch("([0-9]{4})([0-9]{2})([0-9]{2})", text)
+    try:
+        return digits and date(*map(int, digits.groups()))
+    except ValueError:
+        return None
+
+
 def test_every_month_and_day_agrees_with_python(spark):
-    def as_day(text):
-        try:
-            return date(*map(int, re.fullmatch("(....)(..)(..)", text).groups()))
-        except ValueError:
-            return None
+    years = (0, 1, 1900, 2000, 9999)
+    texts = [f"{year:04}{month:02}{day:02}" for year, month, day in product(years, range(14), range(33))]
+    assert evaluate(spark, parse_day, texts) == {text: as_day(text) for text in texts}
+
 
-    texts = [f"{year:04}{month:02}{day:02}" for year in (0, 1, 1900, 2000, 9999) for month in range(14) for day in range(33)]
+def test_no_stray_character_passes_for_a_digit_of_a_day(spark, either_mode):
+    texts = {"201601é", "20160券", "2016é01"}
+    for places, strays in product(combinations(range(8), 3), product("1 T-+\n", repeat=3)):
+        changed = dict(zip(places, strays, strict=True))
+        texts.add("".join(changed.get(place, digit) for place, digit in enumerate("20161111")))
     assert evaluate(spark, parse_day, texts) == {text: as_day(text) for text in texts}
 
 

@@ -64,7 +64,9 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 def test_only_touched_partitions_are_rewritten(spark, tmp_path):
     table = PartitionedTable(TableStore(spark, str(tmp_path)), "amounts", SCHEMA, F.col("key").substr(1, 1))
-    table.replace_partitions(amounts(spark, a1=1, a2=2, b1=3))
+    table.replace_partitions(amounts(spark, a1=1, b1=3))
+    table.append(amounts(spark, a2=2))
+    assert_same_rows(table.read(["a"]), [("a1", 1), ("a2", 2)])
     untouched = table.read(["b"]).inputFiles()
     table.replace_partitions(amounts(spark, a3=4, c1=5))
     assert_same_rows(table.read(), [("a3", 4), ("b1", 3), ("c1", 5)])
