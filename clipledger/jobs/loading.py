@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clipledger.files import child
 from clipledger.jobs.result import JobResult
 from clipledger.operators.validation import typed_ledger
-from clipledger.session import run_side_by_side
+from clipledger.session import run_together
 from clipledger.sinks.outputs import write_offline_csv, write_partition, write_table
 from clipledger.sources.offline import read_offline_csv
 from clipledger.sources.online import parse_online_lines, read_online_lines, short_lines
@@ -59,9 +59,9 @@ def replace_typed_month(ledger: DataFrame, output_dir: str, month: str) -> JobRe
 def _write_with_quarantine(
     accepted: DataFrame, rejected: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> JobResult:
-    writers = [
+    table, quarantine = run_together(
+        accepted.sparkSession,
         lambda: write_table(accepted, table_path(output_dir, name), partition_by=partition_by),
         lambda: write_table(rejected, table_path(output_dir, f"{name}_quarantine")),
-    ]
-    table, quarantine = run_side_by_side(accepted.sparkSession, lambda write: write(), writers)
+    )
     return JobResult(table.records, {name: table, "quarantine": quarantine})

@@ -11,7 +11,7 @@ from clipledger.functions.samples import SAMPLE_CLASSES
 from clipledger.jobs.result import JobResult
 from clipledger.operators import merchants, usage
 from clipledger.operators.ordering import REPORT_LENGTH
-from clipledger.session import materialize, run_side_by_side
+from clipledger.session import materialize, run_together
 from clipledger.sinks.outputs import Output, write_catalog_table, write_csv, write_lines, write_report
 from clipledger.sources.online import parse_online_lines, read_online_lines
 from clipledger.sources.tables import table_path
@@ -63,7 +63,7 @@ def run_summaries(online: DataFrame, output_dir: str) -> JobResult:
         "consumption_head10": lambda: _write_merchant_preview(counts, output_dir),
         "ratio_top10": lambda: _write_ratio_report(merchants.positive_ratios(counts), output_dir),
     }
-    written = run_side_by_side(online.sparkSession, lambda write: write(), writers.values())
+    written = run_together(online.sparkSession, *writers.values())
     outputs = dict(zip(writers, written, strict=True))
     lines = (_numbered_lines(online.sparkSession, name, output.path) for name, output in outputs.items())
     return JobResult(reduce(DataFrame.unionByName, lines), outputs)

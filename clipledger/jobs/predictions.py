@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipledger.files import child
 from clipledger.jobs.result import JobResult
-from clipledger.model.evaluation import split_vectors, validate
+from clipledger.model.evaluation import split_examples, validate
 from clipledger.model.features import TRAINING_CUTOFF, training_features
+from clipledger.model.fitting import fit_examples
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.session import materialize, run_side_by_side, spread
+from clipledger.session import materialize, run_together, spread
 from clipledger.sinks.outputs import write_csv
 from clipledger.sources.offline import read_offline_csv
 
@@ -31,13 +32,14 @@ def run_predictions(
     """Train on the ledger's receipts before ``cutoff`` and write a probability for each receipt to score.
 
     One fit on a random 80% gives the ``validation_auc`` among the result's metrics. A second fit on all rows,
-    over the same stored vectors, gives the model that scores, and that is saved if ``model_dir`` is given.
+    over the same stored examples, gives the model that scores, and that is saved if ``model_dir`` is given.
     """
     ledger = read_offline_csv(spark, ledger_paths, by_header=True, multiline=multiline)
     receipts = read_offline_csv(spark, receipt_paths, by_header=True, multiline=multiline)
-    vectors = split_vectors(training_features(spread(ledger), cutoff), settings)
-    fits = [lambda: validate(vectors, settings).first(), lambda: RedemptionModel.fit_vectors(vectors, settings)]
-    validation, model = run_side_by_side(spark, lambda fit: fit(), fits)
+    examples = split_examples(training_features(spread(ledger), cutoff), settings)
+    validation, model = run_together(
+        spark, lambda: validate(examples, settings).first(), lambda: fit_examples(examples, settings)
+    )
     log.info("area under ROC on %d held-out receipts: %s", validation.validation_rows, validation.validation_auc)
     if model_dir:
         model.save(spark, model_dir)

@@ -1,24 +1,24 @@
 """Measuring the redemption model on receipts that it was not fitted on.
 
-Every function takes ``training_features``. Vectors are built and stored once for all fits that can share them,
+Every function takes ``training_features``. Examples are encoded and stored once for all fits that can share them,
 and independent fits run side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS
 from clipledger.model.features import HOLDOUT_START, is_redeemed, received_before, with_sides
+from clipledger.model.fitting import fit, fit_examples, fit_without_ids, store_examples
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.model.weights import fit_without_ids
 from clipledger.operators.ordering import running_totals
 from clipledger.operators.roc import exact_auc, score_counts
-from clipledger.session import materialize, run_side_by_side
+from clipledger.session import materialize, run_together
 
 PENALTIES = ("0.001", "0.01", "0.1", "1")
 BACKTEST_MONTHS = ("2016-03", "2016-04", "2016-05", "2016-06")
@@ -36,18 +36,18 @@ def model_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return exact_auc(score_counts(scored, F.col("probability"), is_redeemed(), by), by)
 
 
-def split_vectors(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The stored ``vector``, ``label`` and random ``side`` of every row."""
-    return materialize(settings.encoding.with_vectors(with_sides(features)).select("vector", "label", "side"))
+def split_examples(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The stored examples, each with its random ``side``."""
+    return store_examples(with_sides(features), settings.encoding, "side")
 
 
-def validate(vectors: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit on the train side of ``split_vectors`` and report the AUC on both sides, in one row."""
+def validate(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Fit on the train side of ``split_examples`` and report the AUC on both sides, in one row."""
     held_out = F.col("side") == "validation"
-    model = RedemptionModel.fit_vectors(vectors.where(~held_out), settings)
+    model = fit_examples(examples.where(~held_out), settings)
     rows = F.col("positives") + F.col("negatives")
     counts = {"total_rows": rows, "positives": F.col("positives"), "validation_rows": F.when(held_out, rows)}
-    return model_auc(model.score_vectors(vectors), ["side"]).agg(
+    return model_auc(model.score_encoded(examples), ["side"]).agg(
         *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()),
         F.max(F.when(~held_out, F.col("auc"))).alias("train_auc"),
         F.max(F.when(held_out, F.col("auc"))).alias("validation_auc"),
@@ -59,7 +59,7 @@ def holdout_scores(
 ) -> DataFrame:
     """The receipts from ``holdout_start`` on, scored by a model of the earlier ones."""
     earlier = received_before(holdout_start)
-    return RedemptionModel.fit(features.where(earlier), settings).score(features.where(~earlier))
+    return fit(features.where(earlier), settings).score(features.where(~earlier))
 
 
 def compare_penalties(
@@ -69,13 +69,13 @@ def compare_penalties(
     holdout_start: date = HOLDOUT_START,
 ) -> DataFrame:
     """The holdout AUC under each penalty. ``is_best`` marks the highest, and among equals the larger penalty."""
-    vectors, earlier = _dated_vectors(features, settings), received_before(holdout_start)
+    examples, earlier = store_examples(features, settings.encoding, "date_received"), received_before(holdout_start)
 
     def measure(penalty: str) -> DataFrame:
-        model = RedemptionModel.fit_vectors(vectors.where(earlier), replace(settings, penalty=float(penalty)))
-        return _holdout_report("penalty", penalty, model, model.score_vectors(vectors.where(~earlier)))
+        model = fit_examples(examples.where(earlier), replace(settings, penalty=float(penalty)))
+        return _holdout_report("penalty", penalty, model, model.score_encoded(examples.where(~earlier)))
 
-    results = reduce(DataFrame.unionByName, run_side_by_side(features.sparkSession, measure, penalties))
+    results = _measure_each(features.sparkSession, measure, penalties)
     best_first = Window.orderBy(F.desc_nulls_last("auc"), F.col("penalty").cast("double").desc())
     return results.withColumn("is_best", F.row_number().over(best_first) == 1)
 
@@ -89,24 +89,24 @@ def compare_id_features(
     def measure(variant: str) -> DataFrame:
         if id_columns := ID_VARIANTS[variant]:
             encoding = replace(settings.encoding, id_columns=id_columns)
-            model = RedemptionModel.fit(stored.where(earlier), replace(settings, encoding=encoding))
+            model = fit(stored.where(earlier), replace(settings, encoding=encoding))
         else:
             model = fit_without_ids(stored.where(earlier), settings.penalty)
         return _holdout_report("variant_name", variant, model, model.score(stored.where(~earlier)))
 
-    return reduce(DataFrame.unionByName, run_side_by_side(features.sparkSession, measure, ID_VARIANTS))
+    return _measure_each(features.sparkSession, measure, ID_VARIANTS)
 
 
 def backtest(
     features: DataFrame, months: Sequence[str] = BACKTEST_MONTHS, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Measure each month (``yyyy-MM``) with a model of the receipts whose window had closed before it began."""
-    vectors = _dated_vectors(features, settings)
+    examples = store_examples(features, settings.encoding, "date_received")
 
     def measure(month: str) -> DataFrame:
         settled = received_before(date.fromisoformat(f"{month}-01") - timedelta(days=REDEMPTION_WINDOW_DAYS))
-        model = RedemptionModel.fit_vectors(vectors.where(settled), settings)
-        scored = model.score_vectors(vectors.where(F.col("date_received").startswith(month.replace("-", ""))))
+        model = fit_examples(examples.where(settled), settings)
+        scored = model.score_encoded(examples.where(F.col("date_received").startswith(month.replace("-", ""))))
         counts = score_counts(scored, F.col("probability"), is_redeemed())
         rows = F.col("positives") + F.col("negatives")
         mean = counts.agg(F.try_divide(F.sum(F.col("score") * rows), F.sum(rows))).scalar()
@@ -120,7 +120,7 @@ def backtest(
             F.when(learned, mean).alias("mean_probability"),
         )
 
-    return reduce(DataFrame.unionByName, run_side_by_side(features.sparkSession, measure, months))
+    return _measure_each(features.sparkSession, measure, months)
 
 
 def gain_deciles(scored: DataFrame) -> DataFrame:
@@ -151,8 +151,8 @@ def gain_deciles(scored: DataFrame) -> DataFrame:
     return deciles.withColumns({"decile": F.col("decile").cast("int"), "captured_share": captured})
 
 
-def _dated_vectors(features: DataFrame, settings: ModelSettings) -> DataFrame:
-    return materialize(settings.encoding.with_vectors(features).select("vector", "label", "date_received"))
+def _measure_each(spark: SparkSession, measure: Callable[[str], DataFrame], cases: Iterable[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, run_together(spark, *(partial(measure, case) for case in cases)))
 
 
 def _holdout_report(column: str, name: str, model: RedemptionModel, scored: DataFrame) -> DataFrame:

@@ -1,150 +1,140 @@
-"""A redemption model that learns batch by batch and never returns to earlier receipts.
+"""Teaching the redemption model batch by batch, without ever returning to earlier receipts.
 
-It has the batch model's features and positions. What earlier batches taught is kept as a Gaussian belief about
-the weights, a mean and a precision, and each batch moves the mean by Newton steps against that belief (the
-Laplace approximation; Chapelle, Manavoglu and Rosales, 2014). Weights that have seen much evidence move little,
-while a new merchant or coupon is learned at once.
+What earlier batches taught is kept as a Gaussian belief about the weights, a mean and a precision, and each batch
+moves the mean by Newton steps against that belief (the Laplace approximation; Chapelle, Manavoglu and Rosales,
+2014). Weights that have seen much evidence move little, while a new merchant or coupon is learned at once.
+Each step is one Spark aggregation, whose result has at most one row per bucket.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.model.features import NUMERIC_FEATURES, with_defaults
+from clipledger import files
+from clipledger.model import logistic
+from clipledger.model.features import NUMERIC_FEATURES, is_redeemed, with_defaults
+from clipledger.model.logistic import DEFAULT_SETTINGS, TERMS, ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
-from clipledger.session import materialize
-from clipledger.sources.schemas import ID_COLUMNS
-
-TERMS = (*NUMERIC_FEATURES, "intercept")
-TERM_VALUES = (*NUMERIC_FEATURES, "1")
-TERM_SCHEMA = "term string, weight double, precision array<double>"
-BUCKET_SCHEMA = "bucket int, weight double, precision double"
+from clipledger.sinks.outputs import write_table
 
 # The belief before any receipt: almost none about the numeric terms, and that one id shifts the odds mildly.
 TERM_PRECISION = 1.0
 BUCKET_PRECISION = 3.0
+
 MAX_BUCKET_STEP = 2.0
 MAX_TERM_PASSES = 12
 
+# Ids that many receipts share are learned first, and the rarer ones explain what is left.
+LEARNING_ORDER = ("merchant_id", "coupon_id", "user_id")
+
 
-@dataclass(frozen=True)
-class IncrementalModel:
-    """The belief about the eight ``TERMS``, with their full precision matrix, and about the hashed ``buckets``.
+@dataclass(frozen=True, eq=False)
+class Belief:
+    """A ``model``, and how sure its weights are: a matrix for the ``TERMS``, and what each bucket has gained."""
 
-    ``buckets`` has at most one row for each of the 262,144 buckets however many ids arrive, which is why it
-    can be broadcast.
-    """
+    model: RedemptionModel
+    term_precision: np.ndarray
+    bucket_evidence: np.ndarray
 
-    weights: np.ndarray
-    precision: np.ndarray
-    buckets: DataFrame
+    @classmethod
+    def initial(cls, settings: ModelSettings = DEFAULT_SETTINGS) -> "Belief":
+        """The belief that has learned nothing yet."""
+        model = RedemptionModel.constant(settings)
+        return cls(model, TERM_PRECISION * np.eye(len(TERMS)), np.zeros_like(model.bucket_weights))
 
     @classmethod
-    def from_tables(cls, terms: DataFrame, buckets: DataFrame) -> "IncrementalModel":
-        """The model that two stored tables describe; empty tables give one that has learned nothing."""
-        stored = {row.term: row for row in terms.take(len(TERMS))}
-        if not stored:
-            return cls(np.zeros(len(TERMS)), TERM_PRECISION * np.eye(len(TERMS)), buckets)
-        rows = [stored[term] for term in TERMS]
-        return cls(np.array([row.weight for row in rows]), np.array([row.precision for row in rows]), buckets)
-
-    def term_table(self, spark: SparkSession) -> DataFrame:
-        """The belief about the ``TERMS`` as a table."""
-        columns = {"term": TERMS, "weight": self.weights, "precision": self.precision.tolist()}
-        return spark.createDataFrame(pa.table(columns), TERM_SCHEMA)
+    def load(cls, spark: SparkSession, folder: str) -> "Belief":
+        """The belief saved in ``folder``."""
+        model = RedemptionModel.load(spark, folder)
+        precision = json.loads(files.read_text(spark, files.child(folder, "term_precision.json")))
+        evidence = spark.read.parquet(files.child(folder, "bucket_evidence.parquet"))
+        return cls(model, np.array(precision), logistic.bucket_arrays(evidence, model.settings.encoding)["evidence"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the belief in a folder that the scoring jobs can also take as a saved model."""
+        evidence = logistic.bucket_table(spark, self.bucket_evidence, "evidence")
+        write_table(evidence, files.child(folder, "bucket_evidence.parquet"))
+        files.write_text(spark, files.child(folder, "term_precision.json"), json.dumps(self.term_precision.tolist()))
+        self.model.save(spark, folder)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add each row's ``probability`` of redemption, its buckets, and their summed weight as ``id_effect``."""
+        """Add the model's ``probability`` and, to learn from, each id's bucket and the row's ``id_effect``."""
+        encoding = self.model.settings.encoding
+        weights = logistic.bucket_table(features.sparkSession, self.model.bucket_weights)
         rows = with_defaults(features).withColumn("id_effect", F.lit(0.0))
-        for column in ID_COLUMNS:
-            rows = Encoding(id_columns=(column,)).with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
-            rows = _add_effect(rows, column, self.buckets)
-        return rows.withColumn("probability", _probability(self.weights))
-
-    def learn(self, scored: DataFrame) -> "IncrementalModel":
-        """The model after a stored batch of labelled rows that this model has scored.
-
-        The numeric terms move first. Then merchants, coupons and users each explain what is left.
-        """
-        weights, precision = self._learn_terms(scored)
-        buckets = self.buckets
-        for column in ("merchant_id", "coupon_id", "user_id"):
-            steps = materialize(_bucket_steps(scored, column, weights, buckets))
-            scored = _add_effect(scored, column, steps)
-            sums = [F.sum(name).alias(name) for name in ("weight", "precision")]
-            buckets = buckets.unionByName(steps).groupBy("bucket").agg(*sums)
-        return IncrementalModel(weights, precision, buckets)
+        for column in encoding.id_columns:
+            alone = Encoding((column,), encoding.buckets)
+            rows = alone.with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
+            rows = logistic.add_id_effect(rows, weights, F.col(f"{column}_bucket"))
+        return rows.withColumn("probability", logistic.probability(self.model.term_weights))
+
+    def learn(self, scored: DataFrame) -> "Belief":
+        """The belief after a stored batch of labelled rows that this one has scored."""
+        model, encoding = self.model, self.model.settings.encoding
+        rows, positives = scored.agg(F.count("*"), F.count_if(is_redeemed())).first()
+        if not rows:
+            return self
+        term_weights, term_precision = self._learn_terms(scored)
+        weights, evidence = model.bucket_weights, self.bucket_evidence
+        for column in sorted(encoding.id_columns, key=LEARNING_ORDER.index):
+            bucket = F.col(f"{column}_bucket")
+            sums = logistic.bucket_arrays(_bucket_derivatives(scored, bucket, term_weights), encoding)
+            evidence = evidence + sums["curvature"]
+            step = np.clip(-sums["gradient"] / (BUCKET_PRECISION + evidence), -MAX_BUCKET_STEP, MAX_BUCKET_STEP)
+            weights = weights + step
+            scored = logistic.add_id_effect(scored, logistic.bucket_table(scored.sparkSession, step), bucket)
+        taught = RedemptionModel(model.settings, weights, term_weights, model.rows + rows, model.positives + positives)
+        return Belief(taught, term_precision, evidence)
 
     def _learn_terms(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Newton's method, one Spark aggregation per pass. A step that raises the objective is halved."""
-        weights, precision, lowest = self.weights, self.precision, np.inf
-        step = np.zeros(len(TERMS))
+        """Newton's method, until a step is a tenth of the remaining doubt. One that does harm is halved."""
+        start, prior = self.model.term_weights, self.term_precision
+        weights, precision, lowest, step = start, prior, np.inf, np.zeros(len(TERMS))
         for _ in range(MAX_TERM_PASSES):
-            loss, gradient, curvature = _loss_and_derivatives(rows, weights + step)
-            moved = weights + step - self.weights
-            objective = loss + moved @ self.precision @ moved / 2
+            loss, gradient, curvature = _term_derivatives(rows, weights + step)
+            moved = weights + step - start
+            objective = loss + moved @ prior @ moved / 2
             if not (objective < lowest and np.isfinite(curvature).all()):
                 step = step / 2
                 continue
-            weights, precision, lowest = weights + step, self.precision + curvature, objective
-            step = -np.linalg.lstsq(precision, gradient + self.precision @ moved)[0]
-            if step @ precision @ step < 0.01:
+            weights, precision, lowest = weights + step, prior + curvature, objective
+            step = -np.linalg.lstsq(precision, gradient + prior @ moved)[0]
+            if step @ precision @ step < 0.1**2:
                 break
         return weights, precision
 
 
-def log_loss(weights: np.ndarray) -> Column:
+def log_loss(term_weights: np.ndarray) -> Column:
     """The logistic loss of a scored row under the given weights of the ``TERMS``, in a form that cannot overflow."""
-    margin = _margin(weights)
+    margin = logistic.margin(term_weights)
     return F.greatest(margin, F.lit(0.0)) - F.col("label") * margin + F.log1p(F.exp(-F.abs(margin)))
 
 
-def _margin(weights: np.ndarray) -> Column:
-    products = (f"{value} * {weight:.17e}D" for value, weight in zip(TERM_VALUES, weights, strict=True))
-    return F.expr(" + ".join(["id_effect", *products]))
-
-
-def _probability(weights: np.ndarray) -> Column:
-    return 1 / (1 + F.exp(-_margin(weights)))
-
-
-def _with_errors(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+def _with_errors(rows: DataFrame, term_weights: np.ndarray) -> DataFrame:
     probability = F.col("probability")
     errors = {"error": probability - F.col("label"), "variance": probability * (1 - probability)}
-    return rows.withColumn("probability", _probability(weights)).withColumns(errors)
+    return rows.withColumn("probability", logistic.probability(term_weights)).withColumns(errors)
 
 
-def _loss_and_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    firsts = ", ".join(f"sum(error * {value})" for value in TERM_VALUES)
-    seconds = ", ".join(f"sum(variance * {a} * {b})" for a, b in combinations_with_replacement(TERM_VALUES, 2))
-    sums = [F.sum(log_loss(weights)), F.expr(f"array({firsts})"), F.expr(f"array({seconds})")]
-    loss, gradient, products = _with_errors(rows, weights).agg(*sums).first()
+def _term_derivatives(rows: DataFrame, term_weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed loss, and its first and second derivatives by the weights of the ``TERMS``."""
+    values = (*NUMERIC_FEATURES, "1")
+    firsts = ", ".join(f"sum(error * {value})" for value in values)
+    seconds = ", ".join(f"sum(variance * {one} * {other})" for one, other in combinations_with_replacement(values, 2))
+    sums = [F.sum(log_loss(term_weights)), F.expr(f"array({firsts})"), F.expr(f"array({seconds})")]
+    loss, gradient, products = _with_errors(rows, term_weights).agg(*sums).first()
     curvature, upper = np.zeros((len(TERMS), len(TERMS))), np.triu_indices(len(TERMS))
     curvature[upper] = curvature.T[upper] = products
     return loss, np.array(gradient), curvature
 
 
-def _bucket_steps(rows: DataFrame, id_column: str, weights: np.ndarray, buckets: DataFrame) -> DataFrame:
-    """What one Newton step on the buckets of ``id_column`` adds to their weight and precision."""
-    evidence = (
-        _with_errors(rows, weights)
-        .where(F.col(f"{id_column}_bucket").isNotNull())
-        .groupBy(F.col(f"{id_column}_bucket").alias("bucket"))
+def _bucket_derivatives(rows: DataFrame, bucket: Column, term_weights: np.ndarray) -> DataFrame:
+    return (
+        _with_errors(rows.where(bucket.isNotNull()), term_weights)
+        .groupBy(bucket.alias("bucket"))
         .agg(F.sum("error").alias("gradient"), F.sum("variance").alias("curvature"))
     )
-    precision = F.coalesce("precision", F.lit(BUCKET_PRECISION)) + F.col("curvature")
-    step = F.greatest(F.lit(-MAX_BUCKET_STEP), F.least(F.lit(MAX_BUCKET_STEP), -F.col("gradient") / precision))
-    gained = precision - F.coalesce("precision", F.lit(0.0))
-    return evidence.join(F.broadcast(buckets), "bucket", "left").select(
-        "bucket", step.alias("weight"), gained.alias("precision")
-    )
-
-
-def _add_effect(rows: DataFrame, id_column: str, buckets: DataFrame) -> DataFrame:
-    lookup = F.broadcast(buckets.select(F.col("bucket").alias(f"{id_column}_bucket"), "weight"))
-    effect = F.col("id_effect") + F.coalesce("weight", F.lit(0.0))
-    return rows.join(lookup, f"{id_column}_bucket", "left").withColumn("id_effect", effect).drop("weight")

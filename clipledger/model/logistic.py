@@ -1,118 +1,102 @@
-"""The redemption model: a logistic regression with an L2 penalty on standardised features."""
+"""The redemption model: a logistic regression, as a set of weights that can be applied, listed, saved and loaded.
+
+Scoring looks a row's buckets up in a broadcast table, which has at most one row per bucket however large the
+ledger is. MLlib's own scoring walks through all weights for every row as long as a third of the buckets are empty.
+"""
 
 import json
-import logging
-import math
+import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, ProbabilisticClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger import files
 from clipledger.functions.formatting import DECIMALS
-from clipledger.model.features import is_redeemed, scoring_features
-from clipledger.model.vectors import Encoding
-from clipledger.session import materialize
+from clipledger.model.features import NUMERIC_FEATURES, scoring_features
+from clipledger.model.vectors import Encoding, nonzero_entries, nonzero_positions
 from clipledger.sources.schemas import RECEIPT_KEY
 
-log = logging.getLogger(__name__)
-
 SETTINGS_FILE = "settings.json"
 
-# In every iteration each task sends a gradient of the vectors' full width. So tasks should not be small, and
-# their gradients are added up in a tree in which no task takes in more than a few dozen.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
-GRADIENTS_PER_MERGE = 32
+# What has a weight apart from the buckets.
+TERMS = (*NUMERIC_FEATURES, "intercept")
+
+# Fitting and scoring broadcast the weights; this keeps them within 64 MiB.
+MAX_BUCKETS = 2**23
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Everything that decides a fit, apart from the rows."""
+    """Everything that decides a fit, apart from the rows. The penalty is L2, on standardised features."""
 
     encoding: Encoding = field(default_factory=Encoding)
     penalty: float = 0.01
     max_iterations: int = 50
     tolerance: float = 1e-6
 
+    def __post_init__(self) -> None:
+        if self.encoding.buckets > MAX_BUCKETS:
+            raise ValueError(f"a model can have at most {MAX_BUCKETS} buckets, not {self.encoding.buckets}")
+
 
 DEFAULT_SETTINGS = ModelSettings()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RedemptionModel:
-    """A fitted model, with the settings that it needs to score and the number of rows that it saw."""
+    """A weight for each bucket and each of the ``TERMS``, with the settings and the numbers of rows behind them."""
 
     settings: ModelSettings
-    regression: LogisticRegressionModel
+    bucket_weights: np.ndarray
+    term_weights: np.ndarray
     rows: int
     positives: int
 
     @classmethod
-    def fit(cls, features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> "RedemptionModel":
-        """Fit on ``training_features``. The vectors are stored first, so no pass or retry hashes them again."""
-        vectors = materialize(settings.encoding.with_vectors(features).select("vector", "label"))
-        return cls.fit_vectors(vectors, settings)
-
-    @classmethod
-    def fit_vectors(cls, vectors: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> "RedemptionModel":
-        """Fit on stored rows that have their ``vector`` already. One may stand for several, counted in ``rows``.
-
-        Unless both labels occur there is nothing to tell apart, and the model gives every receipt the same
-        smoothed rate.
-        """
-        if "rows" not in vectors.columns:
-            vectors = vectors.withColumn("rows", F.lit(1))
-        count = F.col("rows")
-        sums = vectors.agg(F.count("*"), F.sum(count), F.sum(F.when(is_redeemed(), count)), F.sum(count**2)).first()
-        stored, rows, positives, squares = (value or 0 for value in sums)
-        penalty = settings.penalty
-        if 0 < positives < rows:
-            # MLlib takes weights for reliabilities, not repeats, when it estimates the variances that scale
-            # the penalty. This factor turns them back into sample variances; it is 1 for unweighted rows.
-            penalty *= (rows - squares / rows) / (rows - 1)
-        else:
-            log.warning("%d of %d training receipts were redeemed; the model is a constant", positives, rows)
-            blank = Vectors.sparse(settings.encoding.size, [])
-            smoothed = [(blank, 1.0, positives + 1), (blank, 0.0, rows - positives + 1)]
-            vectors = vectors.sparkSession.createDataFrame(smoothed, ["vector", "label", "rows"])
-        tasks = _fitting_tasks(vectors.sparkSession, stored)
-        learner = LogisticRegression(
-            featuresCol="vector",
-            weightCol="rows",
-            regParam=penalty,
-            maxIter=settings.max_iterations,
-            tol=settings.tolerance,
-            aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
-        )
-        return cls(settings, learner.fit(vectors.coalesce(tasks)), rows, positives)
+    def constant(cls, settings: ModelSettings, rows: int = 0, positives: int = 0) -> "RedemptionModel":
+        """The model that gives every receipt the same smoothed rate."""
+        term_weights = np.append(np.zeros(len(NUMERIC_FEATURES)), np.log((positives + 1) / (rows - positives + 1)))
+        return cls(settings, np.zeros(settings.encoding.id_positions), term_weights, rows, positives)
 
     @property
     def saw_both_labels(self) -> bool:
         """Whether there was anything to learn."""
         return 0 < self.positives < self.rows
 
-    def score_vectors(self, vectors: DataFrame) -> DataFrame:
-        """Replace each row's ``vector`` by its ``probability`` of redemption."""
-        return with_probability(self.regression, vectors)
-
     def score(self, features: DataFrame) -> DataFrame:
         """Add the ``probability`` of redemption to training or scoring features."""
-        return self.score_vectors(self.settings.encoding.with_vectors(features))
+        return self.score_encoded(self.settings.encoding.encode(features), "hashed_ids")
+
+    def score_encoded(self, encoded: DataFrame, vector: str = "vector") -> DataFrame:
+        """Score rows that have their defaults and a ``vector`` that starts with the hashed ids, which is dropped."""
+        rows = encoded.withColumn("id_effect", F.lit(0.0))
+        if self.bucket_weights.any():
+            weights = bucket_table(encoded.sparkSession, self.bucket_weights)
+            for slot in range(len(self.settings.encoding.id_columns)):
+                bucket, ids = F.get(nonzero_positions(vector), slot), F.get(nonzero_entries(vector), slot)
+                rows = add_id_effect(rows, weights, bucket, ids)
+        return rows.withColumn("probability", probability(self.term_weights)).drop(vector, "id_effect")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The key and six-decimal ``probability`` of every receipt in a batch or stream of in-store rows."""
-        probability = F.round("probability", DECIMALS).alias("probability")
-        return self.score(scoring_features(rows)).select(*RECEIPT_KEY, probability)
+        rounded = F.round("probability", DECIMALS).alias("probability")
+        return self.score(scoring_features(rows)).select(*RECEIPT_KEY, rounded)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model. The settings are written last and name the weights, so a stop cannot mix two models."""
-        self.regression.write().overwrite().save(files.child(folder, self.regression.uid))
-        description = {"weights": self.regression.uid, "rows": self.rows, "positives": self.positives}
-        text = json.dumps(description | {"settings": asdict(self.settings)}, indent=2)
-        files.write_text(spark, files.child(folder, SETTINGS_FILE), text)
+        table = f"buckets-{uuid.uuid4().hex}.parquet"
+        bucket_table(spark, self.bucket_weights).write.parquet(files.child(folder, table))
+        description = {
+            "settings": asdict(self.settings),
+            "bucket_weights": table,
+            "term_weights": dict(zip(TERMS, self.term_weights.tolist(), strict=True)),
+            "rows": self.rows,
+            "positives": self.positives,
+        }
+        files.write_text(spark, files.child(folder, SETTINGS_FILE), json.dumps(description, indent=2))
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -123,21 +107,51 @@ class RedemptionModel:
     def load(cls, spark: SparkSession, folder: str) -> "RedemptionModel":
         """The model last saved in ``folder``."""
         saved = json.loads(files.read_text(spark, files.child(folder, SETTINGS_FILE)))
-        encoding = saved["settings"].pop("encoding")
-        settings = ModelSettings(Encoding(tuple(encoding["id_columns"]), encoding["buckets"]), **saved["settings"])
-        regression = LogisticRegressionModel.load(files.child(folder, saved["weights"]))
-        return cls(settings, regression, saved["rows"], saved["positives"])
+        hashing = saved["settings"].pop("encoding")
+        encoding = Encoding(tuple(hashing["id_columns"]), hashing["buckets"])
+        table = spark.read.parquet(files.child(folder, saved["bucket_weights"]))
+        return cls(
+            ModelSettings(encoding, **saved["settings"]),
+            bucket_arrays(table, encoding)["weight"],
+            np.array([saved["term_weights"][term] for term in TERMS]),
+            saved["rows"],
+            saved["positives"],
+        )
 
 
-def with_probability(classifier: ProbabilisticClassificationModel, vectors: DataFrame) -> DataFrame:
-    """Replace each row's ``vector`` by the ``probability`` that the classifier gives the positive label.
+def margin(term_weights: np.ndarray) -> Column:
+    """The log-odds of redemption for a row with defaulted features and the summed ``id_effect`` of its buckets."""
+    *slopes, intercept = term_weights.tolist()
+    effects = (F.col(name) * slope for name, slope in zip(NUMERIC_FEATURES, slopes, strict=True))
+    return sum(effects, F.col("id_effect") + intercept)
 
-    Features so extreme that they overflow in both directions say nothing, and get even odds.
-    """
-    scored = classifier.transform(vectors, {classifier.rawPredictionCol: "", classifier.predictionCol: ""})
-    return scored.withColumn("probability", F.nanvl(vector_to_array("probability")[1], F.lit(0.5))).drop("vector")
+
+def probability(term_weights: np.ndarray) -> Column:
+    """The chance that goes with the ``margin``. Features that overflow in both directions give even odds."""
+    return F.nanvl(1 / (1 + F.exp(-margin(term_weights))), F.lit(0.5))
 
 
-def _fitting_tasks(spark: SparkSession, rows: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS), 1)
+def add_id_effect(rows: DataFrame, weights: DataFrame, bucket: Column, ids: Column | int = 1) -> DataFrame:
+    """Add to ``id_effect`` the weight that a ``bucket_table`` has for ``bucket``, once for each of the ``ids``."""
+    effect = F.col("id_effect") + F.coalesce(F.col("weight") * ids, F.lit(0.0))
+    found = rows.withColumn("bucket", bucket).join(F.broadcast(weights), "bucket", "left")
+    return found.withColumn("id_effect", effect).drop("bucket", "weight")
+
+
+def bucket_table(spark: SparkSession, values: np.ndarray, name: str = "weight") -> DataFrame:
+    """An array with one value per bucket as a table, without the zeros.
+
+    It enters the plan as a single row, because Spark takes long to plan around many literal rows.
+    """
+    one_row = spark.createDataFrame(pa.table({"values": [values]}))
+    return one_row.select(F.posexplode("values").alias("bucket", name)).where(F.col(name) != 0)
+
+
+def bucket_arrays(table: DataFrame, encoding: Encoding) -> dict[str, np.ndarray]:
+    """The other columns of a table with at most one row per ``bucket``, each as an array with one value per bucket."""
+    columns = table.toArrow()
+    buckets = columns["bucket"].to_numpy()
+    arrays = {name: np.zeros(encoding.id_positions) for name in table.columns if name != "bucket"}
+    for name, values in arrays.items():
+        values[buckets] = columns[name].to_numpy()
+    return arrays

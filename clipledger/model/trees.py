@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from clipledger.model.features import HOLDOUT_START, feature_cells, received_before
-from clipledger.model.logistic import ModelSettings, RedemptionModel, with_probability
+from clipledger.model.fitting import fit_examples, store_examples
+from clipledger.model.logistic import ModelSettings
 from clipledger.model.vectors import Encoding
-from clipledger.session import materialize
 
 
 def boosted_holdout_scores(
@@ -20,12 +21,11 @@ def boosted_holdout_scores(
     If they lack a label there is nothing to split on, and all rows get the same smoothed rate.
     """
     earlier, encoding = received_before(holdout_start), Encoding(id_columns=())
-    cells = materialize(encoding.with_vectors(feature_cells(features.where(earlier))).select("vector", "label", "rows"))
+    cells, holdout = store_examples(feature_cells(features.where(earlier)), encoding, "rows"), features.where(~earlier)
     if cells.select("label").distinct().count() < 2:
-        classifier = RedemptionModel.fit_vectors(cells, ModelSettings(encoding)).regression
-    else:
-        learner = GBTClassifier(
-            featuresCol="vector", weightCol="rows", maxIter=trees, maxDepth=depth, stepSize=step, seed=42
-        )
-        classifier = learner.fit(cells)
-    return with_probability(classifier, encoding.with_vectors(features.where(~earlier)))
+        return fit_examples(cells, ModelSettings(encoding)).score(holdout)
+    learner = GBTClassifier(
+        featuresCol="vector", weightCol="rows", predictionCol="", maxIter=trees, maxDepth=depth, stepSize=step, seed=42
+    )
+    scored = learner.fit(cells).setRawPredictionCol("").transform(encoding.with_vectors(holdout))
+    return scored.withColumn("probability", vector_to_array("probability")[1]).drop("vector")

@@ -30,32 +30,42 @@ class Encoding:
         if self.buckets < MIN_BUCKETS:
             raise ValueError(f"ids need at least {MIN_BUCKETS} buckets, not {self.buckets}")
 
+    @property
+    def id_positions(self) -> int:
+        """How many leading positions of a vector the ids take."""
+        return self.buckets if self.id_columns else 0
+
     @property
     def size(self) -> int:
         """The length of the vectors."""
-        return (self.buckets if self.id_columns else 0) + len(NUMERIC_FEATURES)
+        return self.id_positions + len(NUMERIC_FEATURES)
+
+    def encode(self, features: DataFrame) -> DataFrame:
+        """Give missing numeric features their defaults, and add ``hashed_ids`` unless no id is used."""
+        rows = with_defaults(features)
+        return self._hash(rows, {column: F.col(column) for column in self.id_columns}) if self.id_columns else rows
 
     def with_vectors(self, features: DataFrame) -> DataFrame:
         """Add the input ``vector`` of each row."""
-        rows, inputs = with_defaults(features), list(NUMERIC_FEATURES)
+        rows, inputs = self.encode(features), list(NUMERIC_FEATURES)
         if self.id_columns:
             # The assembler names every position that the schema declares, and those megabytes of names would
             # travel with each task of each iteration. It copies the values whatever is declared.
-            rows, inputs = _declare_size(self._hash_ids(rows), "_hashed", 1), ["_hashed", *inputs]
+            rows, inputs = _declare_size(rows, "hashed_ids", 1), ["hashed_ids", *inputs]
         assembled = VectorAssembler(inputCols=inputs, outputCol="vector").transform(rows)
-        return _declare_size(assembled.drop("_hashed"), "vector", self.size)
+        return _declare_size(assembled.drop("hashed_ids"), "vector", self.size)
 
     def with_bucket(self, ids: DataFrame, id_column: Column, id_value: Column, name: str = "bucket") -> DataFrame:
         """Add the position that ``id_value`` takes as an id of the column named by ``id_column``; null for null."""
         alone = {column: F.when(id_column == column, id_value) for column in self.id_columns}
-        return self._hash_ids(ids, alone).withColumn(name, F.get(nonzero_positions("_hashed"), 0)).drop("_hashed")
+        return self._hash(ids, alone).withColumn(name, F.get(nonzero_positions("hashed_ids"), 0)).drop("hashed_ids")
 
-    def _hash_ids(self, rows: DataFrame, ids: dict[str, Column] | None = None) -> DataFrame:
-        ids = ids or {column: F.col(column) for column in self.id_columns}
+    def _hash(self, rows: DataFrame, ids: dict[str, Column]) -> DataFrame:
+        """The row travels as a struct, because Spark cannot tell ``user_id`` from the hasher's ``User_id``."""
         titles = [HEADER_NAMES[column] for column in ids]
         titled = [value.cast("string").alias(title) for title, value in zip(titles, ids.values(), strict=True)]
-        hasher = FeatureHasher(numFeatures=self.buckets, inputCols=titles, outputCol="_hashed")
-        return hasher.transform(rows.select(F.struct("*").alias("_row"), *titled)).select("_row.*", "_hashed")
+        hasher = FeatureHasher(numFeatures=self.buckets, inputCols=titles, outputCol="hashed_ids")
+        return hasher.transform(rows.select(F.struct("*").alias("_row"), *titled)).select("_row.*", "hashed_ids")
 
 
 def nonzero_positions(vector: str) -> Column:

@@ -5,45 +5,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.model.features import NUMERIC_FEATURES, feature_cells
-from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.model.vectors import Encoding, nonzero_positions
-from clipledger.session import materialize
+from clipledger.model.logistic import TERMS, RedemptionModel, bucket_table
+from clipledger.model.vectors import nonzero_positions
 
 INTERCEPT_POSITION = -1
 
 
-def weight_table(spark: SparkSession, model: RedemptionModel) -> DataFrame:
-    """The intercept and every non-zero ``weight`` by ``feature_position``: at most one row per vector position."""
-    weights = model.regression.coefficients.toArray()
-    positions = np.flatnonzero(weights)
-    columns = {
-        "feature_position": np.append(positions, INTERCEPT_POSITION).astype(np.int32),
-        "weight": np.append(weights[positions], model.regression.intercept),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def weights_in_use(model: RedemptionModel, vectors: DataFrame) -> DataFrame:
-    """The intercept and the weight of every position that ``vectors`` use, with the number of rows that use it."""
-    positions = F.array_append(nonzero_positions("vector"), INTERCEPT_POSITION)
-    support = vectors.select(F.explode(positions).alias("feature_position")).groupBy("feature_position").count()
-    return support.join(weight_table(vectors.sparkSession, model), "feature_position", "left").select(
-        "feature_position", F.col("count").alias("nonzero_rows"), F.coalesce("weight", F.lit(0.0)).alias("weight")
+def weights_in_use(model: RedemptionModel, examples: DataFrame) -> DataFrame:
+    """The intercept and the weight of every vector position that ``examples`` use, with the rows that use it."""
+    *slopes, intercept = model.term_weights.tolist()
+    weights = bucket_table(examples.sparkSession, np.append(model.bucket_weights, slopes))
+    used = F.explode(F.array_append(nonzero_positions("vector"), INTERCEPT_POSITION)).alias("feature_position")
+    unlisted = F.when(F.col("feature_position") == INTERCEPT_POSITION, intercept).otherwise(0.0)
+    return (
+        examples.select(used)
+        .groupBy("feature_position")
+        .agg(F.count("*").alias("nonzero_rows"))
+        .join(weights.withColumnRenamed("bucket", "feature_position"), "feature_position", "left")
+        .withColumn("weight", F.coalesce("weight", unlisted))
     )
 
 
-def fit_without_ids(features: DataFrame, penalty: float = DEFAULT_SETTINGS.penalty) -> RedemptionModel:
-    """Fit the numeric features alone, to convergence. The iterations run over counted cells, not over receipts."""
-    settings = ModelSettings(Encoding(id_columns=()), penalty, max_iterations=500, tolerance=1e-12)
-    cells = settings.encoding.with_vectors(feature_cells(features)).select("vector", "label", "rows")
-    return RedemptionModel.fit_vectors(materialize(cells), settings)
-
-
-def numeric_effects(features: DataFrame) -> DataFrame:
-    """The weight of each numeric feature on its own scale, and the intercept; all null unless both labels occur."""
-    model = fit_without_ids(features)
-    terms = [*NUMERIC_FEATURES, "intercept"]
-    weights = [*model.regression.coefficients.toArray(), model.regression.intercept]
-    known = pa.array(weights if model.saw_both_labels else [None] * len(terms), pa.float64())
-    return features.sparkSession.createDataFrame(pa.table({"term": terms, "weight": known}))
+def term_table(spark: SparkSession, model: RedemptionModel) -> DataFrame:
+    """The weight of each numeric feature on its own scale, and the intercept; all null for a constant model."""
+    weights = pa.array(model.term_weights if model.saw_both_labels else [None] * len(TERMS), pa.float64())
+    return spark.createDataFrame(pa.table({"term": TERMS, "weight": weights}))

@@ -2,32 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipledger.model import evaluation, targeting, weights
+from clipledger.model import evaluation, fitting, targeting, weights
 from clipledger.model.features import training_features
 from clipledger.model.logistic import RedemptionModel
 from clipledger.model.trees import boosted_holdout_scores
 from clipledger.model.vectors import Encoding
-from clipledger.session import materialize, scratch_folder, spread
+from clipledger.session import scratch_folder, spread
 from clipledger.sources import tables
 from clipledger.sources.schemas import RECEIPT_KEY
 
 
 def redemption_model_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the model on all training receipts, save it, and list its weights."""
-    vectors = materialize(Encoding().with_vectors(_training(spark, data_dir)).select("vector", "label"))
-    model = RedemptionModel.fit_vectors(vectors)
+    examples = fitting.store_examples(_training(spark, data_dir), Encoding())
+    model = fitting.fit_examples(examples)
     model.save(spark, output_dir or scratch_folder(spark, "model"))
-    return weights.weights_in_use(model, vectors)
+    return weights.weights_in_use(model, examples)
 
 
 def numeric_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of discount, distance and calendar, from a model without ids that is fitted to convergence."""
-    return weights.numeric_effects(_training(spark, data_dir))
+    return weights.term_table(spark, fitting.fit_without_ids(_training(spark, data_dir)))
 
 
 def redemption_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the model ranks a random fifth of the training receipts that it was not fitted on."""
-    return evaluation.validate(evaluation.split_vectors(_training(spark, data_dir)))
+    return evaluation.validate(evaluation.split_examples(_training(spark, data_dir)))
 
 
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def coupon_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_model(spark: SparkSession, data_dir: str) -> RedemptionModel:
     """The model of all training receipts in a data folder."""
-    return RedemptionModel.fit(_training(spark, data_dir))
+    return fitting.fit(_training(spark, data_dir))
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

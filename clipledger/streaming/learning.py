@@ -4,63 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clipledger import files
 from clipledger.model.evaluation import model_auc
 from clipledger.model.features import training_features
-from clipledger.model.incremental import BUCKET_SCHEMA, TERM_SCHEMA, IncrementalModel, log_loss
-from clipledger.session import materialize
-from clipledger.sinks.stored import KeyedTable, TableStore
-from clipledger.streaming.writers import commit_batches
+from clipledger.model.incremental import Belief, log_loss
+from clipledger.model.logistic import RedemptionModel
+from clipledger.session import materialize, run_together
+from clipledger.sources.schemas import RECEIPT_KEY
+from clipledger.streaming import writers
 
-PROGRESS_SCHEMA = "batch_no bigint, receipts bigint, redeemed bigint, auc double, log_loss double"
+CURVE_SCHEMA = "receipts bigint, redeemed bigint, auc double, log_loss double"
 
 
 class ModelUpdates:
-    """An ``IncrementalModel`` in a folder, and its learning curve.
+    """A redemption model that is saved anew after every batch, and its learning curve.
 
     Each batch is scored before it is learned from, so the curve is measured on unseen receipts throughout.
-    Weights and measurements are committed together, and no batch is learned twice.
+    A batch always starts from the model of the batch before it, so a replayed one is not learned twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._curve = writers.BatchTable(spark, folder, "curve", CURVE_SCHEMA)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume learning from a stream of in-store rows."""
-        return commit_batches(training_features(rows, cutoff=None), self.folder, self._learn, every)
+        writer = training_features(rows, cutoff=None).writeStream.foreachBatch(self._learn)
+        return writers.start(self.spark, writer, self.folder, every)
 
-    def model(self) -> IncrementalModel:
+    def model(self) -> RedemptionModel:
         """The model as of the last finished batch."""
-        terms, buckets, _ = _tables(TableStore(self.spark, self.folder))
-        return IncrementalModel.from_tables(terms.read(), buckets.read())
+        for name in reversed(files.list_names(self.spark, files.child(self.folder, "models"))):
+            if RedemptionModel.is_saved(self.spark, self._model_dir(int(name))):
+                return RedemptionModel.load(self.spark, self._model_dir(int(name)))
+        return Belief.initial().model
 
     def read(self) -> DataFrame:
         """The learning curve: one row for each batch that had receipts."""
-        *_, progress = _tables(TableStore(self.spark, self.folder))
-        return progress.read()
+        curve = self._curve.read().where(F.col("receipts") > 0)
+        return curve.select(F.col("batch_id").alias("batch_no"), "receipts", "redeemed", "auc", "log_loss")
 
-    def _learn(self, store: TableStore, features: DataFrame) -> None:
-        terms, buckets, progress = _tables(store)
-        before = IncrementalModel.from_tables(terms.read(), buckets.read())
-        scored = materialize(before.score(features))
-        if scored.isEmpty():
-            return
+    def _learn(self, features: DataFrame, batch_id: int) -> None:
+        before = Belief.load(self.spark, self._model_dir(batch_id - 1)) if batch_id else Belief.initial()
+        scored = materialize(before.score(features).drop(*RECEIPT_KEY))
         measured = model_auc(scored).select(
-            F.lit(store.version + 1).cast("long").alias("batch_no"),
             (F.col("positives") + F.col("negatives")).alias("receipts"),
             F.col("positives").alias("redeemed"),
             "auc",
-            scored.agg(F.avg(log_loss(before.weights))).scalar().alias("log_loss"),
+            scored.agg(F.avg(log_loss(before.model.term_weights))).scalar().alias("log_loss"),
+        )
+        run_together(
+            self.spark,
+            lambda: self._curve.write(measured, batch_id),
+            lambda: before.learn(scored).save(self.spark, self._model_dir(batch_id)),
         )
-        progress.upsert(measured)
-        after = before.learn(scored)
-        terms.replace(after.term_table(self.spark))
-        buckets.replace(after.buckets)
-
 
-def _tables(store: TableStore) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
-    return (
-        KeyedTable(store, "terms", TERM_SCHEMA, ["term"]),
-        KeyedTable(store, "buckets", BUCKET_SCHEMA, ["bucket"]),
-        KeyedTable(store, "progress", PROGRESS_SCHEMA, ["batch_no"]),
-    )
+    def _model_dir(self, batch_id: int) -> str:
+        return files.child(self.folder, "models", f"{batch_id:012d}")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from clipledger import plans
-from clipledger.model import evaluation
+from clipledger.model import evaluation, fitting
 from clipledger.model.features import training_features
 from clipledger.model.logistic import ModelSettings, RedemptionModel
 from clipledger.model.segments import segment_merchants
@@ -64,7 +64,7 @@ def test_the_listed_weights_reach_the_minimum_and_are_the_saved_ones(spark, tmp_
     assert lowest <= design.objective(weights, labels_of(training), 0.01) <= 1.00001 * lowest
     saved = RedemptionModel.load(spark, str(tmp_path))
     assert saved.settings == ModelSettings()
-    assert np.array_equal(saved.regression.coefficients.toArray(), weights[:-1])
+    assert np.array_equal([*saved.bucket_weights, *saved.term_weights], weights)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -170,7 +170,7 @@ def test_the_trees_keep_up_with_the_linear_model(spark, sample_dir, earlier, jun
 def test_without_both_labels_the_model_is_a_smoothed_constant(spark, tmp_path, dates_used, rate):
     receipt = ("1", "1", "c", "0.9", "1", "20160101")
     features = training_features(ledger_frame(spark, [(*receipt, used) for used in dates_used]))
-    RedemptionModel.fit(features, NARROW).save(spark, str(tmp_path))
+    fitting.fit(features, NARROW).save(spark, str(tmp_path))
     model = RedemptionModel.load(spark, str(tmp_path))
     assert not model.saw_both_labels
     assert model.predict(ledger_frame(spark, [(*receipt, None)])).first().probability == rate
@@ -180,13 +180,13 @@ def test_extreme_values_are_scored_too(spark, odd_dir):
     # Made-up values at the limits of floating point.
     offers = ["1.7e308:1.7e308", "1e-300:1e300", "1.7e308:-1.7e308", "-1.7e308"]
     receipts = ledger_frame(spark, [(None, None, "", offer, "1.7e308", "", None) for offer in offers])
-    model = RedemptionModel.fit(plans.training_features(spark, odd_dir), NARROW)
+    model = fitting.fit(plans.training_features(spark, odd_dir), NARROW)
     assert [0 <= row[-1] <= 1 for row in tuples(model.predict(receipts))] == [True] * len(offers)
 
 
 def test_reports_on_an_empty_ledger_keep_their_rows(spark, empty_dir):
     features = plans.training_features(spark, empty_dir)
-    validation = evaluation.validate(evaluation.split_vectors(features, NARROW), NARROW)
+    validation = evaluation.validate(evaluation.split_examples(features, NARROW), NARROW)
     assert tuples(validation) == [(0, 0, 0, None, None)]
     penalties = evaluation.compare_penalties(features, ["0.1", "1"], NARROW)
     assert_same_rows(penalties, [("0.1", 0, 0, None, False), ("1", 0, 0, None, True)])

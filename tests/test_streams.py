@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from clipledger import files, plans
 from clipledger.model.features import HOLDOUT_START, received_before
-from clipledger.model.logistic import ModelSettings, RedemptionModel
+from clipledger.model.fitting import fit
+from clipledger.model.logistic import ModelSettings
 from clipledger.model.vectors import Encoding
 from clipledger.plans import coupons, merchants, sql
 from clipledger.plans.features import TRAINING_FEATURES_SQL
@@ -182,7 +183,7 @@ def test_late_redemptions_match_whichever_side_comes_first(spark, tmp_path, inbo
 
 
 def test_scoring_keeps_its_first_model_and_agrees_with_a_batch_run(spark, odd_dir, inbox, folder):
-    model = RedemptionModel.fit(plans.training_features(spark, odd_dir), ModelSettings(Encoding(buckets=64)))
+    model = fit(plans.training_features(spark, odd_dir), ModelSettings(Encoding(buckets=64)))
     job, stream = ReceiptScoring(spark, folder), sources.offline_parquet(spark, str(inbox))
     only_once = [model].pop
     predictions = follow(job, stream, inbox, TABLES["offline_unlabelled"], LEDGER.remove(6), only_once)
