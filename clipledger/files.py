@@ -1,5 +1,6 @@
 """Small files and folder listings, through the same Hadoop file systems that Spark reads and writes."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,17 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"another run has already written {path}")
 
 
+def publish_version(spark: SparkSession, folder: str, version: int, content: dict) -> None:
+    """Add the next of the numbered JSON files in ``folder``. Earlier ones are never touched."""
+    publish_text(spark, folder, f"{version:012d}.json", json.dumps({"version": version, **content}, indent=2))
+
+
+def latest_version(spark: SparkSession, folder: str) -> dict | None:
+    """The ``version`` and content of the last numbered JSON file in ``folder``, if there is one."""
+    names = list_names(spark, folder)
+    return json.loads(read_text(spark, child(folder, names[-1]))) if names else None
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

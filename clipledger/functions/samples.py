@@ -30,6 +30,11 @@ def sample_counts() -> list[Column]:
     return [F.count_if(test).alias(name) for name, test in sample_tests().items()]
 
 
+def sample_sums() -> list[Column]:
+    """Aggregates that add up ``sample_counts``."""
+    return [F.sum(name).alias(name) for name in SAMPLE_CLASSES]
+
+
 def sample_total() -> Column:
     """The number of classified samples in a row of sample counts."""
     return F.col("negative") + F.col("normal") + F.col("positive")

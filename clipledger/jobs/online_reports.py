@@ -57,9 +57,9 @@ def run_positive_ratio(spark: SparkSession, output_dir: str, table: str = MERCHA
 
 def run_summaries(online: DataFrame, output_dir: str) -> JobResult:
     """Write only the three ten-line reports. The result's rows are their lines, numbered, as read back."""
-    counts = materialize(merchants.consumption(online))
+    counts, uses = merchants.consumption_and_usage(online)
     writers = {
-        "usage_top10": lambda: write_usage_report(usage.usage_counts(online), output_dir),
+        "usage_top10": lambda: write_usage_report(uses, output_dir),
         "consumption_head10": lambda: _write_merchant_preview(counts, output_dir),
         "ratio_top10": lambda: _write_ratio_report(merchants.positive_ratios(counts), output_dir),
     }

@@ -60,6 +60,31 @@ def feature_statistics(data_sets: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_statistics(name, features) for name, features in data_sets.items()))
 
 
+def feature_shift(training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """How far each numeric feature's values among the scoring rows are from those among the training rows.
+
+    ``shifted_share`` is the total variation distance: the share of scoring rows that would need another value
+    for the distributions to agree. ``unseen_share`` have a value that no training row has. Null is a value too.
+    """
+    in_training, in_scoring = F.col("training"), F.col("scoring")
+    rows = training.select(*NUMERIC_FEATURES, F.lit(True).alias("trains")).unionByName(
+        scoring.select(*NUMERIC_FEATURES, F.lit(False).alias("trains"))
+    )
+    counts = F.count_if("trains").alias("training"), F.count_if(~F.col("trains")).alias("scoring")
+    sums = F.sum(in_training).alias("training"), F.sum(in_scoring).alias("scoring")
+    cells = materialize(rows.groupBy(*NUMERIC_FEATURES).agg(*counts))
+    training_rows, scoring_rows = (F.lit(total or 0) for total in cells.agg(*sums).first())
+    gap = F.abs(F.try_divide(in_training, training_rows) - F.try_divide(in_scoring, scoring_rows))
+    unseen = F.sum(F.when(in_training == 0, in_scoring).otherwise(0))
+    return (
+        cells.unpivot(["training", "scoring"], list(NUMERIC_FEATURES), "feature_name", "value")
+        .groupBy("feature_name", "value")
+        .agg(*sums)
+        .groupBy("feature_name")
+        .agg((F.sum(gap) / 2).alias("shifted_share"), F.try_divide(unseen, scoring_rows).alias("unseen_share"))
+    )
+
+
 def single_feature_auc(features: DataFrame) -> DataFrame:
     """The exact AUC of each numeric feature taken alone as the score."""
     values = feature_cells(features).unpivot(["label", "rows"], list(NUMERIC_FEATURES), "feature_name", "score")

@@ -36,6 +36,11 @@ def model_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return exact_auc(score_counts(scored, F.col("probability"), is_redeemed(), by), by)
 
 
+def auc_per_coupon(scored: DataFrame) -> DataFrame:
+    """The ``model_auc`` within each coupon that has both outcomes."""
+    return model_auc(scored, ["coupon_id"]).where(F.col("auc").isNotNull())
+
+
 def split_examples(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stored examples, each with its random ``side``."""
     return store_examples(with_sides(features), settings.encoding, "side")

@@ -2,13 +2,15 @@
 
 import logging
 import math
-from dataclasses import replace
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from clipledger.functions.parsing import is_finite
 from clipledger.model.features import NUMERIC_FEATURES, feature_cells, is_redeemed
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
@@ -16,8 +18,8 @@ from clipledger.session import materialize
 
 log = logging.getLogger(__name__)
 
-# In every iteration each task sends a gradient of the vectors' full width. So tasks should not be small, and
-# their gradients are added up in a tree in which no task takes in more than a few dozen.
+# Every iteration waits for its slowest task, and each task sends a gradient of the vectors' full width. So tasks
+# are equal and not small, and their gradients are added up in a tree in which none takes in more than a few dozen.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
 GRADIENTS_PER_MERGE = 32
 
@@ -45,31 +47,54 @@ def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
     """
     if "rows" not in examples.columns:
         examples = examples.withColumn("rows", F.lit(1))
-    count = F.col("rows")
-    sums = [F.sum(amount) for amount in (F.lit(1), count, F.when(is_redeemed(), count), count**2)]
-    stored, rows, positives, squares = (total or 0 for total in examples.agg(*sums).first())
-    constant = RedemptionModel.constant(settings, rows, positives)
-    if not constant.saw_both_labels:
-        log.warning("%d of %d training receipts were redeemed; the model is a constant", positives, rows)
-        return constant
+    totals = _totals(examples)
+    if not 0 < totals.positives < totals.rows:
+        log.warning("%d of %d training receipts were redeemed; the model is a constant", totals.positives, totals.rows)
+        return RedemptionModel.constant(settings, totals.rows, totals.positives)
 
     # MLlib takes weights for reliabilities, not repeats, when it estimates the variances that scale the penalty.
     # This factor turns them back into sample variances; it is 1 for unweighted rows.
-    penalty = settings.penalty * (rows - squares / rows) / (rows - 1)
-    regression = _regress(examples, stored, replace(settings, penalty=penalty))
-    bucket_weights, slopes = np.split(regression.coefficients.toArray(), [settings.encoding.id_positions])
-    return RedemptionModel(settings, bucket_weights, np.append(slopes, regression.intercept), rows, positives)
-
-
-def _regress(examples: DataFrame, count: int, settings: ModelSettings) -> LogisticRegressionModel:
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / MIN_TASK_ROWS)), math.ceil(count / MAX_TASK_ROWS))
+    as_repeats = (totals.rows - totals.squared_rows / totals.rows) / (totals.rows - 1)
+    tasks = _fitting_tasks(examples.sparkSession, totals.examples)
     learner = LogisticRegression(
         featuresCol="vector",
         weightCol="rows",
-        regParam=settings.penalty,
+        regParam=settings.penalty * as_repeats,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
         aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
     )
-    return learner.fit(examples.coalesce(tasks))
+    vectors = _only_measurable(examples.select("vector", "label", "rows"), settings.encoding, totals.measurable)
+    regression = learner.fit(vectors.repartition(tasks))
+    bucket_weights, slopes = np.split(regression.coefficients.toArray(), [settings.encoding.id_positions])
+    term_weights = np.append(slopes, regression.intercept)
+    return RedemptionModel(settings, bucket_weights, term_weights, totals.rows, totals.positives)
+
+
+def _totals(examples: DataFrame) -> Row:
+    rows = F.col("rows")
+    amounts = {"rows": rows, "positives": F.when(is_redeemed(), rows), "squared_rows": rows**2}
+    has_spread = [(F.min(name) < F.max(name)) & is_finite(F.var_pop(name) * F.sum(rows)) for name in NUMERIC_FEATURES]
+    return examples.agg(
+        F.count("*").alias("examples"),
+        *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()),
+        F.array(*has_spread).alias("measurable"),
+    ).first()
+
+
+def _only_measurable(examples: DataFrame, encoding: Encoding, measurable: list[bool]) -> DataFrame:
+    """Blank the numeric features that are constant, or so extreme that their variance overflows.
+
+    MLlib fails on the latter. In the former it can find a rounding error's worth of variance, which it would
+    scale up into an arbitrary weight.
+    """
+    if all(measurable):
+        return examples
+    mask = Vectors.dense(np.append(np.ones(encoding.id_positions), measurable))
+    blanker = ElementwiseProduct(scalingVec=mask, inputCol="_whole", outputCol="vector")
+    return blanker.transform(examples.withColumnRenamed("vector", "_whole"))
+
+
+def _fitting_tasks(spark: SparkSession, examples: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(examples / MIN_TASK_ROWS)), math.ceil(examples / MAX_TASK_ROWS))

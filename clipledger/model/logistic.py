@@ -4,7 +4,6 @@ Scoring looks a row's buckets up in a broadcast table, which has at most one row
 ledger is. MLlib's own scoring walks through all weights for every row as long as a third of the buckets are empty.
 """
 
-import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
@@ -19,8 +18,6 @@ from clipledger.model.features import NUMERIC_FEATURES, scoring_features
 from clipledger.model.vectors import Encoding, nonzero_entries, nonzero_positions
 from clipledger.sources.schemas import RECEIPT_KEY
 
-SETTINGS_FILE = "settings.json"
-
 # What has a weight apart from the buckets.
 TERMS = (*NUMERIC_FEATURES, "intercept")
 
@@ -86,7 +83,7 @@ class RedemptionModel:
         return self.score(scoring_features(rows)).select(*RECEIPT_KEY, rounded)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the model. The settings are written last and name the weights, so a stop cannot mix two models."""
+        """Save the model as the next version in ``folder``. Until that is complete, loading gives the one before."""
         table = f"buckets-{uuid.uuid4().hex}.parquet"
         bucket_table(spark, self.bucket_weights).write.parquet(files.child(folder, table))
         description = {
@@ -96,17 +93,21 @@ class RedemptionModel:
             "rows": self.rows,
             "positives": self.positives,
         }
-        files.write_text(spark, files.child(folder, SETTINGS_FILE), json.dumps(description, indent=2))
+        versions = files.child(folder, "versions")
+        latest = files.latest_version(spark, versions)
+        files.publish_version(spark, versions, latest["version"] + 1 if latest else 0, description)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether ``folder`` holds a saved model."""
-        return files.exists(spark, files.child(folder, SETTINGS_FILE))
+        return files.latest_version(spark, files.child(folder, "versions")) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RedemptionModel":
         """The model last saved in ``folder``."""
-        saved = json.loads(files.read_text(spark, files.child(folder, SETTINGS_FILE)))
+        saved = files.latest_version(spark, files.child(folder, "versions"))
+        if saved is None:
+            raise FileNotFoundError(f"no model has been saved in {folder}")
         hashing = saved["settings"].pop("encoding")
         encoding = Encoding(tuple(hashing["id_columns"]), hashing["buckets"])
         table = spark.read.parquet(files.child(folder, saved["bucket_weights"]))

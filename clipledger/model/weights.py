@@ -5,8 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipledger.model.diagnostics import id_buckets
 from clipledger.model.logistic import TERMS, RedemptionModel, bucket_table
 from clipledger.model.vectors import nonzero_positions
+from clipledger.sources.schemas import ID_COLUMNS
 
 INTERCEPT_POSITION = -1
 
@@ -26,6 +28,21 @@ def weights_in_use(model: RedemptionModel, examples: DataFrame) -> DataFrame:
     )
 
 
+def id_effects(model: RedemptionModel, features: DataFrame) -> DataFrame:
+    """The factor by which each id of ``features`` changes the odds of redemption, as its ``odds_ratio``.
+
+    The factor belongs to the id's bucket, so it is the id's own only where ``ids_in_bucket`` is 1.
+    """
+    encoding = model.settings.encoding
+    unused = {column: F.lit(None).cast("string") for column in ID_COLUMNS if column not in encoding.id_columns}
+    odds_ratio = F.exp(F.coalesce("weight", F.lit(0.0))).alias("odds_ratio")
+    return (
+        id_buckets(features.withColumns(unused), encoding.buckets)
+        .join(F.broadcast(bucket_table(features.sparkSession, model.bucket_weights)), "bucket", "left")
+        .select("id_column", "id_value", "row_count", "ids_in_bucket", odds_ratio)
+    )
+
+
 def term_table(spark: SparkSession, model: RedemptionModel) -> DataFrame:
     """The weight of each numeric feature on its own scale, and the intercept; all null for a constant model."""
     weights = pa.array(model.term_weights if model.saw_both_labels else [None] * len(TERMS), pa.float64())

@@ -10,21 +10,34 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.functions.days import MONTH_PARTS, in_month_part
+from clipledger.functions.days import MONTH_PARTS, in_month_part, month_of
 from clipledger.functions.parsing import parse_day
-from clipledger.operators.events import having
+from clipledger.operators.events import having, receipts
 from clipledger.operators.skew import look_up
+from clipledger.session import materialize
 from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE
 
 REPORT_ORDER = ("reported_at", "update_id")
 REPORT_FIELDS = (*REPORT_ORDER, *RECEIPT_STATE)
 
+# The most days that are spelled out in a scan's filter.
+MAX_LISTED_DAYS = 1000
+
 
 def names_a_receipt() -> Column:
     """Whether no part of the row's receipt key is missing."""
     return reduce(and_, (F.col(column).isNotNull() for column in RECEIPT_KEY))
 
 
+def on_same_days(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to the days of receipt of their stored join ``partners``, so that the scan can skip others.
+
+    Partners of too many days to list leave the rows as they are; the join then does all of the matching.
+    """
+    days = [day for (day,) in partners.select("date_received").distinct().take(MAX_LISTED_DAYS + 1)]
+    return rows.where(F.col("date_received").isin(days)) if len(days) <= MAX_LISTED_DAYS else rows
+
+
 def latest_reports(updates: DataFrame) -> DataFrame:
     """The winning report of each receipt and the number of its ``reports`` rows, from a batch or a stream."""
     return (
@@ -72,17 +85,37 @@ def time_count_changes(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     def uses(date_used: Column, part: str) -> Column:
         return F.when(in_month_part(parse_day(date_used), part), 1).otherwise(0)
 
-    keyed = ledger.where(names_a_receipt()).select(*RECEIPT_KEY, "date_used")
-    booked = (
-        look_up(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
-        .groupBy("update_id")
-        .agg(F.count("*").alias("rows"), *(F.sum(uses(F.col("date_used"), part)).alias(part) for part in MONTH_PARTS))
-    )
-    rows, earlier = F.coalesce("rows", F.lit(1)), F.col("earlier")
+    bookings, earlier = F.coalesce("bookings", F.lit(1)), F.col("earlier")
 
     def change(part: str) -> Column:
         as_booked = F.coalesce(part, F.lit(0))
-        before = F.when(earlier.isNull(), as_booked).otherwise(rows * uses(earlier["date_used"], part))
-        return F.sum(rows * uses(F.col("date_used"), part) - before).alias(f"{part}_uses")
+        before = F.when(earlier.isNull(), as_booked).otherwise(bookings * uses(earlier["date_used"], part))
+        return F.sum(bookings * uses(F.col("date_used"), part) - before).alias(f"{part}_uses")
+
+    booked_uses = [F.sum(uses(F.col("date_used"), part)).alias(part) for part in MONTH_PARTS]
+    return _with_bookings(reports, ledger, *booked_uses).groupBy("coupon_id").agg(*map(change, MONTH_PARTS))
+
+
+def label_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per month of receipt, how many 15-day labels the late reports overturn, and how many receipts they add."""
+    reports = materialize(receipts(latest_reports(updates)))
+    compared = _with_bookings(reports, receipts(ledger), F.count_if("redeemed").alias("booked_redeemed"))
+    bookings, booked_redeemed, redeemed = F.col("bookings"), F.col("booked_redeemed"), F.col("redeemed")
+    return (
+        compared.fillna(0, ["bookings", "booked_redeemed"])
+        .groupBy(month_of(F.col("received_on")).alias("ledger_month"))
+        .agg(
+            F.sum(bookings).alias("reported_bookings"),
+            F.sum(F.when(redeemed, bookings - booked_redeemed).otherwise(0)).alias("newly_redeemed"),
+            F.sum(F.when(~redeemed, booked_redeemed).otherwise(0)).alias("no_longer_redeemed"),
+            F.count_if(bookings == 0).alias("added_receipts"),
+        )
+    )
+
 
-    return reports.join(booked, "update_id", "left").groupBy("coupon_id").agg(*map(change, MONTH_PARTS))
+def _with_bookings(reports: DataFrame, ledger: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add to stored reports, one per receipt, the number of its ``bookings`` and their aggregates; null without any."""
+    keyed = on_same_days(ledger, reports).where(names_a_receipt())
+    matched = look_up(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
+    booked = matched.groupBy("update_id").agg(F.count("*").alias("bookings"), *aggregates)
+    return reports.join(booked, "update_id", "left")

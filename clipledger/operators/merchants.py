@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.days import month_of, week_start
 from clipledger.functions.parsing import evaluated_once, parse_day
-from clipledger.functions.samples import SAMPLE_CLASSES, positive_ratio, sample_counts, sample_total
+from clipledger.functions.samples import SAMPLE_CLASSES, positive_ratio, sample_counts, sample_sums, sample_total
 from clipledger.operators.events import having, purchases
 from clipledger.operators.ordering import REPORT_LENGTH, top_rows, with_places
+from clipledger.session import materialize
 
 CONSUMPTION_SCHEMA = "merchant_id int, negative bigint, normal bigint, positive bigint"
 TREND_DAYS = 7
@@ -18,6 +19,16 @@ def consumption(online: DataFrame) -> DataFrame:
     return having(online, "merchant_id").groupBy("merchant_id").agg(*sample_counts())
 
 
+def consumption_and_usage(online: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The merchant table and each coupon's ``used_count``, both from one pass over the rows."""
+    used_coupon = F.when(F.col("date_used").isNotNull(), F.col("coupon_id")).alias("coupon_id")
+    counts = materialize(online.groupBy("merchant_id", used_coupon).agg(*sample_counts()))
+    return (
+        having(counts, "merchant_id").groupBy("merchant_id").agg(*sample_sums()),
+        having(counts, "coupon_id").groupBy("coupon_id").agg(F.sum("positive").alias("used_count")),
+    )
+
+
 def positive_ratios(counts: DataFrame) -> DataFrame:
     """Turn sample counts into ``pos_ratio``, ``pos_cnt`` and ``total_cnt``, leaving out rows without samples."""
     ratios = {"pos_ratio": positive_ratio(), "pos_cnt": F.col("positive"), "total_cnt": sample_total()}
@@ -64,7 +75,7 @@ def monthly_consumption(ledger: DataFrame) -> DataFrame:
     level = F.lit(["merchant_month", "merchant", "month", "all"])[F.grouping_id().cast("int")]
     return (
         finest.cube("merchant_id", "ledger_month")
-        .agg(level.alias("rollup_level"), *(F.sum(name).alias(name) for name in SAMPLE_CLASSES))
+        .agg(level.alias("rollup_level"), *sample_sums())
         .select("rollup_level", "merchant_id", "ledger_month", *SAMPLE_CLASSES, positive_ratio().alias("pos_ratio"))
     )
 

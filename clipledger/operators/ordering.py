@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipledger.session import materialize
+from clipledger.session import materialize, shuffle_partitions
 
 REPORT_LENGTH = 10
 
@@ -22,6 +22,16 @@ def top_rows(rows: DataFrame, order: Sequence[Column], length: int, *, per: str
     return rows.withColumn("place", place).where(F.col("place") <= length)
 
 
+def with_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the ordered rows into consecutive ranges of about equal size, numbered in ``_range``."""
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+
+
+def one_task_per_range(ranges: DataFrame) -> DataFrame:
+    """Prepare ranges for a window. Left to itself it would hash their numbers, and put several into one task."""
+    return ranges.repartitionById(shuffle_partitions(ranges.sparkSession), "_range")
+
+
 def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each named amount, its sum up to each row as ``<name>`` and over all rows as ``<name>_total``.
 
@@ -29,7 +39,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
     and each range starts from the sum of those before it. Range limits come from a sample, so the cut is
     stored before it is read twice. What is broadcast has one row per shuffle partition.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(with_ranges(rows, order))
     sums = ranges.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     so_far = Window.orderBy("_range")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -40,7 +50,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
     )
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.col("_start")[name] + F.sum(amount).over(within) for name, amount in amounts.items()}
-    return ranges.join(F.broadcast(starts), "_range").withColumns(totals).drop("_range", "_start")
+    return one_task_per_range(ranges).join(F.broadcast(starts), "_range").withColumns(totals).drop("_range", "_start")
 
 
 def with_places(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipledger.operators.ordering import running_totals
+from clipledger.operators.ordering import one_task_per_range, running_totals, with_ranges
 
 
 def score_counts(rows: DataFrame, score: Column, positive: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +25,7 @@ def exact_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The scores are cut into consecutive ranges, so a huge group is shared among tasks. Pairs inside a range
     are counted there. Pairs across ranges follow from the range totals, one row per range and group.
     """
-    ranges = counts.repartitionByRange(*by, "score").withColumn("_range", F.spark_partition_id())
+    ranges = one_task_per_range(with_ranges(counts, [*by, "score"]))
     per_range = _merge_in_order(ranges.withColumn("wins", _tied_wins()), [*by, "_range"], "score")
     return _merge_in_order(per_range, by, "_range").select(*by, "positives", "negatives", _auc())
 

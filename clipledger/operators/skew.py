@@ -7,6 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.session import shuffle_partitions
+
 # A key is hot from this many rows on. Any key beyond the hottest thousand has under a thousandth of the table.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
@@ -43,7 +45,7 @@ def repeat_rows(counted: DataFrame, *, run_length: int = RUN_LENGTH) -> DataFram
     many = (
         counted.where(F.col("copies") > run_length)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), "copies", F.lit(run_length))))
-        .repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns, "_first")
+        .repartition(shuffle_partitions(counted.sparkSession), *columns, "_first")
     )
     run = F.sequence("_first", F.least("copies", F.col("_first") + run_length - 1))
     return few.unionByName(many).select(*columns, F.explode(run).alias("copy_no"))

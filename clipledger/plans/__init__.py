@@ -3,7 +3,7 @@
 Where SQL can state a query's result, a DuckDB statement named ``<QUERY>_SQL`` stands beside it as its test.
 """
 
-from clipledger.plans.audits import offline_value_audit, online_file_audit, repeated_receipts
+from clipledger.plans.audits import late_report_label_changes, offline_value_audit, online_file_audit, repeated_receipts
 from clipledger.plans.coupons import (
     approx_heavy_coupons,
     coupon_time_distribution_total,
@@ -21,6 +21,7 @@ from clipledger.plans.features import (
     approx_baseline_auc,
     baseline_roc_curve,
     feature_auc,
+    feature_drift,
     feature_summary,
     feature_vectors,
     hash_collision_profile,
@@ -42,10 +43,12 @@ from clipledger.plans.merchants import (
     monthly_top_merchants,
 )
 from clipledger.plans.models import (
+    coupon_holdout_auc,
     coupon_top_users,
     id_feature_ablation,
     merchant_expected_redemptions,
     model_gain_deciles,
+    model_id_effects,
     monthly_backtest,
     numeric_model_weights,
     penalty_search,
@@ -79,17 +82,20 @@ __all__ = [
     "approx_merchant_reach",
     "baseline_roc_curve",
     "coupon_distance_auc",
+    "coupon_holdout_auc",
     "coupon_redemption_outcomes",
     "coupon_time_counts_refresh",
     "coupon_time_distribution_total",
     "coupon_top_users",
     "coupon_usage_top10",
     "feature_auc",
+    "feature_drift",
     "feature_summary",
     "feature_vectors",
     "hash_collision_profile",
     "hashed_id_buckets",
     "id_feature_ablation",
+    "late_report_label_changes",
     "merchant_consumption_head10",
     "merchant_daily_trend",
     "merchant_expected_redemptions",
@@ -99,6 +105,7 @@ __all__ = [
     "merchant_segments",
     "merchant_time_distribution",
     "model_gain_deciles",
+    "model_id_effects",
     "monthly_backtest",
     "monthly_top_merchants",
     "numeric_model_weights",

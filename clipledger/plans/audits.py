@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipledger.operators import audits
+from clipledger.operators import audits, corrections
 from clipledger.plans import sql
 from clipledger.sources import tables
 from clipledger.sources.schemas import ONLINE_HEADER
@@ -62,3 +62,21 @@ REPEATED_RECEIPTS_SQL = f"""
            count(DISTINCT [discount_rate, distance, date_used]) AS variants,
            count(*) FILTER (redeemed) AS redeemed_bookings
     FROM {sql.RECEIPTS} WHERE user_id IS NOT NULL AND merchant_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+
+def late_report_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many labels the late reports overturn: the noise in a model of the uncorrected ledger."""
+    return corrections.label_changes(tables.offline_ledger(spark, data_dir), tables.offline_updates(spark, data_dir))
+
+
+LATE_REPORT_LABEL_CHANGES_SQL = f"""
+    WITH report AS (
+        SELECT *, {sql.day("date_received")} AS day,
+               coalesce({sql.day("date_used")} - day BETWEEN 0 AND 15, false) AS in_time
+        FROM {sql.WINNING_REPORTS})
+    SELECT strftime(day, '%Y-%m') AS ledger_month, count(redeemed) AS reported_bookings,
+           count(*) FILTER (in_time AND NOT redeemed) AS newly_redeemed,
+           count(*) FILTER (redeemed AND NOT in_time) AS no_longer_redeemed,
+           count(*) FILTER (redeemed IS NULL) AS added_receipts
+    FROM report LEFT JOIN {sql.RECEIPTS} USING (user_id, merchant_id, coupon_id, date_received)
+    WHERE day IS NOT NULL GROUP BY 1"""

@@ -84,6 +84,25 @@ FEATURE_SUMMARY_SQL = f"WITH training AS ({TRAINING_FEATURES_SQL}), scoring AS (
 )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved from training to scoring, even where its mean has not."""
+    return diagnostics.feature_shift(training_features(spark, data_dir), scoring_features(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH receipts AS (
+        SELECT {_FEATURE_NAMES}, true AS trains FROM ({TRAINING_FEATURES_SQL})
+        UNION ALL SELECT {_FEATURE_NAMES}, false FROM ({SCORING_FEATURES_SQL})),
+    shares AS (
+        SELECT feature_name, count(*) FILTER (trains) AS seen,
+               seen / (SELECT nullif(count(*), 0) FROM receipts WHERE trains) AS before,
+               count(*) FILTER (NOT trains) / (SELECT nullif(count(*), 0) FROM receipts WHERE NOT trains) AS now
+        FROM receipts UNPIVOT INCLUDE NULLS (value FOR feature_name IN ({_FEATURE_NAMES}))
+        GROUP BY feature_name, value)
+    SELECT feature_name, sum(abs(now - before)) / 2 AS shifted_share, sum(now * (seen = 0)::INTEGER) AS unseen_share
+    FROM shares GROUP BY feature_name"""
+
+
 def scoring_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many receipts to score have a user, merchant or coupon that training never saw."""
     return diagnostics.id_coverage(training_features(spark, data_dir), scoring_features(spark, data_dir))

@@ -20,6 +20,12 @@ def redemption_model_weights(spark: SparkSession, data_dir: str, output_dir: str
     return weights.weights_in_use(model, examples)
 
 
+def model_id_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's weights traced back to ids: how each user, merchant and coupon changes the odds of redemption."""
+    training = _training(spark, data_dir)
+    return weights.id_effects(fitting.fit(training), training)
+
+
 def numeric_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of discount, distance and calendar, from a model without ids that is fitted to convergence."""
     return weights.term_table(spark, fitting.fit_without_ids(_training(spark, data_dir)))
@@ -50,6 +56,11 @@ def model_gain_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.gain_deciles(evaluation.holdout_scores(_training(spark, data_dir)))
 
 
+def coupon_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model ranks each coupon's own June receipts, which is what choosing users to remind relies on."""
+    return evaluation.auc_per_coupon(evaluation.holdout_scores(_training(spark, data_dir)))
+
+
 def tree_model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """June's receipts scored by boosted trees on the numeric features, as a rival to the linear model."""
     return boosted_holdout_scores(_training(spark, data_dir)).select(*RECEIPT_KEY, "label", "probability")

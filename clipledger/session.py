@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark is asked to clear the checkpoints that a session no longer uses, or a long-running stream would pile them up.
+SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 Result = TypeVar("Result")
 
 
@@ -20,7 +23,7 @@ def build_session(app_name: str, *, hive: bool = False, settings: Mapping[str, s
 
     With ``hive`` the session uses the Hive metastore, so catalog tables outlive the application.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
@@ -33,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clipledger-"))
     return context.getCheckpointDir()
@@ -52,6 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, as a single gzip file does.
 

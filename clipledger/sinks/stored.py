@@ -5,7 +5,6 @@ so a run that stops earlier leaves the tables as they were, and all tables of a
 has one writer at a time and any number of readers.
 """
 
-import json
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,8 +23,7 @@ class TableStore:
         self.version = -1
         self.parts: dict[str, list[str]] = {}
         self._data, self._commits = files.child(folder, "data"), files.child(folder, "commits")
-        if names := files.list_names(spark, self._commits):
-            commit = json.loads(files.read_text(spark, files.child(self._commits, names[-1])))
+        if commit := files.latest_version(spark, self._commits):
             self.version, self.parts = commit["version"], commit["parts"]
 
     @property
@@ -39,8 +37,7 @@ class TableStore:
         before, version = dict(self.parts), self.version + 1
         try:
             yield
-            commit = json.dumps({"version": version, "parts": self.parts})
-            files.publish_text(self.spark, self._commits, f"{version:012d}.json", commit)
+            files.publish_version(self.spark, self._commits, version, {"parts": self.parts})
         except BaseException:
             self.parts = before
             raise

@@ -62,7 +62,8 @@ def parse_online_lines(lines: DataFrame) -> DataFrame:
 
 def short_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_online_lines`` rejects for lack of fields, with the files they came from."""
-    return with_fields(lines).where(is_short()).select("file_name", "line")
+    before_last_field = F.substring_index("line", ",", len(ONLINE_COLUMNS) - 1)
+    return lines.where(before_last_field == F.col("line")).select("file_name", "line")
 
 
 def _unescaped(uri_column: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipledger.operators.corrections import names_a_receipt
+from clipledger.operators.corrections import names_a_receipt, on_same_days
 from clipledger.operators.events import receipts
 from clipledger.operators.skew import count_copies, look_up, repeat_rows
 from clipledger.sources.schemas import RECEIPT_KEY, text_schema
@@ -65,6 +65,5 @@ class LateRedemptions:
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         """Candidates are sorted by day, so that Parquet's statistics let later batches skip the other days."""
         arrived = self._candidates.write(count_copies(batch).sortWithinPartitions("date_received"), batch_id)
-        days = [day for (day,) in arrived.select("date_received").distinct().collect()]
-        same_days = self._candidates.read().where(F.col("date_received").isin(days))
+        same_days = on_same_days(self._candidates.read(), arrived)
         self._matches.write(new_matches(same_days, F.col("batch_id") == batch_id), batch_id)

@@ -1,13 +1,13 @@
 """The fitted models against the exact optimum, and on receipts that they have not seen."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clipledger import plans
+from clipledger import files, plans
 from clipledger.model import evaluation, fitting
 from clipledger.model.features import training_features
 from clipledger.model.logistic import ModelSettings, RedemptionModel
@@ -18,7 +18,7 @@ from clipledger.plans.merchants import CONSUMPTION_SQL
 from clipledger.sources.schemas import RECEIPT_KEY
 from tests import brute_force
 from tests.brute_force import auc, labels_of
-from tests.helpers import assert_same_rows, ledger_frame, run_sql, tuples
+from tests.helpers import Stopped, assert_same_rows, ledger_frame, run_sql, stop, tuples
 
 NARROW = ModelSettings(Encoding(buckets=64))
 
@@ -75,6 +75,72 @@ def test_numeric_weights_are_the_minimum(spark, request, folder):
     assert dict(tuples(plans.numeric_model_weights(spark, data_dir))) == pytest.approx(expected, rel=1e-5, abs=1e-7)
 
 
+def test_constant_features_weigh_nothing(spark):
+    copies = {("0", None): 3, ("0", "20160106"): 7, ("1", None): 11, ("1", "20160106"): 6}
+    rows = [("1", "1", "c", "0.95", distance, "20160105", used) for distance, used in Counter(copies).elements()]
+    features = training_features(ledger_frame(spark, rows))
+    exact = brute_force.fit(features.toArrow().to_pylist(), ids=(), width=0).weights
+    assert np.count_nonzero(exact) == 2
+    assert fitting.fit_without_ids(features).term_weights == pytest.approx(exact, rel=1e-5)
+
+
+def test_a_feature_that_overflows_is_left_out_of_the_fit(spark):
+    # Made-up distances at the limits of floating point.
+    outcomes = [("1.7e308", "20160105", None), ("-1.7e308", "20160105", None), ("1", "20160106", "20160107")]
+    features = training_features(ledger_frame(spark, [("1", "1", "c", "0.9", *outcome) for outcome in outcomes * 3]))
+    for model in (fitting.fit_without_ids(features), fitting.fit(features, NARROW)):
+        assert np.isfinite(model.term_weights).all()
+        assert all((row.probability > 0.5) == row.label for row in model.score(features).collect())
+
+
+def test_scoring_applies_the_weights_to_the_whole_vector(spark, odd_dir):
+    weights = np.random.default_rng(3).normal(0, 0.05, 16 + 8)
+    model = RedemptionModel(ModelSettings(Encoding(buckets=16)), weights[:16], weights[16:], 2, 1)
+    features = plans.training_features(spark, odd_dir)
+    examples = fitting.store_examples(features, model.settings.encoding, *RECEIPT_KEY)
+    for scored in (model.score(features), model.score_encoded(examples)):
+        rows = scored.toArrow().to_pylist()
+        assert len(rows) == features.count()
+        expected = brute_force.Design(rows, width=16).probabilities(weights)
+        assert [row["probability"] for row in rows] == pytest.approx(expected)
+
+
+def test_a_stopped_save_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        RedemptionModel.load(spark, folder)
+    RedemptionModel.constant(NARROW, rows=1).save(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "publish_text", stop)
+        RedemptionModel.constant(NARROW, rows=2).save(spark, folder)
+    assert RedemptionModel.load(spark, folder).rows == 1
+    RedemptionModel.constant(NARROW, rows=3).save(spark, folder)
+    assert RedemptionModel.load(spark, folder).rows == 3
+
+
+def test_a_model_too_wide_to_broadcast_is_refused():
+    with pytest.raises(ValueError, match="at most 8388608 buckets"):
+        ModelSettings(Encoding(buckets=2**24))
+
+
+def test_id_effects(spark, sample_dir, optimum):
+    effects = tuples(plans.model_id_effects(spark, sample_dir))
+    assert_same_rows([row[:-1] for row in effects], plans.hashed_id_buckets(spark, sample_dir).drop("bucket"))
+    optimal = [optimum.weights[brute_force.bucket(column, value)] for column, value, *_ in effects]
+    assert [math.log(row[-1]) for row in effects] == pytest.approx(optimal, abs=0.01)
+
+
+def test_holdout_auc_per_coupon(spark, sample_dir, earlier, june):
+    scored = defaultdict(list)
+    for row, chance in zip(june, brute_force.fit(earlier).probabilities(june), strict=True):
+        scored[row["coupon_id"]].append((chance, row["label"]))
+    exact = {coupon: auc(*zip(*pairs, strict=True)) for coupon, pairs in scored.items()}
+    rows = tuples(plans.coupon_holdout_auc(spark, sample_dir))
+    assert sorted(row[0] for row in rows) == sorted(coupon for coupon, area in exact.items() if area is not None)
+    assert all(positives + negatives == len(scored[coupon]) for coupon, positives, negatives, _ in rows)
+    assert np.mean([abs(area - exact[coupon]) for coupon, *_, area in rows]) < 0.001
+
+
 def test_validation_reports_both_sides_of_the_split(spark, sample_dir, training):
     rows = evaluation.with_sides(plans.training_features(spark, sample_dir)).toArrow().to_pylist()
     train, held_out = ([row for row in rows if row["side"] == side] for side in ("train", "validation"))
