@@ -25,15 +25,16 @@ from clipledger.streaming.late_redemptions import LateRedemptions
 from clipledger.streaming.learning import ModelUpdates
 from clipledger.streaming.scoring import ReceiptScoring
 
-# The streams that need nothing but one inbox, with the kind of files that they expect in it.
+IN_STORE_SOURCES = {"csv": sources.offline_csv, "parquet": sources.offline_parquet}
+
+# The streams that need nothing but one inbox, with the formats that they can read from it; the first is the default.
 STREAMS = {
-    "ingest": (LedgerIngest, sources.offline_csv),
-    "usage-counts": (running_tables.UsageCounts, sources.online_text),
-    "merchant-table": (running_tables.MerchantConsumption, sources.online_text),
-    "time-distribution": (running_tables.CouponTimeShares, sources.offline_parquet),
-    "weekly-activity": (running_tables.WeeklyActivity, sources.offline_parquet),
-    "receipt-states": (running_tables.ReceiptStates, sources.late_reports),
-    "model-updates": (ModelUpdates, sources.offline_parquet),
+    "ingest": (LedgerIngest, IN_STORE_SOURCES),
+    "usage-counts": (running_tables.UsageCounts, {"csv": sources.online_text}),
+    "merchant-table": (running_tables.MerchantConsumption, {"csv": sources.online_text}),
+    "time-distribution": (running_tables.CouponTimeShares, IN_STORE_SOURCES),
+    "weekly-activity": (running_tables.WeeklyActivity, IN_STORE_SOURCES),
+    "receipt-states": (running_tables.ReceiptStates, {"parquet": sources.late_reports}),
 }
 
 
@@ -99,11 +100,15 @@ def run_stream(
     stream: str,
     inbox: str,
     output_dir: str,
+    file_format: str | None = None,
     every: str | None = None,
     batch_bytes: int | None = None,
 ) -> JobResult:
     """Keep a table current from the files that arrive in a folder."""
-    job_type, source = STREAMS[stream]
+    job_type, formats = STREAMS[stream]
+    source = formats.get(file_format or next(iter(formats)))
+    if source is None:
+        raise SystemExit(f"the stream {stream} cannot read {file_format} files")
     job = job_type(spark, output_dir)
     job.start(source(spark, inbox, batch_bytes), every).awaitTermination()
     return JobResult(job.read(), {})
@@ -114,25 +119,42 @@ def stream_scores(
     inbox: str,
     model_dir: str,
     output_dir: str,
+    file_format: str = "csv",
     every: str | None = None,
     batch_bytes: int | None = None,
 ) -> JobResult:
     """Score the receipts that arrive in a folder by a saved model."""
-    job, receipts = ReceiptScoring(spark, output_dir), sources.offline_parquet(spark, inbox, batch_bytes)
+    job, receipts = ReceiptScoring(spark, output_dir), IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes)
     job.start(receipts, lambda: RedemptionModel.load(spark, model_dir), every).awaitTermination()
     return JobResult(job.read(), {})
 
 
+def stream_learning(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    model_dir: str | None = None,
+    file_format: str = "csv",
+    every: str | None = None,
+    batch_bytes: int | None = None,
+) -> JobResult:
+    """Keep a new or a saved redemption model current from the labelled receipts that arrive in a folder."""
+    job = ModelUpdates(spark, output_dir, RedemptionModel.load(spark, model_dir) if model_dir else None)
+    job.start(IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes), every).awaitTermination()
+    return JobResult(job.read(), {})
+
+
 def stream_late_redemptions(
     spark: SparkSession,
     inbox: str,
     reports_inbox: str,
     output_dir: str,
+    file_format: str = "csv",
     every: str | None = None,
     batch_bytes: int | None = None,
 ) -> JobResult:
     """Match arriving late reports with arriving ledger rows that show their receipt as unused."""
-    job, ledger = LateRedemptions(spark, output_dir), sources.offline_parquet(spark, inbox, batch_bytes)
+    job, ledger = LateRedemptions(spark, output_dir), IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes)
     job.start(ledger, sources.late_reports(spark, reports_inbox, batch_bytes), every).awaitTermination()
     return JobResult(job.read(), {})
 
@@ -155,6 +177,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "query": run_query,
     "stream": run_stream,
     "stream-scores": stream_scores,
+    "stream-learning": stream_learning,
     "stream-late-redemptions": stream_late_redemptions,
 }
 
@@ -176,6 +199,7 @@ ARGUMENTS = {
     "multiline": ("--multiline", {"action": "store_true", "help": "quoted CSV values may hold line breaks"}),
     "inbox": ("--inbox", {"help": "folder in which files arrive"}),
     "reports_inbox": ("--reports-inbox", {"help": "folder in which late reports arrive"}),
+    "file_format": ("--format", {"choices": ["csv", "parquet"], "help": "format of in-store files (default: csv)"}),
     "every": ("--every", {"help": "keep running at this interval, such as '5 minutes', instead of stopping"}),
     "batch_bytes": ("--batch-bytes", {"type": int, "help": "most input to take into one batch"}),
 }

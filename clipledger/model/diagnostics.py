@@ -105,7 +105,7 @@ def id_coverage(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
     All three kinds of id are looked up in one join, so the training rows are read only once.
     """
-    known = id_counts(training).select("id_column", "id_value", F.lit(True).alias("known"))
+    known = materialize(id_counts(training).select("id_column", "id_value", F.lit(True).alias("known")))
     triples = materialize(scoring.groupBy(*ID_COLUMNS).agg(F.count("*").alias("receipts")))
     wanted = having(triples.select("*", _each_id()), "id_value")
     flags = {column: f"{column.removesuffix('_id')}_known" for column in ID_COLUMNS}

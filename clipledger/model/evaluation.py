@@ -137,6 +137,7 @@ def gain_deciles(scored: DataFrame) -> DataFrame:
     size = F.col("positives") + F.col("negatives")
     counts = score_counts(scored, F.col("probability"), is_redeemed())
     blocks = running_totals(counts, [F.desc("score")], {"end": size}).withColumn("start", F.col("end") - size)
+    # A block holds rows start + 1 to end of end_total, and decile d ends at row ceil(d * end_total / 10).
     pieces = blocks.withColumn(
         "decile", F.explode(F.expr("sequence(10 * start div end_total + 1, 10 * (end - 1) div end_total + 1)"))
     )

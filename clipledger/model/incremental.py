@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from clipledger import files
 from clipledger.model import logistic
 from clipledger.model.features import NUMERIC_FEATURES, is_redeemed, with_defaults
-from clipledger.model.logistic import DEFAULT_SETTINGS, TERMS, ModelSettings, RedemptionModel
+from clipledger.model.logistic import TERMS, RedemptionModel
 from clipledger.model.vectors import Encoding
 from clipledger.sinks.outputs import write_table
 
-# The belief before any receipt: almost none about the numeric terms, and that one id shifts the odds mildly.
+# The belief before any batch: almost none about the numeric terms, and that one id shifts the odds mildly.
 TERM_PRECISION = 1.0
 BUCKET_PRECISION = 3.0
 
@@ -41,9 +41,8 @@ class Belief:
     bucket_evidence: np.ndarray
 
     @classmethod
-    def initial(cls, settings: ModelSettings = DEFAULT_SETTINGS) -> "Belief":
-        """The belief that has learned nothing yet."""
-        model = RedemptionModel.constant(settings)
+    def around(cls, model: RedemptionModel) -> "Belief":
+        """The belief before any batch, which takes the weights of ``model`` as a first guess."""
         return cls(model, TERM_PRECISION * np.eye(len(TERMS)), np.zeros_like(model.bucket_weights))
 
     @classmethod

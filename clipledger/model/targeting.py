@@ -19,7 +19,8 @@ def expected_redemptions(predictions: DataFrame) -> DataFrame:
 
 def likeliest_users(predictions: DataFrame, length: int = REPORT_LENGTH) -> DataFrame:
     """Per coupon, the receivers most likely to redeem it, each judged by their best receipt."""
-    users = having(predictions, "user_id").groupBy("coupon_id", "user_id").agg(F.max("probability").alias("probability"))
+    best = F.max("probability").alias("probability")
+    users = having(predictions, "user_id").groupBy("coupon_id", "user_id").agg(best)
     receivers = users.groupBy("coupon_id").agg(F.count("probability").alias("receivers"))
     leaders = top_rows(users, [F.desc("probability"), F.asc("user_id")], length, per="coupon_id")
     return leaders.join(receivers, "coupon_id").select("coupon_id", "place", "user_id", "probability", "receivers")

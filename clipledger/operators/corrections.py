@@ -55,7 +55,7 @@ def revised_bookings(bookings: DataFrame, winners: DataFrame) -> DataFrame:
     """
     reports = winners.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report"))
     report = F.col("report")
-    newer = report.isNotNull() & (F.struct(*(report[name] for name in REPORT_ORDER)) > F.struct(*REPORT_ORDER))
+    newer = _order_of(report) > F.struct(*REPORT_ORDER)
     revisions = {name: F.when(newer, report[name]).otherwise(F.col(name)) for name in REPORT_FIELDS}
     return look_up(bookings, reports, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
 
@@ -72,8 +72,8 @@ def unbooked_receipts(revised: DataFrame, winners: DataFrame) -> DataFrame:
 def superseding_reports(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """The ``winners`` that are newer than the report already ``applied`` to their receipt, given as ``earlier``."""
     earlier = applied.select(*RECEIPT_KEY, F.struct(*REPORT_ORDER, "date_used").alias("earlier"))
-    earlier_order = F.struct(*(F.col("earlier")[name] for name in REPORT_ORDER))
-    return winners.join(earlier, list(RECEIPT_KEY), "left").where(F.struct(*REPORT_ORDER) > earlier_order)
+    newer = F.struct(*REPORT_ORDER) > _order_of(F.col("earlier"))
+    return winners.join(earlier, list(RECEIPT_KEY), "left").where(newer)
 
 
 def time_count_changes(ledger: DataFrame, reports: DataFrame) -> DataFrame:
@@ -113,6 +113,11 @@ def label_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _order_of(report: Column) -> Column:
+    """What ranks a report. Spark puts null fields first, so having no report counts as older than any."""
+    return F.struct(*(report[name].alias(name) for name in REPORT_ORDER))
+
+
 def _with_bookings(reports: DataFrame, ledger: DataFrame, *aggregates: Column) -> DataFrame:
     """Add to stored reports, one per receipt, the number of its ``bookings`` and their aggregates; null without any."""
     keyed = on_same_days(ledger, reports).where(names_a_receipt())

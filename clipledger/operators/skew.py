@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clipledger.session import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 # A key is hot from this many rows on. Any key beyond the hottest thousand has under a thousandth of the table.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
@@ -19,14 +21,24 @@ RUN_LENGTH = 100_000
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", *, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    hot_rows: int = HOT_KEY_ROWS,
+    broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left- or inner-join ``rows``, whose keys hold no null, to a ``lookup`` that has one row per key.
+    """Left- or inner-join ``rows``, whose keys hold no null, to a stored ``lookup`` that has one row per key.
 
-    The rows of hot keys are not shuffled at all. They stay where they are and get their lookup rows, at most
-    ``MAX_HOT_KEYS``, by broadcast. A sample finds those keys; it decides where rows meet, never whether they do.
+    A lookup that measures at most ``broadcast_bytes`` is broadcast, unless the session forbids broadcast joins.
+    Otherwise both sides are shuffled, except the rows of hot keys: they stay where they are and get their lookup
+    rows, at most ``MAX_HOT_KEYS``, by broadcast. A sample finds those keys; it decides where rows meet, never
+    whether they do.
     """
     key = list(key)
+    if _may_broadcast(lookup, broadcast_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
     hottest = _hot_keys(rows, key, hot_rows)
     if not hottest.num_rows:
         return rows.join(lookup, key, how)
@@ -76,6 +88,14 @@ def first_deliveries(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.mapInArrow(without_copies, rows.schema).dropDuplicates([id_column])
 
 
+def _may_broadcast(rows: DataFrame, most_bytes: int) -> bool:
+    """A row is measured by its values as text, plus overhead for each of them and for its entry in a hash table."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(rows.columns) + 64
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= most_bytes
+
+
 def _hot_keys(rows: DataFrame, key: list[str], hot_rows: int) -> pa.Table:
     sampled = count_copies(rows.select(*key).sample(SAMPLE_SHARE, seed=0))
     hottest = sampled.where(F.col("copies") >= hot_rows * SAMPLE_SHARE).orderBy(F.desc("copies")).limit(MAX_HOT_KEYS)

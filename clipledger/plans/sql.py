@@ -33,7 +33,8 @@ def auc(scored: str, by: str) -> str:
     """SQL for the AUC of each group of a relation with ``score`` and ``redeemed``, from average ranks."""
     return f"""
     SELECT {by}, count(*) FILTER (redeemed) AS positives, count(*) FILTER (NOT redeemed) AS negatives,
-           (sum(mean_rank) FILTER (redeemed) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+           (sum(mean_rank) FILTER (redeemed) - positives * (positives + 1) / 2)
+               / nullif(positives * negatives, 0) AS auc
     FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY score)
                     + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS mean_rank
           FROM {scored})

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clipledger.operators.corrections import names_a_receipt, on_same_days
 from clipledger.operators.events import receipts
 from clipledger.operators.skew import count_copies, look_up, repeat_rows
+from clipledger.session import materialize
 from clipledger.sources.schemas import RECEIPT_KEY, text_schema
 from clipledger.streaming import writers
 
@@ -26,22 +27,24 @@ def candidates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     return reports.unionByName(bookings, allowMissingColumns=True)
 
 
-def new_matches(counted: DataFrame, is_new: Column) -> DataFrame:
-    """The matches that the new rows among ``candidates``, counted in ``copies``, add to those of the others.
+def new_matches(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The matches that the ``arrived`` candidates add to those of the ``earlier`` ones; both count their ``copies``.
 
     A report that is delivered for the first time matches all bookings of its receipt, any other only the new ones.
     """
-    is_booking, key = F.col("update_id").isNull(), list(RECEIPT_KEY)
-    reports = counted.where(~is_booking).groupBy(*MATCH_COLUMNS).agg(F.bool_and(is_new).alias("first_delivery"))
-    bookings = (
-        counted.where(is_booking)
-        .join(counted.where(~is_booking).select(*key).distinct(), key, "left_semi")
+    key, is_new, copies = list(RECEIPT_KEY), F.col("is_new"), F.col("copies")
+    recalled = _possible_partners(earlier, arrived).withColumn("is_new", F.lit(False))
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(recalled)
+    reports = both.where(~_is_booking()).groupBy(*MATCH_COLUMNS).agg(F.bool_and(is_new).alias("first_delivery"))
+    bookings = materialize(
+        both.where(_is_booking())
+        .join(reports.select(*key).distinct(), key, "left_semi")
         .groupBy(*key)
-        .agg(F.sum("copies").alias("all_bookings"), F.sum(F.when(is_new, F.col("copies"))).alias("new_bookings"))
+        .agg(F.sum(copies).alias("all_bookings"), F.sum(F.when(is_new, copies)).alias("new_bookings"))
     )
-    copies = F.when(F.col("first_delivery"), F.col("all_bookings")).otherwise(F.col("new_bookings"))
-    matched = look_up(reports, bookings, key, "inner").select(*MATCH_COLUMNS, copies.alias("copies"))
-    return repeat_rows(matched).drop("copy_no")
+    unmatched = F.when(F.col("first_delivery"), F.col("all_bookings")).otherwise(F.col("new_bookings"))
+    matches = look_up(reports, bookings, key, "inner").select(*MATCH_COLUMNS, unmatched.alias("copies"))
+    return repeat_rows(matches).drop("copy_no")
 
 
 class LateRedemptions:
@@ -65,5 +68,16 @@ class LateRedemptions:
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         """Candidates are sorted by day, so that Parquet's statistics let later batches skip the other days."""
         arrived = self._candidates.write(count_copies(batch).sortWithinPartitions("date_received"), batch_id)
-        same_days = on_same_days(self._candidates.read(), arrived)
-        self._matches.write(new_matches(same_days, F.col("batch_id") == batch_id), batch_id)
+        earlier = self._candidates.read().where(F.col("batch_id") < batch_id)
+        self._matches.write(new_matches(arrived.drop("batch_id"), earlier.drop("batch_id")), batch_id)
+
+
+def _is_booking() -> Column:
+    return F.col("update_id").isNull()
+
+
+def _possible_partners(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier reports of the days that arrived, and the earlier bookings of the receipts just reported."""
+    reported = arrived.where(~_is_booking()).select(*RECEIPT_KEY).distinct()
+    bookings = look_up(on_same_days(earlier.where(_is_booking()), reported), reported, RECEIPT_KEY, "inner")
+    return on_same_days(earlier.where(~_is_booking()), arrived).unionByName(bookings)

@@ -8,7 +8,7 @@ from clipledger import files
 from clipledger.model.evaluation import model_auc
 from clipledger.model.features import training_features
 from clipledger.model.incremental import Belief, log_loss
-from clipledger.model.logistic import RedemptionModel
+from clipledger.model.logistic import DEFAULT_SETTINGS, RedemptionModel
 from clipledger.session import materialize, run_together
 from clipledger.sources.schemas import RECEIPT_KEY
 from clipledger.streaming import writers
@@ -21,11 +21,13 @@ class ModelUpdates:
 
     Each batch is scored before it is learned from, so the curve is measured on unseen receipts throughout.
     A batch always starts from the model of the batch before it, so a replayed one is not learned twice.
+    The first starts from ``first_model``, or from nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, first_model: RedemptionModel | None = None):
         self.spark = spark
         self.folder = folder
+        self._first = Belief.around(first_model or RedemptionModel.constant(DEFAULT_SETTINGS))
         self._curve = writers.BatchTable(spark, folder, "curve", CURVE_SCHEMA)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -38,7 +40,7 @@ class ModelUpdates:
         for name in reversed(files.list_names(self.spark, files.child(self.folder, "models"))):
             if RedemptionModel.is_saved(self.spark, self._model_dir(int(name))):
                 return RedemptionModel.load(self.spark, self._model_dir(int(name)))
-        return Belief.initial().model
+        return self._first.model
 
     def read(self) -> DataFrame:
         """The learning curve: one row for each batch that had receipts."""
@@ -46,7 +48,7 @@ class ModelUpdates:
         return curve.select(F.col("batch_id").alias("batch_no"), "receipts", "redeemed", "auc", "log_loss")
 
     def _learn(self, features: DataFrame, batch_id: int) -> None:
-        before = Belief.load(self.spark, self._model_dir(batch_id - 1)) if batch_id else Belief.initial()
+        before = Belief.load(self.spark, self._model_dir(batch_id - 1)) if batch_id else self._first
         scored = materialize(before.score(features).drop(*RECEIPT_KEY))
         measured = model_auc(scored).select(
             (F.col("positives") + F.col("negatives")).alias("receipts"),

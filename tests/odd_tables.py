@@ -9,8 +9,10 @@ from clipledger.sources.schemas import OFFLINE_HEADER, ONLINE_HEADER
 from tests.helpers import LEDGER, LINES, UPDATES, arrow_table
 
 ODD_IDS = [None, "", " ", " 7", "007", "7.0", "NULL", " null ", "fixed", "Fixed", "a,b", 'say "hi"', "券7", "😀", "￮"]
-ODD_DISCOUNTS = [None, "", "fixed", "0:4", "40:", ":6", "any:4", "9:12:2", "0,92", "8.5e-1", " 60 : 12 ", "80：10", "-25:5"]
-ODD_DISTANCES = [None, "", " 2", "4.0", "2.5", "-1", "-0", "25", "1e1", "1e999", "far", "NaN", "3d", "３", "5.", "\t3"]
+ODD_DISCOUNTS = [None, "", "fixed", "0:4", "40:", ":6", "any:4", "9:12:2", "0,92", "8.5e-1"]
+ODD_DISCOUNTS += [" 60 : 12 ", "80：10", "-25:5"]
+ODD_DISTANCES = [None, "", " 2", "4.0", "2.5", "-1", "-0", "25", "1e1", "1e999"]
+ODD_DISTANCES += ["far", "NaN", "3d", "３", "5.", "\t3"]
 ODD_DAYS = [None, "", "2016052", "20160230", "20150229", "20160229", " 20160521", "2016-05-21", "00000101", "20991231"]
 ODD_MERCHANTS = [" 12 ", "+12", "0012", "-1", "12.0", '"12"', "", "null", "2147483647", "2147483648", "１２"]
 ODD_MARKERS = ['"null"', " null ", "NULL", ""]

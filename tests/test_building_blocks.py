@@ -12,7 +12,7 @@ from clipledger.operators.ordering import running_totals, top_rows, with_places
 from clipledger.operators.roc import binned_auc, exact_auc, roc_curve, score_counts
 from clipledger.operators.skew import look_up, number_copies, repeat_rows
 from tests import brute_force
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, plan_of, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -70,6 +70,15 @@ def test_a_lookup_keeps_identical_rows_spread(spark):
     assert largest_partition(look_up(rows, lookup, ["id"], "inner")) < 25_000
 
 
+@pytest.mark.parametrize(("note_length", "join"), [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, note_length, join):
+    lookup = spark.range(10).withColumn("note", F.lit("x" * note_length))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        joined = look_up(spark.range(30), lookup, ["id"], broadcast_bytes=5_000)
+        assert join in plan_of(joined)
+        assert_same_rows(joined, spark.range(30).join(lookup, "id", "left"))
+
+
 def test_rows_without_copies_are_not_repeated(spark):
     counted = frame(spark, value=list("abc"), copies=[2, 0, None])
     assert_same_rows(repeat_rows(counted), [("a", 1), ("a", 2)])

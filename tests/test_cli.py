@@ -60,6 +60,19 @@ def test_merge_and_stream_the_same_inbox(spark, run, tmp_path):
     assert MerchantConsumption(spark, str(tmp_path / "streamed")).read().count() == 3
 
 
+def test_a_streamed_model_scores_files(run, tmp_path):
+    write_file(tmp_path / "inbox" / "a.csv.gz", LEDGER)
+    run("stream-learning", "--inbox", tmp_path / "inbox", "--output", tmp_path / "learned")
+    (model,) = (tmp_path / "learned" / "models").iterdir()
+    run("score", "--receipts", write_file(tmp_path / "b.csv", RECEIPTS), "--model", model, "--output", tmp_path / "out")
+    assert sum(not line.startswith("User_id") for line in read_lines(tmp_path / "out" / "scores")) == 2
+
+
+def test_a_stream_refuses_a_format_that_it_cannot_read(spark, tmp_path):
+    with pytest.raises(SystemExit, match="cannot read csv"):
+        cli.main(["stream", "receipt-states", "--format", "csv", "--inbox", str(tmp_path), "--output", str(tmp_path)])
+
+
 def test_commands_on_a_data_folder(spark, run, tmp_path, odd_dir):
     for command in ("export-offline", "typed-ledger", "apply-reports", "refresh-time-counts"):
         run(command, "--data", odd_dir, "--output", tmp_path / command)

@@ -39,7 +39,12 @@ LEDGER = [
     "3,2,null,null,0,null,20160401",
     "4,2,11,20:5,10,20160402,null",
 ]
-RECEIPTS = [OFFLINE_HEADER.removesuffix(",Date"), "1,1,9,0.9,1,20160701", "null,7,12,abc:3,x,soon", "1,1,null,null,1,null"]
+RECEIPTS = [
+    OFFLINE_HEADER.removesuffix(",Date"),
+    "1,1,9,0.9,1,20160701",
+    "null,7,12,abc:3,x,soon",
+    "1,1,null,null,1,null",
+]
 
 
 @pytest.fixture
@@ -79,7 +84,7 @@ def test_merchant_table(spark, online, out):
     for _ in range(2):
         online_reports.run_merchant_table(spark, online, str(out))
     table = spark.table("online_consumption_table")
-    assert table.dtypes == [("merchant_id", "int"), ("negative", "bigint"), ("normal", "bigint"), ("positive", "bigint")]
+    assert table.schema.simpleString() == "struct<merchant_id:int,negative:bigint,normal:bigint,positive:bigint>"
     assert_same_rows(table, [(-1, 0, 0, 0), (9, 0, 2, 1), (10, 1, 0, 3)])
     assert read_lines(out / "consumption_head10.txt") == ["-1 0 0 0", "9 0 2 1", "10 1 0 3"]
 
@@ -104,8 +109,8 @@ def test_time_distribution_is_in_text_order_and_rounds_half_up(spark, tmp_path,
 def test_predictions_match_the_optimum_and_the_saved_model(spark, tmp_path, odd_dir, out):
     ledger = write_offline_csv(tables.offline_ledger(spark, odd_dir), str(tmp_path / "ledger")).path
     receipts = write_offline_csv(tables.offline_unlabelled(spark, odd_dir), str(tmp_path / "receipts")).path
-    options = {"model_dir": str(tmp_path / "model"), "settings": ModelSettings(Encoding(buckets=512)), "multiline": True}
-    result = run_predictions(spark, ledger, receipts, str(out), **options)
+    model_dir, settings = str(tmp_path / "model"), ModelSettings(Encoding(buckets=512))
+    result = run_predictions(spark, ledger, receipts, str(out), model_dir=model_dir, settings=settings, multiline=True)
 
     training, scoring = (run_sql(odd_dir, sql).to_pylist() for sql in (TRAINING_FEATURES_SQL, SCORING_FEATURES_SQL))
     optimal = brute_force.fit(training, width=512).probabilities(scoring)
@@ -114,7 +119,7 @@ def test_predictions_match_the_optimum_and_the_saved_model(spark, tmp_path, odd_
     assert {part[0] for part in read_parts(out / "predictions")} == {"User_id,Coupon_id,Date_received,Probability"}
     assert result.outputs["predictions"].records.count() == len(scoring)
 
-    again = run_scoring(spark, options["model_dir"], receipts, str(out))
+    again = run_scoring(spark, model_dir, receipts, str(out))
     assert_same_rows(again.rows.drop("merchant_id"), result.rows)
     assert read_parts(out / "scores")[0][0] == "User_id,Merchant_id,Coupon_id,Date_received,Probability"
 

@@ -182,6 +182,26 @@ def test_late_redemptions_match_whichever_side_comes_first(spark, tmp_path, inbo
     assert_same_rows(job.read(), expected)
 
 
+@pytest.mark.parametrize("reports_first", [True, False])
+def test_late_redemptions_equal_a_join_of_everything(spark, tmp_path, odd_dir, folder, many_partitions, reports_first):
+    deliveries = [("ledger", TABLES["offline_ledger"], LEDGER), ("reports", TABLES["offline_updates"], UPDATES)]
+    for name, *_ in deliveries:
+        (tmp_path / name).mkdir()
+    job = LateRedemptions(spark, folder)
+    streams = sources.offline_parquet(spark, f"{tmp_path}/ledger"), sources.late_reports(spark, f"{tmp_path}/reports")
+    for name, rows, schema in [deliveries[1], *deliveries] if reports_first else deliveries:
+        deliver(tmp_path / name, rows, schema)
+        job.start(*streams).awaitTermination()
+    statement = f"""
+        SELECT update_id, user_id, merchant_id, coupon_id, date_received, report.date_used,
+               ({sql.day("report.date_used")} - {sql.day("date_received")})::INTEGER AS delay_days
+        FROM (SELECT DISTINCT * FROM offline_updates) AS report
+        JOIN offline_ledger AS booked USING (user_id, merchant_id, coupon_id, date_received)
+        WHERE booked.date_used IS NULL AND delay_days BETWEEN 0 AND 15"""
+    assert not job.read().isEmpty()
+    assert_matches_sql(job.read(), odd_dir, statement)
+
+
 def test_scoring_keeps_its_first_model_and_agrees_with_a_batch_run(spark, odd_dir, inbox, folder):
     model = fit(plans.training_features(spark, odd_dir), ModelSettings(Encoding(buckets=64)))
     job, stream = ReceiptScoring(spark, folder), sources.offline_parquet(spark, str(inbox))
@@ -207,3 +227,32 @@ def test_the_updated_model_ranks_a_later_month_as_well_as_a_refit(spark, sample_
         refit = brute_force.fit(earlier, ids=ids).probabilities(june)
         assert brute_force.auc(chances, labels) >= brute_force.auc(refit, labels)
     assert sum(chances) / len(chances) == pytest.approx(labels.mean(), abs=0.03)
+
+
+def test_in_calendar_order_the_model_keeps_up_with_refits_despite_a_mass_of_copies(spark, odd_dir, inbox, folder):
+    job, stream = ModelUpdates(spark, folder), sources.offline_parquet(spark, str(inbox))
+    periods = []
+    for first, last in (("", "20160315"), ("20160315", "20160515"), ("20160515", "20160701")):
+        within = f"WHERE date_received >= '{first}' AND date_received < '{last}'"
+        periods.append(run_sql(odd_dir, f"FROM ({TRAINING_FEATURES_SQL}) {within}").to_pylist())
+        deliver(inbox, tuples(run_sql(odd_dir, f"FROM offline_ledger {within}")), LEDGER)
+        job.start(stream).awaitTermination()
+    _, second, third = sorted(job.read().collect())
+    for measured, past, now in ((second, periods[0], periods[1]), (third, periods[0] + periods[1], periods[2])):
+        assert measured.auc >= brute_force.auc(brute_force.fit(past).probabilities(now), brute_force.labels_of(now))
+
+
+def test_a_fitted_model_learns_a_new_merchant_and_keeps_the_others(spark, odd_dir, inbox, folder):
+    fitted = fit(plans.training_features(spark, odd_dir), ModelSettings(Encoding(buckets=512)))
+    job, stream = ModelUpdates(spark, folder, fitted), sources.offline_parquet(spark, str(inbox))
+    assert job.model() is fitted
+    outcomes = {"liked": "20160702", "ignored": None}
+    rows = [(None, merchant, "new", "0.9", "1", "20160701", used) for merchant, used in outcomes.items()]
+    follow(job, stream, inbox, sorted(rows * 20, key=str), LEDGER)
+
+    updated = job.model()
+    change = updated.bucket_weights - fitted.bucket_weights
+    liked, ignored = (brute_force.bucket("merchant_id", merchant, 512) for merchant in outcomes)
+    assert change[liked] > 0.5 and change[ignored] < -0.5
+    assert set(change.nonzero()[0]) <= {liked, ignored, brute_force.bucket("coupon_id", "new", 512)}
+    assert (updated.rows, updated.positives) == (fitted.rows + 40, fitted.positives + 20)
