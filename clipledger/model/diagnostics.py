@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clipledger.model.features import NUMERIC_FEATURES, feature_cells, is_redeemed
 from clipledger.model.vectors import HASH_BUCKETS, Encoding
 from clipledger.operators.events import having
-from clipledger.operators.roc import exact_auc
+from clipledger.operators.roc import exact_auc, score_counts
 from clipledger.operators.skew import look_up
 from clipledger.session import materialize
 from clipledger.sources.schemas import ID_COLUMNS
@@ -87,17 +87,10 @@ def feature_shift(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
 def single_feature_auc(features: DataFrame) -> DataFrame:
     """The exact AUC of each numeric feature taken alone as the score."""
-    values = feature_cells(features).unpivot(["label", "rows"], list(NUMERIC_FEATURES), "feature_name", "score")
+    values = feature_cells(features).unpivot(["label", "copies"], list(NUMERIC_FEATURES), "feature_name", "score")
     every_feature = _one_row_each(features.sparkSession, "feature_name", NUMERIC_FEATURES)
-    counts = (
-        values.unionByName(every_feature, allowMissingColumns=True)
-        .groupBy("feature_name", "score")
-        .agg(
-            F.sum(F.when(is_redeemed(), F.col("rows")).otherwise(0)).alias("positives"),
-            F.sum(F.when(~is_redeemed(), F.col("rows")).otherwise(0)).alias("negatives"),
-        )
-    )
-    return exact_auc(counts, ["feature_name"])
+    scored = values.unionByName(every_feature, allowMissingColumns=True)
+    return exact_auc(score_counts(scored, F.col("score"), is_redeemed(), ["feature_name"]), ["feature_name"])
 
 
 def id_coverage(training: DataFrame, scoring: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS
-from clipledger.model.features import HOLDOUT_START, is_redeemed, received_before, with_sides
+from clipledger.model.features import HOLDOUT_START, count_by_side, is_redeemed, received_before
 from clipledger.model.fitting import fit, fit_examples, fit_without_ids, store_examples
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.operators.ordering import running_totals
@@ -42,8 +42,8 @@ def auc_per_coupon(scored: DataFrame) -> DataFrame:
 
 
 def split_examples(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The stored examples, each with its random ``side``."""
-    return store_examples(with_sides(features), settings.encoding, "side")
+    """The stored examples with their random ``side``. Identical rows on one side become one weighted example."""
+    return store_examples(count_by_side(features), settings.encoding, "side")
 
 
 def validate(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -14,12 +14,13 @@ from clipledger.functions.parsing import is_finite
 from clipledger.model.features import NUMERIC_FEATURES, feature_cells, is_redeemed
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
+from clipledger.operators.skew import copies_of
 from clipledger.session import materialize
 
 log = logging.getLogger(__name__)
 
-# Every iteration waits for its slowest task, and each task sends a gradient of the vectors' full width. So tasks
-# are equal and not small, and their gradients are added up in a tree in which none takes in more than a few dozen.
+# In every iteration each task sends a gradient of the vectors' full width. So tasks should not be small, and
+# their gradients are added up in a tree in which no task takes in more than a few dozen.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
 GRADIENTS_PER_MERGE = 32
 
@@ -32,21 +33,20 @@ def fit(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Rede
 def fit_without_ids(features: DataFrame, penalty: float = DEFAULT_SETTINGS.penalty) -> RedemptionModel:
     """Fit the numeric features alone, to convergence. The iterations run over counted cells, not over receipts."""
     settings = ModelSettings(Encoding(id_columns=()), penalty, max_iterations=500, tolerance=1e-12)
-    return fit_examples(store_examples(feature_cells(features), settings.encoding, "rows"), settings)
+    return fit_examples(store_examples(feature_cells(features), settings.encoding), settings)
 
 
 def store_examples(features: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
     """Store what fitting and scoring need, and the ``kept`` columns, so that no pass or retry hashes ids again."""
-    return materialize(encoding.with_vectors(features).select("vector", *NUMERIC_FEATURES, "label", *kept))
+    copies = copies_of(features).alias("copies")
+    return materialize(encoding.with_vectors(features).select("vector", *NUMERIC_FEATURES, "label", copies, *kept))
 
 
 def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RedemptionModel:
-    """The model of some or all rows of ``store_examples``. One may stand for several, counted in ``rows``.
+    """The model of some or all rows of ``store_examples``, each weighing as much as its ``copies``.
 
     Unless both labels occur there is nothing to tell apart, and the model is a constant.
     """
-    if "rows" not in examples.columns:
-        examples = examples.withColumn("rows", F.lit(1))
     totals = _totals(examples)
     if not 0 < totals.positives < totals.rows:
         log.warning("%d of %d training receipts were redeemed; the model is a constant", totals.positives, totals.rows)
@@ -54,27 +54,27 @@ def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
 
     # MLlib takes weights for reliabilities, not repeats, when it estimates the variances that scale the penalty.
     # This factor turns them back into sample variances; it is 1 for unweighted rows.
-    as_repeats = (totals.rows - totals.squared_rows / totals.rows) / (totals.rows - 1)
+    as_repeats = (totals.rows - totals.squared_copies / totals.rows) / (totals.rows - 1)
     tasks = _fitting_tasks(examples.sparkSession, totals.examples)
     learner = LogisticRegression(
         featuresCol="vector",
-        weightCol="rows",
+        weightCol="copies",
         regParam=settings.penalty * as_repeats,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
         aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
     )
-    vectors = _only_measurable(examples.select("vector", "label", "rows"), settings.encoding, totals.measurable)
-    regression = learner.fit(vectors.repartition(tasks))
+    vectors = _only_measurable(examples.select("vector", "label", "copies"), settings.encoding, totals.measurable)
+    regression = learner.fit(vectors.coalesce(tasks))
     bucket_weights, slopes = np.split(regression.coefficients.toArray(), [settings.encoding.id_positions])
     term_weights = np.append(slopes, regression.intercept)
     return RedemptionModel(settings, bucket_weights, term_weights, totals.rows, totals.positives)
 
 
 def _totals(examples: DataFrame) -> Row:
-    rows = F.col("rows")
-    amounts = {"rows": rows, "positives": F.when(is_redeemed(), rows), "squared_rows": rows**2}
-    has_spread = [(F.min(name) < F.max(name)) & is_finite(F.var_pop(name) * F.sum(rows)) for name in NUMERIC_FEATURES]
+    copies = F.col("copies")
+    amounts = {"rows": copies, "positives": F.when(is_redeemed(), copies), "squared_copies": copies**2}
+    has_spread = [(F.min(name) < F.max(name)) & is_finite(F.var_pop(name) * F.sum(copies)) for name in NUMERIC_FEATURES]
     return examples.agg(
         F.count("*").alias("examples"),
         *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()),

@@ -21,11 +21,11 @@ def boosted_holdout_scores(
     If they lack a label there is nothing to split on, and all rows get the same smoothed rate.
     """
     earlier, encoding = received_before(holdout_start), Encoding(id_columns=())
-    cells, holdout = store_examples(feature_cells(features.where(earlier)), encoding, "rows"), features.where(~earlier)
+    cells, holdout = store_examples(feature_cells(features.where(earlier)), encoding), features.where(~earlier)
     if cells.select("label").distinct().count() < 2:
         return fit_examples(cells, ModelSettings(encoding)).score(holdout)
     learner = GBTClassifier(
-        featuresCol="vector", weightCol="rows", predictionCol="", maxIter=trees, maxDepth=depth, stepSize=step, seed=42
+        featuresCol="vector", weightCol="copies", maxIter=trees, maxDepth=depth, stepSize=step, seed=42
     )
-    scored = learner.fit(cells).setRawPredictionCol("").transform(encoding.with_vectors(holdout))
+    scored = learner.fit(cells).setRawPredictionCol("").setPredictionCol("").transform(encoding.with_vectors(holdout))
     return scored.withColumn("probability", vector_to_array("probability")[1]).drop("vector")

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipledger.operators.ordering import one_task_per_range, running_totals, with_ranges
+from clipledger.operators.skew import copies_of
 
 
 def score_counts(rows: DataFrame, score: Column, positive: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Count the positives and negatives at each distinct score of each ``by`` group."""
+    """Count the positives and negatives at each distinct score of each ``by`` group, with all their copies."""
     return rows.groupBy(*by, score.alias("score")).agg(
-        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+        F.sum(F.when(positive, copies_of(rows)).otherwise(0)).alias("positives"),
+        F.sum(F.when(~positive, copies_of(rows)).otherwise(0)).alias("negatives"),
     )
 
 

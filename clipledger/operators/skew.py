@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.session import shuffle_partitions
@@ -68,9 +68,9 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def number_copies(rows: DataFrame, *, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Number the identical copies of each row from 1 in ``copy_no``, whatever the input's order or partitioning."""
-    return repeat_rows(count_copies(rows), run_length=run_length)
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each of ``rows`` stands for: its ``copies`` if they have been counted, else 1."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
 
 
 def first_deliveries(rows: DataFrame, id_column: str) -> DataFrame:

@@ -5,7 +5,7 @@ would hold every unused receipt in executor state, and all bookings of a receipt
 they are counted and kept in a Parquet table instead, of which a batch reads only the days that it names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,17 +33,18 @@ def new_matches(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     A report that is delivered for the first time matches all bookings of its receipt, any other only the new ones.
     """
     key, is_new, copies = list(RECEIPT_KEY), F.col("is_new"), F.col("copies")
-    recalled = _possible_partners(earlier, arrived).withColumn("is_new", F.lit(False))
-    both = arrived.withColumn("is_new", F.lit(True)).unionByName(recalled)
-    reports = both.where(~_is_booking()).groupBy(*MATCH_COLUMNS).agg(F.bool_and(is_new).alias("first_delivery"))
+    new_reports, new_bookings = _by_kind(arrived.withColumn("is_new", F.lit(True)))
+    old_reports, old_bookings = _by_kind(on_same_days(earlier, arrived).withColumn("is_new", F.lit(False)))
+    reports = new_reports.unionByName(old_reports)
     bookings = materialize(
-        both.where(_is_booking())
-        .join(reports.select(*key).distinct(), key, "left_semi")
+        new_bookings.join(reports.select(*key).distinct(), key, "left_semi")
+        .unionByName(look_up(old_bookings, new_reports.select(*key).distinct(), key, "inner"))
         .groupBy(*key)
         .agg(F.sum(copies).alias("all_bookings"), F.sum(F.when(is_new, copies)).alias("new_bookings"))
     )
+    deliveries = reports.groupBy(*MATCH_COLUMNS).agg(F.bool_and(is_new).alias("first_delivery"))
     unmatched = F.when(F.col("first_delivery"), F.col("all_bookings")).otherwise(F.col("new_bookings"))
-    matches = look_up(reports, bookings, key, "inner").select(*MATCH_COLUMNS, unmatched.alias("copies"))
+    matches = look_up(deliveries, bookings, key, "inner").select(*MATCH_COLUMNS, unmatched.alias("copies"))
     return repeat_rows(matches).drop("copy_no")
 
 
@@ -72,12 +73,6 @@ class LateRedemptions:
         self._matches.write(new_matches(arrived.drop("batch_id"), earlier.drop("batch_id")), batch_id)
 
 
-def _is_booking() -> Column:
-    return F.col("update_id").isNull()
-
-
-def _possible_partners(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earlier reports of the days that arrived, and the earlier bookings of the receipts just reported."""
-    reported = arrived.where(~_is_booking()).select(*RECEIPT_KEY).distinct()
-    bookings = look_up(on_same_days(earlier.where(_is_booking()), reported), reported, RECEIPT_KEY, "inner")
-    return on_same_days(earlier.where(~_is_booking()), arrived).unionByName(bookings)
+def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reports and the bookings among candidates."""
+    return rows.where(F.col("update_id").isNotNull()), rows.where(F.col("update_id").isNull())

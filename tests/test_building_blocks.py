@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clipledger.operators.ordering import running_totals, top_rows, with_places
 from clipledger.operators.roc import binned_auc, exact_auc, roc_curve, score_counts
-from clipledger.operators.skew import look_up, number_copies, repeat_rows
+from clipledger.operators.skew import count_copies, look_up, repeat_rows
 from tests import brute_force
 from tests.helpers import assert_same_rows, plan_of, session_settings, tuples
 
@@ -86,7 +86,7 @@ def test_rows_without_copies_are_not_repeated(spark):
 
 def test_copies_are_numbered_without_gaps_and_shared_among_tasks(spark):
     values = ["hot"] * 4001 + ["edge"] * 100 + [None] * 3 + ["once"]
-    numbered = number_copies(frame(spark, value=values), run_length=100)
+    numbered = repeat_rows(count_copies(frame(spark, value=values)), run_length=100)
     expected = [(value, number + 1) for value, copies in Counter(values).items() for number in range(copies)]
     assert_same_rows(numbered, expected)
     assert largest_partition(numbered) < 1500

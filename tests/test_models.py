@@ -9,7 +9,7 @@ import pytest
 
 from clipledger import files, plans
 from clipledger.model import evaluation, fitting
-from clipledger.model.features import training_features
+from clipledger.model.features import training_features, with_sides
 from clipledger.model.logistic import ModelSettings, RedemptionModel
 from clipledger.model.segments import segment_merchants
 from clipledger.model.vectors import Encoding
@@ -142,7 +142,7 @@ def test_holdout_auc_per_coupon(spark, sample_dir, earlier, june):
 
 
 def test_validation_reports_both_sides_of_the_split(spark, sample_dir, training):
-    rows = evaluation.with_sides(plans.training_features(spark, sample_dir)).toArrow().to_pylist()
+    rows = with_sides(plans.training_features(spark, sample_dir)).toArrow().to_pylist()
     train, held_out = ([row for row in rows if row["side"] == side] for side in ("train", "validation"))
     counts = (len(training), labels_of(training).sum(), len(held_out))
     expected = (*counts, optimal_auc(train, train), optimal_auc(train, held_out))
