@@ -1,7 +1,6 @@
 """Measuring the redemption model on receipts that it was not fitted on.
 
-Every function takes ``training_features``. Examples are encoded and stored once for all fits that can share them,
-and independent fits run side by side.
+Examples are encoded and stored once for all fits that can share them, and independent fits run side by side.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -13,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS
-from clipledger.model.features import HOLDOUT_START, count_by_side, is_redeemed, received_before
+from clipledger.model.features import HOLDOUT_START, is_redeemed, received_before
 from clipledger.model.fitting import fit, fit_examples, fit_without_ids, store_examples
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.operators.ordering import running_totals
+from clipledger.model.splitting import count_by_side
 from clipledger.operators.roc import exact_auc, score_counts
 from clipledger.session import materialize, run_together
 
@@ -128,35 +127,6 @@ def backtest(
     return _measure_each(features.sparkSession, measure, months)
 
 
-def gain_deciles(scored: DataFrame) -> DataFrame:
-    """Predicted and actual redemption in each tenth of the scored rows, from the most promising down.
-
-    Rows of equal probability are handled as one block. Where a block straddles a boundary, its redeemed rows
-    are divided in proportion, which is what a random order of the tied rows gives on average.
-    """
-    size = F.col("positives") + F.col("negatives")
-    counts = score_counts(scored, F.col("probability"), is_redeemed())
-    blocks = running_totals(counts, [F.desc("score")], {"end": size}).withColumn("start", F.col("end") - size)
-    # A block holds rows start + 1 to end of end_total, and decile d ends at row ceil(d * end_total / 10).
-    pieces = blocks.withColumn(
-        "decile", F.explode(F.expr("sequence(10 * start div end_total + 1, 10 * (end - 1) div end_total + 1)"))
-    )
-    rows_before = F.expr("greatest(start, ((decile - 1) * end_total + 9) div 10) - start")
-    rows_through = F.expr("least(end, (decile * end_total + 9) div 10) - start")
-    rate = F.col("positives") / size
-    receipts = rows_through - rows_before
-    redeemed = (F.round(rate * rows_through) - F.round(rate * rows_before)).cast("long")
-    # Keeping each mean within its own scores stops float error from reversing two deciles of equal scores.
-    mean = F.greatest(F.min("score"), F.least(F.max("score"), F.sum(F.col("score") * receipts) / F.sum(receipts)))
-    deciles = pieces.groupBy("decile").agg(
-        F.sum(receipts).alias("receipts"), F.sum(redeemed).alias("redeemed"), mean.alias("mean_probability")
-    )
-    so_far = Window.orderBy("decile")
-    all_ten = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    captured = F.try_divide(F.sum("redeemed").over(so_far), F.sum("redeemed").over(all_ten))
-    return deciles.withColumns({"decile": F.col("decile").cast("int"), "captured_share": captured})
-
-
 def _measure_each(spark: SparkSession, measure: Callable[[str], DataFrame], cases: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(measure, case) for case in cases)))
 

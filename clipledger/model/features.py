@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipledger.functions.discounts import with_discount_terms
 from clipledger.functions.parsing import is_finite, parse_day, parse_number
 from clipledger.operators.events import having, receipts
-from clipledger.operators.skew import count_copies, repeat_rows
+from clipledger.operators.skew import count_copies
 from clipledger.sources.schemas import RECEIPT_KEY
 
 # Receipts from the first day on are the ones to predict. Models are compared on those from the second.
@@ -27,10 +27,6 @@ NUMERIC_FEATURES = (
 )
 UNKNOWN_DISTANCE = -1.0
 
-# The random split, and the most copies of one row that it draws singly.
-VALIDATION_SHARE, SEED = 0.2, 42
-MAX_DRAWS = 1000
-
 
 def training_features(ledger: DataFrame, cutoff: date | None = TRAINING_CUTOFF) -> DataFrame:
     """The key, numeric features and ``label`` of every receipt before ``cutoff``, or of all if that is None."""
@@ -65,34 +61,6 @@ def with_defaults(features: DataFrame) -> DataFrame:
     )
 
 
-def count_by_side(features: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
-    """Divide rows at random: each distinct row with the ``copies`` that a ``side``, train or validation, gets.
-
-    A draw is a hash of the row and of its number among identical rows. Unlike ``randomSplit`` it comes out the
-    same under any partitioning, row order or task retry. Copies beyond ``MAX_DRAWS`` are divided in proportion.
-    """
-    steps, copies, held_out = 1_000_000, F.col("copies"), F.col("_held_out")
-
-    def is_held_out(copy_no: Column) -> Column:
-        return F.pmod(F.xxhash64("_row_hash", copy_no), F.lit(steps)) < round(validation_share * steps)
-
-    draws = F.least(copies, F.lit(MAX_DRAWS))
-    in_proportion = F.round((copies - draws) * validation_share).cast("long")
-    sides = F.stack(F.lit(2), F.lit("train"), copies - held_out, F.lit("validation"), held_out)
-    return (
-        count_copies(features)
-        .withColumn("_row_hash", F.xxhash64(F.lit(seed), *features.columns))
-        .withColumn("_held_out", F.size(F.filter(F.sequence(F.lit(1), draws), is_held_out)) + in_proportion)
-        .select(*features.columns, sides.alias("side", "copies"))
-        .where(copies > 0)
-    )
-
-
-def with_sides(features: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
-    """Every row with the ``side`` that ``count_by_side`` gives it."""
-    return repeat_rows(count_by_side(features, validation_share, seed)).drop("copy_no")
-
-
 def feature_cells(features: DataFrame) -> DataFrame:
     """The distinct combinations of defaulted numeric features and label, each with its number of ``copies``.
 

@@ -1,7 +1,7 @@
 """The redemption model: a logistic regression, as a set of weights that can be applied, listed, saved and loaded.
 
 Scoring looks a row's buckets up in a broadcast table, which has at most one row per bucket however large the
-ledger is. MLlib's own scoring walks through all weights for every row as long as a third of the buckets are empty.
+ledger is. MLlib's own scoring would walk through all weights for every row whenever it stores them sparsely.
 """
 
 import uuid

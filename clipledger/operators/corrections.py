@@ -85,6 +85,7 @@ def time_count_changes(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     def uses(date_used: Column, part: str) -> Column:
         return F.when(in_month_part(parse_day(date_used), part), 1).otherwise(0)
 
+    # A report without a booking adds one. After an earlier report, all bookings bear that report's date.
     bookings, earlier = F.coalesce("bookings", F.lit(1)), F.col("earlier")
 
     def change(part: str) -> Column:

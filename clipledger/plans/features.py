@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clipledger.model import diagnostics, features
 from clipledger.model.baseline import merchant_rate_scores
+from clipledger.model.splitting import with_sides
 from clipledger.model.vectors import Encoding, nonzero_entries, nonzero_positions
 from clipledger.operators import roc
 from clipledger.plans import sql
@@ -40,7 +41,7 @@ SCORING_FEATURES_SQL = f"""
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training receipts, divided repeatably 80 to 20 into rows to fit on and rows to validate on."""
-    return features.with_sides(training_features(spark, data_dir)).select(*RECEIPT_KEY, "label", "side")
+    return with_sides(training_features(spark, data_dir)).select(*RECEIPT_KEY, "label", "side")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

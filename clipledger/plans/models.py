@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipledger.model import evaluation, fitting, targeting, weights
+from clipledger.model import calibration, evaluation, fitting, targeting, weights
 from clipledger.model.features import training_features
 from clipledger.model.logistic import RedemptionModel
 from clipledger.model.trees import boosted_holdout_scores
@@ -53,7 +53,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_gain_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual redemption of June's receipts by tenth of model score."""
-    return evaluation.gain_deciles(evaluation.holdout_scores(_training(spark, data_dir)))
+    return calibration.gain_deciles(evaluation.holdout_scores(_training(spark, data_dir)))
 
 
 def coupon_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:

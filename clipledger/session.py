@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Spark is asked to clear the checkpoints that a session no longer uses, or a long-running stream would pile them up.
 SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
@@ -21,10 +22,14 @@ Result = TypeVar("Result")
 def build_session(app_name: str, *, hive: bool = False, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, leaving the master and the cluster's sizing to ``spark-submit``.
 
-    With ``hive`` the session uses the Hive metastore, so catalog tables outlive the application.
+    With ``hive`` the session uses the Hive metastore, so catalog tables outlive the application. Unless told
+    otherwise, a single machine shuffles into one partition per core: streams keep state in every partition.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.enableHiveSupport() if hive else builder).getOrCreate()
+    spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
+    if not _is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clipledger-"))
     return context.getCheckpointDir()
@@ -57,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -74,3 +79,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result], at_once: i
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(-cluster)?(\[.*])?", spark.sparkContext.master) is not None

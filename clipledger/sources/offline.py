@@ -1,8 +1,9 @@
 """The in-store ledger: headered CSV, plain or gzip, read as text throughout."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, OFFLINE_COLUMNS, text_schema
+from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, text_schema
 
 # Spark's parser gives up on a line with more cells than this, even in permissive mode.
 MAX_CELLS_PER_LINE = 1_000_000
@@ -35,15 +36,20 @@ def read_offline_csv(
     common header gives.
     """
     options = csv_options(multiline)
-    columns = _header_columns(spark.read.options(**options).csv(paths).columns) if by_header else OFFLINE_COLUMNS
-    return spark.read.schema(text_schema(*columns)).options(**options).csv(paths).select(*OFFLINE_COLUMNS)
+    titles = _titles_in(spark.read.options(**options).csv(paths).columns) if by_header else HEADER_NAMES.values()
+    return as_ledger(spark.read.schema(text_schema(*titles)).options(**options).csv(paths))
 
 
-def _header_columns(header: list[str]) -> list[str]:
-    known = {title.lower(): column for column, title in HEADER_NAMES.items()}
-    columns = [known.get(title.strip().lower(), f"ignored_{position}") for position, title in enumerate(header)]
-    if "date_used" not in columns:
-        columns.append("date_used")
-    if missing := [title for column, title in HEADER_NAMES.items() if column not in columns]:
+def as_ledger(cells: DataFrame) -> DataFrame:
+    """Give a scan's columns their table names. Scans use the header's, so that Spark warns of files that differ."""
+    return cells.select(*(F.col(title).alias(column) for column, title in HEADER_NAMES.items()))
+
+
+def _titles_in(header: list[str]) -> list[str]:
+    known = {title.lower(): title for title in HEADER_NAMES.values()}
+    titles = [known.get(title.strip().lower(), f"ignored_{position}") for position, title in enumerate(header)]
+    if HEADER_NAMES["date_used"] not in titles:
+        titles.append(HEADER_NAMES["date_used"])
+    if missing := [title for title in HEADER_NAMES.values() if title not in titles]:
         raise ValueError(f"the CSV header lacks {', '.join(missing)}")
-    return columns
+    return titles

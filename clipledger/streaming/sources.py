@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clipledger.sources.offline import csv_options
+from clipledger.sources.offline import as_ledger, csv_options
 from clipledger.sources.online import parse_online_lines
-from clipledger.sources.schemas import LEDGER_SCHEMA, UPDATES_SCHEMA
+from clipledger.sources.schemas import HEADER_NAMES, LEDGER_SCHEMA, UPDATES_SCHEMA, text_schema
 
 
 def online_text(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
@@ -16,7 +16,8 @@ def online_text(spark: SparkSession, inbox: str, batch_bytes: int | None = None)
 
 def offline_csv(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
     """In-store rows from headered CSV files, with or without a ``Date`` column."""
-    return _reader(spark, batch_bytes).schema(LEDGER_SCHEMA).options(**csv_options()).csv(inbox)
+    reader = _reader(spark, batch_bytes).schema(text_schema(*HEADER_NAMES.values())).options(**csv_options())
+    return as_ledger(reader.csv(inbox))
 
 
 def offline_parquet(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 
 from clipledger import files, plans
-from clipledger.model import evaluation, fitting
-from clipledger.model.features import training_features, with_sides
+from clipledger.model import calibration, evaluation, fitting
+from clipledger.model.features import training_features
 from clipledger.model.logistic import ModelSettings, RedemptionModel
 from clipledger.model.segments import segment_merchants
+from clipledger.model.splitting import with_sides
 from clipledger.model.vectors import Encoding
 from clipledger.plans.features import SCORING_FEATURES_SQL, TRAINING_FEATURES_SQL
 from clipledger.plans.merchants import CONSUMPTION_SQL
@@ -193,9 +194,9 @@ def test_gain_deciles(spark, sample_dir, earlier, june):
 
 def test_deciles_of_few_rows_and_of_one_block_of_ties(spark, many_partitions):
     few = spark.createDataFrame(pa.table({"probability": [0.9, 0.5, 0.1], "label": [0.0] * 3}))
-    assert_same_rows(evaluation.gain_deciles(few), [(1, 1, 0, 0.9, None), (4, 1, 0, 0.5, None), (7, 1, 0, 0.1, None)])
+    assert_same_rows(calibration.gain_deciles(few), [(1, 1, 0, 0.9, None), (4, 1, 0, 0.5, None), (7, 1, 0, 0.1, None)])
     tied = spark.createDataFrame(pa.table({"probability": [0.1] * 100, "label": [1.0] * 20 + [0.0] * 80}))
-    assert_same_rows(evaluation.gain_deciles(tied), [(decile, 10, 2, 0.1, decile / 10) for decile in range(1, 11)])
+    assert_same_rows(calibration.gain_deciles(tied), [(decile, 10, 2, 0.1, decile / 10) for decile in range(1, 11)])
 
 
 def test_expected_redemptions(spark, sample_dir, optimal_predictions):
