@@ -3,195 +3,28 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
 from clipledger import plans
-from clipledger.jobs import full_run, loading, online_reports, predictions, time_distribution
-from clipledger.jobs.merchant_merge import MerchantTable
-from clipledger.jobs.result import JobResult
-from clipledger.model.features import TRAINING_CUTOFF
-from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.model.vectors import HASH_BUCKETS, Encoding
+from clipledger.commands import COMMANDS, KEPT_TABLES, STREAMS
+from clipledger.jobs.full_run import StepFailedError
 from clipledger.operators.ordering import REPORT_LENGTH
 from clipledger.session import build_session
-from clipledger.sinks.outputs import write_table
-from clipledger.sources import tables
-from clipledger.streaming import running_tables, sources
-from clipledger.streaming.ingest import LedgerIngest
-from clipledger.streaming.late_redemptions import LateRedemptions
-from clipledger.streaming.learning import ModelUpdates
-from clipledger.streaming.scoring import ReceiptScoring
-
-IN_STORE_SOURCES = {"csv": sources.offline_csv, "parquet": sources.offline_parquet}
-
-# The streams that need nothing but one inbox, with the formats that they can read from it; the first is the default.
-STREAMS = {
-    "ingest": (LedgerIngest, IN_STORE_SOURCES),
-    "usage-counts": (running_tables.UsageCounts, {"csv": sources.online_text}),
-    "merchant-table": (running_tables.MerchantConsumption, {"csv": sources.online_text}),
-    "time-distribution": (running_tables.CouponTimeShares, IN_STORE_SOURCES),
-    "weekly-activity": (running_tables.WeeklyActivity, IN_STORE_SOURCES),
-    "receipt-states": (running_tables.ReceiptStates, {"parquet": sources.late_reports}),
-}
-
-
-def predict(
-    spark: SparkSession,
-    ledger_paths: list[str],
-    receipt_paths: list[str],
-    output_dir: str,
-    model_dir: str | None = None,
-    cutoff: date = TRAINING_CUTOFF,
-    buckets: int = HASH_BUCKETS,
-    penalty: float = DEFAULT_SETTINGS.penalty,
-    multiline: bool = False,
-) -> JobResult:
-    """Train and validate the redemption model, and write a probability for each receipt to score."""
-    options = {"model_dir": model_dir, "cutoff": cutoff, "multiline": multiline}
-    settings = ModelSettings(Encoding(buckets=buckets), penalty)
-    return predictions.run_predictions(spark, ledger_paths, receipt_paths, output_dir, settings=settings, **options)
-
-
-def export_offline(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
-    """Export a data folder's in-store ledger as gzip CSV."""
-    return loading.export_offline(tables.offline_ledger(spark, data_dir), output_dir)
-
-
-def typed_ledger(spark: SparkSession, data_dir: str, output_dir: str, month: str | None = None) -> JobResult:
-    """Store a data folder's in-store ledger by month with real types, and quarantine malformed rows."""
-    ledger = tables.offline_ledger(spark, data_dir)
-    if month:
-        return loading.replace_typed_month(ledger, output_dir, month)
-    return loading.store_typed_ledger(ledger, output_dir)
-
-
-def merge_online(spark: SparkSession, online_paths: list[str], output_dir: str) -> JobResult:
-    """Add newly delivered online files to the stored merchant table, each exactly once."""
-    table = MerchantTable(spark, output_dir)
-    new_files = table.merge(online_paths)
-    return JobResult(table.counts.read(), {}, {"new_files": new_files})
-
-
-def apply_reports(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
-    """Merge a data folder's late reports into the stored ledger, which the first run creates."""
-    return JobResult(plans.receipt_late_upsert(spark, data_dir, output_dir), {})
-
-
-def refresh_time_counts(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
-    """Adjust the stored early, mid and late use counts, which the first run creates, by the late reports."""
-    return JobResult(plans.coupon_time_counts_refresh(spark, data_dir, output_dir), {})
-
-
-def run_query(spark: SparkSession, query: str, data_dir: str, output_dir: str | None = None) -> JobResult:
-    """Run a ready-made query, and write its result as Parquet or show its first rows."""
-    rows: DataFrame = getattr(plans, query)(spark, data_dir)
-    if output_dir is None:
-        rows.show(truncate=40)
-        return JobResult(rows, {})
-    written = write_table(rows, tables.table_path(output_dir, query))
-    return JobResult(written.records, {query: written})
-
-
-def run_stream(
-    spark: SparkSession,
-    stream: str,
-    inbox: str,
-    output_dir: str,
-    file_format: str | None = None,
-    every: str | None = None,
-    batch_bytes: int | None = None,
-) -> JobResult:
-    """Keep a table current from the files that arrive in a folder."""
-    job_type, formats = STREAMS[stream]
-    source = formats.get(file_format or next(iter(formats)))
-    if source is None:
-        raise SystemExit(f"the stream {stream} cannot read {file_format} files")
-    job = job_type(spark, output_dir)
-    job.start(source(spark, inbox, batch_bytes), every).awaitTermination()
-    return JobResult(job.read(), {})
-
-
-def stream_scores(
-    spark: SparkSession,
-    inbox: str,
-    model_dir: str,
-    output_dir: str,
-    file_format: str = "csv",
-    every: str | None = None,
-    batch_bytes: int | None = None,
-) -> JobResult:
-    """Score the receipts that arrive in a folder by a saved model."""
-    job, receipts = ReceiptScoring(spark, output_dir), IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes)
-    job.start(receipts, lambda: RedemptionModel.load(spark, model_dir), every).awaitTermination()
-    return JobResult(job.read(), {})
-
-
-def stream_learning(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str,
-    model_dir: str | None = None,
-    file_format: str = "csv",
-    every: str | None = None,
-    batch_bytes: int | None = None,
-) -> JobResult:
-    """Keep a new or a saved redemption model current from the labelled receipts that arrive in a folder."""
-    job = ModelUpdates(spark, output_dir, RedemptionModel.load(spark, model_dir) if model_dir else None)
-    job.start(IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes), every).awaitTermination()
-    return JobResult(job.read(), {})
-
-
-def stream_late_redemptions(
-    spark: SparkSession,
-    inbox: str,
-    reports_inbox: str,
-    output_dir: str,
-    file_format: str = "csv",
-    every: str | None = None,
-    batch_bytes: int | None = None,
-) -> JobResult:
-    """Match arriving late reports with arriving ledger rows that show their receipt as unused."""
-    job, ledger = LateRedemptions(spark, output_dir), IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes)
-    job.start(ledger, sources.late_reports(spark, reports_inbox, batch_bytes), every).awaitTermination()
-    return JobResult(job.read(), {})
-
-
-COMMANDS: dict[str, Callable[..., JobResult]] = {
-    "all": full_run.run_all,
-    "usage-counts": online_reports.run_usage_counts,
-    "merchant-table": online_reports.run_merchant_table,
-    "time-distribution": time_distribution.run_time_distribution,
-    "positive-ratio": online_reports.run_positive_ratio,
-    "predict": predict,
-    "score": predictions.run_scoring,
-    "load-online": loading.load_online,
-    "load-offline": loading.load_offline,
-    "export-offline": export_offline,
-    "typed-ledger": typed_ledger,
-    "merge-online": merge_online,
-    "apply-reports": apply_reports,
-    "refresh-time-counts": refresh_time_counts,
-    "query": run_query,
-    "stream": run_stream,
-    "stream-scores": stream_scores,
-    "stream-learning": stream_learning,
-    "stream-late-redemptions": stream_late_redemptions,
-}
 
 # How each parameter of a command is spelled on the command line. One without a default is required.
 ARGUMENTS = {
     "query": ("query", {"choices": plans.__all__, "metavar": "QUERY", "help": "one of: %(choices)s"}),
     "stream": ("stream", {"choices": list(STREAMS)}),
+    "keeper": ("keeper", {"choices": list(KEPT_TABLES), "metavar": "KEEPER", "help": "one of: %(choices)s"}),
+    "kept_dir": ("--from", {"help": "folder in which that command or stream keeps the table"}),
     "online_paths": ("--online", {"nargs": "+", "help": "raw online files or folders, plain or gzip"}),
     "ledger_paths": ("--ledger", {"nargs": "+", "help": "in-store CSV files or folders, plain or gzip"}),
     "receipt_paths": ("--receipts", {"nargs": "+", "help": "CSV files or folders with the receipts to score"}),
     "data_dir": ("--data", {"help": "folder of Parquet tables"}),
     "output_dir": ("--output", {"help": "folder under which the results are kept"}),
     "model_dir": ("--model", {"help": "folder of the saved model"}),
-    "table": ("--table", {"help": "name of the table (default: %(default)s)"}),
+    "table": ("--table", {"help": "name of the table"}),
     "month": ("--month", {"help": "replace only this month, yyyy-MM"}),
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "train on earlier receipts (default: %(default)s)"}),
     "buckets": ("--buckets", {"type": int, "help": "number of hashed id features (default: %(default)s)"}),
@@ -230,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"clipledger {command}", hive=arguments.pop("hive"))
     try:
         result = COMMANDS[command](spark, **arguments)
-    except full_run.StepFailedError as error:
+    except StepFailedError as error:
         print(error, file=sys.stderr)
         return 1
     for name, output in result.outputs.items():

@@ -1,6 +1,6 @@
 """Keeping the merchant table current as online files are delivered."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.functions.samples import SAMPLE_CLASSES
@@ -19,7 +19,7 @@ class MerchantTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = TableStore(spark, folder)
-        self.counts = KeyedTable(self._store, "counts", CONSUMPTION_SCHEMA, ["merchant_id"])
+        self._counts = KeyedTable(self._store, "counts", CONSUMPTION_SCHEMA, ["merchant_id"])
         self.merged_files = KeyedTable(self._store, "merged_files", "file_name string", ["file_name"])
 
     def merge(self, online_paths: str | list[str]) -> int:
@@ -31,6 +31,10 @@ class MerchantTable:
         if paths:
             additions = consumption(parse_online_lines(read_online_lines(spark, paths)))
             with self._store.transaction():
-                self.counts.upsert(self.counts.plus(additions, SAMPLE_CLASSES))
+                self._counts.upsert(self._counts.plus(additions, SAMPLE_CLASSES))
                 self.merged_files.upsert(new_files.select("file_name"))
         return len(paths)
+
+    def read(self) -> DataFrame:
+        """The current merchant table."""
+        return self._counts.read()

@@ -4,8 +4,10 @@ import pytest
 
 from clipledger import cli
 from clipledger.jobs.late_reports import StoredLedger, StoredTimeCounts
+from clipledger.plans.publishing import RECEIPT_LATE_UPSERT_SQL
+from clipledger.sources import tables
 from clipledger.streaming.running_tables import MerchantConsumption
-from tests.helpers import assert_same_rows, read_lines, write_file
+from tests.helpers import assert_matches_sql, assert_same_rows, read_lines, write_file
 from tests.test_jobs import LEDGER, ONLINE, RECEIPTS
 
 
@@ -81,3 +83,13 @@ def test_commands_on_a_data_folder(spark, run, tmp_path, odd_dir):
     assert read_lines(tmp_path / "export-offline" / "offline_csv")
     assert not StoredLedger(spark, str(tmp_path / "apply-reports")).read().isEmpty()
     assert not StoredTimeCounts(spark, str(tmp_path / "refresh-time-counts")).read().isEmpty()
+
+
+def test_a_snapshot_makes_the_corrected_ledger_a_table_of_a_data_folder(spark, run, tmp_path, odd_dir):
+    take = ("snapshot", "apply-reports", "--from", tmp_path / "live", "--table", "offline_ledger", "--output", tmp_path)
+    with pytest.raises(SystemExit, match="there is no table"):
+        run(*take)
+    run("apply-reports", "--data", odd_dir, "--output", tmp_path / "live")
+    run(*take)
+    corrected = f"SELECT * EXCLUDE (update_id) FROM ({RECEIPT_LATE_UPSERT_SQL})"
+    assert_matches_sql(tables.offline_ledger(spark, str(tmp_path)), odd_dir, corrected)
