@@ -142,6 +142,18 @@ def test_holdout_auc_per_coupon(spark, sample_dir, earlier, june):
     assert np.mean([abs(area - exact[coupon]) for coupon, *_, area in rows]) < 0.001
 
 
+@pytest.mark.parametrize(("centre", "spread"), [(-2, 2), (-2, 0.1), (-20, 2)], ids=["usual", "narrow", "tiny"])
+def test_pooling_scores_hardly_moves_the_auc(spark, centre, spread):
+    draw = np.random.default_rng(5)
+    merits = draw.normal(size=200_000)
+    labels = np.append(merits + draw.normal(size=len(merits)) > 1, [0.0, 1.0])
+    chances = np.append(1 / (1 + np.exp(-centre - spread * merits)), [0.0, 1.0])
+    scored = spark.createDataFrame(pa.table({"probability": chances, "label": labels})).checkpoint()
+    expected = (labels.sum(), len(labels) - labels.sum(), auc(chances, labels))
+    assert tuples(evaluation.model_auc(scored)) == [pytest.approx(expected, abs=2e-6)]
+    assert evaluation.probability_counts(scored).count() < 50_000 * spread + 2000
+
+
 def test_validation_reports_both_sides_of_the_split(spark, sample_dir, training):
     rows = with_sides(plans.training_features(spark, sample_dir)).toArrow().to_pylist()
     train, held_out = ([row for row in rows if row["side"] == side] for side in ("train", "validation"))
