@@ -29,6 +29,7 @@ ARGUMENTS = {
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "train on earlier receipts (default: %(default)s)"}),
     "buckets": ("--buckets", {"type": int, "help": "number of hashed id features (default: %(default)s)"}),
     "penalty": ("--penalty", {"type": float, "help": "strength of the L2 penalty (default: %(default)s)"}),
+    "memory": ("--memory", {"type": float, "help": "share of earlier evidence kept per batch (default: %(default)s)"}),
     "multiline": ("--multiline", {"action": "store_true", "help": "quoted CSV values may hold line breaks"}),
     "inbox": ("--inbox", {"help": "folder in which files arrive"}),
     "reports_inbox": ("--reports-inbox", {"help": "folder in which late reports arrive"}),

@@ -141,12 +141,13 @@ def stream_learning(
     inbox: str,
     output_dir: str,
     model_dir: str | None = None,
+    memory: float = 1,
     file_format: str = "csv",
     every: str | None = None,
     batch_bytes: int | None = None,
 ) -> JobResult:
     """Keep a new or a saved redemption model current from the labelled receipts that arrive in a folder."""
-    job = ModelUpdates(spark, output_dir, RedemptionModel.load(spark, model_dir) if model_dir else None)
+    job = ModelUpdates(spark, output_dir, RedemptionModel.load(spark, model_dir) if model_dir else None, memory)
     job.start(IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes), every).awaitTermination()
     return JobResult(job.read(), {})
 

@@ -28,6 +28,9 @@ BUCKET_PRECISION = 3.0
 MAX_BUCKET_STEP = 2.0
 MAX_TERM_PASSES = 12
 
+# A feature this large counts as missing. A single one would outweigh all other receipts, in every later batch too.
+ABSURD_VALUE = 1e9
+
 # Ids that many receipts share are learned first, and the rarer ones explain what is left.
 LEARNING_ORDER = ("merchant_id", "coupon_id", "user_id")
 
@@ -60,11 +63,16 @@ class Belief:
         files.write_text(spark, files.child(folder, "term_precision.json"), json.dumps(self.term_precision.tolist()))
         self.model.save(spark, folder)
 
+    def faded(self, memory: float) -> "Belief":
+        """The same weights, backed by only the share ``memory`` of the evidence so far."""
+        first = Belief.around(self.model).term_precision
+        return Belief(self.model, first + memory * (self.term_precision - first), memory * self.bucket_evidence)
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add the model's ``probability`` and, to learn from, each id's bucket and the row's ``id_effect``."""
         encoding = self.model.settings.encoding
         weights = logistic.bucket_table(features.sparkSession, self.model.bucket_weights)
-        rows = with_defaults(features).withColumn("id_effect", F.lit(0.0))
+        rows = with_defaults(features, ABSURD_VALUE).withColumn("id_effect", F.lit(0.0))
         for column in encoding.id_columns:
             alone = Encoding((column,), encoding.buckets)
             rows = alone.with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
@@ -82,9 +90,8 @@ class Belief:
         for column in sorted(encoding.id_columns, key=LEARNING_ORDER.index):
             bucket = F.col(f"{column}_bucket")
             sums = logistic.bucket_arrays(_bucket_derivatives(scored, bucket, term_weights), encoding)
-            evidence = evidence + sums["curvature"]
-            step = np.clip(-sums["gradient"] / (BUCKET_PRECISION + evidence), -MAX_BUCKET_STEP, MAX_BUCKET_STEP)
-            weights = weights + step
+            step = _bucket_steps(sums["gradient"], sums["curvature"], evidence, self.bucket_evidence)
+            weights, evidence = weights + step, evidence + sums["curvature"]
             scored = logistic.add_id_effect(scored, logistic.bucket_table(scored.sparkSession, step), bucket)
         taught = RedemptionModel(model.settings, weights, term_weights, model.rows + rows, model.positives + positives)
         return Belief(taught, term_precision, evidence)
@@ -101,7 +108,7 @@ class Belief:
                 step = step / 2
                 continue
             weights, precision, lowest = weights + step, prior + curvature, objective
-            step = -np.linalg.lstsq(precision, gradient + prior @ moved)[0]
+            step = -_solve(precision, gradient + prior @ moved)
             if step @ precision @ step < 0.1**2:
                 break
         return weights, precision
@@ -113,6 +120,24 @@ def log_loss(term_weights: np.ndarray) -> Column:
     return F.greatest(margin, F.lit(0.0)) - F.col("label") * margin + F.log1p(F.exp(-F.abs(margin)))
 
 
+def _solve(precision: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve in units of each term's own spread, or one on a far larger scale would drown the others."""
+    scale = np.sqrt(np.diag(precision))
+    return np.linalg.lstsq(precision / np.outer(scale, scale), gradient / scale)[0] / scale
+
+
+def _bucket_steps(gradient: np.ndarray, curvature: np.ndarray, evidence: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """One Newton step for each bucket, given its ``evidence`` so far, of which ``old`` is from earlier batches.
+
+    An error that all familiar buckets share is not theirs to explain. It is what the intercept has left because
+    earlier batches disagree, and those same batches speak against moving the buckets in its place.
+    """
+    familiar = old / (BUCKET_PRECISION + old)
+    shared_error = familiar @ gradient / (familiar @ curvature + BUCKET_PRECISION)
+    own_gradient = gradient - familiar * curvature * shared_error
+    return np.clip(-own_gradient / (BUCKET_PRECISION + evidence + curvature), -MAX_BUCKET_STEP, MAX_BUCKET_STEP)
+
+
 def _with_errors(rows: DataFrame, term_weights: np.ndarray) -> DataFrame:
     probability = F.col("probability")
     errors = {"error": probability - F.col("label"), "variance": probability * (1 - probability)}

@@ -21,12 +21,16 @@ class ModelUpdates:
 
     Each batch is scored before it is learned from, so the curve is measured on unseen receipts throughout.
     A batch always starts from the model of the batch before it, so a replayed one is not learned twice.
-    The first starts from ``first_model``, or from nothing.
+    The first starts from ``first_model``, or from nothing. Each keeps the share ``memory`` of the earlier
+    evidence: at 1 nothing is forgotten, and below it the model follows changing habits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, first_model: RedemptionModel | None = None):
+    def __init__(self, spark: SparkSession, folder: str, first_model: RedemptionModel | None = None, memory: float = 1):
+        if not 0 <= memory <= 1:
+            raise ValueError(f"memory is a share between 0 and 1, not {memory}")
         self.spark = spark
         self.folder = folder
+        self._memory = memory
         self._first = Belief.around(first_model or RedemptionModel.constant(DEFAULT_SETTINGS))
         self._curve = writers.BatchTable(spark, folder, "curve", CURVE_SCHEMA)
 
@@ -59,7 +63,7 @@ class ModelUpdates:
         run_together(
             self.spark,
             lambda: self._curve.write(measured, batch_id),
-            lambda: before.learn(scored).save(self.spark, self._model_dir(batch_id)),
+            lambda: before.faded(self._memory).learn(scored).save(self.spark, self._model_dir(batch_id)),
         )
 
     def _model_dir(self, batch_id: int) -> str:
