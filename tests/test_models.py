@@ -24,9 +24,14 @@ from tests.helpers import Stopped, assert_same_rows, ledger_frame, run_sql, stop
 NARROW = ModelSettings(Encoding(buckets=64))
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def ledger_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def training(sample_dir):
-    return run_sql(sample_dir, TRAINING_FEATURES_SQL).to_pylist()
+def training(ledger_dir):
+    return run_sql(ledger_dir, TRAINING_FEATURES_SQL).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +40,8 @@ def optimum(training):
 
 
 @pytest.fixture(scope="module")
-def optimal_predictions(sample_dir, optimum):
-    rows = run_sql(sample_dir, SCORING_FEATURES_SQL).to_pylist()
+def optimal_predictions(ledger_dir, optimum):
+    rows = run_sql(ledger_dir, SCORING_FEATURES_SQL).to_pylist()
     return list(zip(rows, optimum.probabilities(rows), strict=True))
 
 
@@ -54,8 +59,8 @@ def optimal_auc(fit_rows, holdout_rows, **settings):
     return auc(brute_force.fit(fit_rows, **settings).probabilities(holdout_rows), labels_of(holdout_rows))
 
 
-def test_the_listed_weights_reach_the_minimum_and_are_the_saved_ones(spark, tmp_path, sample_dir, training, optimum):
-    listed = tuples(plans.redemption_model_weights(spark, sample_dir, str(tmp_path)))
+def test_the_listed_weights_reach_the_minimum_and_are_the_saved_ones(spark, tmp_path, ledger_dir, training, optimum):
+    listed = tuples(plans.redemption_model_weights(spark, ledger_dir, str(tmp_path)))
     design = brute_force.Design(training)
     weights, support = np.zeros(design.width), np.zeros(design.width, int)
     for position, rows, weight in listed:
@@ -68,12 +73,10 @@ def test_the_listed_weights_reach_the_minimum_and_are_the_saved_ones(spark, tmp_
     assert np.array_equal([*saved.bucket_weights, *saved.term_weights], weights)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_numeric_weights_are_the_minimum(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    exact = brute_force.fit(run_sql(data_dir, TRAINING_FEATURES_SQL).to_pylist(), ids=(), width=0).weights
+def test_numeric_weights_are_the_minimum(spark, ledger_dir, training):
+    exact = brute_force.fit(training, ids=(), width=0).weights
     expected = dict(zip([*brute_force.DEFAULTS, "intercept"], exact, strict=True))
-    assert dict(tuples(plans.numeric_model_weights(spark, data_dir))) == pytest.approx(expected, rel=1e-5, abs=1e-7)
+    assert dict(tuples(plans.numeric_model_weights(spark, ledger_dir))) == pytest.approx(expected, rel=1e-5, abs=1e-7)
 
 
 def test_constant_features_weigh_nothing(spark):
@@ -124,19 +127,19 @@ def test_a_model_too_wide_to_broadcast_is_refused():
         ModelSettings(Encoding(buckets=2**24))
 
 
-def test_id_effects(spark, sample_dir, optimum):
-    effects = tuples(plans.model_id_effects(spark, sample_dir))
-    assert_same_rows([row[:-1] for row in effects], plans.hashed_id_buckets(spark, sample_dir).drop("bucket"))
+def test_id_effects(spark, ledger_dir, optimum):
+    effects = tuples(plans.model_id_effects(spark, ledger_dir))
+    assert_same_rows([row[:-1] for row in effects], plans.hashed_id_buckets(spark, ledger_dir).drop("bucket"))
     optimal = [optimum.weights[brute_force.bucket(column, value)] for column, value, *_ in effects]
     assert [math.log(row[-1]) for row in effects] == pytest.approx(optimal, abs=0.01)
 
 
-def test_holdout_auc_per_coupon(spark, sample_dir, earlier, june):
+def test_holdout_auc_per_coupon(spark, ledger_dir, earlier, june):
     scored = defaultdict(list)
     for row, chance in zip(june, brute_force.fit(earlier).probabilities(june), strict=True):
         scored[row["coupon_id"]].append((chance, row["label"]))
     exact = {coupon: auc(*zip(*pairs, strict=True)) for coupon, pairs in scored.items()}
-    rows = tuples(plans.coupon_holdout_auc(spark, sample_dir))
+    rows = tuples(plans.coupon_holdout_auc(spark, ledger_dir))
     assert sorted(row[0] for row in rows) == sorted(coupon for coupon, area in exact.items() if area is not None)
     assert all(positives + negatives == len(scored[coupon]) for coupon, positives, negatives, _ in rows)
     assert np.mean([abs(area - exact[coupon]) for coupon, *_, area in rows]) < 0.001
@@ -154,34 +157,34 @@ def test_pooling_scores_hardly_moves_the_auc(spark, centre, spread):
     assert evaluation.probability_counts(scored).count() < 50_000 * spread + 2000
 
 
-def test_validation_reports_both_sides_of_the_split(spark, sample_dir, training):
-    rows = with_sides(plans.training_features(spark, sample_dir)).toArrow().to_pylist()
+def test_validation_reports_both_sides_of_the_split(spark, ledger_dir, training):
+    rows = with_sides(plans.training_features(spark, ledger_dir)).toArrow().to_pylist()
     train, held_out = ([row for row in rows if row["side"] == side] for side in ("train", "validation"))
     counts = (len(training), labels_of(training).sum(), len(held_out))
     expected = (*counts, optimal_auc(train, train), optimal_auc(train, held_out))
-    assert tuples(plans.redemption_validation_auc(spark, sample_dir)) == [pytest.approx(expected, abs=0.001)]
+    assert tuples(plans.redemption_validation_auc(spark, ledger_dir)) == [pytest.approx(expected, abs=0.001)]
 
 
-def test_penalty_search(spark, sample_dir, earlier, june):
-    rows = tuples(plans.penalty_search(spark, sample_dir))
+def test_penalty_search(spark, ledger_dir, earlier, june):
+    rows = tuples(plans.penalty_search(spark, ledger_dir))
     exact = {penalty: optimal_auc(earlier, june, penalty=float(penalty)) for penalty in ("0.001", "0.01", "0.1", "1")}
     assert {row[0]: row[3] for row in rows} == pytest.approx(exact, abs=0.002)
     assert {row[1:3] for row in rows} == {(len(earlier), len(june))}
     assert [row[0] for row in rows if row[4]] == [max(rows, key=lambda row: row[3])[0]]
 
 
-def test_id_feature_ablation(spark, sample_dir, earlier, june):
+def test_id_feature_ablation(spark, ledger_dir, earlier, june):
     ids = tuple(brute_force.ID_PREFIXES)
     variants = {"all": ids, "no_ids": ()} | {f"no_{gone[:-3]}": tuple(set(ids) - {gone}) for gone in ids}
-    rows = tuples(plans.id_feature_ablation(spark, sample_dir))
+    rows = tuples(plans.id_feature_ablation(spark, ledger_dir))
     exact = {name: optimal_auc(earlier, june, ids=kept) for name, kept in variants.items()}
     assert {row[0]: row[3] for row in rows} == pytest.approx(exact, abs=0.001)
     assert {row[1:3] for row in rows} == {(len(earlier), len(june))}
 
 
-def test_the_backtest_fits_only_on_settled_receipts(spark, sample_dir, training):
+def test_the_backtest_fits_only_on_settled_receipts(spark, ledger_dir, training):
     last_settled = {"2016-03": "20160214", "2016-04": "20160316", "2016-05": "20160415", "2016-06": "20160516"}
-    rows = {month: figures for month, *figures in tuples(plans.monthly_backtest(spark, sample_dir))}
+    rows = {month: figures for month, *figures in tuples(plans.monthly_backtest(spark, ledger_dir))}
     assert rows.keys() == last_settled.keys()
     for month, last_day in last_settled.items():
         settled = [row for row in training if row["date_received"] <= last_day]
@@ -191,10 +194,10 @@ def test_the_backtest_fits_only_on_settled_receipts(spark, sample_dir, training)
         assert rows[month] == pytest.approx(expected, abs=0.001)
 
 
-def test_gain_deciles(spark, sample_dir, earlier, june):
+def test_gain_deciles(spark, ledger_dir, earlier, june):
     chances = brute_force.fit(earlier).probabilities(june)
     order, tenth = np.argsort(-chances), 10 * np.arange(len(june)) // len(june) + 1
-    rows = sorted(tuples(plans.model_gain_deciles(spark, sample_dir)))
+    rows = sorted(tuples(plans.model_gain_deciles(spark, ledger_dir)))
     assert [row[0] for row in rows] == list(range(1, 11))
     for decile, receipts, redeemed, mean, captured in rows:
         members = order[tenth == decile]
@@ -211,23 +214,23 @@ def test_deciles_of_few_rows_and_of_one_block_of_ties(spark, many_partitions):
     assert_same_rows(calibration.gain_deciles(tied), [(decile, 10, 2, 0.1, decile / 10) for decile in range(1, 11)])
 
 
-def test_expected_redemptions(spark, sample_dir, optimal_predictions):
+def test_expected_redemptions(spark, ledger_dir, optimal_predictions):
     chances = defaultdict(list)
     for row, chance in optimal_predictions:
         chances[row["merchant_id"]].append(chance)
-    rows = tuples(plans.merchant_expected_redemptions(spark, sample_dir))
+    rows = tuples(plans.merchant_expected_redemptions(spark, ledger_dir))
     assert sorted(row[0] for row in rows) == sorted(chances.keys() - {None})
     for merchant, receipts, expected, rate in rows:
         assert receipts == len(chances[merchant]) and expected == pytest.approx(rate * receipts)
         assert rate == pytest.approx(np.mean(chances[merchant]), abs=0.005)
 
 
-def test_top_users(spark, sample_dir, optimal_predictions):
+def test_top_users(spark, ledger_dir, optimal_predictions):
     best, listed = defaultdict(dict), defaultdict(list)
     for row, chance in sorted(optimal_predictions, key=lambda pair: pair[1]):
         if row["user_id"] is not None:
             best[row["coupon_id"]][row["user_id"]] = chance
-    for coupon, place, user, chance, receivers in sorted(tuples(plans.coupon_top_users(spark, sample_dir))):
+    for coupon, place, user, chance, receivers in sorted(tuples(plans.coupon_top_users(spark, ledger_dir))):
         listed[coupon].append((-chance, user))
         assert (place, receivers) == (len(listed[coupon]), len(best[coupon]))
         assert chance == round(chance, 6) == pytest.approx(best[coupon][user], abs=0.005)
@@ -237,8 +240,8 @@ def test_top_users(spark, sample_dir, optimal_predictions):
         assert [-chance for chance, _ in listed[coupon]] == pytest.approx(leading, abs=0.005)
 
 
-def test_the_trees_keep_up_with_the_linear_model(spark, sample_dir, earlier, june):
-    rows = tuples(plans.tree_model_holdout_scores(spark, sample_dir))
+def test_the_trees_keep_up_with_the_linear_model(spark, ledger_dir, earlier, june):
+    rows = tuples(plans.tree_model_holdout_scores(spark, ledger_dir))
     assert_same_rows([row[:-1] for row in rows], ([row[name] for name in (*RECEIPT_KEY, "label")] for row in june))
     *_, labels, chances = zip(*rows, strict=True)
     assert 0 <= min(chances) <= max(chances) <= 1
