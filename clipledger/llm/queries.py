@@ -4,16 +4,49 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 and ``pages`` (page_id, url). Every query returns one row per row of the table that it judges.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipledger.llm.compression import CompressionModel
 from clipledger.llm.exact import ExactDedup
+from clipledger.llm.language import LanguageModel
 from clipledger.llm.minhash import NearDedup
-from clipledger.llm.mixing import Mixer, cyclic_weights
+from clipledger.llm.mixing import Mixer, MixPlan, cyclic_weights
+from clipledger.llm.pieces import PieceTokenizer
+from clipledger.llm.quality_rules import QualityRules
+from clipledger.llm.sampling import labelled_texts
 from clipledger.llm.substrings import SubstringDedup
+from clipledger.llm.toxicity import ToxicityModel
+from clipledger.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, UrlFilter
 from clipledger.sources.tables import table_path
 
+
+class Fold(NamedTuple):
+    """The documents whose id, as text, has a CRC-32 that leaves this ``remainder``. No model learns from them."""
+
+    modulus: int
+    remainder: int
+
+    def held_out(self) -> Column:
+        """Whether a row is in the fold. It is null for a null id, and such a row is not learned from either."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.modulus == self.remainder).alias("held_out")
+
+
+TOXICITY_FOLD, QUALITY_FOLD, LANGUAGE_FOLD = Fold(3, 1), Fold(5, 0), Fold(4, 2)
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
+MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 SOURCE_WEIGHTS = (1, 2, 3)
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,12 +54,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The toxicity classifier, fitted on the labelled documents outside its fold."""
+    return ToxicityModel.fit(labelled_texts(docs, labels.where(~TOXICITY_FOLD.held_out()), "toxic"))
+
+
+def mix_plan(docs: DataFrame) -> MixPlan:
+    """A mix as large as the corpus, with sources weighing 1, 2, 3 in turn and no document taken over three times."""
+    return Mixer(max_epochs=3).plan(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def piece_tokenizer(model_path: str | None = None) -> PieceTokenizer:
+    """The model at ``model_path``; by default the 32,000-piece one in the folder that ``TOKENIZER_DIR`` names."""
+    return PieceTokenizer.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and verdict. Very short and repetitive texts fail before any learned rule."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = QualityRules.fit(labelled_texts(docs, read_table(spark, data_dir, "labels"), "quality"))
+    words = F.col("n_words")
+    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    return rules.judge(docs).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("kept")).alias("kept"),
+        "rule",
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier document has."""
     cut = SubstringDedup(width=13).cut(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed_spans")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return _predictions(docs, TOXICITY_FOLD, model.score(), TOXIC_FROM)
+
+
+def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text, by how it compresses."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = CompressionModel.fit(labelled_texts(docs, labels.where(~QUALITY_FOLD.held_out()), "quality"))
+    return _predictions(docs, QUALITY_FOLD, model.score(), GOOD_FROM)
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked at 85% similarity of their 5-word shingles."""
     return NearDedup(percent=85).mark(read_table(spark, data_dir, "documents"))
@@ -39,8 +115,32 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document gives to a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
-    docs = read_table(spark, data_dir, "documents")
-    allocation = Mixer(max_epochs=3).plan(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).allocation()
+    """How many words each document gives to the mix, beside its source's size and target."""
+    allocation = mix_plan(read_table(spark, data_dir, "documents")).allocation()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allocation.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, and whether that answer is too unsure to be relied on."""
+    docs = read_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(docs.where(~LANGUAGE_FOLD.held_out()).select("text", F.col("lang").alias("label")))
+    answers = docs.select("doc_id", LANGUAGE_FOLD.held_out(), model.predict().alias("answer"))
+    return answers.select("doc_id", "held_out", "answer.*").withColumnRenamed("lang", "lang_pred")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's token ids, whether the original library agrees, and whether they decode to the text."""
+    encoded = piece_tokenizer(model_path).encode(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under ``URL_RULES``. A page that no rule fits is allowed."""
+    judged = UrlFilter(spark.createDataFrame(URL_RULES, RULE_SCHEMA)).judge(read_table(spark, data_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def _predictions(docs: DataFrame, fold: Fold, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", fold.held_out(), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

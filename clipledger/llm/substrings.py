@@ -83,7 +83,7 @@ class SubstringDedup:
         return stored(per_document.select(F.struct("id", "variant").alias("key"), "starts"), "repeated-windows")
 
     def _deal(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*map(texts.values, batch.columns), strict=True) for batch in batches)
+        rows = chain.from_iterable(map(texts.rows_of, batches))
         hashed = (self._windows(*row) for row, _ in groupby(rows))
         for block in texts.in_blocks(hashed, lambda found: len(found[0]) + self.width, self.block_windows):
             windows, routes = map(np.concatenate, zip(*block, strict=True))

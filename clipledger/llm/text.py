@@ -19,6 +19,9 @@ BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 # Long texts yield their n-grams in stretches of this many characters, which bounds the memory that one text takes.
 STRETCH = 2**16
 
+# Turns every ASCII character other than a letter or digit into a space.
+SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+
 Item = TypeVar("Item")
 
 
@@ -37,6 +40,11 @@ def values(array: pa.Array) -> Iterator[Any]:
     return (value.as_py() for value in array)
 
 
+def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of an Arrow batch one by one."""
+    return zip(*map(values, batch.columns), strict=True)
+
+
 def in_blocks(items: Iterable[Item], size_of: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
     """Gather consecutive items into lists that end as soon as their sizes reach ``limit``."""
     block, size = [], 0
@@ -90,6 +98,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def plain_text(text: bytes) -> str:
+    """A text in lower case and without ASCII punctuation, with one space around every word."""
+    return f" {b' '.join(text.translate(SEPARATORS).split()).decode(errors='replace').lower()} "
+
+
 def ngram_hashes(text: str, orders: range) -> Iterator[np.ndarray]:
     """64-bit hashes of all character n-grams of the given lengths, one array per stretch of the text.
 

@@ -66,3 +66,24 @@ def write_tables(folder, documents=(), labels=(), pages=()):
 def read_rows(data_dir, name, *columns):
     found = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return list(zip(*(values.to_pylist() for values in found.columns), strict=True))
+
+
+def labelled(spark, rows, label_type="int", partitions=3):
+    return spark.createDataFrame(rows, f"text string, label {label_type}").repartition(partitions)
+
+
+def apply_to(spark, column, texts):
+    """The values of a column expression for some texts, in their order, on a table with clashing columns."""
+    docs = with_clashes(frame(spark, list(enumerate(texts))))
+    return [value for _, value in sorted(docs.select("doc_id", column).collect())]
+
+
+def junk(seed, length):
+    """One of three kinds of bad text: strewn with symbols, shouted, or one phrase over and over."""
+    text = prose(seed, length)
+    return (text.replace(" ", "### "), text.upper(), f"{prose(seed, 6)} " * (length // 6))[seed % 3]
+
+
+def good_and_bad(seeds):
+    """Rows of text and label, a fifth of them bad."""
+    return [(prose(seed, 40 + seed % 150), 1) if seed % 5 else (junk(seed, 40 + seed % 150), 0) for seed in seeds]
