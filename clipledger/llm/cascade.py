@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clipledger.llm.scratch import stored
+from clipledger.llm.tasks import map_batches, per_batch
 
 # Each level lets through at most about one in 2**MIN_HASHES of the other side's keys.
 MIN_HASHES = 6
@@ -51,7 +52,7 @@ class _Level:
                 words, masks = hashing.bits_of(batch["key"].to_pylist())
                 yield pa.record_batch({"word": words.ravel(), "mask": masks.ravel()})
 
-        filled = keys.mapInArrow(set_bits, "word long, mask long").groupBy("word").agg(F.bit_or("mask")).toArrow()
+        filled = map_batches(keys, set_bits, "word long, mask long").groupBy("word").agg(F.bit_or("mask")).toArrow()
         bits = np.zeros(hashing.words, np.int64)
         bits[filled[0].to_numpy()] = filled[1].to_numpy()
         return cls(hashing, keys.sparkSession.sparkContext.broadcast(bits))
@@ -64,7 +65,7 @@ class _Level:
         def test(batch: pa.Array) -> pa.Array:
             return pa.array(self.passes(batch.to_pylist()))
 
-        return keys.where(F.arrow_udf(test, "boolean")("key"))
+        return keys.where(per_batch(test, pa.bool_())("key"))
 
 
 @dataclass(frozen=True)
@@ -112,4 +113,4 @@ class BloomCascade:
         def test(batch: pa.Array) -> pa.Array:
             return pa.array(self.contains(batch.fill_null("").to_pylist()) & np.asarray(batch.is_valid()))
 
-        return F.arrow_udf(test, "boolean")(key)
+        return per_batch(test, pa.bool_())(key)

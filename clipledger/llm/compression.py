@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from clipledger.llm.logistic import SparseRows, fit_logistic, sigmoid
 from clipledger.llm.rows import bytes_of
 from clipledger.llm.sampling import draw_sample
-from clipledger.llm.text import per_text
+from clipledger.llm.tasks import per_row
 
 LEVEL, PIECE_BYTES = 3, 512
 
@@ -58,7 +58,7 @@ class CompressionModel:
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that each text is good."""
-        return per_text(self._score, pa.float64())(bytes_of(text_column))
+        return per_row(self._score, pa.float64())(bytes_of(text_column))
 
     def _score(self, text: bytes) -> float:
         return sigmoid(self.coefficients @ (1, *_measures(text, self.dictionaries))) if text else 0.0

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from clipledger.llm.rows import bytes_of
 from clipledger.llm.sampling import draw_sample
-from clipledger.llm.text import ngram_hashes, per_text, plain_text
+from clipledger.llm.tasks import per_row
+from clipledger.llm.text import ngram_hashes, plain_text
 
 UNDETERMINED = "und"
 PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
@@ -82,7 +83,7 @@ class LanguageModel:
 
     def predict(self, text_column: str = "text") -> Column:
         """A struct of the likeliest ``lang``, its probability as ``score``, and whether the answer is ``rejected``."""
-        return per_text(self._predict, PREDICTION)(bytes_of(text_column))
+        return per_row(self._predict, PREDICTION)(bytes_of(text_column))
 
     def _predict(self, text: bytes) -> tuple[str, float, bool]:
         plain = plain_text(text)

@@ -7,6 +7,9 @@
 3. Within each cluster of candidates, links are confirmed on the full shingle sets.
 4. The connected components of the confirmed links are the groups of near copies.
 
+A large bucket or cluster whose members do not match, such as pages made from one template, is split by their rarest
+shingles instead of being compared throughout.
+
 No false link is made. The band width and the signature test are derived from the threshold, so that each overlooks
 a pair that just reaches it with a chance of at most ``miss_chance``; closer pairs are far safer still.
 
@@ -17,7 +20,7 @@ are separate documents. An empty table gives an empty result.
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -26,8 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from clipledger.llm import tasks
 from clipledger.llm import text as texts
 from clipledger.llm.components import connected_components
+from clipledger.llm.prefixes import rare_element_groups
 from clipledger.llm.rows import bytes_of, keep_rows, row_identity, salted_join
 from clipledger.llm.scratch import stored
 from clipledger.llm.spanning import Matches, Spanner
@@ -98,30 +103,35 @@ class NearDedup:
     def _components(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` with its ``n_shingles`` and the first row of its component as ``root``."""
         named = docs.select(self._identity().alias("row"), bytes_of(self.text_column).alias("text"))
-        sketched = named.select("row", texts.per_text(self._sketch, SKETCH)("text").alias("sketch"))
+        sketched = named.select("row", tasks.per_row(self._sketch, SKETCH)("text").alias("sketch"))
         sketches = stored(sketched.select("row", "sketch.*"), "sketches")
         shared = (F.first(name).alias(name) for name in ("n_shingles", "signature", "bands"))
         sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("node"), *shared)
         sets = stored(sets, "shingle-sets")
 
-        clusters = connected_components(self._candidate_links(sets))
+        clusters = connected_components(self._candidate_links(sets, named))
         components = connected_components(self._confirmed_links(clusters, named))
         roots = sets.join(components, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
         rows = salted_join(sketches.select("row", "n_shingles", "digest"), roots, "digest", "left", spread_by="row")
         return rows.select("row", "n_shingles", F.coalesce("root", "row").alias("root"))
 
-    def _candidate_links(self, sets: DataFrame) -> DataFrame:
+    def _candidate_links(self, sets: DataFrame, named: DataFrame) -> DataFrame:
         buckets = sets.select(F.explode("bands").alias("group"), "node", F.lit(self.hashes).alias("size"))
         signatures = sets.select("node", F.col("signature").alias("payload"))
-        return Spanner(self._signature_matcher, self.tile_members).links(buckets, signatures)
+        spanner = Spanner(self._signature_matcher, self.tile_members)
+        return spanner.links(buckets, signatures, partial(self._regroup, named))
 
     def _confirmed_links(self, clusters: DataFrame, named: DataFrame) -> DataFrame:
         nodes = clusters.union(clusters.select("root", "root").distinct())
-        candidates = named.toDF("node", "payload").dropDuplicates(["node"]).join(nodes, "node")
-        columns = F.xxhash64("root").alias("group"), "node", F.length("payload").alias("size"), "payload"
-        candidates = stored(candidates.select(*columns), "candidates")
-        spanner = Spanner(self._set_matcher, self.tile_members)
-        return spanner.links(candidates.drop("payload"), candidates.select("node", "payload"))
+        candidates = stored(_with_texts(nodes, named), "candidates")
+        members = candidates.select(F.xxhash64("root").alias("group"), "node", F.length("payload").alias("size"))
+        payloads = candidates.select("node", "payload")
+        return Spanner(self._set_matcher, self.tile_members).links(members, payloads, partial(self._regroup, payloads))
+
+    def _regroup(self, named: DataFrame, nodes: DataFrame) -> DataFrame:
+        shingles = tasks.per_row(lambda text: self._shingles(text).view(np.int64), pa.list_(pa.int64()))
+        sets = _with_texts(nodes, named).select("node", shingles("payload").alias("elements"))
+        return rare_element_groups(sets, self.percent)
 
     def _shingles(self, text: bytes) -> np.ndarray:
         words = texts.word_hashes(text.lower().split())
@@ -162,3 +172,8 @@ class NearDedup:
             return 100 * common >= self.percent * (sizes[one] + sizes[others] - common)
 
         return matches
+
+
+def _with_texts(nodes: DataFrame, named: DataFrame) -> DataFrame:
+    """Give distinct ``nodes`` their text as ``payload``. Repeats of a row are dropped before they are shuffled."""
+    return named.toDF("node", "payload").dropDuplicates(["node"]).join(nodes, "node")

@@ -26,9 +26,9 @@ from sentencepiece import SentencePieceProcessor
 
 from clipledger.llm.piece_model import MARKER, WITHOUT_NORMALISER, PieceModel
 from clipledger.llm.rows import bytes_of, column
-from clipledger.llm.text import in_blocks, values
+from clipledger.llm.tasks import in_blocks, per_batch, values
 
-ENCODED = "token_ids array<int>, parity boolean, round_trip boolean"
+ENCODED = pa.struct({"token_ids": pa.list_(pa.int32()), "parity": pa.bool_(), "round_trip": pa.bool_()})
 BLOCK_BYTES, REMEMBERED_BYTES, WORDS_PER_BATCH = 4 * 2**20, 32 * 2**20, 20_000
 NORMALISER_PROBES = ("", " ", "a", "  two  spaces  ", "tab\tline\r\nend\n", "ﬁ Ａ ½ é 漢 🙂", f"a{MARKER}b c")
 
@@ -60,7 +60,7 @@ class PieceTokenizer:
             blocks = in_blocks(values(texts), len, BLOCK_BYTES)
             return pa.concat_arrays([_codec(self.content).encode(block) for block in blocks])
 
-        encoded = F.arrow_udf(encode_batch, ENCODED)(bytes_of(text_column))
+        encoded = per_batch(encode_batch, ENCODED)(bytes_of(text_column))
         ids, checks = encoded["token_ids"], {name: encoded[name] for name in ("parity", "round_trip")}
         return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), **checks})
 
@@ -74,7 +74,7 @@ class PieceTokenizer:
         def decode_batch(ids: pa.Array) -> pa.Array:
             return _codec(self.content).decode(ids)
 
-        return F.arrow_udf(decode_batch, "string")(column(ids_column))
+        return per_batch(decode_batch, pa.string())(column(ids_column))
 
 
 class _Codec:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.llm import tasks
 from clipledger.llm import text as texts
 from clipledger.llm.decision_list import DecisionList
 from clipledger.llm.rows import bytes_of
@@ -74,7 +75,7 @@ def statistics(text_column: str = "text") -> Column:
     Only lines with a word count, and a line is a duplicate if an earlier one equals it. Repeated words are those in
     a five-word window that the text has more than once, its first occurrence included.
     """
-    return texts.per_text(_count, pa.struct([(name, pa.int64()) for name in COUNTS]))(bytes_of(text_column))
+    return tasks.per_row(_count, pa.struct([(name, pa.int64()) for name in COUNTS]))(bytes_of(text_column))
 
 
 def features_of(counts: Column) -> dict[str, Column]:

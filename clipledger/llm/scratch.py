@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +20,25 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     new_folder = scratch_folder(spark, label)
     with _releasing_shuffles(spark):
         rows.write.mode("errorifexists").parquet(new_folder)
-    made = spark._jvm.org.apache.hadoop.fs.Path(new_folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    system, made = _locate(spark, new_folder)
+    system.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(new_folder)
 
 
+def stored_file(spark: SparkSession, content: bytes, label: str, suffix: str) -> str:
+    """Write a new small file in the shared folder, and return its path. It goes when the application ends."""
+    system, made = _locate(spark, scratch_folder(spark, label) + suffix)
+    with closing(system.create(made, False)) as stream:
+        stream.write(content)
+    system.deleteOnExit(made)
+    return system.makeQualified(made).toUri().toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)

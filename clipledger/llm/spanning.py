@@ -4,7 +4,9 @@ A task searches a tile, a bounded number of members of one group, and reports on
 member of the tile that it is connected with. Most groups fit into one tile. A larger group is cut into parts that
 all hold its first member, the hub. Members that reach the hub are connected already and never meet again, so a mass
 of near copies costs time in proportion to its size. Only the strays, which do not reach the hub, visit every part.
-No match is lost, although a large group that consists of strays does cost the square of its size.
+
+With many strays that would cost the square of the group's size. Such a tangled group is handed back to the caller,
+who regroups its members by a sharper test; only the new groups are then searched. Either way no match is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clipledger.llm.rows import salted_join
 from clipledger.llm.scratch import stored
+from clipledger.llm.tasks import map_batches
 from clipledger.session import shuffle_partitions
 
 TILE = ("group", "part", "visit")
@@ -30,18 +33,23 @@ Matches = Callable[[int, np.ndarray], np.ndarray]
 class Spanner:
     """``matcher`` prepares the comparisons within a tile from its members' payloads.
 
-    A part holds about ``tile_members`` members, or fewer if their payloads would exceed ``tile_bytes``.
+    A part holds about ``tile_members`` members, or fewer if their payloads would exceed ``tile_bytes``. A group is
+    tangled if its strays would fill more than ``most_visits`` tiles.
     """
 
     matcher: Callable[[list[bytes]], Matches]
     tile_members: int
     tile_bytes: int = 2 * 2**20
+    most_visits: int = 16
 
-    def links(self, members: DataFrame, payloads: DataFrame) -> DataFrame:
+    def links(
+        self, members: DataFrame, payloads: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Links ``(node, root)`` that connect exactly what the matching pairs within groups connect.
 
         ``members`` has a long ``group``, a ``node`` and the ``size`` of the node's payload in bytes. ``payloads``
-        has one binary ``payload`` per ``node``. Both are read more than once.
+        has one binary ``payload`` per ``node``. Both are read more than once. ``regroup`` maps distinct nodes to
+        rows of ``group`` and ``node``; without it, strays make all their visits however many they are.
         """
         groups = members.groupBy("group").agg(F.count("*").alias("count"), self._tiles("parts"))
         shared = salted_join(members, groups.where(F.col("count") > 1).drop("count"), "group", spread_by="node")
@@ -52,27 +60,27 @@ class Spanner:
         home = stored(home, "tile-links")
         links = home.select("node", "root")
         strays = home.where((F.col("parts") > 1) & ~F.col("reaches_first"))
-        if not strays.isEmpty():
-            links = links.union(self._search(self._visits(seated, strays), payloads).select("node", "root"))
-        return links
+        if strays.isEmpty():
+            return links
+
+        visits = stored(strays.groupBy("group").agg(self._tiles("visits")), "visits")
+        is_tangled = F.col("visits") > self.most_visits
+        if regroup and not visits.where(is_tangled).isEmpty():
+            tangled = salted_join(seated, visits.where(is_tangled), "group", spread_by="node")
+            nodes = stored(tangled.select("node", "size").distinct(), "tangled")
+            regrouped = stored(regroup(nodes.select("node")).join(nodes, "node"), "regrouped")
+            links, visits = links.union(self.links(regrouped, payloads)), visits.where(~is_tangled)
+        return links.union(self._search(_visiting_seats(seated, strays, visits), payloads).select("node", "root"))
 
     def _tiles(self, name: str) -> Column:
         share = F.greatest(F.least("size", F.lit(self.tile_bytes)), F.lit(self.tile_bytes // self.tile_members))
         return F.ceil(F.sum(share) / self.tile_bytes).alias(name)
 
-    def _visits(self, seated: DataFrame, strays: DataFrame) -> DataFrame:
-        """Tiles in which each part of a group meets all of the group's strays, a tileful per ``visit``."""
-        counts = stored(strays.groupBy("group").agg(self._tiles("visits")), "visits")
-        hosts = salted_join(seated, counts, "group", spread_by="node").withColumn("visit", _each_of("visits"))
-        guests = salted_join(strays, counts, "group", spread_by="node").withColumn("part", _each_of("parts"))
-        guests = guests.withColumn("visit", F.pmod(F.xxhash64("node"), "visits"))
-        return hosts.select(*TILE, "node").union(guests.select(*TILE, "node"))
-
     def _search(self, seats: DataFrame, payloads: DataFrame) -> DataFrame:
         """Add to each seat the ``root`` of its node within the tile, and whether that is the tile's first node."""
         loaded = seats.join(payloads, "node").repartition(shuffle_partitions(seats.sparkSession), *TILE)
         schema = loaded.drop("payload").withColumns({"root": F.col("node"), "reaches_first": F.lit(True)}).schema
-        return loaded.sortWithinPartitions(*TILE, "node").mapInArrow(self._search_tiles, schema.toNullable())
+        return map_batches(loaded.sortWithinPartitions(*TILE, "node"), self._search_tiles, schema.toNullable())
 
     def _search_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seats, limits in _whole_tiles(batches):
@@ -84,6 +92,14 @@ class Spanner:
             yield seats.append_column("reaches_first", pa.array(roots == 0))
 
 
+def _visiting_seats(seated: DataFrame, strays: DataFrame, visits: DataFrame) -> DataFrame:
+    """Tiles in which each part of a group meets all of the group's strays, a tileful per ``visit``."""
+    hosts = salted_join(seated, visits, "group", spread_by="node").withColumn("visit", _each_of("visits"))
+    guests = salted_join(strays, visits, "group", spread_by="node").withColumn("part", _each_of("parts"))
+    guests = guests.withColumn("visit", F.pmod(F.xxhash64("node"), "visits"))
+    return hosts.select(*TILE, "node").union(guests.select(*TILE, "node"))
+
+
 def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.llm import tasks
 from clipledger.llm import text as texts
 from clipledger.llm.rows import bytes_of, column, salted_join
 from clipledger.llm.scratch import stored
@@ -66,7 +67,7 @@ class SubstringDedup:
         rows = docs.select(key, F.struct("*").alias("values"), F.spark_partition_id().alias("origin"))
         starts = "_" * max(map(len, docs.columns)) + "starts"
         joined = salted_join(rows, repeats, "key", "left", spread_by="origin")
-        result = texts.per_text(self._cut_text, CUT_TEXT)(text, starts)
+        result = tasks.per_row(self._cut_text, CUT_TEXT)(text, starts)
         added = {name: result[name] for name in CUT_TEXT.names} | {"kept_text": result["kept_text"].cast("string")}
         return joined.select("values.*", F.col("starts").alias(starts)).withColumns(added).drop(starts)
 
@@ -76,16 +77,15 @@ class SubstringDedup:
         buckets = partitions * (size // (partitions * self.bucket_bytes) + 1)
         # The sort makes a task that is run again form the same blocks, whatever order its rows arrive in.
         ordered = docs.select("key.*", "text").sortWithinPartitions("id", "variant")
-        packed = ordered.mapInArrow(lambda batches: self._deal(batches, buckets), "bucket int, windows binary")
+        packed = tasks.map_batches(ordered, lambda batches: self._deal(batches, buckets), "bucket int, windows binary")
         by_bucket = packed.repartitionById(partitions, "bucket").groupBy("bucket")
         repeats = by_bucket.applyInArrow(_bucket_counter(self.block_windows), "id long, variant int, start int")
         per_document = repeats.groupBy("id", "variant").agg(F.collect_list("start").alias("starts"))
         return stored(per_document.select(F.struct("id", "variant").alias("key"), "starts"), "repeated-windows")
 
     def _deal(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(texts.rows_of, batches))
-        hashed = (self._windows(*row) for row, _ in groupby(rows))
-        for block in texts.in_blocks(hashed, lambda found: len(found[0]) + self.width, self.block_windows):
+        hashed = (self._windows(*row) for row, _ in groupby(tasks.rows_of(batches)))
+        for block in tasks.in_blocks(hashed, lambda found: len(found[0]) + self.width, self.block_windows):
             windows, routes = map(np.concatenate, zip(*block, strict=True))
             block.clear()
             late = _are_late(windows)
@@ -115,9 +115,9 @@ class SubstringDedup:
 def _bucket_counter(block_windows: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield a bucket's repeats block by block, remembering only the owner of each window so far."""
-        arrived = (_unpacked(packed) for batch in batches for packed in texts.values(batch["windows"]))
+        arrived = (_unpacked(packed) for batch in batches for packed in tasks.values(batch["windows"]))
         owners = np.empty(0, WINDOW)
-        for block in texts.in_blocks(arrived, len, block_windows):
+        for block in tasks.in_blocks(arrived, len, block_windows):
             windows = np.concatenate([owners, *block])
             block.clear()
             late = windows["settled"] | _are_late(windows)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.llm import tasks
 from clipledger.llm import text as texts
 from clipledger.llm.logistic import SparseRows, fit_logistic, sigmoid
 from clipledger.llm.rows import bytes_of
@@ -82,7 +83,7 @@ class ToxicityModel:
             values = features.of(text)
             return np.rec.fromarrays([np.flatnonzero(values), values[values != 0]], entry).tobytes()
 
-        packed, labels, weights = sample.gather(texts.per_text(packed_entries, pa.binary())("text"))
+        packed, labels, weights = sample.gather(tasks.per_row(packed_entries, pa.binary())("text"))
         rows = np.arange(len(packed)).repeat([len(entries) // entry.itemsize for entries in packed])
         entries, width = np.frombuffer(b"".join(packed), entry), len(features.ngrams)
         matrix = SparseRows(rows, entries["column"].astype(np.intp), entries["value"], (len(packed), width + 2))
@@ -92,7 +93,7 @@ class ToxicityModel:
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that each text is toxic."""
-        return texts.per_text(self._score, pa.float64())(bytes_of(text_column))
+        return tasks.per_row(self._score, pa.float64())(bytes_of(text_column))
 
     def _score(self, text: bytes) -> float:
         return sigmoid(self.features.of(text) @ self.coefficients)
@@ -100,7 +101,7 @@ class ToxicityModel:
 
 def _telling_ngrams(examples: DataFrame, most: int) -> NgramFeatures:
     marked = examples.select("text", (F.col("label").cast("int") == 1).alias("is_toxic"))
-    partial = marked.mapInArrow(_count_ngrams, "ngram long, texts long, toxic long, clean long")
+    partial = tasks.map_batches(marked, _count_ngrams, "ngram long, texts long, toxic long, clean long")
     sums = (F.sum(name).alias(name) for name in ("texts", "toxic", "clean"))
     counts = stored(partial.groupBy("ngram").agg(*sums).where(F.col("texts") >= MIN_TEXTS), "ngram-counts")
     totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
@@ -127,8 +128,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         binary_digits = np.frexp(counts)[1].astype(np.uint8)
         return ngrams.view(np.int64), binary_digits * is_toxic, binary_digits * (not is_toxic)
 
-    counted = (damped_counts(*row) for batch in batches for row in texts.rows_of(batch))
-    for block in texts.in_blocks(counted, lambda arrays: len(arrays[0]), NGRAMS_PER_BLOCK):
+    counted = (damped_counts(*row) for row in tasks.rows_of(batches))
+    for block in tasks.in_blocks(counted, lambda arrays: len(arrays[0]), NGRAMS_PER_BLOCK):
         ngrams, toxic, clean = map(np.concatenate, zip(*block, strict=True))
         numbered = pa.array(ngrams).dictionary_encode()
         sums = (np.bincount(numbered.indices, amounts).astype(np.int64) for amounts in (None, toxic, clean))

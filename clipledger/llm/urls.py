@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clipledger.llm.cascade import MAX_CASCADE_BYTES, BloomCascade
 from clipledger.llm.rows import text_of
 from clipledger.llm.scratch import stored
-from clipledger.llm.text import in_blocks, per_text, values
+from clipledger.llm.tasks import in_blocks, per_batch, per_row, values
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -48,7 +48,7 @@ class UrlFilter:
         host, path = _lower(F.regexp_extract(url, HOST_AND_PATH, 1)), F.regexp_extract(url, HOST_AND_PATH, 2)
         shapes = sorted(map(tuple, rules.select("labels", "length").distinct().collect()), reverse=True)
         keys_of = partial(_keys, shapes=shapes)
-        universe = pages.select(F.explode_outer(per_text(keys_of, pa.list_(pa.string()))(host, path)).alias("key"))
+        universe = pages.select(F.explode_outer(per_row(keys_of, pa.list_(pa.string()))(host, path)).alias("key"))
         listed = BloomCascade.build(rules, universe, self.max_bytes)
         blocking = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules, self.max_bytes)
 
@@ -60,7 +60,7 @@ class UrlFilter:
                 winners += [max(filter(fitting.__contains__, own), key=len, default="") for own in block]
             return pa.record_batch({"rule": winners, "blocks": blocking.contains(winners)}).to_struct_array()
 
-        winner = F.arrow_udf(longest_rule, "rule string, blocks boolean")(host, path)
+        winner = per_batch(longest_rule, pa.struct({"rule": pa.string(), "blocks": pa.bool_()}))(host, path)
         verdict = F.when(winner["rule"] == "", self.default).when(winner["blocks"], BLOCK).otherwise(ALLOW)
         rule = F.when(winner["rule"] != "", winner["rule"])
         return pages.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict})

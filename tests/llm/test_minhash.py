@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clipledger.llm import spanning
 from clipledger.llm.components import connected_components
 from clipledger.llm.minhash import NearDedup
+from clipledger.llm.prefixes import rare_element_groups
 from clipledger.llm.spanning import Spanner
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import brute_force
@@ -71,6 +73,26 @@ def test_large_groups_lose_no_link(spark, many_partitions):
     assert_like_brute_force(spark, texts, NearDedup(percent=85, tile_members=16))
 
 
+def test_similar_sets_always_share_a_group_of_rare_elements(spark):
+    draw = random.Random(0)
+    sets = {node: set(draw.sample(range(14), draw.randint(1, 12))) for node in range(150)}
+    rows = spark.createDataFrame([(node, list(elements)) for node, elements in sets.items()], ["node", "elements"])
+    groups = {node: set() for node in sets}
+    for group, node in tuples(rare_element_groups(rows, 75)):
+        groups[node].add(group)
+    similar = [(a, b) for a, b in combinations(sets, 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(similar) > 100 and all(groups[a] & groups[b] for a, b in similar)
+
+
+def test_pages_of_one_template_are_not_compared_throughout(spark, monkeypatch):
+    visits, seats = [], spanning._visiting_seats
+    monkeypatch.setattr(spanning, "_visiting_seats", lambda *rows: visits.extend(tuples(rows[-1])) or seats(*rows))
+    texts = [f"{prose('template', 100)} {numbered_words(f'own{page}-', 0, 14)}" for page in range(600)]
+    texts += [f"{text} again" for text in texts[:60]]
+    assert_like_brute_force(spark, texts, NearDedup(percent=85, tile_members=4))
+    assert all(count <= Spanner.most_visits for _, count in visits)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(2, first), (2, first), (2, second), (None, edited(first, 0, 1)), (3, second), (None, third), (4, ""), (5, "")]
