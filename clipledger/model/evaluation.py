@@ -29,31 +29,20 @@ ID_VARIANTS = {
     "no_ids": (),
 }
 
-# Scores this close in log-odds count as ties in a pooled AUC. That moves it by about a millionth.
-LOG_ODDS_STEP = 1e-4
-
 
 def probability_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The score counts of rows with a ``probability`` and a ``label``, pooled in steps of ``LOG_ODDS_STEP``.
-
-    Nearly every receipt has a probability of its own. Pooled, they add up before the shuffle, to a number of
-    scores that does not grow with the ledger.
-    """
-    probability = F.col("probability")
-    log_odds = F.rint((F.log(probability) - F.log1p(-probability)) / LOG_ODDS_STEP) * LOG_ODDS_STEP
-    pooled = F.when(probability.isin(0, 1), probability).otherwise(1 / (1 + F.exp(-log_odds)))
-    return score_counts(scored, pooled, is_redeemed(), by)
+    """The score counts of rows with a ``probability`` and a ``label``."""
+    return score_counts(scored, F.col("probability"), is_redeemed(), by)
 
 
 def model_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``positives``, ``negatives`` and the ``auc`` of ``probability_counts``."""
+    """``positives``, ``negatives`` and the exact ``auc`` of ``probability_counts``."""
     return exact_auc(probability_counts(scored, by), by)
 
 
 def auc_per_coupon(scored: DataFrame) -> DataFrame:
-    """The exact ``auc``, with no scores pooled, within each coupon that has both outcomes."""
-    counts = score_counts(scored, F.col("probability"), is_redeemed(), ["coupon_id"])
-    return exact_auc(counts, ["coupon_id"]).where(F.col("auc").isNotNull())
+    """The ``auc`` within each coupon that has both outcomes."""
+    return model_auc(scored, ["coupon_id"]).where(F.col("auc").isNotNull())
 
 
 def split_examples(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:

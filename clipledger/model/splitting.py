@@ -1,10 +1,11 @@
 """Dividing rows at random into a ``train`` and a ``validation`` side.
 
-A draw is a hash of the row and of its number among identical rows. Unlike ``randomSplit`` it comes out the same
-under any partitioning, row order or task retry, and unlike a hash of the row alone it divides a mass of copies.
+Of a row with ``n`` copies, ``floor(n * share + u)`` are held out, where ``u`` in [0, 1) is a hash of the row. So every
+copy has exactly the chance ``share``, and a mass of copies is divided in proportion. Unlike ``randomSplit`` this comes
+out the same under any partitioning, row order or task retry.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.operators.skew import count_copies, repeat_rows
@@ -12,10 +13,6 @@ from clipledger.operators.skew import count_copies, repeat_rows
 VALIDATION_SHARE = 0.2
 SEED = 42
 
-# So many copies of one row are drawn singly. Any further ones are divided in proportion.
-MAX_DRAWS = 1000
-DRAW_STEPS = 1_000_000
-
 
 def with_sides(rows: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Every row with its ``side``."""
@@ -32,14 +29,5 @@ def count_by_side(rows: DataFrame, validation_share: float = VALIDATION_SHARE, s
 
 
 def _count_held_out(rows: DataFrame, validation_share: float, seed: int) -> DataFrame:
-    def is_held_out(copy_no: Column) -> Column:
-        return F.pmod(F.xxhash64("_row_hash", copy_no), F.lit(DRAW_STEPS)) < round(validation_share * DRAW_STEPS)
-
-    draws = F.least("copies", F.lit(MAX_DRAWS))
-    in_proportion = F.round((F.col("copies") - draws) * validation_share).cast("long")
-    return (
-        count_copies(rows)
-        .withColumn("_row_hash", F.xxhash64(F.lit(seed), *rows.columns))
-        .withColumn("held_out", F.size(F.filter(F.sequence(F.lit(1), draws), is_held_out)) + in_proportion)
-        .drop("_row_hash")
-    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 32) / 2**32
+    return count_copies(rows).withColumn("held_out", F.floor(F.col("copies") * validation_share + draw))

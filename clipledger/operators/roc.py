@@ -4,6 +4,7 @@ Every function takes *score counts*, one row per group and distinct ``score`` wi
 ``negatives``, so tied rows have been added up before anything is sorted.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,24 +34,18 @@ def exact_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def binned_auc(counts: DataFrame, *, bins: int = 10_000, tolerance: float = 0.005) -> DataFrame:
-    """Like ``exact_auc`` for one group of scores in [0, 1], but from a histogram and without sorting the scores.
+    """Like ``exact_auc`` for one group of scores in [0, 1], but with most scores pooled into a histogram first.
 
-    Only pairs that share a bin with different scores can be misjudged. Their number is known, and if they
-    could move the result by more than ``tolerance``, the exact area is computed instead.
+    Only pairs that share a bin can be misjudged. The ``k`` bins with the most pairs keep their scores apart. All
+    others together then hold at most ``1 / k`` of the pairs, each counted as a tie, so ``k`` follows from the
+    ``tolerance`` alone and that holds for any scores.
     """
-    histogram = counts.groupBy(F.floor(F.col("score") * bins).alias("bin")).agg(
-        *_label_totals(), (F.min("score") < F.max("score")).alias("mixed")
-    )
-    doubt = F.sum(F.when(F.col("mixed"), F.col("wins"))).alias("doubt")
-    merged = _merge_in_order(histogram.withColumn("wins", _tied_wins()), [], "bin", doubt)
-    estimate = merged.select("positives", "negatives", _auc(), F.try_divide("doubt", _pairs()).alias("error")).first()
-    if (estimate.error or 0.0) > tolerance:
-        return exact_auc(counts)
-    return counts.sparkSession.range(1, numPartitions=1).select(
-        F.lit(estimate.positives).cast("long").alias("positives"),
-        F.lit(estimate.negatives).cast("long").alias("negatives"),
-        F.lit(estimate.auc).cast("double").alias("auc"),
-    )
+    binned = counts.withColumn("bin", F.floor(F.col("score") * bins))
+    histogram = binned.groupBy("bin").agg(*_label_totals())
+    fullest = histogram.orderBy(_pairs().desc(), "bin").limit(math.ceil(0.5 / tolerance))
+    marked = binned.join(F.broadcast(fullest.select("bin", F.lit(True).alias("kept_apart"))), "bin", "left")
+    pooled = F.struct("bin", F.when(F.col("kept_apart"), F.col("score")).alias("within")).alias("score")
+    return exact_auc(marked.groupBy(pooled).agg(*_label_totals()))
 
 
 def roc_curve(counts: DataFrame) -> DataFrame:
@@ -71,12 +66,12 @@ def roc_curve(counts: DataFrame) -> DataFrame:
     )
 
 
-def _merge_in_order(blocks: DataFrame, by: Sequence[str], order: str, *also: Column) -> DataFrame:
+def _merge_in_order(blocks: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge blocks of ascending scores: the positives of each also beat the negatives of all blocks before it."""
     so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     beaten = (F.sum("negatives").over(so_far) - F.col("negatives")).cast("double")
     wins = F.sum(F.col("wins") + F.col("positives") * F.col("beaten")).alias("wins")
-    return blocks.withColumn("beaten", beaten).groupBy(*by).agg(*_label_totals(), wins, *also)
+    return blocks.withColumn("beaten", beaten).groupBy(*by).agg(*_label_totals(), wins)
 
 
 def _label_totals() -> list[Column]:

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.days import month_of
 from clipledger.operators.events import having, receipts
 from clipledger.operators.usage import coupon_uses
+from clipledger.session import materialize
 
 DELAY_QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
 
@@ -62,13 +63,11 @@ def heavy_coupons(online: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters, listed = math.ceil(21 / share), math.ceil(8 / share)
     commonest = F.call_function("approx_top_k", F.col("coupon_id"), F.lit(listed), F.lit(counters))
-    all_merge_groups = Window.partitionBy()
+    groups = coupon_uses(online).groupBy(_merge_group())
+    lists = materialize(groups.agg(commonest.alias("commonest"), F.count("*").alias("uses")))
+    total = lists.agg(F.sum("uses")).scalar().alias("total_uses")
     return (
-        coupon_uses(online)
-        .groupBy(_merge_group())
-        .agg(commonest.alias("commonest"), F.count("*").alias("uses"))
-        .withColumn("total_uses", F.sum("uses").over(all_merge_groups))
-        .select(F.inline("commonest").alias("coupon_id", "uses"), "total_uses")
+        lists.select(F.inline("commonest").alias("coupon_id", "uses"), total)
         .groupBy("coupon_id")
         .agg(F.sum("uses").alias("approx_uses"), F.max("total_uses").alias("total_uses"))
         .where(F.col("approx_uses") >= 0.75 * share * F.col("total_uses"))

@@ -124,6 +124,13 @@ def test_binned_auc_stays_within_tolerance_when_scores_crowd_one_bin(spark):
     assert binned_auc(counted(spark, scores, [0] * 50 + [1] * 50)).first().auc == 1.0
 
 
+@pytest.mark.parametrize("bins", [101, 150, 1000])
+def test_binned_auc_stays_within_tolerance_when_every_bin_hides_an_order(spark, bins):
+    scores = [(number + 0.5) / 10_000 + label * 1e-9 for number in range(bins) for label in (0, 1)]
+    estimate = binned_auc(counted(spark, scores, [0, 1] * bins)).first().auc
+    assert estimate == pytest.approx(brute_force.auc(scores, [0, 1] * bins), abs=0.005)
+
+
 def test_roc_curve(spark):
     curve = roc_curve(counted(spark, [0.1, 0.5, 0.5, 1.0], [0, 0, 1, 1]))
     expected = [(1, 1.0, 1, 0, 0.5, 0.0, 0.0), (2, 0.5, 2, 1, 1.0, 0.5, 0.375), (3, 0.1, 2, 2, 1.0, 1.0, 0.875)]

@@ -16,6 +16,7 @@ from clipledger.model.splitting import with_sides
 from clipledger.model.vectors import Encoding
 from clipledger.plans.features import SCORING_FEATURES_SQL, TRAINING_FEATURES_SQL
 from clipledger.plans.merchants import CONSUMPTION_SQL
+from clipledger.session import materialize
 from clipledger.sources.schemas import RECEIPT_KEY
 from tests import brute_force
 from tests.brute_force import auc, labels_of
@@ -146,15 +147,19 @@ def test_holdout_auc_per_coupon(spark, ledger_dir, earlier, june):
 
 
 @pytest.mark.parametrize(("centre", "spread"), [(-2, 2), (-2, 0.1), (-20, 2)], ids=["usual", "narrow", "tiny"])
-def test_pooling_scores_hardly_moves_the_auc(spark, centre, spread):
+def test_the_auc_of_a_model_is_exact(spark, centre, spread):
     draw = np.random.default_rng(5)
     merits = draw.normal(size=200_000)
     labels = np.append(merits + draw.normal(size=len(merits)) > 1, [0.0, 1.0])
     chances = np.append(1 / (1 + np.exp(-centre - spread * merits)), [0.0, 1.0])
-    scored = spark.createDataFrame(pa.table({"probability": chances, "label": labels})).checkpoint()
+    scored = materialize(spark.createDataFrame(pa.table({"probability": chances, "label": labels})))
     expected = (labels.sum(), len(labels) - labels.sum(), auc(chances, labels))
-    assert tuples(evaluation.model_auc(scored)) == [pytest.approx(expected, abs=2e-6)]
-    assert evaluation.probability_counts(scored).count() < 50_000 * spread + 2000
+    assert tuples(evaluation.model_auc(scored)) == [pytest.approx(expected, abs=1e-12)]
+
+
+def test_close_scores_are_told_apart(spark):
+    scored = pa.table({"probability": 0.5 + 1e-12 * np.arange(20), "label": [0.0] * 10 + [1.0] * 10})
+    assert tuples(evaluation.model_auc(spark.createDataFrame(scored))) == [(10, 10, 1.0)]
 
 
 def test_validation_reports_both_sides_of_the_split(spark, ledger_dir, training):
