@@ -1,13 +1,12 @@
 """Which receipts the model learns from and scores, and the numbers that describe them."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.discounts import with_discount_terms
-from clipledger.functions.parsing import parse_day, parse_number
+from clipledger.functions.parsing import is_finite, parse_day, parse_number
 from clipledger.operators.events import having, receipts
 from clipledger.operators.skew import count_copies
 from clipledger.sources.schemas import RECEIPT_KEY
@@ -54,11 +53,11 @@ def is_redeemed() -> Column:
     return F.col("label") == 1
 
 
-def with_defaults(features: DataFrame, limit: float = math.inf) -> DataFrame:
-    """Replace feature values that are null, or of size ``limit`` or more, by 0 or by the unknown distance."""
+def with_defaults(features: DataFrame) -> DataFrame:
+    """Replace feature values that are null or not finite by 0, or by the unknown distance."""
     defaults = dict.fromkeys(NUMERIC_FEATURES, 0.0) | {"distance_f": UNKNOWN_DISTANCE}
     return features.withColumns(
-        {name: F.when(F.abs(name) < limit, F.col(name)).otherwise(default) for name, default in defaults.items()}
+        {name: F.when(is_finite(F.col(name)), F.col(name)).otherwise(default) for name, default in defaults.items()}
     )
 
 

@@ -2,6 +2,8 @@
 
 import logging
 import math
+from dataclasses import replace
+from functools import cache, partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger.functions.parsing import is_finite
+from clipledger.model.evidence import evidence_of
 from clipledger.model.features import NUMERIC_FEATURES, feature_cells, is_redeemed
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
@@ -39,13 +42,15 @@ def fit_without_ids(features: DataFrame, penalty: float = DEFAULT_SETTINGS.penal
 def store_examples(features: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
     """Store what fitting and scoring need, and the ``kept`` columns, so that no pass or retry hashes ids again."""
     copies = copies_of(features).alias("copies")
-    return materialize(encoding.with_vectors(features).select("vector", *NUMERIC_FEATURES, "label", copies, *kept))
+    stored = materialize(encoding.with_vectors(features).select("vector", "label", copies, *kept))
+    return stored.withColumns(encoding.numeric_features("vector"))
 
 
 def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RedemptionModel:
     """The model of some or all rows of ``store_examples``, each weighing as much as its ``copies``.
 
-    Unless both labels occur there is nothing to tell apart, and the model is a constant.
+    Unless both labels occur there is nothing to tell apart, and the model is a constant. The evidence for the
+    weights takes another pass over the examples, which is made only once the model is saved or taught further.
     """
     totals = _totals(examples)
     if not 0 < totals.positives < totals.rows:
@@ -68,7 +73,8 @@ def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
     regression = learner.fit(vectors.coalesce(tasks))
     bucket_weights, slopes = np.split(regression.coefficients.toArray(), [settings.encoding.id_positions])
     term_weights = np.append(slopes, regression.intercept)
-    return RedemptionModel(settings, bucket_weights, term_weights, totals.rows, totals.positives)
+    model = RedemptionModel(settings, bucket_weights, term_weights, totals.rows, totals.positives)
+    return replace(model, evidence=cache(partial(evidence_of, model, examples)))
 
 
 def _totals(examples: DataFrame) -> Row:

@@ -1,35 +1,34 @@
 """Teaching the redemption model batch by batch, without ever returning to earlier receipts.
 
-What earlier batches taught is kept as a Gaussian belief about the weights, a mean and a precision, and each batch
-moves the mean by Newton steps against that belief (the Laplace approximation; Chapelle, Manavoglu and Rosales,
+What a fit and earlier batches taught is kept as a Gaussian belief about the weights, a mean and a precision, and each
+batch moves the mean by Newton steps against that belief (the Laplace approximation; Chapelle, Manavoglu and Rosales,
 2014). Weights that have seen much evidence move little, while a new merchant or coupon is learned at once.
 Each step is one Spark aggregation, whose result has at most one row per bucket.
 """
 
-import json
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+import logging
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipledger import files
 from clipledger.model import logistic
-from clipledger.model.features import NUMERIC_FEATURES, is_redeemed, with_defaults
-from clipledger.model.logistic import TERMS, RedemptionModel
+from clipledger.model.evidence import TermSums, bucket_sums, term_sums
+from clipledger.model.features import with_defaults
+from clipledger.model.logistic import TERMS, Evidence, RedemptionModel
 from clipledger.model.vectors import Encoding
-from clipledger.sinks.outputs import write_table
 
-# The belief before any batch: almost none about the numeric terms, and that one id shifts the odds mildly.
+log = logging.getLogger(__name__)
+
+# The belief without any evidence: almost none about the numeric terms, and that one id shifts the odds mildly.
 TERM_PRECISION = 1.0
 BUCKET_PRECISION = 3.0
 
-MAX_BUCKET_STEP = 2.0
-MAX_TERM_PASSES = 12
-
-# A feature this large counts as missing. A single one would outweigh all other receipts, in every later batch too.
-ABSURD_VALUE = 1e9
+# Weights are settled when what remains to be gained is this share of their doubt, a standard deviation. A batch
+# that has not got there after so many passes keeps its best weights so far, and is reported as not converged.
+TOLERANCE = 0.1
+PATIENCE = 50
 
 # Ids that many receipts share are learned first, and the rarer ones explain what is left.
 LEARNING_ORDER = ("merchant_id", "coupon_id", "user_id")
@@ -37,42 +36,27 @@ LEARNING_ORDER = ("merchant_id", "coupon_id", "user_id")
 
 @dataclass(frozen=True, eq=False)
 class Belief:
-    """A ``model``, and how sure its weights are: a matrix for the ``TERMS``, and what each bucket has gained."""
+    """A ``model`` with the evidence for its weights, and whether the batch that gave it ``converged``."""
 
     model: RedemptionModel
-    term_precision: np.ndarray
-    bucket_evidence: np.ndarray
+    converged: bool = True
 
     @classmethod
     def around(cls, model: RedemptionModel) -> "Belief":
-        """The belief before any batch, which takes the weights of ``model`` as a first guess."""
-        return cls(model, TERM_PRECISION * np.eye(len(TERMS)), np.zeros_like(model.bucket_weights))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Belief":
-        """The belief saved in ``folder``."""
-        model = RedemptionModel.load(spark, folder)
-        precision = json.loads(files.read_text(spark, files.child(folder, "term_precision.json")))
-        evidence = spark.read.parquet(files.child(folder, "bucket_evidence.parquet"))
-        return cls(model, np.array(precision), logistic.bucket_arrays(evidence, model.settings.encoding)["evidence"])
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the belief in a folder that the scoring jobs can also take as a saved model."""
-        evidence = logistic.bucket_table(spark, self.bucket_evidence, "evidence")
-        write_table(evidence, files.child(folder, "bucket_evidence.parquet"))
-        files.write_text(spark, files.child(folder, "term_precision.json"), json.dumps(self.term_precision.tolist()))
-        self.model.save(spark, folder)
+        """The belief that the receipts behind ``model`` justify."""
+        if model.evidence() is None:
+            raise ValueError("the model was saved with no evidence, so any batch would overrule it; fit it again")
+        return cls(model)
 
     def faded(self, memory: float) -> "Belief":
         """The same weights, backed by only the share ``memory`` of the evidence so far."""
-        first = Belief.around(self.model).term_precision
-        return Belief(self.model, first + memory * (self.term_precision - first), memory * self.bucket_evidence)
+        return Belief(self.model.backed_by(Evidence(*(memory * part for part in self.model.evidence()))))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the model's ``probability`` and, to learn from, each id's bucket and the row's ``id_effect``."""
         encoding = self.model.settings.encoding
-        weights = logistic.bucket_table(features.sparkSession, self.model.bucket_weights)
-        rows = with_defaults(features, ABSURD_VALUE).withColumn("id_effect", F.lit(0.0))
+        weights = logistic.bucket_table(features.sparkSession, weight=self.model.bucket_weights)
+        rows = with_defaults(features).withColumn("id_effect", F.lit(0.0))
         for column in encoding.id_columns:
             alone = Encoding((column,), encoding.buckets)
             rows = alone.with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
@@ -81,84 +65,81 @@ class Belief:
 
     def learn(self, scored: DataFrame) -> "Belief":
         """The belief after a stored batch of labelled rows that this one has scored."""
-        model, encoding = self.model, self.model.settings.encoding
-        rows, positives = scored.agg(F.count("*"), F.count_if(is_redeemed())).first()
-        if not rows:
+        model, before = self.model, self.model.evidence()
+        term_weights, sums, converged = self._learn_terms(scored)
+        if not sums.rows:
             return self
-        term_weights, term_precision = self._learn_terms(scored)
-        weights, evidence = model.bucket_weights, self.bucket_evidence
-        for column in sorted(encoding.id_columns, key=LEARNING_ORDER.index):
+        weights, evidence = model.bucket_weights, before.buckets
+        for column in sorted(model.settings.encoding.id_columns, key=LEARNING_ORDER.index):
             bucket = F.col(f"{column}_bucket")
-            sums = logistic.bucket_arrays(_bucket_derivatives(scored, bucket, term_weights), encoding)
-            step = _bucket_steps(sums["gradient"], sums["curvature"], evidence, self.bucket_evidence)
-            weights, evidence = weights + step, evidence + sums["curvature"]
-            scored = logistic.add_id_effect(scored, logistic.bucket_table(scored.sparkSession, step), bucket)
-        taught = RedemptionModel(model.settings, weights, term_weights, model.rows + rows, model.positives + positives)
-        return Belief(taught, term_precision, evidence)
-
-    def _learn_terms(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Newton's method, until a step is a tenth of the remaining doubt. One that does harm is halved."""
-        start, prior = self.model.term_weights, self.term_precision
-        weights, precision, lowest, step = start, prior, np.inf, np.zeros(len(TERMS))
-        for _ in range(MAX_TERM_PASSES):
-            loss, gradient, curvature = _term_derivatives(rows, weights + step)
-            moved = weights + step - start
-            objective = loss + moved @ prior @ moved / 2
-            if not (objective < lowest and np.isfinite(curvature).all()):
-                step = step / 2
-                continue
-            weights, precision, lowest = weights + step, prior + curvature, objective
-            step = -_solve(precision, gradient + prior @ moved)
-            if step @ precision @ step < 0.1**2:
-                break
-        return weights, precision
-
-
-def log_loss(term_weights: np.ndarray) -> Column:
-    """The logistic loss of a scored row under the given weights of the ``TERMS``, in a form that cannot overflow."""
-    margin = logistic.margin(term_weights)
-    return F.greatest(margin, F.lit(0.0)) - F.col("label") * margin + F.log1p(F.exp(-F.abs(margin)))
-
-
-def _solve(precision: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Solve in units of each term's own spread, or one on a far larger scale would drown the others."""
-    scale = np.sqrt(np.diag(precision))
-    return np.linalg.lstsq(precision / np.outer(scale, scale), gradient / scale)[0] / scale
-
-
-def _bucket_steps(gradient: np.ndarray, curvature: np.ndarray, evidence: np.ndarray, old: np.ndarray) -> np.ndarray:
-    """One Newton step for each bucket, given its ``evidence`` so far, of which ``old`` is from earlier batches.
-
-    An error that all familiar buckets share is not theirs to explain. It is what the intercept has left because
-    earlier batches disagree, and those same batches speak against moving the buckets in its place.
-    """
-    familiar = old / (BUCKET_PRECISION + old)
-    shared_error = familiar @ gradient / (familiar @ curvature + BUCKET_PRECISION)
-    own_gradient = gradient - familiar * curvature * shared_error
-    return np.clip(-own_gradient / (BUCKET_PRECISION + evidence + curvature), -MAX_BUCKET_STEP, MAX_BUCKET_STEP)
-
-
-def _with_errors(rows: DataFrame, term_weights: np.ndarray) -> DataFrame:
-    probability = F.col("probability")
-    errors = {"error": probability - F.col("label"), "variance": probability * (1 - probability)}
-    return rows.withColumn("probability", logistic.probability(term_weights)).withColumns(errors)
-
-
-def _term_derivatives(rows: DataFrame, term_weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed loss, and its first and second derivatives by the weights of the ``TERMS``."""
-    values = (*NUMERIC_FEATURES, "1")
-    firsts = ", ".join(f"sum(error * {value})" for value in values)
-    seconds = ", ".join(f"sum(variance * {one} * {other})" for one, other in combinations_with_replacement(values, 2))
-    sums = [F.sum(log_loss(term_weights)), F.expr(f"array({firsts})"), F.expr(f"array({seconds})")]
-    loss, gradient, products = _with_errors(rows, term_weights).agg(*sums).first()
-    curvature, upper = np.zeros((len(TERMS), len(TERMS))), np.triu_indices(len(TERMS))
-    curvature[upper] = curvature.T[upper] = products
-    return loss, np.array(gradient), curvature
-
-
-def _bucket_derivatives(rows: DataFrame, bucket: Column, term_weights: np.ndarray) -> DataFrame:
-    return (
-        _with_errors(rows.where(bucket.isNotNull()), term_weights)
-        .groupBy(bucket.alias("bucket"))
-        .agg(F.sum("error").alias("gradient"), F.sum("variance").alias("curvature"))
-    )
+            moved, curvature, settled = self._learn_buckets(scored, bucket, term_weights, evidence)
+            weights, evidence, converged = weights + moved, evidence + curvature, converged and settled
+            scored = _moved_by(scored, bucket, moved)
+        if not converged:
+            log.warning("learning from %d receipts did not converge in %d passes", sums.rows, PATIENCE)
+        counts = {"rows": model.rows + sums.rows, "positives": model.positives + sums.positives}
+        taught = replace(model, bucket_weights=weights, term_weights=term_weights, **counts)
+        return Belief(taught.backed_by(Evidence(before.terms + sums.curvature, evidence)), converged)
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _learn_terms(self, rows: DataFrame) -> tuple[np.ndarray, TermSums, bool]:
+        """Newton's method. A step that does harm is halved, and one that overflows does harm."""
+        start, prior = self.model.term_weights, TERM_PRECISION * np.eye(len(TERMS)) + self.model.evidence().terms
+
+        def objective(moved: np.ndarray, sums: TermSums) -> float:
+            return sums.loss + moved @ prior @ moved / 2
+
+        moved, sums, damping = np.zeros(len(TERMS)), term_sums(rows, start), 1.0
+        for _ in range(PATIENCE):
+            precision = prior + sums.curvature
+            step = -_solve(precision, sums.gradient + prior @ moved, sums.measurable)
+            if step @ precision @ step < TOLERANCE**2:
+                return start + moved, sums, True
+            further = moved + damping * step
+            tried = term_sums(rows, start + further)
+            if objective(further, tried) < objective(moved, sums):
+                moved, sums, damping = further, tried, min(2 * damping, 1.0)
+            else:
+                damping /= 2
+        return start + moved, sums, False
+
+    def _learn_buckets(
+        self, rows: DataFrame, bucket: Column, term_weights: np.ndarray, evidence: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Newton's method for each bucket of one id, given its ``evidence`` so far: moves, curvature and success.
+
+        The logistic curvature changes by at most the factor ``exp(move)``. So a move of ``log(1 + step)`` can never
+        overshoot, and it leaves at most ``step**2 / (1 + step)`` to go, which is known without another pass.
+        """
+        prior, moved, offset = BUCKET_PRECISION + evidence, np.zeros_like(evidence), None
+        for _ in range(PATIENCE):
+            per_bucket = bucket_sums(_moved_by(rows, bucket, moved), bucket, term_weights)
+            gradient, curvature = logistic.bucket_arrays(per_bucket, self.model.settings.encoding).values()
+            offset = self._shared_error(gradient, curvature) if offset is None else offset
+            step = (offset - gradient - prior * moved) / (prior + curvature)
+            moved = moved + np.sign(step) * np.log1p(np.abs(step))
+            if (step**2 / (1 + np.abs(step)) * np.sqrt(prior + curvature)).max() < TOLERANCE:
+                return moved, curvature, True
+        return moved, curvature, False
+
+    def _shared_error(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Each bucket's part in an error that all familiar buckets share, and which is not theirs to explain.
+
+        It is what the intercept has left because earlier receipts disagree, and those same receipts speak against
+        moving the buckets in its place.
+        """
+        old = self.model.evidence().buckets
+        familiar = old / (BUCKET_PRECISION + old)
+        return familiar * curvature * (familiar @ gradient) / (familiar @ curvature + BUCKET_PRECISION)
+
+
+def _moved_by(rows: DataFrame, bucket: Column, moves: np.ndarray) -> DataFrame:
+    if not moves.any():
+        return rows
+    return logistic.add_id_effect(rows, logistic.bucket_table(rows.sparkSession, weight=moves), bucket)
+
+
+def _solve(precision: np.ndarray, gradient: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve for the ``free`` terms, in units of each one's own spread, or a far larger one would drown the others."""
+    unit = free / np.sqrt(np.diag(precision))
+    return np.linalg.lstsq(precision * np.outer(unit, unit), gradient * unit)[0] * unit

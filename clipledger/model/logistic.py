@@ -5,7 +5,9 @@ ledger is. MLlib's own scoring would walk through all weights for every row when
 """
 
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,21 +44,37 @@ class ModelSettings:
 DEFAULT_SETTINGS = ModelSettings()
 
 
+class Evidence(NamedTuple):
+    """How firmly the receipts so far pin the weights down: the loss's curvature among the terms and in each bucket."""
+
+    terms: np.ndarray
+    buckets: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class RedemptionModel:
-    """A weight for each bucket and each of the ``TERMS``, with the settings and the numbers of rows behind them."""
+    """A weight for each bucket and each of the ``TERMS``, with the settings and the numbers of rows behind them.
+
+    ``evidence()`` gives what further learning starts from, or None if that is not known.
+    """
 
     settings: ModelSettings
     bucket_weights: np.ndarray
     term_weights: np.ndarray
     rows: int
     positives: int
+    evidence: Callable[[], Evidence | None] = field(default=lambda: None, repr=False)
 
     @classmethod
     def constant(cls, settings: ModelSettings, rows: int = 0, positives: int = 0) -> "RedemptionModel":
         """The model that gives every receipt the same smoothed rate."""
         term_weights = np.append(np.zeros(len(NUMERIC_FEATURES)), np.log((positives + 1) / (rows - positives + 1)))
-        return cls(settings, np.zeros(settings.encoding.id_positions), term_weights, rows, positives)
+        zeros = np.zeros(settings.encoding.id_positions)
+        return cls(settings, zeros, term_weights, rows, positives).backed_by(Evidence(0 * np.eye(len(TERMS)), zeros))
+
+    def backed_by(self, evidence: Evidence) -> "RedemptionModel":
+        """The same weights with the given evidence."""
+        return replace(self, evidence=lambda: evidence)
 
     @property
     def saw_both_labels(self) -> bool:
@@ -69,13 +87,18 @@ class RedemptionModel:
 
     def score_encoded(self, encoded: DataFrame, vector: str = "vector") -> DataFrame:
         """Score rows that have their defaults and a ``vector`` that starts with the hashed ids, which is dropped."""
+        rows = self.with_id_effect(encoded, vector)
+        return rows.withColumn("probability", probability(self.term_weights)).drop(vector, "id_effect")
+
+    def with_id_effect(self, encoded: DataFrame, vector: str) -> DataFrame:
+        """Add the summed weights of the buckets in ``vector`` as ``id_effect``."""
         rows = encoded.withColumn("id_effect", F.lit(0.0))
         if self.bucket_weights.any():
-            weights = bucket_table(encoded.sparkSession, self.bucket_weights)
+            weights = bucket_table(encoded.sparkSession, weight=self.bucket_weights)
             for slot in range(len(self.settings.encoding.id_columns)):
                 bucket, ids = F.get(nonzero_positions(vector), slot), F.get(nonzero_entries(vector), slot)
                 rows = add_id_effect(rows, weights, bucket, ids)
-        return rows.withColumn("probability", probability(self.term_weights)).drop(vector, "id_effect")
+        return rows
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The key and six-decimal ``probability`` of every receipt in a batch or stream of in-store rows."""
@@ -84,12 +107,14 @@ class RedemptionModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model as the next version in ``folder``. Until that is complete, loading gives the one before."""
-        table = f"buckets-{uuid.uuid4().hex}.parquet"
-        bucket_table(spark, self.bucket_weights).write.parquet(files.child(folder, table))
+        table, evidence = f"buckets-{uuid.uuid4().hex}.parquet", self.evidence()
+        per_bucket = {"weight": self.bucket_weights} | ({"evidence": evidence.buckets} if evidence else {})
+        bucket_table(spark, **per_bucket).write.parquet(files.child(folder, table))
         description = {
             "settings": asdict(self.settings),
             "bucket_weights": table,
             "term_weights": dict(zip(TERMS, self.term_weights.tolist(), strict=True)),
+            "term_evidence": evidence and evidence.terms.tolist(),
             "rows": self.rows,
             "positives": self.positives,
         }
@@ -110,14 +135,17 @@ class RedemptionModel:
             raise FileNotFoundError(f"no model has been saved in {folder}")
         hashing = saved["settings"].pop("encoding")
         encoding = Encoding(tuple(hashing["id_columns"]), hashing["buckets"])
-        table = spark.read.parquet(files.child(folder, saved["bucket_weights"]))
-        return cls(
+        per_bucket = bucket_arrays(spark.read.parquet(files.child(folder, saved["bucket_weights"])), encoding)
+        model = cls(
             ModelSettings(encoding, **saved["settings"]),
-            bucket_arrays(table, encoding)["weight"],
+            per_bucket["weight"],
             np.array([saved["term_weights"][term] for term in TERMS]),
             saved["rows"],
             saved["positives"],
         )
+        if "evidence" not in per_bucket:
+            return model
+        return model.backed_by(Evidence(np.array(saved["term_evidence"]), per_bucket["evidence"]))
 
 
 def margin(term_weights: np.ndarray) -> Column:
@@ -139,13 +167,14 @@ def add_id_effect(rows: DataFrame, weights: DataFrame, bucket: Column, ids: Colu
     return found.withColumn("id_effect", effect).drop("bucket", "weight")
 
 
-def bucket_table(spark: SparkSession, values: np.ndarray, name: str = "weight") -> DataFrame:
-    """An array with one value per bucket as a table, without the zeros.
+def bucket_table(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """Arrays with one value per bucket as a table, without the buckets in which all of them are zero.
 
     It enters the plan as a single row, because Spark takes long to plan around many literal rows.
     """
-    one_row = spark.createDataFrame(pa.table({"values": [values]}))
-    return one_row.select(F.posexplode("values").alias("bucket", name)).where(F.col(name) != 0)
+    buckets = np.flatnonzero(np.any(list(columns.values()), axis=0)).astype(np.int32)
+    one_row = pa.table({"bucket": [buckets]} | {name: [values[buckets]] for name, values in columns.items()})
+    return spark.createDataFrame(one_row).select(F.inline(F.arrays_zip("bucket", *columns)))
 
 
 def bucket_arrays(table: DataFrame, encoding: Encoding) -> dict[str, np.ndarray]:

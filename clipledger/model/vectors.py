@@ -55,6 +55,16 @@ class Encoding:
         assembled = VectorAssembler(inputCols=inputs, outputCol="vector").transform(rows)
         return _declare_size(assembled.drop("hashed_ids"), "vector", self.size)
 
+    def numeric_features(self, vector: str) -> dict[str, Column]:
+        """The numeric features as they stand in an input vector, whether that is stored sparsely or densely."""
+        positions = nonzero_positions(vector)
+
+        def entry(position: int) -> Column:
+            slot = F.coalesce(F.array_position(positions, position).cast("int") - 1, F.lit(position))
+            return F.coalesce(F.get(nonzero_entries(vector), slot), F.lit(0.0))
+
+        return {name: entry(position) for position, name in enumerate(NUMERIC_FEATURES, self.id_positions)}
+
     def with_bucket(self, ids: DataFrame, id_column: Column, id_value: Column, name: str = "bucket") -> DataFrame:
         """Add the position that ``id_value`` takes as an id of the column named by ``id_column``; null for null."""
         alone = {column: F.when(id_column == column, id_value) for column in self.id_columns}

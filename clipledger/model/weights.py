@@ -16,7 +16,7 @@ INTERCEPT_POSITION = -1
 def weights_in_use(model: RedemptionModel, examples: DataFrame) -> DataFrame:
     """The intercept and the weight of every vector position that ``examples`` use, with the rows that use it."""
     *slopes, intercept = model.term_weights.tolist()
-    weights = bucket_table(examples.sparkSession, np.append(model.bucket_weights, slopes))
+    weights = bucket_table(examples.sparkSession, weight=np.append(model.bucket_weights, slopes))
     used = F.explode(F.array_append(nonzero_positions("vector"), INTERCEPT_POSITION)).alias("feature_position")
     unlisted = F.when(F.col("feature_position") == INTERCEPT_POSITION, intercept).otherwise(0.0)
     return (
@@ -38,7 +38,7 @@ def id_effects(model: RedemptionModel, features: DataFrame) -> DataFrame:
     odds_ratio = F.exp(F.coalesce("weight", F.lit(0.0))).alias("odds_ratio")
     return (
         id_buckets(features.withColumns(unused), encoding.buckets)
-        .join(F.broadcast(bucket_table(features.sparkSession, model.bucket_weights)), "bucket", "left")
+        .join(F.broadcast(bucket_table(features.sparkSession, weight=model.bucket_weights)), "bucket", "left")
         .select("id_column", "id_value", "row_count", "ids_in_bucket", odds_ratio)
     )
 

@@ -6,23 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipledger import files
 from clipledger.model.evaluation import model_auc
+from clipledger.model.evidence import log_loss
 from clipledger.model.features import training_features
-from clipledger.model.incremental import Belief, log_loss
+from clipledger.model.incremental import Belief
 from clipledger.model.logistic import DEFAULT_SETTINGS, RedemptionModel
 from clipledger.session import materialize, run_together
 from clipledger.sources.schemas import RECEIPT_KEY
 from clipledger.streaming import writers
 
-CURVE_SCHEMA = "receipts bigint, redeemed bigint, auc double, log_loss double"
+CURVE_SCHEMA = "receipts bigint, redeemed bigint, auc double, log_loss double, converged boolean"
 
 
 class ModelUpdates:
     """A redemption model that is saved anew after every batch, and its learning curve.
 
-    Each batch is scored before it is learned from, so the curve is measured on unseen receipts throughout.
-    A batch always starts from the model of the batch before it, so a replayed one is not learned twice.
-    The first starts from ``first_model``, or from nothing. Each keeps the share ``memory`` of the earlier
-    evidence: at 1 nothing is forgotten, and below it the model follows changing habits.
+    Each batch is scored before it is learned from, so if receipts arrive in date order the curve is a forward test.
+    A batch always starts from the model of the batch before it, so a replayed one is not learned twice. The first
+    starts from ``first_model`` and the evidence of its fit, or from nothing. Each keeps the share ``memory`` of the
+    earlier evidence: at 1 nothing is forgotten, and below it the model follows changing habits.
     """
 
     def __init__(self, spark: SparkSession, folder: str, first_model: RedemptionModel | None = None, memory: float = 1):
@@ -32,6 +33,7 @@ class ModelUpdates:
         self.folder = folder
         self._memory = memory
         self._first = Belief.around(first_model or RedemptionModel.constant(DEFAULT_SETTINGS))
+        self._latest: tuple[int, Belief] = (-1, self._first)
         self._curve = writers.BatchTable(spark, folder, "curve", CURVE_SCHEMA)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,12 +49,12 @@ class ModelUpdates:
         return self._first.model
 
     def read(self) -> DataFrame:
-        """The learning curve: one row for each batch that had receipts."""
+        """The learning curve: one row for each batch that had receipts, saying also whether learning converged."""
         curve = self._curve.read().where(F.col("receipts") > 0)
-        return curve.select(F.col("batch_id").alias("batch_no"), "receipts", "redeemed", "auc", "log_loss")
+        return curve.select(F.col("batch_id").alias("batch_no"), "receipts", "redeemed", "auc", "log_loss", "converged")
 
     def _learn(self, features: DataFrame, batch_id: int) -> None:
-        before = Belief.load(self.spark, self._model_dir(batch_id - 1)) if batch_id else self._first
+        before = self._belief_after(batch_id - 1)
         scored = materialize(before.score(features).drop(*RECEIPT_KEY))
         measured = model_auc(scored).select(
             (F.col("positives") + F.col("negatives")).alias("receipts"),
@@ -60,11 +62,20 @@ class ModelUpdates:
             "auc",
             scored.agg(F.avg(log_loss(before.model.term_weights))).scalar().alias("log_loss"),
         )
-        run_together(
-            self.spark,
-            lambda: self._curve.write(measured, batch_id),
-            lambda: before.faded(self._memory).learn(scored).save(self.spark, self._model_dir(batch_id)),
+        point, after = run_together(
+            self.spark, lambda: materialize(measured), lambda: before.faded(self._memory).learn(scored)
         )
+        self._curve.write(point.withColumn("converged", F.lit(after.converged)), batch_id)
+        after.model.save(self.spark, self._model_dir(batch_id))
+        self._latest = batch_id, after
+
+    def _belief_after(self, batch_id: int) -> Belief:
+        """The saved model is read only after a restart or a replay."""
+        if batch_id == self._latest[0]:
+            return self._latest[1]
+        if batch_id < 0:
+            return self._first
+        return Belief.around(RedemptionModel.load(self.spark, self._model_dir(batch_id)))
 
     def _model_dir(self, batch_id: int) -> str:
         return files.child(self.folder, "models", f"{batch_id:012d}")
