@@ -31,6 +31,7 @@ ARGUMENTS = {
     "penalty": ("--penalty", {"type": float, "help": "strength of the L2 penalty (default: %(default)s)"}),
     "memory": ("--memory", {"type": float, "help": "share of earlier evidence kept per batch (default: %(default)s)"}),
     "multiline": ("--multiline", {"action": "store_true", "help": "quoted CSV values may hold line breaks"}),
+    "ignore_headers": ("--ignore-headers", {"action": "store_true", "help": "accept a header in another order"}),
     "inbox": ("--inbox", {"help": "folder in which files arrive"}),
     "reports_inbox": ("--reports-inbox", {"help": "folder in which late reports arrive"}),
     "file_format": ("--format", {"choices": ["csv", "parquet"], "help": "format of in-store files (default: csv)"}),

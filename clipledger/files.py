@@ -52,6 +52,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file so that readers see either an earlier one of that name or all of the new one."""
+    hadoop, (system, target) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    write_text(spark, draft.toString(), text)
+    if not system.rename(draft, target):
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, overwrite)
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Add a new small file to ``folder`` so that readers see all of it or nothing."""
     draft, path = child(folder, f"_draft-{uuid.uuid4().hex}"), child(folder, name)

@@ -4,6 +4,8 @@ Each gives null for text that breaks its rule and never fails a job, whether ANS
 Spark's casts alone are too lenient: they accept ``NaN``, ``1d``, tabs and partial dates.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a column that later filters cannot copy.
 

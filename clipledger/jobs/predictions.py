@@ -11,7 +11,7 @@ from clipledger.model.evaluation import split_examples, validate
 from clipledger.model.features import TRAINING_CUTOFF, training_features
 from clipledger.model.fitting import fit_examples
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
-from clipledger.session import materialize, run_together, spread
+from clipledger.session import run_together, spread
 from clipledger.sinks.outputs import write_csv
 from clipledger.sources.offline import read_offline_csv
 
@@ -33,27 +33,47 @@ def run_predictions(
 
     One fit on a random 80% gives the ``validation_auc`` among the result's metrics. A second fit on all rows,
     over the same stored examples, gives the model that scores, and that is saved if ``model_dir`` is given.
+    Every file's header is checked before anything is replaced; only the receipts may lack ``Date``.
     """
-    ledger = read_offline_csv(spark, ledger_paths, by_header=True, multiline=multiline)
+    ledger = read_offline_csv(spark, ledger_paths, by_header=True, needs_date=True, multiline=multiline)
     receipts = read_offline_csv(spark, receipt_paths, by_header=True, multiline=multiline)
-    examples = split_examples(training_features(spread(ledger), cutoff), settings)
+    examples, _ = run_together(
+        spark, lambda: split_examples(training_features(spread(ledger), cutoff), settings), lambda: _check(receipts)
+    )
     validation, model = run_together(
         spark, lambda: validate(examples, settings).first(), lambda: fit_examples(examples, settings)
     )
     log.info("area under ROC on %d held-out receipts: %s", validation.validation_rows, validation.validation_auc)
     if model_dir:
         model.save(spark, model_dir)
-    return _publish(model.predict(receipts).drop("merchant_id"), output_dir, "predictions", validation.asDict())
+    scores = model.predict(spread(receipts)).drop("merchant_id")
+    return _publish(scores, output_dir, "predictions", validation.asDict())
 
 
 def run_scoring(
-    spark: SparkSession, model_dir: str, receipt_paths: str | list[str], output_dir: str, *, multiline: bool = False
+    spark: SparkSession,
+    model_dir: str,
+    receipt_paths: str | list[str],
+    output_dir: str,
+    *,
+    multiline: bool = False,
+    ignore_headers: bool = False,
 ) -> JobResult:
-    """Score the receipts in CSV files, with or without a ``Date`` column, by a saved model."""
-    receipts = read_offline_csv(spark, receipt_paths, multiline=multiline)
+    """Score the receipts in CSV files, with or without a ``Date`` column, by a saved model.
+
+    Cells are taken in the standard order. Unless headers are ignored, one in another order is refused.
+    """
+    receipts = read_offline_csv(spark, receipt_paths, refuse_reordered=not ignore_headers, multiline=multiline)
+    if not ignore_headers:
+        _check(receipts)
     return _publish(RedemptionModel.load(spark, model_dir).predict(spread(receipts)), output_dir, "scores", {})
 
 
+def _check(receipts: DataFrame) -> None:
+    """A wrong header fails the scan, and must do so while the earlier scores still stand."""
+    log.info("%d rows to score", receipts.count())
+
+
 def _publish(scores: DataFrame, output_dir: str, name: str, metrics: dict[str, float | None]) -> JobResult:
-    stored = materialize(scores)
-    return JobResult(stored, {name: write_csv(stored, child(output_dir, name))}, metrics)
+    written = write_csv(scores, child(output_dir, name))
+    return JobResult(written.records.toDF(*scores.columns), {name: written}, metrics)

@@ -16,7 +16,7 @@ def run_time_distribution(
     spark: SparkSession, ledger_paths: str | list[str], output_dir: str, *, multiline: bool = False
 ) -> JobResult:
     """Write each coupon's early, mid and late shares of use from in-store CSV files, in text order of its id."""
-    ledger = read_offline_csv(spark, ledger_paths, by_header=True, multiline=multiline)
+    ledger = read_offline_csv(spark, ledger_paths, by_header=True, needs_date=True, multiline=multiline)
     shares = materialize(coupon_time_shares(ledger))
     line = report_line("coupon_id", *(short_decimals(F.col(share)) for share in USE_SHARES))
     written = write_lines(shares.orderBy("coupon_id").select(line), child(output_dir, "time_distribution"))

@@ -5,13 +5,14 @@ the parts follow one another in name order. Only reports of a fixed length are s
 """
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipledger import files
-from clipledger.sources.offline import csv_options
+from clipledger.sources.offline import MULTILINE_OPTIONS
 from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, OFFLINE_COLUMNS
 
 
@@ -30,9 +31,9 @@ def write_lines(lines: DataFrame, folder: str) -> Output:
 
 
 def write_report(lines: DataFrame, path: str, length: int) -> Output:
-    """Write the first ``length`` lines of a sorted one-column DataFrame as one UTF-8 file."""
+    """Write the first ``length`` lines of a sorted one-column DataFrame as one UTF-8 file, all at once."""
     spark = lines.sparkSession
-    files.write_text(spark, path, "".join(f"{line}\n" for (line,) in lines.take(length)))
+    files.replace_text(spark, path, "".join(f"{line}\n" for (line,) in lines.take(length)))
     return Output(path, spark.read.text(path))
 
 
@@ -52,7 +53,8 @@ def write_csv(rows: DataFrame, folder: str, *, null_marker: str = "", compressio
         ignoreTrailingWhiteSpace=False,
         compression=compression,
     )
-    options = csv_options(multiline=True) | {"nullValue": null_marker}
+    # An unquoted empty cell always reads as null. Naming it as the marker would make null of a quoted one too.
+    options = MULTILINE_OPTIONS | {"header": "true", "nullValue": null_marker or uuid.uuid4().hex}
     return Output(folder, rows.sparkSession.read.schema(titled.schema).options(**options).csv(folder))
 
 

@@ -1,55 +1,136 @@
-"""The in-store ledger: headered CSV, plain or gzip, read as text throughout."""
+"""The in-store ledger: headered CSV, plain or gzip, read as text throughout.
 
-from pyspark.sql import DataFrame, SparkSession
+Delivered files are read line by line, so a stray quote spoils only its own row and no line can fail the scan. A line
+ends at LF or CRLF. A file's first line is its header, whatever it holds, and later lines of only spaces are skipped.
+``multiline`` is for files from a careful writer, whose quoted values may hold line breaks. Spark's own CSV parser
+reads those, one task per file.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, text_schema
+from clipledger.functions.parsing import evaluated_once, lower_ascii
+from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, OFFLINE_COLUMNS, text_schema
 
-# Spark's parser gives up on a line with more cells than this, even in permissive mode.
-MAX_CELLS_PER_LINE = 1_000_000
+STANDARD_POSITIONS = {column: position for position, column in enumerate(OFFLINE_COLUMNS)}
 
+# A comma and the cell after it. Nothing backtracks, so a cell may have any length.
+CELL_PATTERN = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
-def csv_options(multiline: bool = False) -> dict[str, str]:
-    """Reader options for the exchange format.
+MULTILINE_OPTIONS = {"multiLine": "true", "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-    Delivered files are read line by line, so a stray quote spoils only its own row. ``multiline`` is for
-    files from a careful writer, whose quoted values may hold line breaks.
-    """
-    options = {
-        "header": "true",
-        "nullValue": NULL_MARKER,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "mode": "PERMISSIVE",
-        "maxColumns": str(MAX_CELLS_PER_LINE),
-    }
-    return options | {"multiLine": "true", "lineSep": "\n"} if multiline else options
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """A batch or stream of ``rows`` with their ``file_path`` and ``is_header``; ``cell`` gives a value by position."""
+
+    rows: DataFrame
+    cell: Callable[[Column | int], Column]
+
+    @classmethod
+    def by_line(cls, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> "CsvRecords":
+        """One record per line, with all its ``cells`` as they are written. Plain files are split among tasks."""
+        text = F.col("value")
+        lines = _with_headers_marked(reader.text(paths, lineSep="\n"))
+        lines = lines.withColumn("value", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+        with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN))
+        cells = evaluated_once(F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ",")))
+        rows = lines.where(F.col("is_header") | (F.trim(text) != "")).withColumn("cells", cells).drop("value")
+        return cls(rows, lambda position: cell_value(F.get("cells", position)))
+
+    @classmethod
+    def across_lines(cls, spark: SparkSession, paths: str | list[str], width: int) -> "CsvRecords":
+        """The first ``width`` cells of records whose quoted values may hold line breaks."""
+        names = [f"cell_{position}" for position in range(width)]
+        reader = spark.read.schema(text_schema(*names)).options(**MULTILINE_OPTIONS, nullValue=NULL_MARKER)
+        return cls(_with_headers_marked(reader.csv(paths)), lambda position: F.get(F.array(*names), position))
+
+    def ledger(self, positions: Mapping[str, int] = STANDARD_POSITIONS, refuse: Column | None = None) -> DataFrame:
+        """The data rows. The scan fails at a header for which ``refuse`` holds."""
+        is_data = ~F.col("is_header")
+        if refuse is not None:
+            expected = ",".join(HEADER_NAMES[column] for column in sorted(positions, key=positions.get))
+            complaint = F.format_string(f"the header of %s does not have the columns {expected} in place", "file_path")
+            is_data = F.when(is_data, True).when(refuse, F.raise_error(complaint)).otherwise(False)
+        return self.rows.where(is_data).select(*(self.cell(positions[name]).alias(name) for name in OFFLINE_COLUMNS))
+
+    def departs_from(self, positions: Mapping[str, int], needed: tuple[str, ...] = ()) -> Column:
+        """Whether a header names another ledger column at one of the ``positions``, or lacks a ``needed`` one there."""
+        known = {column: title.lower() for column, title in HEADER_NAMES.items()}
+
+        def is_wrong(column: str) -> Column:
+            title = lower_ascii(F.trim(self.cell(positions[column])))
+            return ~title.eqNullSafe(known[column]) & (F.lit(column in needed) | title.isin(*known.values()))
+
+        return reduce(or_, map(is_wrong, positions))
 
 
 def read_offline_csv(
-    spark: SparkSession, paths: str | list[str], *, by_header: bool = False, multiline: bool = False
+    spark: SparkSession,
+    paths: str | list[str],
+    *,
+    by_header: bool = False,
+    needs_date: bool = False,
+    refuse_reordered: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Ledger rows from CSV files or folders of them.
+    """Ledger rows from CSV files or folders of them. Absent cells are null and extra ones are dropped.
 
-    Absent cells are null and extra ones are dropped, so files without a ``Date`` column give a null
-    ``date_used``. Cells are taken in the standard order, or with ``by_header`` in the order that the files'
-    common header gives.
+    Cells are taken in the standard order. With ``refuse_reordered``, a header that says otherwise fails the scan.
+    With ``by_header`` they are taken in the order of the first file's header, and a file with another order fails
+    the scan. ``Date`` may then be missing, which gives a null ``date_used``, unless the caller ``needs_date``.
     """
-    options = csv_options(multiline)
-    titles = _titles_in(spark.read.options(**options).csv(paths).columns) if by_header else HEADER_NAMES.values()
-    return as_ledger(spark.read.schema(text_schema(*titles)).options(**options).csv(paths))
+    needed = OFFLINE_COLUMNS if needs_date else OFFLINE_COLUMNS[:-1] if by_header else ()
+    positions = _first_positions(spark, paths, needed) if by_header else STANDARD_POSITIONS
+    width = max(positions.values()) + 1
+    records = CsvRecords.across_lines(spark, paths, width) if multiline else CsvRecords.by_line(spark.read, paths)
+    return records.ledger(positions, records.departs_from(positions, needed) if needed or refuse_reordered else None)
 
 
-def as_ledger(cells: DataFrame) -> DataFrame:
-    """Give a scan's columns their table names. Scans use the header's, so that Spark warns of files that differ."""
-    return cells.select(*(F.col(title).alias(column) for column, title in HEADER_NAMES.items()))
+def cell_value(cell: Column) -> Column:
+    """A cell without its enclosing quotes; null for the null marker, quoted or not, and for an unquoted empty cell."""
+    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+    unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", NULL_MARKER, f'"{NULL_MARKER}"'), None).when(is_quoted, unquoted).otherwise(cell)
 
 
-def _titles_in(header: list[str]) -> list[str]:
-    known = {title.lower(): title for title in HEADER_NAMES.values()}
-    titles = [known.get(title.strip().lower(), f"ignored_{position}") for position, title in enumerate(header)]
-    if HEADER_NAMES["date_used"] not in titles:
-        titles.append(HEADER_NAMES["date_used"])
-    if missing := [title for title in HEADER_NAMES.values() if title not in titles]:
+def _first_positions(spark: SparkSession, paths: str | list[str], needed: tuple[str, ...]) -> Mapping[str, int]:
+    """Where one file's header has each column. A missing ``Date`` is looked for after its last cell."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(CELL_PATTERN))
+    opening = spark.read.text(paths).where(F.col("_metadata.file_block_start") == 0)
+    header = opening.select(F.transform(cells, cell_value)).first()
+    if header is None:
+        return STANDARD_POSITIONS
+    titles = [(title or "").strip().lower() for title in header[0]]
+    found = {column: titles.index(title.lower()) for column, title in HEADER_NAMES.items() if title.lower() in titles}
+    if missing := [HEADER_NAMES[column] for column in needed if column not in found]:
         raise ValueError(f"the CSV header lacks {', '.join(missing)}")
-    return titles
+    return {"date_used": len(titles)} | found
+
+
+def _with_headers_marked(scan: DataFrame) -> DataFrame:
+    """Add ``file_path``, and ``is_header`` for the first record of each file.
+
+    Spark numbers no lines, and a task may read many files. So a worker is shown which block of a file each record
+    comes from, eight bytes a row, and says where that changes. The text stays in the JVM, and nothing is shuffled.
+    """
+
+    def opens_block(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in map(np.asarray, blocks):
+            yield pa.array(np.append(batch[0] != last, batch[1:] != batch[:-1]))
+            last = batch[-1]
+
+    path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    is_header = F.arrow_udf(opens_block, "boolean")(F.xxhash64(path, offset)) & (offset == 0)
+    # No later filter may move below the marking, or a file's first remaining record would pass for its header.
+    record = evaluated_once(F.struct(*scan.columns, path.alias("file_path"), is_header.alias("is_header")))
+    return scan.select(record.alias("record")).select("record.*")

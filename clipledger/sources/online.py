@@ -20,13 +20,13 @@ def list_online_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Only the folders are listed; no file is opened.
     """
-    literal_path = F.regexp_replace(_unescaped("_metadata.file_path"), r"([\\*?\[\]{}])", r"\\$1")
+    literal_path = F.regexp_replace(unescaped("_metadata.file_path"), r"([\\*?\[\]{}])", r"\\$1")
     return spark.read.format("binaryFile").load(paths).select(source_file_name(), literal_path.alias("path"))
 
 
 def source_file_name() -> Column:
     """The name of the file that a scanned row came from."""
-    return _unescaped("_metadata.file_name").alias("file_name")
+    return unescaped("_metadata.file_name").alias("file_name")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -66,5 +66,6 @@ def short_lines(lines: DataFrame) -> DataFrame:
     return lines.where(before_last_field == F.col("line")).select("file_name", "line")
 
 
-def _unescaped(uri_column: str) -> Column:
-    return F.url_decode(F.replace(uri_column, F.lit("+"), F.lit("%2B")))
+def unescaped(uri: Column | str) -> Column:
+    """A file's path or name without the escapes that a URI gives it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

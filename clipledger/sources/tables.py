@@ -38,10 +38,15 @@ def online_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online rows: from the loaded table of this name if the folder has one, else parsed from ``online_lines``."""
-    if exists(spark, table_path(data_dir, "online_ledger")):
-        return _read(spark, data_dir, "online_ledger", ONLINE_SCHEMA)
-    return parse_online_lines(online_lines(spark, data_dir))
+    """The online rows: from the loaded table of this name, or parsed from ``online_lines``.
+
+    A folder with both is refused, because nothing tells which of them is the current one.
+    """
+    if not exists(spark, table_path(data_dir, "online_ledger")):
+        return parse_online_lines(online_lines(spark, data_dir))
+    if exists(spark, table_path(data_dir, "online_lines")):
+        raise ValueError(f"{data_dir} holds both online_ledger and online_lines; keep only the current one there")
+    return _read(spark, data_dir, "online_ledger", ONLINE_SCHEMA)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

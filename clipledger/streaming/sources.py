@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clipledger.sources.offline import as_ledger, csv_options
+from clipledger.sources.offline import STANDARD_POSITIONS, CsvRecords
 from clipledger.sources.online import parse_online_lines
-from clipledger.sources.schemas import HEADER_NAMES, LEDGER_SCHEMA, UPDATES_SCHEMA, text_schema
+from clipledger.sources.schemas import LEDGER_SCHEMA, OFFLINE_COLUMNS, UPDATES_SCHEMA
 
 
 def online_text(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
@@ -15,9 +15,20 @@ def online_text(spark: SparkSession, inbox: str, batch_bytes: int | None = None)
 
 
 def offline_csv(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
-    """In-store rows from headered CSV files, with or without a ``Date`` column."""
-    reader = _reader(spark, batch_bytes).schema(text_schema(*HEADER_NAMES.values())).options(**csv_options())
-    return as_ledger(reader.csv(inbox))
+    """In-store rows from CSV files, with their cells in the standard order whatever the header says."""
+    return CsvRecords.by_line(_reader(spark, batch_bytes), inbox).ledger()
+
+
+def receipts_csv(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+    """In-store rows from CSV files with or without ``Date``. A header in another order stops the stream."""
+    records = CsvRecords.by_line(_reader(spark, batch_bytes), inbox)
+    return records.ledger(refuse=records.departs_from(STANDARD_POSITIONS))
+
+
+def ledger_csv(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+    """In-store rows with their outcomes from CSV files. One without the whole standard header stops the stream."""
+    records = CsvRecords.by_line(_reader(spark, batch_bytes), inbox)
+    return records.ledger(refuse=records.departs_from(STANDARD_POSITIONS, OFFLINE_COLUMNS))
 
 
 def offline_parquet(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:

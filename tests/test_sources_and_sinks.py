@@ -7,10 +7,12 @@ from hypothesis import strategies as st
 from clipledger import files
 from clipledger.jobs.loading import export_offline
 from clipledger.sinks.outputs import write_offline_csv, write_partition
+from clipledger.sources import tables
 from clipledger.sources.offline import read_offline_csv
 from clipledger.sources.online import list_online_files, parse_online_lines, read_online_lines, short_lines
 from clipledger.sources.schemas import OFFLINE_HEADER, ONLINE_HEADER
-from tests.helpers import assert_same_rows, ledger_frame, read_parts, tuples, write_file
+from clipledger.streaming import sources, writers
+from tests.helpers import assert_same_rows, ledger_frame, read_parts, session_settings, tuples, write_file
 
 
 def padded(*cells):
@@ -55,6 +57,31 @@ def test_csv_cells(spark, tmp_path, name):
     assert tuples(read_offline_csv(spark, path)) == list(cases.values())
 
 
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_every_line_after_the_first_gives_one_row_unless_it_is_only_spaces(spark, tmp_path, as_stream):
+    inbox, long = tmp_path / "inbox", ",".join("1234567" * 150_000)
+    write_file(inbox / "tab.csv", [OFFLINE_HEADER, "\t", "1,a\rb,3"])
+    write_file(inbox / "crlf.csv.gz", [f"{OFFLINE_HEADER}\r", '1,2,3,4,5,6,"7"\r', " \r", "8,null\r"])
+    write_file(inbox / "blank.csv", ["", "after an empty line"])
+    write_file(inbox / "spaces.csv", ["  ", "", "after spaces"])
+    write_file(inbox / "long.csv", [long, long, f'"q",{long}', f'"{"x," * 100_000}"'])
+    if as_stream:
+        writers.append_rows(sources.offline_csv(spark, str(inbox)), str(tmp_path), "rows", None).awaitTermination()
+    rows = spark.read.parquet(str(tmp_path / "rows")) if as_stream else read_offline_csv(spark, str(inbox))
+    short = ["\t", "8", "after an empty line", "after spaces", "x," * 100_000]
+    assert_same_rows(rows, [*map(padded, short), padded("1", "a\rb", "3"), *map(tuple, ["1234567"] * 2 + ["q123456"])])
+    assert rows.where("user_id LIKE 'after%'").count() == 2
+
+
+def test_a_split_file_loses_only_its_first_line(spark, tmp_path):
+    path = write_file(tmp_path / "ledger.csv", [f"{number}\r" for number in range(2000)])
+    settings = {"spark.sql.files.maxPartitionBytes": "1001", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings):
+        rows = read_offline_csv(spark, path)
+        assert rows.rdd.getNumPartitions() > 5
+        assert_same_rows(rows, [padded(str(number)) for number in range(1, 2000)])
+
+
 def test_a_stray_quote_spoils_only_its_own_row(spark, tmp_path):
     path = write_file(tmp_path / "ledger.csv", [OFFLINE_HEADER, '1,"open', '2,a"b\\', "3,4"])
     rows = tuples(read_offline_csv(spark, path))
@@ -82,6 +109,35 @@ def test_a_header_without_a_needed_column_is_refused(spark, tmp_path):
         read_offline_csv(spark, write_file(tmp_path / "online.csv", [ONLINE_HEADER]), by_header=True)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "other_header",
+    [OFFLINE_HEADER.removesuffix(",Date"), OFFLINE_HEADER.replace("User_id,Merchant_id", "Merchant_id,User_id")],
+    ids=["no date", "other order"],
+)
+def test_every_file_of_a_ledger_has_its_header_checked(spark, tmp_path, other_header, multiline):
+    write_file(tmp_path / "a.csv", [OFFLINE_HEADER, *["1,2,3,4,5,6,7"] * 50])
+    write_file(tmp_path / "b.csv", [other_header])
+    with pytest.raises(Exception, match="header of .*b.csv does not have the columns"):
+        ledger = read_offline_csv(spark, str(tmp_path), by_header=True, needs_date=True, multiline=multiline)
+        ledger.where("coupon_id = '3' AND date_used IS NOT NULL").count()
+
+
+def test_a_folder_with_both_online_tables_is_refused(spark, tmp_path):
+    for name in ("online_ledger", "online_lines"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    with pytest.raises(ValueError, match="holds both"):
+        tables.online_ledger(spark, str(tmp_path))
+
+
+def test_a_replaced_file_is_never_seen_half_written(spark, tmp_path):
+    files.replace_text(spark, str(tmp_path / "report 100%.txt"), "first")
+    with open(tmp_path / "report 100%.txt") as reader:
+        files.replace_text(spark, str(tmp_path / "report 100%.txt"), "second")
+        assert reader.read() == "first"
+    assert files.read_text(spark, str(tmp_path / "report 100%.txt")) == "second"
+
+
 AWKWARD_TEXT = st.none() | st.text('a0 ,"\\\n\r\t#\'券😀\x00\ufeff', max_size=5)
 
 
