@@ -7,7 +7,6 @@ batch of reports is one commit, so a stop in the middle changes nothing either.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.functions.days import month_of
 from clipledger.functions.parsing import parse_day
 from clipledger.operators import corrections
 from clipledger.operators.timing import USE_COUNTS, coupon_time_counts
@@ -19,7 +18,7 @@ TIME_COUNTS_SCHEMA = "coupon_id string, early_uses bigint, mid_uses bigint, late
 
 
 class StoredLedger:
-    """The in-store ledger, kept by month of receipt so that reports rewrite only the months they name.
+    """The in-store ledger, kept by day of receipt so that reports rewrite only the days that they change.
 
     Rows that no report can name, such as purchases without a coupon, lie apart and are never rewritten.
     Reports that name no receipt are kept in ``quarantine``.
@@ -27,7 +26,7 @@ class StoredLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = TableStore(spark, folder)
-        self._rows = PartitionedTable(self._store, "ledger", UPDATES_SCHEMA, _receipt_month())
+        self._rows = PartitionedTable(self._store, "ledger", UPDATES_SCHEMA, _receipt_day())
         self.quarantine = KeyedTable(self._store, "quarantine", UPDATES_SCHEMA, ["update_id"])
 
     def create(self, ledger: DataFrame) -> None:
@@ -40,10 +39,10 @@ class StoredLedger:
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of late reports."""
         winners = materialize(corrections.latest_reports(updates))
-        months = [month for (month,) in winners.select(_receipt_month()).distinct().collect()]
+        news = materialize(corrections.unapplied_reports(winners, self._rows.read(self._rows.partitions_of(winners))))
         with self._store.transaction():
-            self._rows.replace_partitions(corrections.revised_bookings(self._rows.read(months), winners))
-            self._rows.append(corrections.unbooked_receipts(self._rows.read(months), winners))
+            if days := self._rows.partitions_of(news):
+                self._rows.replace_partitions(corrections.revised_bookings(self._rows.read(days), news))
             self.quarantine.upsert(updates.where(~corrections.names_a_receipt()).distinct())
 
     def read(self) -> DataFrame:
@@ -70,8 +69,8 @@ class StoredTimeCounts:
 
         Only the reported coupons are written. One that loses its last use is deleted.
         """
-        reports = corrections.superseding_reports(corrections.latest_reports(updates), self._applied.read())
-        reports = materialize(reports)
+        winners = materialize(corrections.latest_reports(updates))
+        reports = materialize(corrections.superseding_reports(winners, self._applied.read(winners)))
         totals = self._counts.plus(corrections.time_count_changes(ledger, reports), USE_COUNTS)
         totals = totals.withColumn("total_used", sum(map(F.col, USE_COUNTS)))
         with self._store.transaction():
@@ -83,6 +82,6 @@ class StoredTimeCounts:
         return self._counts.read()
 
 
-def _receipt_month() -> Column:
-    month = F.coalesce(month_of(parse_day(F.col("date_received"))), F.lit("undated"))
-    return F.when(corrections.names_a_receipt(), month).otherwise("unkeyed")
+def _receipt_day() -> Column:
+    day = F.nvl2(parse_day(F.col("date_received")), "date_received", F.lit("undated"))
+    return F.when(corrections.names_a_receipt(), day).otherwise("unkeyed")

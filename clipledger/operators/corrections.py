@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.days import MONTH_PARTS, in_month_part, month_of
 from clipledger.functions.parsing import parse_day
-from clipledger.operators.events import having, receipts
+from clipledger.operators.events import receipts
 from clipledger.operators.skew import look_up
 from clipledger.session import materialize
 from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE
@@ -20,22 +20,16 @@ from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE
 REPORT_ORDER = ("reported_at", "update_id")
 REPORT_FIELDS = (*REPORT_ORDER, *RECEIPT_STATE)
 
-# The most days that are spelled out in a scan's filter.
-MAX_LISTED_DAYS = 1000
-
 
 def names_a_receipt() -> Column:
     """Whether no part of the row's receipt key is missing."""
     return reduce(and_, (F.col(column).isNotNull() for column in RECEIPT_KEY))
 
 
-def on_same_days(rows: DataFrame, partners: DataFrame) -> DataFrame:
-    """Narrow ``rows`` to the days of receipt of their stored join ``partners``, so that the scan can skip others.
-
-    Partners of too many days to list leave the rows as they are; the join then does all of the matching.
-    """
-    days = [day for (day,) in partners.select("date_received").distinct().take(MAX_LISTED_DAYS + 1)]
-    return rows.where(F.col("date_received").isin(days)) if len(days) <= MAX_LISTED_DAYS else rows
+def within_days_of(rows: DataFrame, partners: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to the span of receipt days of their stored join ``partners``, so the scan can skip others."""
+    first, last = partners.agg(F.min("date_received"), F.max("date_received")).first()
+    return rows.where(F.col("date_received").between(first, last))
 
 
 def latest_reports(updates: DataFrame) -> DataFrame:
@@ -48,25 +42,22 @@ def latest_reports(updates: DataFrame) -> DataFrame:
     )
 
 
-def revised_bookings(bookings: DataFrame, winners: DataFrame) -> DataFrame:
-    """Give every booking the state of its receipt's latest report, unless it has taken that or a newer one.
+def unapplied_reports(winners: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The stored ``winners`` that would change the ledger, each with the number of its ``bookings`` or null.
 
-    ``bookings`` are ledger rows with a whole key and the ``REPORT_ORDER`` of the report they last took, if any.
+    ``bookings`` are ledger rows with the ``REPORT_ORDER`` of the report that they last took, if any.
     """
-    reports = winners.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report"))
-    report = F.col("report")
-    newer = _order_of(report) > F.struct(*REPORT_ORDER)
-    revisions = {name: F.when(newer, report[name]).otherwise(F.col(name)) for name in REPORT_FIELDS}
-    return look_up(bookings, reports, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
+    order = F.struct(*REPORT_ORDER)
+    probed = _with_bookings(winners, bookings.withColumn("taken", order), F.max("taken").alias("taken"))
+    return probed.where(order > _order_of(F.col("taken"))).drop("taken")
 
 
-def unbooked_receipts(revised: DataFrame, winners: DataFrame) -> DataFrame:
-    """A new booking for each of the ``winners`` that found none among the ``revised_bookings``.
-
-    A booking that was found bears a report by now, so only those few are compared.
-    """
-    reported = having(revised, "update_id").select(*RECEIPT_KEY).distinct()
-    return winners.join(reported, list(RECEIPT_KEY), "left_anti").select(*revised.columns)
+def revised_bookings(bookings: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ``bookings`` in the state that stored ``unapplied_reports`` give them, and a new one where there was none."""
+    states = reports.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report"))
+    revisions = {name: F.nvl2("report", F.col("report")[name], name) for name in REPORT_FIELDS}
+    revised = look_up(bookings, states, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
+    return revised.unionByName(reports.where(F.col("bookings").isNull()).select(*bookings.columns))
 
 
 def superseding_reports(winners: DataFrame, applied: DataFrame) -> DataFrame:
@@ -121,7 +112,7 @@ def _order_of(report: Column) -> Column:
 
 def _with_bookings(reports: DataFrame, ledger: DataFrame, *aggregates: Column) -> DataFrame:
     """Add to stored reports, one per receipt, the number of its ``bookings`` and their aggregates; null without any."""
-    keyed = on_same_days(ledger, reports).where(names_a_receipt())
+    keyed = within_days_of(ledger, reports).where(names_a_receipt()).drop("update_id")
     matched = look_up(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
     booked = matched.groupBy("update_id").agg(F.count("*").alias("bookings"), *aggregates)
     return reports.join(booked, "update_id", "left")

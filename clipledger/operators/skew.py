@@ -26,6 +26,7 @@ def look_up(
     key: Sequence[str],
     how: str = "left",
     *,
+    keys_like: DataFrame | None = None,
     hot_rows: int = HOT_KEY_ROWS,
     broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -34,12 +35,12 @@ def look_up(
     A lookup that measures at most ``broadcast_bytes`` is broadcast, unless the session forbids broadcast joins.
     Otherwise both sides are shuffled, except the rows of hot keys: they stay where they are and get their lookup
     rows, at most ``MAX_HOT_KEYS``, by broadcast. A sample finds those keys; it decides where rows meet, never
-    whether they do.
+    whether they do. It is drawn from ``keys_like``, if a cheaper table has the same keys as ``rows``.
     """
     key = list(key)
     if _may_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
-    hottest = _hot_keys(rows, key, hot_rows)
+    hottest = _hot_keys(rows if keys_like is None else keys_like, key, hot_rows)
     if not hottest.num_rows:
         return rows.join(lookup, key, how)
     hot = F.broadcast(rows.sparkSession.createDataFrame(hottest))

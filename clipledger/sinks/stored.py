@@ -6,6 +6,7 @@ has one writer at a time and any number of readers.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipledger import files
+from clipledger.operators.skew import look_up
+from clipledger.session import materialize
 
 
 class TableStore:
@@ -76,13 +79,14 @@ class KeyedTable:
         self._key = list(key)
         self._max_layers = max_layers
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest_rows(self._layers)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; or only those of some stored ``keys``, which leaves all other rows unsorted."""
+        return self._newest_rows(self._layers, keys)
 
     def plus(self, changes: DataFrame, counters: Sequence[str]) -> DataFrame:
         """For the keys in ``changes``, the stored ``counters`` with the changes added; a new key starts from 0."""
-        stored = self.read().select(*self._key, F.struct(*counters).alias("_stored"))
+        changes = materialize(changes)
+        stored = self.read(changes).select(*self._key, F.struct(*counters).alias("_stored"))
         sums = {name: F.col(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in counters}
         return changes.join(stored, self._key, "left").withColumns(sums).drop("_stored")
 
@@ -108,8 +112,10 @@ class KeyedTable:
         marks = {"_layer": F.lit(len(below)), "_deleted": F.lit(False) if deleted is None else deleted.eqNullSafe(True)}
         self._store.parts[self._name] = below + self._store.write(rows.withColumns(marks))
 
-    def _newest_rows(self, layers: Sequence[str]) -> DataFrame:
+    def _newest_rows(self, layers: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._store.read(layers, self._schema)
+        if layers and keys is not None:
+            rows = look_up(rows, keys.select(*self._key), self._key, "inner")
         if len(layers) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_layer")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
@@ -119,14 +125,20 @@ class KeyedTable:
 class PartitionedTable:
     """A table without a key, in which a change rewrites only the partitions that it touches.
 
-    ``partition`` names the partition of a row, in letters, digits and dashes.
+    ``partition`` names the partition of a row, in letters, digits and dashes. One that appending has
+    scattered over more than ``max_parts`` folders is gathered into one.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: str, partition: Column):
+    def __init__(self, store: TableStore, name: str, schema: str, partition: Column, max_parts: int = 16):
         self._store = store
         self._name = name
         self._schema = schema
         self._partition = partition
+        self._max_parts = max_parts
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions in which ``rows`` fall."""
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the named partitions, or of all."""
@@ -136,6 +148,9 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the partitions in which they fall."""
         self._store.parts[self._name] = self._parts + self._write(rows)
+        folders = Counter(map(_partition_of, self._parts))
+        if scattered := {name for name, count in folders.items() if count > self._max_parts}:
+            self.replace_partitions(self.read(scattered))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions in which they fall, and leave the others alone."""
@@ -148,7 +163,8 @@ class PartitionedTable:
         return self._store.parts.get(self._name, [])
 
     def _write(self, rows: DataFrame) -> list[str]:
-        return self._store.write(rows.withColumn("part", self._partition), partition_by="part")
+        """Rebalancing gives a small partition one file, and shares a large one among tasks."""
+        return self._store.write(rows.withColumn("part", self._partition).hint("rebalance", "part"), "part")
 
 
 def _partition_of(part: str) -> str:

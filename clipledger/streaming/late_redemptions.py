@@ -2,22 +2,24 @@
 
 Either half of a match may come first, by any length of time, so both must be kept for good. A stream-stream join
 would hold every unused receipt in executor state, and all bookings of a receipt in one partition of it. Here
-they are counted and kept in a Parquet table instead, of which a batch reads only the days that it names.
+they are counted and kept in Parquet tables by day of receipt instead, and a batch opens only the days that it names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipledger.operators.corrections import names_a_receipt, on_same_days
+from clipledger.operators.corrections import names_a_receipt
 from clipledger.operators.events import receipts
 from clipledger.operators.skew import count_copies, look_up, repeat_rows
-from clipledger.session import materialize
+from clipledger.session import materialize, run_together
+from clipledger.sinks.stored import PartitionedTable, TableStore
 from clipledger.sources.schemas import RECEIPT_KEY, text_schema
 from clipledger.streaming import writers
 
 MATCH_COLUMNS = ("update_id", *RECEIPT_KEY, "date_used", "delay_days")
 MATCH_SCHEMA = f"update_id bigint, {text_schema(*RECEIPT_KEY, 'date_used')}, delay_days int"
+BOOKING_SCHEMA = f"{text_schema(*RECEIPT_KEY)}, copies bigint"
 
 
 def candidates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
@@ -27,25 +29,16 @@ def candidates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     return reports.unionByName(bookings, allowMissingColumns=True)
 
 
-def new_matches(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The matches that the ``arrived`` candidates add to those of the ``earlier`` ones; both count their ``copies``.
+def new_matches(reports: DataFrame, old_reports: DataFrame, bookings: DataFrame, old_bookings: DataFrame) -> DataFrame:
+    """What stored new ``reports`` and ``bookings`` add: a new report matches all bookings, an old one only the new.
 
-    A report that is delivered for the first time matches all bookings of its receipt, any other only the new ones.
+    Reports are distinct, and bookings count their ``copies``. The old tables are only filtered by the new rows.
     """
-    key, is_new, copies = list(RECEIPT_KEY), F.col("is_new"), F.col("copies")
-    new_reports, new_bookings = _by_kind(arrived.withColumn("is_new", F.lit(True)))
-    old_reports, old_bookings = _by_kind(on_same_days(earlier, arrived).withColumn("is_new", F.lit(False)))
-    reports = new_reports.unionByName(old_reports)
-    bookings = materialize(
-        new_bookings.join(reports.select(*key).distinct(), key, "left_semi")
-        .unionByName(look_up(old_bookings, new_reports.select(*key).distinct(), key, "inner"))
-        .groupBy(*key)
-        .agg(F.sum(copies).alias("all_bookings"), F.sum(F.when(is_new, copies)).alias("new_bookings"))
-    )
-    deliveries = reports.groupBy(*MATCH_COLUMNS).agg(F.bool_and(is_new).alias("first_delivery"))
-    unmatched = F.when(F.col("first_delivery"), F.col("all_bookings")).otherwise(F.col("new_bookings"))
-    matches = look_up(deliveries, bookings, key, "inner").select(*MATCH_COLUMNS, unmatched.alias("copies"))
-    return repeat_rows(matches).drop("copy_no")
+    key = list(RECEIPT_KEY)
+    reported = look_up(old_bookings.unionByName(bookings), reports.select(*key).distinct(), key, "inner")
+    totals = materialize(reported.groupBy(*key).agg(F.sum("copies").alias("copies")))
+    matches = look_up(reports, totals, key, "inner").unionByName(look_up(old_reports, bookings, key, "inner"))
+    return repeat_rows(matches).select(*MATCH_COLUMNS)
 
 
 class LateRedemptions:
@@ -54,25 +47,31 @@ class LateRedemptions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._candidates = writers.BatchTable(spark, folder, "candidates", f"{MATCH_SCHEMA}, copies bigint")
-        self._matches = writers.BatchTable(spark, folder, "matches", MATCH_SCHEMA)
 
     def start(self, ledger: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume matching a stream of in-store rows with a stream of late reports."""
-        writer = candidates(ledger, updates).writeStream.foreachBatch(self._match)
-        return writers.start(self.spark, writer, self.folder, every)
+        return writers.commit_batches(candidates(ledger, updates), self.folder, _match, every)
 
     def read(self) -> DataFrame:
         """The matches so far."""
-        return self._matches.read().drop("batch_id")
-
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        """Candidates are sorted by day, so that Parquet's statistics let later batches skip the other days."""
-        arrived = self._candidates.write(count_copies(batch).sortWithinPartitions("date_received"), batch_id)
-        earlier = self._candidates.read().where(F.col("batch_id") < batch_id)
-        self._matches.write(new_matches(arrived.drop("batch_id"), earlier.drop("batch_id")), batch_id)
-
-
-def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The reports and the bookings among candidates."""
-    return rows.where(F.col("update_id").isNotNull()), rows.where(F.col("update_id").isNull())
+        return _matches(TableStore(self.spark, self.folder)).read()
+
+
+def _matches(store: TableStore) -> PartitionedTable:
+    return PartitionedTable(store, "matches", MATCH_SCHEMA, F.substring("date_received", 1, len("yyyyMM")))
+
+
+def _match(store: TableStore, batch: DataFrame) -> None:
+    kept_reports = PartitionedTable(store, "reports", MATCH_SCHEMA, F.col("date_received"))
+    kept_bookings = PartitionedTable(store, "bookings", BOOKING_SCHEMA, F.col("date_received"))
+    arrived, is_report = materialize(count_copies(batch)), F.col("update_id").isNotNull()
+    bookings = arrived.where(~is_report).select(*RECEIPT_KEY, "copies")
+    old_reports = kept_reports.read(kept_reports.partitions_of(arrived))
+    reports = materialize(arrived.where(is_report).select(*MATCH_COLUMNS).join(old_reports, "update_id", "left_anti"))
+    old_bookings = kept_bookings.read(kept_bookings.partitions_of(reports))
+    run_together(
+        store.spark,
+        lambda: _matches(store).append(new_matches(reports, old_reports, bookings, old_bookings)),
+        lambda: kept_reports.append(reports),
+        lambda: kept_bookings.append(bookings),
+    )

@@ -49,7 +49,7 @@ class RunningTable(ABC):
 
 
 class UsageCounts(RunningTable):
-    """Uses per online coupon, with a top-ten report that is refreshed after each batch."""
+    """Uses per online coupon, with a top-ten report that is refreshed after each batch is committed."""
 
     schema = "coupon_id string, used_count bigint"
     key = ("coupon_id",)
@@ -57,13 +57,18 @@ class UsageCounts(RunningTable):
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return usage.usage_counts(rows)
 
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        return commit_batches(self.aggregate(rows), self.folder, self._apply, every, self._publish)
+
     def _apply(self, store: TableStore, changed: DataFrame) -> None:
         """Counts only grow, so the new top ten lie among the old ones and the coupons that just changed."""
         leaders = self._table(store, "leaders")
         contenders = self._table(store).upsert(changed).unionByName(leaders.read())
         counts = contenders.groupBy("coupon_id").agg(F.max("used_count").alias("used_count"))
         leaders.replace(usage.most_used(counts).drop("place"))
-        write_usage_report(leaders.read(), self.folder)
+
+    def _publish(self, store: TableStore) -> None:
+        write_usage_report(self._table(store, "leaders").read(), self.folder)
 
 
 class MerchantConsumption(RunningTable):

@@ -53,10 +53,17 @@ class BatchTable:
 
 
 def commit_batches(
-    rows: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], None], every: str | None
+    rows: DataFrame,
+    folder: str,
+    apply: Callable[[TableStore, DataFrame], None],
+    every: str | None,
+    publish: Callable[[TableStore], None] | None = None,
 ) -> StreamingQuery:
-    """Let ``apply`` change the store in ``folder`` once per batch, in one commit that bears the batch's number."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(_committer(rows.sparkSession, folder, apply))
+    """Let ``apply`` change the store in ``folder`` once per batch, in one commit that bears the batch's number.
+
+    ``publish`` is called after each commit, and again if that batch is replayed.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(_committer(rows.sparkSession, folder, apply, publish))
     return start(rows.sparkSession, writer, folder, every)
 
 
@@ -68,7 +75,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
 
 
 def _committer(
-    spark: SparkSession, folder: str, apply: Callable[[TableStore, DataFrame], None]
+    spark: SparkSession,
+    folder: str,
+    apply: Callable[[TableStore, DataFrame], None],
+    publish: Callable[[TableStore], None] | None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits each batch to the store in ``folder``, and a replayed one not again."""
     store = TableStore(spark, folder)
@@ -82,6 +92,8 @@ def _committer(
             batch.write.format("noop").mode("overwrite").save()
         else:
             raise ValueError(f"the checkpoint in {folder} is at batch {batch_id}, but its tables at {store.version}")
+        if publish:
+            publish(store)
 
     return commit
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipledger.sinks.stored import KeyedTable, PartitionedTable, TableStore
-from tests.helpers import Stopped, assert_same_rows, tuples
+from tests.helpers import Stopped, assert_same_rows, plan_of, tuples
 
 SCHEMA = "key string, amount bigint"
 
@@ -40,6 +40,16 @@ def test_changes_are_added_to_stored_counters(spark, tmp_path):
     assert dict(tuples(table.plus(amounts(spark, b=-2, c=7), ["amount"]))) == {"b": 0, "c": 7}
 
 
+def test_only_the_changed_keys_reach_the_window_over_the_layers(spark, tmp_path):
+    table = keyed(TableStore(spark, str(tmp_path)))
+    table.replace(amounts(spark, a=1, b=2))
+    table.upsert(amounts(spark, b=5, c=1))
+    totals = table.plus(amounts(spark, b=1), ["amount"])
+    below_window = plan_of(totals).partition("Window [")[2]
+    assert below_window.index("Exchange hashpartitioning") < below_window.index("BroadcastHashJoin")
+    assert tuples(totals) == [("b", 6)]
+
+
 def test_a_failed_transaction_changes_no_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.transaction():
@@ -72,3 +82,11 @@ def test_only_touched_partitions_are_rewritten(spark, tmp_path):
     assert_same_rows(table.read(), [("a3", 4), ("b1", 3), ("c1", 5)])
     assert_same_rows(table.read(["a", "z"]), [("a3", 4)])
     assert table.read(["b"]).inputFiles() == untouched
+
+
+def test_a_scattered_partition_is_gathered(spark, tmp_path):
+    table = PartitionedTable(TableStore(spark, str(tmp_path)), "amounts", SCHEMA, F.col("key"), max_parts=2)
+    for amount in range(3):
+        table.append(amounts(spark, a=amount))
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from clipledger import files, plans
 from clipledger.model.features import HOLDOUT_START, received_before
 from clipledger.model.fitting import fit
-from clipledger.model.logistic import ModelSettings
+from clipledger.model.logistic import ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
 from clipledger.plans import coupons, merchants, sql
 from clipledger.plans.features import TRAINING_FEATURES_SQL
+from clipledger.sinks.stored import TableStore
 from clipledger.sources import tables
 from clipledger.sources.schemas import OFFLINE_HEADER
 from clipledger.streaming import running_tables, sources
@@ -98,6 +99,14 @@ def test_a_running_stream_refreshes_the_report_and_keeps_quiet_leaders(spark, in
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_the_report_never_shows_an_uncommitted_batch(spark, inbox, folder, monkeypatch):
+    deliver(inbox, LINES)
+    monkeypatch.setattr(files, "publish_text", stop)
+    with pytest.raises(StreamingQueryException):
+        running_tables.UsageCounts(spark, folder).start(sources.online_text(spark, str(inbox))).awaitTermination()
+    assert not Path(folder, "usage_top10.txt").exists()
+
+
 def test_merchant_consumption_after_a_crash_before_the_commit(spark, odd_dir, inbox, folder, monkeypatch):
     job, stream = running_tables.MerchantConsumption(spark, folder), sources.online_text(spark, str(inbox), 1)
     deliver(inbox, LINES[:700])
@@ -202,6 +211,25 @@ def test_late_redemptions_equal_a_join_of_everything(spark, tmp_path, odd_dir, f
     assert_matches_sql(job.read(), odd_dir, statement)
 
 
+def test_a_batch_of_late_redemptions_opens_only_the_files_of_its_day(spark, tmp_path, inbox, folder, monkeypatch):
+    (reports_inbox := tmp_path / "reports").mkdir()
+    moment, expected, opened, read = TABLES["offline_updates"][0][1], [], [], TableStore.read
+    monkeypatch.setattr(TableStore, "read", lambda *call: opened.extend((rows := read(*call)).inputFiles()) or rows)
+    job = LateRedemptions(spark, folder)
+    streams = sources.offline_parquet(spark, str(inbox)), sources.late_reports(spark, str(reports_inbox))
+    for batch in range(20):
+        day = f"2016051{batch % 10}"
+        if batch % 2 == batch // 10:
+            deliver(inbox, [(*HOT_ROW[:5], day, None)] * 2, LEDGER)
+        else:
+            deliver(reports_inbox, [(batch, moment, *HOT_ROW[:5], day, day)], UPDATES)
+            expected += [(batch, *HOT_ROW[:3], day, day, 0)] * 2
+        opened.clear()
+        job.start(*streams).awaitTermination()
+        assert [path.split("/")[-2] for path in opened] == [f"part={day}"] * (batch // 10)
+    assert_same_rows(job.read(), expected)
+
+
 def test_scoring_keeps_its_first_model_and_agrees_with_a_batch_run(spark, odd_dir, inbox, folder):
     model = fit(plans.training_features(spark, odd_dir), ModelSettings(Encoding(buckets=64)))
     job, stream = ReceiptScoring(spark, folder), sources.offline_parquet(spark, str(inbox))
@@ -229,7 +257,8 @@ def test_the_updated_model_ranks_a_later_month_as_well_as_a_refit(spark, sample_
     assert sum(chances) / len(chances) == pytest.approx(labels.mean(), abs=0.03)
 
 
-def test_in_calendar_order_the_model_keeps_up_with_refits_despite_a_mass_of_copies(spark, odd_dir, inbox, folder):
+def test_in_calendar_order_the_model_keeps_up_with_refits_without_reloads(spark, odd_dir, inbox, folder, monkeypatch):
+    monkeypatch.setattr(RedemptionModel, "load", stop)
     job, stream = ModelUpdates(spark, folder), sources.offline_parquet(spark, str(inbox))
     periods = []
     for first, last in (("", "20160315"), ("20160315", "20160515"), ("20160515", "20160701")):
