@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clipledger import files, plans
-from clipledger.jobs import full_run, loading, online_reports, predictions, time_distribution
+from clipledger.jobs import delivery_gate, full_run, loading, online_reports, predictions, time_distribution
 from clipledger.jobs.late_reports import StoredLedger, StoredTimeCounts
 from clipledger.jobs.merchant_merge import MerchantTable
 from clipledger.jobs.result import JobResult
@@ -21,15 +21,18 @@ from clipledger.streaming.late_redemptions import LateRedemptions
 from clipledger.streaming.learning import ModelUpdates
 from clipledger.streaming.scoring import ReceiptScoring
 
-IN_STORE_SOURCES = {"csv": sources.offline_csv, "parquet": sources.offline_parquet}
+# Ingesting takes any in-store file. Receipts to score may lack the purchase date, and a ledger may not.
+INGEST_SOURCES = {"csv": sources.offline_csv, "parquet": sources.offline_parquet}
+RECEIPT_SOURCES = INGEST_SOURCES | {"csv": sources.receipts_csv}
+LEDGER_SOURCES = INGEST_SOURCES | {"csv": sources.ledger_csv}
 
 # The streams that need nothing but one inbox, with the formats that they can read from it; the first is the default.
 STREAMS = {
-    "ingest": (LedgerIngest, IN_STORE_SOURCES),
+    "ingest": (LedgerIngest, INGEST_SOURCES),
     "usage-counts": (running_tables.UsageCounts, {"csv": sources.online_text}),
     "merchant-table": (running_tables.MerchantConsumption, {"csv": sources.online_text}),
-    "time-distribution": (running_tables.CouponTimeShares, IN_STORE_SOURCES),
-    "weekly-activity": (running_tables.WeeklyActivity, IN_STORE_SOURCES),
+    "time-distribution": (running_tables.CouponTimeShares, LEDGER_SOURCES),
+    "weekly-activity": (running_tables.WeeklyActivity, LEDGER_SOURCES),
     "receipt-states": (running_tables.ReceiptStates, {"parquet": sources.late_reports}),
 }
 
@@ -75,6 +78,11 @@ def typed_ledger(spark: SparkSession, data_dir: str, output_dir: str, month: str
     return loading.store_typed_ledger(ledger, output_dir)
 
 
+def history_features(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
+    """Write every training and scoring receipt with the earlier redemptions of its user, merchant and coupon."""
+    return JobResult(plans.receipt_history_features(spark, data_dir, output_dir), {})
+
+
 def merge_online(spark: SparkSession, online_paths: list[str], output_dir: str) -> JobResult:
     """Add newly delivered online files to the stored merchant table, each exactly once."""
     table = MerchantTable(spark, output_dir)
@@ -131,7 +139,7 @@ def stream_scores(
     batch_bytes: int | None = None,
 ) -> JobResult:
     """Score the receipts that arrive in a folder by a saved model."""
-    job, receipts = ReceiptScoring(spark, output_dir), IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes)
+    job, receipts = ReceiptScoring(spark, output_dir), RECEIPT_SOURCES[file_format](spark, inbox, batch_bytes)
     job.start(receipts, lambda: RedemptionModel.load(spark, model_dir), every).awaitTermination()
     return JobResult(job.read(), {})
 
@@ -148,7 +156,7 @@ def stream_learning(
 ) -> JobResult:
     """Keep a new or a saved redemption model current from the labelled receipts that arrive in a folder."""
     job = ModelUpdates(spark, output_dir, RedemptionModel.load(spark, model_dir) if model_dir else None, memory)
-    job.start(IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes), every).awaitTermination()
+    job.start(LEDGER_SOURCES[file_format](spark, inbox, batch_bytes), every).awaitTermination()
     return JobResult(job.read(), {})
 
 
@@ -162,7 +170,7 @@ def stream_late_redemptions(
     batch_bytes: int | None = None,
 ) -> JobResult:
     """Match arriving late reports with arriving ledger rows that show their receipt as unused."""
-    job, ledger = LateRedemptions(spark, output_dir), IN_STORE_SOURCES[file_format](spark, inbox, batch_bytes)
+    job, ledger = LateRedemptions(spark, output_dir), LEDGER_SOURCES[file_format](spark, inbox, batch_bytes)
     job.start(ledger, sources.late_reports(spark, reports_inbox, batch_bytes), every).awaitTermination()
     return JobResult(job.read(), {})
 
@@ -185,8 +193,10 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "score": predictions.run_scoring,
     "load-online": loading.load_online,
     "load-offline": loading.load_offline,
+    "admit-offline": delivery_gate.admit_files,
     "export-offline": export_offline,
     "typed-ledger": typed_ledger,
+    "history-features": history_features,
     "merge-online": merge_online,
     "apply-reports": apply_reports,
     "refresh-time-counts": refresh_time_counts,

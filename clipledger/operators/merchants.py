@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.days import month_of, week_start
-from clipledger.functions.parsing import evaluated_once, parse_day
+from clipledger.functions.discounts import with_discount_terms
+from clipledger.functions.parsing import evaluated_once, parse_day, parse_number
 from clipledger.functions.samples import SAMPLE_CLASSES, positive_ratio, sample_counts, sample_sums, sample_total
 from clipledger.operators.events import having, purchases
 from clipledger.operators.ordering import REPORT_LENGTH, top_rows, with_places
@@ -95,6 +96,28 @@ def daily_trend(ledger: DataFrame) -> DataFrame:
     return daily.withColumns(sums).withColumn("coupon_share_7d", F.col("coupon_purchases_7d") / F.col("purchases_7d"))
 
 
+def discount_cost(ledger: DataFrame) -> DataFrame:
+    """Per in-store merchant and month of use: what used coupons took off, and the spending that they required.
+
+    Threshold offers name both amounts. Other offers name only the share paid, and the rest cannot be priced.
+    """
+    uses = with_discount_terms(purchases(having(ledger, "merchant_id", "coupon_id")))
+    spend, off, share_paid = F.col("manjian_threshold"), F.col("manjian_reduction"), F.col("share_paid")
+    is_priced = (spend > 0) & off.isNotNull()
+    return (
+        uses.withColumn("share_paid", parse_number(F.col("discount_rate")))
+        .groupBy("merchant_id", month_of(F.col("used_on")).alias("use_month"))
+        .agg(
+            F.count_if(is_priced).alias("threshold_uses"),
+            F.sum(F.when(is_priced, off).otherwise(0.0)).alias("total_reduction"),
+            F.sum(F.when(is_priced, spend).otherwise(0.0)).alias("minimum_spend"),
+            F.count(share_paid).alias("rate_uses"),
+            F.avg(share_paid).alias("mean_share_paid"),
+            (F.count("*") - F.count_if(is_priced) - F.count(share_paid)).alias("unpriced_uses"),
+        )
+    )
+
+
 def weekly_activity(ledger: DataFrame) -> DataFrame:
     """Receipts and purchases per merchant and week, from a batch or a stream.
 

@@ -26,6 +26,7 @@ from clipledger.plans.features import (
     feature_vectors,
     hash_collision_profile,
     hashed_id_buckets,
+    receipt_history_features,
     scoring_features,
     scoring_id_coverage,
     train_validation_split,
@@ -35,6 +36,7 @@ from clipledger.plans.merchants import (
     approx_merchant_reach,
     merchant_consumption_head10,
     merchant_daily_trend,
+    merchant_discount_cost,
     merchant_monthly_consumption,
     merchant_positive_ratio_ranking,
     merchant_positive_ratio_top10,
@@ -98,6 +100,7 @@ __all__ = [
     "late_report_label_changes",
     "merchant_consumption_head10",
     "merchant_daily_trend",
+    "merchant_discount_cost",
     "merchant_expected_redemptions",
     "merchant_monthly_consumption",
     "merchant_positive_ratio_ranking",
@@ -116,6 +119,7 @@ __all__ = [
     "open_coupons_by_day",
     "penalty_search",
     "receipt_cohort_curves",
+    "receipt_history_features",
     "receipt_late_upsert",
     "redemption_by_discount",
     "redemption_by_online_habit",

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from clipledger.model import diagnostics, features
 from clipledger.model.baseline import merchant_rate_scores
+from clipledger.model.history import SUBJECTS, with_history
 from clipledger.model.splitting import with_sides
 from clipledger.model.vectors import Encoding, nonzero_entries, nonzero_positions
 from clipledger.operators import roc
 from clipledger.plans import sql
-from clipledger.session import spread
+from clipledger.session import scratch_folder, spread
+from clipledger.sinks.outputs import write_table
 from clipledger.sources import tables
 from clipledger.sources.schemas import RECEIPT_KEY
 
@@ -39,6 +41,34 @@ SCORING_FEATURES_SQL = f"""
     WHERE coupon_id IS NOT NULL AND date_received IS NOT NULL"""
 
 
+def receipt_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish, for every training and scoring receipt, the earlier redemptions of its user, merchant and coupon."""
+    ledger = spread(tables.offline_ledger(spark, data_dir))
+    rows = with_history(features.training_features(ledger), scoring_features(spark, data_dir))
+    folder = tables.table_path(output_dir or scratch_folder(spark, "history"), "receipt_history_features")
+    return write_table(rows, folder).records
+
+
+def _history_sql(subject: str) -> str:
+    same = " AND ".join(f"past.{column} = own.{column}" for column in SUBJECTS[subject])
+    known = " AND ".join(f"own.{column} IS NOT NULL" for column in (*SUBJECTS[subject], "day"))
+    return ", ".join(
+        f"""CASE WHEN {known} THEN (SELECT count(*) FROM dated AS past
+                                    WHERE {same} AND past.day + 16 <= own.day AND past.label {test})
+            END AS {subject}_{name}"""
+        for name, test in (("receipts", "IS NOT NULL"), ("redeemed", "= 1"))
+    )
+
+
+RECEIPT_HISTORY_FEATURES_SQL = f"""
+    WITH dated AS (
+        SELECT *, {sql.day("date_received")} AS day
+        FROM (SELECT 'training' AS data_set, * FROM ({TRAINING_FEATURES_SQL})
+              UNION ALL SELECT 'scoring', *, NULL FROM ({SCORING_FEATURES_SQL})))
+    SELECT data_set, user_id, merchant_id, coupon_id, date_received, label, {", ".join(map(_history_sql, SUBJECTS))}
+    FROM dated AS own"""
+
+
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training receipts, divided repeatably 80 to 20 into rows to fit on and rows to validate on."""
     return with_sides(training_features(spark, data_dir)).select(*RECEIPT_KEY, "label", "side")

@@ -113,6 +113,23 @@ MERCHANT_DAILY_TREND_SQL = f"""
     GROUP BY ALL"""
 
 
+def merchant_discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What used coupons cost each in-store merchant per month, and the least spending that they required."""
+    return merchants.discount_cost(tables.offline_ledger(spark, data_dir))
+
+
+MERCHANT_DISCOUNT_COST_SQL = f"""
+    SELECT merchant_id, strftime(used_on, '%Y-%m') AS use_month, count(*) FILTER (priced) AS threshold_uses,
+           coalesce(sum(manjian_reduction) FILTER (priced), 0) AS total_reduction,
+           coalesce(sum(manjian_threshold) FILTER (priced), 0) AS minimum_spend,
+           count(paid) AS rate_uses, avg(paid) AS mean_share_paid,
+           count(*) - threshold_uses - rate_uses AS unpriced_uses
+    FROM (SELECT *, {sql.DISCOUNT_TERMS}, manjian_threshold > 0 AND manjian_reduction IS NOT NULL AS priced,
+                 {sql.number("discount_rate")} AS paid
+          FROM {sql.DATED_LEDGER})
+    WHERE merchant_id IS NOT NULL AND coupon_id IS NOT NULL AND used_on IS NOT NULL GROUP BY 1, 2"""
+
+
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users each in-store merchant's coupons reached, per month and overall."""
     return sketches.merchant_reach(tables.offline_ledger(spark, data_dir))

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from clipledger.jobs import full_run, loading, online_reports
+from clipledger.jobs.delivery_gate import admit_files
 from clipledger.jobs.predictions import run_predictions, run_scoring
 from clipledger.jobs.time_distribution import run_time_distribution
-from clipledger.model.logistic import ModelSettings
+from clipledger.model.logistic import ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
 from clipledger.plans.features import SCORING_FEATURES_SQL, TRAINING_FEATURES_SQL
 from clipledger.sinks.outputs import write_offline_csv
 from clipledger.sources import tables
+from clipledger.sources.offline import read_offline_csv
 from clipledger.sources.schemas import OFFLINE_HEADER, ONLINE_HEADER
 from tests import brute_force
 from tests.helpers import assert_same_rows, ledger_frame, read_lines, read_parts, run_sql, tuples, write_file
@@ -117,13 +119,66 @@ def test_predictions_match_the_optimum_and_the_saved_model(spark, tmp_path, odd_
     assert sorted(row[-1] for row in tuples(result.rows)) == pytest.approx(sorted(optimal), abs=0.005)
     assert result.metrics["total_rows"] == len(training) and result.metrics["validation_auc"] > 0.7
     assert {part[0] for part in read_parts(out / "predictions")} == {"User_id,Coupon_id,Date_received,Probability"}
-    assert result.outputs["predictions"].records.count() == len(scoring)
+    keys = [(row["user_id"], row["coupon_id"], row["date_received"]) for row in scoring]
+    assert_same_rows(result.outputs["predictions"].records.drop("Probability"), keys)
+    assert len(read_parts(receipts)) == 1 < len(read_parts(out / "predictions"))
 
     again = run_scoring(spark, model_dir, receipts, str(out))
     assert_same_rows(again.rows.drop("merchant_id"), result.rows)
     assert read_parts(out / "scores")[0][0] == "User_id,Merchant_id,Coupon_id,Date_received,Probability"
 
 
+def test_wrong_headers_fail_before_any_output_is_replaced(spark, tmp_path, out):
+    earlier = [write_file(out / name / "part-0", ["good"]) for name in ("time_distribution", "predictions", "scores")]
+    ledger, undated = write_file(tmp_path / "ledger.csv", LEDGER), write_file(tmp_path / "undated.csv", RECEIPTS)
+    swapped = write_file(tmp_path / "swapped.csv", [",".join(reversed(OFFLINE_HEADER.split(",")))])
+    RedemptionModel.constant(ModelSettings(Encoding(buckets=16))).save(spark, str(tmp_path / "model"))
+    for job, *inputs in (
+        (run_time_distribution, undated),
+        (run_time_distribution, [ledger, swapped]),
+        (run_predictions, [ledger, undated], undated),
+        (run_predictions, ledger, [undated, swapped]),
+        (run_scoring, str(tmp_path / "model"), swapped),
+    ):
+        with pytest.raises(Exception, match="header (lacks Date|of .* does not have the columns)"):
+            job(spark, *inputs, str(out))
+    assert list(map(read_lines, earlier)) == [["good"]] * 3
+
+
+def test_each_delivered_file_is_admitted_by_its_own_header(spark, tmp_path, out):
+    reordered = 'DATE,Till,"date_received",Distance,Discount_rate,Coupon_id,Merchant_id,User_id'
+    contents = {
+        "week 1+2.csv.gz": LEDGER,
+        "reordered.csv": [reordered, "7,x,6,5,4,3,2,1", " ", "null,x,6,5,4,3"],
+        "july.csv": RECEIPTS,
+        "date twice.csv": [f"{OFFLINE_HEADER},date"],
+        "padded.csv": [OFFLINE_HEADER.replace(",Distance", ", Distance").replace("User_id", "Coupon_id"), "1,2,3"],
+        "blank.csv": ["", OFFLINE_HEADER],
+        "empty.csv": [],
+    }
+    paths = {name: write_file(tmp_path / "inbox" / name, lines) for name, lines in contents.items()}
+    result = admit_files(spark, str(tmp_path / "inbox"), str(out))
+    expected = [
+        ("week 1+2.csv.gz", "ledger", [], 7, 5, 5),
+        ("reordered.csv", "ledger", [], 2, 2, 1),
+        ("july.csv", "scoring", ["Date"], 3, 2, None),
+        ("date twice.csv", "scoring", ["Date"], 0, 0, None),
+        ("padded.csv", "refused", ["User_id", "Coupon_id", "Distance"], 1, None, None),
+        ("blank.csv", "refused", OFFLINE_HEADER.split(","), 1, None, None),
+        ("empty.csv", "refused", OFFLINE_HEADER.split(","), 0, None, None),
+    ]
+    assert_same_rows(result.rows, expected)
+    assert_same_rows(result.outputs["refused_files"].records, [(row[0], row[2]) for row in expected[4:]])
+    to_score = read_offline_csv(spark, paths["july.csv"]).drop("date_used")
+    assert_same_rows(tables.offline_unlabelled(spark, str(out)), to_score)
+
+    again = admit_files(spark, paths["padded.csv"], str(out))
+    assert again.metrics == {"ledger_files": 0, "scoring_files": 0, "refused_files": 1}
+    admitted = [*tuples(read_offline_csv(spark, paths["week 1+2.csv.gz"])), "1234567", (None, None, *"3456", None)]
+    assert_same_rows(tables.offline_ledger(spark, str(out)), admitted)
+    assert tables.offline_unlabelled(spark, str(out)).isEmpty()
+
+
 def test_a_full_run_stops_at_a_failure_and_completes_when_started_again(spark, tmp_path, online, out):
     inputs = online, str(tmp_path / "ledger.csv.gz"), write_file(tmp_path / "receipts.csv", RECEIPTS)
     with pytest.raises(full_run.StepFailedError, match="step 3, coupon_time_distribution"):
