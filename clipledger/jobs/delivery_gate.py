@@ -76,7 +76,7 @@ def _verdicts(records: CsvRecords) -> DataFrame:
         listing.select(_file_id(), name)
         .join(headers, "file_id", "left")
         .withColumn("positions", F.struct(*(position(title).alias(column) for column, title in HEADER_NAMES.items())))
-        .withColumn("missing_columns", F.array_compact(F.array(*absent)))
+        .withColumn("missing_columns", F.filter(F.array(*absent), F.isnotnull))
         .withColumn("verdict", verdict.otherwise(REFUSED))
         .drop("titles")
     )
