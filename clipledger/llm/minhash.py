@@ -110,13 +110,13 @@ class NearDedup:
         sets = stored(sets, "shingle-sets")
 
         clusters = connected_components(self._candidate_links(sets, named))
-        components = connected_components(self._confirmed_links(clusters, named))
+        components = connected_components(self._confirmed_links(clusters, named)).hint("merge")
         roots = sets.join(components, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
         rows = salted_join(sketches.select("row", "n_shingles", "digest"), roots, "digest", "left", spread_by="row")
         return rows.select("row", "n_shingles", F.coalesce("root", "row").alias("root"))
 
     def _candidate_links(self, sets: DataFrame, named: DataFrame) -> DataFrame:
-        buckets = sets.select(F.explode("bands").alias("group"), "node", F.lit(self.hashes).alias("size"))
+        buckets = sets.select(F.explode("bands").alias("bucket"), "node", F.lit(self.hashes).alias("size"))
         signatures = sets.select("node", F.col("signature").alias("payload"))
         spanner = Spanner(self._signature_matcher, self.tile_members)
         return spanner.links(buckets, signatures, partial(self._regroup, named))
@@ -124,7 +124,7 @@ class NearDedup:
     def _confirmed_links(self, clusters: DataFrame, named: DataFrame) -> DataFrame:
         nodes = clusters.union(clusters.select("root", "root").distinct())
         candidates = stored(_with_texts(nodes, named), "candidates")
-        members = candidates.select(F.xxhash64("root").alias("group"), "node", F.length("payload").alias("size"))
+        members = candidates.select(F.xxhash64("root").alias("cluster"), "node", F.length("payload").alias("size"))
         payloads = candidates.select("node", "payload")
         return Spanner(self._set_matcher, self.tile_members).links(members, payloads, partial(self._regroup, payloads))
 
@@ -176,4 +176,4 @@ class NearDedup:
 
 def _with_texts(nodes: DataFrame, named: DataFrame) -> DataFrame:
     """Give distinct ``nodes`` their text as ``payload``. Repeats of a row are dropped before they are shuffled."""
-    return named.toDF("node", "payload").dropDuplicates(["node"]).join(nodes, "node")
+    return named.toDF("node", "payload").dropDuplicates(["node"]).join(nodes.hint("merge"), "node")

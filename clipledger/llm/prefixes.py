@@ -22,8 +22,9 @@ def rare_element_groups(sets: DataFrame, percent: int) -> DataFrame:
     size, skipped = F.col("size"), F.col("skipped")
     entries = sets.select("node", F.size("elements").alias("size"), F.explode_outer("elements").alias("element"))
     entries = stored(entries, "elements")
-    counted = salted_join(entries, entries.groupBy("element").count(), "element", spread_by="node")
-    ranked = counted.withColumn("skipped", F.row_number().over(Window.partitionBy("node").orderBy("count", "element")) - 1)
+    counts = stored(entries.groupBy("element").count(), "element-counts")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "element"))
+    ranked = salted_join(entries, counts, "element", spread_by="node", counted=True).withColumn("skipped", rank - 1)
     prefixes = stored(ranked.where((F.col("count") > 1) & (100 * (size - skipped) >= percent * size)), "prefixes")
 
     least = prefixes.groupBy("element").agg(F.min(skipped).alias("least_skipped"))

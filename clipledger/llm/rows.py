@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clipledger.session import shuffle_partitions
 
-# A hot key is spread over one more salt for every so many of its rows, up to the number of shuffle partitions.
-ROWS_PER_SALT = 100
+# A hot key is cut into so many salts for each average partition that its rows would fill.
+SALTS_PER_PARTITION = 4
 
 
 def column(name: str) -> Column:
@@ -38,21 +38,24 @@ def row_identity(id_column: str, text_column: str) -> Column:
 def keep_rows(docs: DataFrame, identity: Column, kept: DataFrame) -> DataFrame:
     """One copy of each row of ``docs`` whose ``identity`` is in the column ``row`` of ``kept``."""
     packed = docs.select(identity.alias("row"), F.struct("*").alias("values"))
-    return packed.dropDuplicates(["row"]).join(kept, "row", "left_semi").select("values.*")
+    return packed.dropDuplicates(["row"]).join(kept.hint("merge"), "row", "left_semi").select("values.*")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str, counted: bool = False
+) -> DataFrame:
     """Inner- or left-join ``rows`` to a ``lookup`` with few rows per key, however many ``rows`` one key has.
 
-    The most frequent keys, at most one per shuffle partition, are broadcast. Their rows are dealt out by the
-    column ``spread_by``, and their lookup rows are repeated to meet them. Any other key has fewer rows than an
-    average partition. ``rows`` is read twice.
+    A key is hot if it has more rows than an average shuffle partition. So there are fewer hot keys than partitions,
+    and only they are broadcast. Their rows are dealt out by the column ``spread_by``, and their lookup rows are
+    repeated to meet them. Counting reads ``rows`` again, unless they are ``counted``: then the lookup has the
+    ``count`` of every key that is not rare.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    frequent = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(partitions))
-    hot = F.broadcast(frequent.orderBy(F.desc("count"), key).limit(partitions).select(key, salts.alias("_salts")))
+    counts = lookup.select(key, "count") if counted else rows.groupBy(key).count()
+    total = counts.agg(F.sum("count")) if counted else rows.agg(F.count("*"))
+    fills = F.col("count") * shuffle_partitions(rows.sparkSession) / total.scalar()
+    hot = F.broadcast(counts.where(fills > 1).select(key, F.ceil(fills * SALTS_PER_PARTITION).alias("_salts")))
     ways = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -47,12 +47,15 @@ class Spanner:
     ) -> DataFrame:
         """Links ``(node, root)`` that connect exactly what the matching pairs within groups connect.
 
-        ``members`` has a long ``group``, a ``node`` and the ``size`` of the node's payload in bytes. ``payloads``
-        has one binary ``payload`` per ``node``. Both are read more than once. ``regroup`` maps distinct nodes to
-        rows of ``group`` and ``node``; without it, strays make all their visits however many they are.
+        ``members`` has three columns: a long that names the group, a ``node``, and the ``size`` of the node's
+        payload in bytes. ``payloads`` has one binary ``payload`` per ``node``. Both are read more than once.
+        ``regroup`` maps distinct nodes to rows of ``group`` and ``node``; without it, strays make all their visits.
         """
-        groups = members.groupBy("group").agg(F.count("*").alias("count"), self._tiles("parts"))
-        shared = salted_join(members, groups.where(F.col("count") > 1).drop("count"), "group", spread_by="node")
+        key = members.columns[0]
+        groups = members.groupBy(key).agg(F.count("*").alias("count"), self._tiles("parts"))
+        groups = stored(groups.where(F.col("count") > 1), "groups")
+        shared = salted_join(members, groups, key, spread_by="node", counted=True)
+        shared = shared.select(F.col(key).alias("group"), "node", "size", "parts")
         seated = stored(shared.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), "seats")
         hubs = seated.where(F.col("parts") > 1).groupBy("group", "parts").agg(F.min("node").alias("node"))
         hub_seats = hubs.withColumns({"part": _each_of("parts"), "size": F.lit(0)})
@@ -78,7 +81,7 @@ class Spanner:
 
     def _search(self, seats: DataFrame, payloads: DataFrame) -> DataFrame:
         """Add to each seat the ``root`` of its node within the tile, and whether that is the tile's first node."""
-        loaded = seats.join(payloads, "node").repartition(shuffle_partitions(seats.sparkSession), *TILE)
+        loaded = seats.join(payloads.hint("merge"), "node").repartition(shuffle_partitions(seats.sparkSession), *TILE)
         schema = loaded.drop("payload").withColumns({"root": F.col("node"), "reaches_first": F.lit(True)}).schema
         return map_batches(loaded.sortWithinPartitions(*TILE, "node"), self._search_tiles, schema.toNullable())
 
