@@ -42,14 +42,20 @@ class CompressionModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, *, max_examples: int = 6000, max_bytes: int = 16 * 2**20, dictionary_bytes: int = 2**16
+        cls,
+        labelled: DataFrame,
+        *,
+        max_examples: int = 6000,
+        max_bytes: int = 16 * 2**20,
+        dictionary_bytes: int = 2**16,
     ) -> "CompressionModel":
         """Learn from rows of ``text`` and ``label`` (1: good), sampled to ``max_examples`` and ``max_bytes``."""
         texts, labels, weights = draw_sample(labelled, max_examples, max_bytes).gather()
         good = labels == 1
         by_label = np.flatnonzero(~good), np.flatnonzero(good)
         unseen = np.concatenate([members[::CALIBRATION_STEP] for members in by_label])
-        corpora = [[piece for i in np.setdiff1d(members, unseen) for piece in _pieces(texts[i])] for members in by_label]
+        seen = (np.setdiff1d(members, unseen) for members in by_label)
+        corpora = [[piece for i in members for piece in _pieces(texts[i])] for members in seen]
         if min(map(len, corpora)) < MIN_PIECES:
             return cls((), np.log([(weights[good].sum() + 1) / (weights[~good].sum() + 1)]))
         dictionaries = tuple(_dictionary(pieces, dictionary_bytes) for pieces in corpora)
@@ -69,7 +75,8 @@ def _pieces(text: bytes) -> list[bytes]:
 
 
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
-    return zstandard.train_dictionary(size, pieces, k=SEGMENT_BYTES, d=MATCH_BYTES, level=LEVEL, split_point=1).as_bytes()
+    built = zstandard.train_dictionary(size, pieces, k=SEGMENT_BYTES, d=MATCH_BYTES, level=LEVEL, split_point=1)
+    return built.as_bytes()
 
 
 @lru_cache(maxsize=2)

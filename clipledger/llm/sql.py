@@ -106,7 +106,8 @@ URL_VERDICTS_SQL = """
             ('block', 'net', '/es/'), ('block', 'net', '/fr/')
     ),
     parsed AS (
-        SELECT row_number() OVER () AS row_no, page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        SELECT row_number() OVER () AS row_no, page_id,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
             translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
         FROM pages

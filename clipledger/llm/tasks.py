@@ -68,7 +68,7 @@ def in_blocks(items: Iterable[Item], size_of: Callable[[Item], int], limit: int)
 
 @cache
 def _ship_library(context: SparkContext) -> None:
-    """Let executors import the library even if it is not installed there. One loaded from an archive is theirs already."""
+    """Let executors import the library without installing it. One loaded from an archive is theirs already."""
     package, content = Path(clipledger.__file__).parent, io.BytesIO()
     if package.is_dir():
         with zipfile.ZipFile(content, "w") as archive:

@@ -58,8 +58,9 @@ def with_clashes(docs, *more_names):
 
 
 def write_tables(folder, documents=(), labels=(), pages=()):
-    for name, rows, schema in (("documents", documents, DOCUMENTS), ("labels", labels, LABELS), ("pages", pages, PAGES)):
-        pq.write_table(table(rows, schema), folder / f"{name}.parquet")
+    tables = {"documents": table(documents), "labels": table(labels, LABELS), "pages": table(pages, PAGES)}
+    for name, rows in tables.items():
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -48,9 +48,10 @@ def test_tiles_connect_what_all_pairs_would(spark):
 
     places = dict(enumerate(random.Random(0).sample(range(400), 160)))
     members = [(0 if node < 120 else node % 7, node, 1) for node in places] + [(9, 3, 1)]
-    payloads = spark.createDataFrame([(node, b"%d" % place) for node, place in places.items()], "node int, payload binary")
+    payloads = spark.createDataFrame([(node, b"%d" % places[node]) for node in places], "node int, payload binary")
     links = Spanner(neighbours, 8).links(spark.createDataFrame(members, "group long, node int, size int"), payloads)
-    pairs = ((a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and abs(places[a[1]] - places[b[1]]) <= 2)
+    together = ((a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0])
+    pairs = ((a, b) for a, b in together if abs(places[a] - places[b]) <= 2)
     assert brute_force.component_minima(places, tuples(links)) == brute_force.component_minima(places, pairs)
 
 
@@ -59,7 +60,8 @@ def test_threshold_chains_case_and_odd_texts(spark):
     just_below = [numbered_words("b", 0, 104), numbered_words("b", 0, 88)]
     chain = [numbered_words("c", start, start + 104) for start in range(0, 48, 6)]
     short = ["One two", "ONE\ttwo ", "one two three", "Été", "été", "p q r s t", "p q r s"]
-    assert_like_brute_force(spark, [*on_threshold, *just_below, *chain, *short, *odd_texts() * 2], NearDedup(percent=85))
+    texts = [*on_threshold, *just_below, *chain, *short, *odd_texts() * 2]
+    assert_like_brute_force(spark, texts, NearDedup(percent=85))
 
 
 def test_large_groups_lose_no_link(spark, many_partitions):
@@ -95,8 +97,8 @@ def test_pages_of_one_template_are_not_compared_throughout(spark, monkeypatch):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
-    rows = [(2, first), (2, first), (2, second), (None, edited(first, 0, 1)), (3, second), (None, third), (4, ""), (5, "")]
-    docs = with_clashes(frame(spark, rows))
+    rows = [(2, first), (2, first), (2, second), (None, edited(first, 0, 1)), (3, second), (None, third)]
+    docs = with_clashes(frame(spark, [*rows, (4, ""), (5, "")]))
     expected = [(2, 2, True)] * 3 + [(None, 2, False), (3, 2, False), (None, None, True), (4, 4, True), (5, 5, True)]
     assert_same_rows(NearDedup().mark(docs).drop("n_shingles"), expected)
     dropped = F.col("doc_id").eqNullSafe(3) | (F.col("text") == rows[3][1])

@@ -20,7 +20,8 @@ from tests.llm.corpus import SYLLABLES, frame, odd_texts, prose, with_clashes
 
 TEXTS = [
     *odd_texts()[:7],
-    *("<s> <0x41> </s><unk>", f"marked{MARKER}already {MARKER}", "  padded  ", " " * 41 + "x", "ﬁne Ａ½", "aaaaaaa ...."),
+    *("<s> <0x41> </s><unk>", f"marked{MARKER}already {MARKER}"),
+    *("  padded  ", " " * 41 + "x", "ﬁne Ａ½", "aaaaaaa ...."),
     *(prose(seed, 50) for seed in range(20)),
 ]
 
@@ -41,7 +42,7 @@ def field(number, value):
 def model_file(algorithm, *, byte_fallback=True, normaliser=b"", more_pieces=()):
     """A small model with made-up pieces and scores."""
     draw, letters = random.Random(0), sorted({MARKER, *"".join(SYLLABLES), *"<>/0x41"})
-    texts = [*letters, *SYLLABLES, *(MARKER + syllable for syllable in SYLLABLES), *(f"ka{end}" for end in SYLLABLES[1:])]
+    texts = [*letters, *SYLLABLES, *(MARKER + start for start in SYLLABLES), *(f"ka{end}" for end in SYLLABLES[1:])]
     entries = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     entries += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     entries += [*((text, -draw.uniform(2, 9), Kind.NORMAL) for text in texts), *more_pieces]
@@ -113,7 +114,8 @@ def test_a_departure_from_the_original_is_reported(content):
 def test_decoding_odd_ids(spark, content):
     original = SentencePieceProcessor(model_proto=content)
     word, cut_character = original.encode("word"), original.piece_to_id(["<0xE2>", "<0x96>"])
-    ids = spark.createDataFrame([([1, *word, 2],), (word + cut_character,), ([0, None, 10**6],), ([],), (None,)], "x array<int>")
+    lists = [[1, *word, 2], word + cut_character, [0, None, 10**6], [], None]
+    ids = spark.createDataFrame(list(zip(lists)), "x array<int>")
     decoded = [text for (text,) in ids.coalesce(1).select(PieceTokenizer(content).decoded("x")).collect()]
     assert decoded == ["word", "word��", " ⁇ " * 3, "", None]
 

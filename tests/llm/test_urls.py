@@ -51,7 +51,8 @@ def test_many_rules_against_brute_force(spark):
     def place(depth):
         return ".".join(draw.choices("abcdef", k=draw.randint(2, depth))), "/" + "".join(draw.choices("xy/", k=depth))
 
-    rules = [(draw.choice(("allow", "block")), host, path[: draw.randint(0, 4)]) for host, path in map(place, [3] * 300)]
+    listed = map(place, [3] * 300)
+    rules = [(draw.choice(("allow", "block")), host, path[: draw.randint(0, 4)]) for host, path in listed]
     expected = []
     for host, path in map(place, [5] * 3000):
         fitting = (rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2]))
