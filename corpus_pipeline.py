@@ -8,6 +8,7 @@ an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipledger.llm.cli import main
 from clipledger.llm.exact import ExactDedup
 from clipledger.llm.minhash import NearDedup
 from clipledger.llm.queries import TOXIC_FROM, mix_plan, piece_tokenizer, read_table, toxicity_model
@@ -72,3 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main({"tokens": run})
