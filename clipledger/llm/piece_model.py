@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 # The character that stands for a space inside pieces.
 MARKER = "▁"
@@ -19,6 +19,9 @@ ALGORITHM, MARKER_AS_SUFFIX, BYTE_FALLBACK, UNKNOWN_SURFACE = 3, 24, 35, 44
 CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 
+# What a unigram model scores for each byte of a user-defined symbol after the first.
+SYMBOL_BONUS = 0.1
+
 # Appended to a model file, these fields switch its normaliser off: later fields override earlier ones.
 WITHOUT_NORMALISER = bytes(
     (NORMALISER << 3 | 2, 6, CHARACTER_MAP << 3 | 2, 0, DUMMY_PREFIX << 3, 0, SQUEEZE_SPACES << 3, 0)
@@ -37,6 +40,8 @@ class Kind(IntEnum):
 
 
 class Piece(NamedTuple):
+    """One entry of the vocabulary."""
+
     text: str
     score: float
     kind: Kind
@@ -68,7 +73,7 @@ class PieceModel:
             "word or character pieces": trainer.get(ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE),
             "spaces kept or marked at word ends": trainer.get(MARKER_AS_SUFFIX) or not normaliser.get(ESCAPE_SPACES, 1),
             "denormalisation rules": denormaliser.get(CHARACTER_MAP),
-            "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+            "unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"cannot rebuild a model with {', '.join(found)}")
@@ -87,23 +92,29 @@ class PieceModel:
         """Whether no piece reaches from one word into the next, so that words can be encoded one by one."""
         return not any(re.search(f"[^{MARKER}]{MARKER}", piece.text) for piece in self.pieces)
 
-    def tokenizer(self) -> Tokenizer:
-        """The same normaliser, space marker, scores and byte fallback as a ``tokenizers`` pipeline."""
-        tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
+    def normaliser(self) -> normalizers.Normalizer:
+        """The model's character map, its treatment of extra spaces, and the marker that it puts before a text."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {MARKER}]+\z"), ""))
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(MARKER))
-        tokenizer.normalizer = normalizers.Sequence(steps)
+        return normalizers.Sequence(steps)
+
+    def tokenizer(self) -> Tokenizer:
+        """A tokenizer for normalised text, with the model's space marker, scores, symbols and byte fallback."""
+        tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        if self.algorithm == BPE:
+            symbols = (piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED)
+            tokenizer.add_tokens([AddedToken(symbol, normalized=False) for symbol in symbols])
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each piece contributes to a decoded text, with spaces still marked."""
 
         def surface(piece: Piece) -> bytes:
-            if piece.kind == Kind.NORMAL:
+            if piece.kind in (Kind.NORMAL, Kind.USER_DEFINED):
                 return piece.text.encode()
             if piece.kind == Kind.BYTE:
                 return bytes([int(piece.text.strip("<>"), 16)])
@@ -113,15 +124,21 @@ class PieceModel:
 
     def _names(self) -> list[str]:
         """Special pieces get a space into their names, so that no text, whose spaces are all marked, spells them."""
-        return [piece.text if piece.kind in (Kind.NORMAL, Kind.BYTE) else f" {piece.text}" for piece in self.pieces]
+        return [f" {piece.text}" if piece.kind in (Kind.UNKNOWN, Kind.CONTROL) else piece.text for piece in self.pieces]
 
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
     def _unigram(self) -> models.Unigram:
-        """A byte piece scores below any spelling of its name, so only the fallback ever chooses it."""
+        """A user's symbol outscores any spelling of it. A byte piece never does, so only the fallback chooses it."""
         lowest = min(piece.score for piece in self.pieces) - 1
-        scores = [lowest * len(piece.text) if piece.kind == Kind.BYTE else piece.score for piece in self.pieces]
+
+        def score(piece: Piece) -> float:
+            if piece.kind == Kind.USER_DEFINED:
+                return SYMBOL_BONUS * (len(piece.text.encode()) - 1)
+            return lowest * len(piece.text) if piece.kind == Kind.BYTE else piece.score
+
+        scores = map(score, self.pieces)
         return models.Unigram(list(zip(self._names(), scores, strict=True)), self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:

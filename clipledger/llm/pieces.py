@@ -83,8 +83,7 @@ class _Codec:
     def __init__(self, content: bytes) -> None:
         self.model = PieceModel.parse(content)
         self.by_word = self.model.splits_into_words
-        self.tokenizer = self.model.tokenizer()
-        self.normaliser, self.tokenizer.normalizer = self.tokenizer.normalizer, None
+        self.normaliser, self.tokenizer = self.model.normaliser(), self.model.tokenizer()
         self.original = SentencePieceProcessor(model_proto=content + WITHOUT_NORMALISER)
         self.surfaces = pa.array([*self.model.surfaces(), self.model.unknown_surface], pa.binary())
         self.known = self._encode_words(pa.array([], pa.string()))
@@ -148,7 +147,7 @@ class _Codec:
         return entries.take(positions)
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
-        texts = words.to_pylist()
+        texts = pc.replace_substring(words, " ", MARKER).to_pylist()
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         expected = self.original.encode(texts, num_threads=1) if texts else []
         differs = pa.array([own != other for own, other in zip(ids, expected, strict=True)], pa.bool_())

@@ -10,16 +10,16 @@ verdicts blocks. A URL that is null or has no ``://`` has an empty host and path
 one for one, however long or often repeated their URLs are. An empty table gives an empty result.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, compress
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipledger.functions.parsing import lower_ascii
 from clipledger.llm.cascade import MAX_CASCADE_BYTES, BloomCascade
 from clipledger.llm.rows import text_of
 from clipledger.llm.scratch import stored
@@ -45,7 +45,7 @@ class UrlFilter:
     def judge(self, pages: DataFrame, url_column: str = "url") -> DataFrame:
         """Add ``host``, ``path``, the winning ``rule`` or null, and the ``verdict`` to every row."""
         rules, url = _keyed(self.rules), F.make_valid_utf8(text_of(url_column))
-        host, path = _lower(F.regexp_extract(url, HOST_AND_PATH, 1)), F.regexp_extract(url, HOST_AND_PATH, 2)
+        host, path = lower_ascii(F.regexp_extract(url, HOST_AND_PATH, 1)), F.regexp_extract(url, HOST_AND_PATH, 2)
         shapes = sorted(map(tuple, rules.select("labels", "length").distinct().collect()), reverse=True)
         keys_of = partial(_keys, shapes=shapes)
         universe = pages.select(F.explode_outer(per_row(keys_of, pa.list_(pa.string()))(host, path)).alias("key"))
@@ -66,13 +66,9 @@ class UrlFilter:
         return pages.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict})
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _keyed(rules: DataFrame) -> DataFrame:
     """Each rule's ``key`` and ``verdict``, with the ``labels`` in its host and the ``length`` of its path."""
-    host, path = _lower(text_of("host")), text_of("path")
+    host, path = lower_ascii(text_of("host")), text_of("path")
     sound = F.col("verdict").isin(ALLOW, BLOCK) & host.rlike("^[^/]+$") & ((path == "") | path.startswith("/"))
     complaint = F.raise_error(F.concat_ws(" ", F.lit("malformed URL rule:"), "verdict", host, path))
     key = F.when(sound, F.concat(host, path)).otherwise(complaint)

@@ -92,8 +92,9 @@ def test_any_text_is_encoded_alike(content):
         {"normaliser": field(spec.DUMMY_PREFIX, 0) + field(spec.SQUEEZE_SPACES, 0)},
         {"normaliser": SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()},
         {"more_pieces": [(f"a{MARKER}", -1.0, Kind.NORMAL)]},
+        {"more_pieces": [(text, 0.0, Kind.USER_DEFINED) for text in ("ami", "amit", f"{MARKER}pad", "\n")]},
     ],
-    ids=["byte fallback", "unknown piece", "spaces as they are", "character map", "pieces across words"],
+    ids=["byte fallback", "unknown piece", "spaces as they are", "character map", "pieces across words", "symbols"],
 )
 def test_other_kinds_of_model(algorithm, options, monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 0)
@@ -121,7 +122,7 @@ def test_decoding_odd_ids(spark, content):
 
 
 @pytest.mark.parametrize(
-    "broken", [b"", b"not a model", model_file(3), model_file(spec.BPE, more_pieces=[("<x>", 0.0, Kind.USER_DEFINED)])]
+    "broken", [b"", b"not a model", model_file(3), model_file(spec.BPE, more_pieces=[("<x>", 0.0, Kind.UNUSED)])]
 )
 def test_models_that_cannot_be_rebuilt_are_refused(broken):
     with pytest.raises(ValueError, match="model"):

@@ -1,4 +1,4 @@
-"""Bloom filter cascades and the URL filter on top of them."""
+"""Bloom filter cascades and the URL filter on top of them. All hosts and rules are made up."""
 
 import random
 
