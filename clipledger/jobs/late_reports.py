@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clipledger.functions.parsing import parse_day
 from clipledger.operators import corrections
 from clipledger.operators.timing import USE_COUNTS, coupon_time_counts
-from clipledger.session import materialize
+from clipledger.session import materialize, run_together
 from clipledger.sinks.stored import KeyedTable, PartitionedTable, TableStore
 from clipledger.sources.schemas import OFFLINE_COLUMNS, RECEIPT_KEY, UPDATES_SCHEMA
 
@@ -38,17 +38,21 @@ class StoredLedger:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of late reports."""
-        winners = materialize(corrections.latest_reports(updates))
-        news = materialize(corrections.unapplied_reports(winners, self._rows.read(self._rows.partitions_of(winners))))
+        unnamed = updates.where(~corrections.names_a_receipt()).distinct()
         with self._store.transaction():
-            if days := self._rows.partitions_of(news):
-                self._rows.replace_partitions(corrections.revised_bookings(self._rows.read(days), news))
-            self.quarantine.upsert(updates.where(~corrections.names_a_receipt()).distinct())
+            run_together(self._store.spark, lambda: self._revise(updates), lambda: self.quarantine.upsert(unnamed))
 
     def read(self) -> DataFrame:
         """The current ledger, with the ``update_id`` of the report that each row took, if any."""
         return self._rows.read().select(*OFFLINE_COLUMNS, "update_id")
 
+    def _revise(self, updates: DataFrame) -> None:
+        """One probe of the named days finds both the reports that are news and those that add a receipt."""
+        winners = materialize(corrections.latest_reports(updates))
+        news = materialize(corrections.unapplied_reports(winners, self._rows.read(self._rows.partitions_of(winners))))
+        if days := self._rows.partitions_of(news):
+            self._rows.replace_partitions(corrections.revised_bookings(self._rows.read(days), news))
+
 
 class StoredTimeCounts:
     """Each coupon's early, mid and late uses, adjusted by late reports instead of recounted."""

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from clipledger import files
 from clipledger.operators.skew import look_up
-from clipledger.session import materialize
+from clipledger.session import default_settings, materialize
+
+# Left to itself, Spark lists many folders with a task for each, which costs far more than the listing.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class TableStore:
@@ -56,7 +59,8 @@ class TableStore:
     def read(self, parts: Iterable[str], schema: str) -> DataFrame:
         """The rows of the given parts; none if there are no parts."""
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(files.child(self._data, part) for part in parts))
+        with default_settings(self.spark, {LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}):
+            return reader.parquet(*(files.child(self._data, part) for part in parts))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the tables no longer need. A retention policy may expire them while no job is running."""

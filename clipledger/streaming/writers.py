@@ -3,13 +3,13 @@
 With ``every``, such as ``"5 minutes"``, a stream keeps running. Without it, it stops once it has caught up.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clipledger.files import child, exists
+from clipledger.session import default_settings
 from clipledger.sinks.outputs import write_partition
 from clipledger.sinks.stored import TableStore
 
@@ -68,9 +68,9 @@ def commit_batches(
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start or resume a stream from the checkpoint in ``folder``."""
+    """Start or resume a stream from the checkpoint in ``folder``. It copies the session's settings as it starts."""
     writer = writer.option("checkpointLocation", child(folder, "checkpoint"))
-    with _state_defaults(spark):
+    with default_settings(spark, STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -96,16 +96,3 @@ def _committer(
             publish(store)
 
     return commit
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts. Those that the session chose itself are kept."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
