@@ -29,7 +29,7 @@ from clipledger.llm.rows import bytes_of, column
 from clipledger.llm.tasks import in_blocks, per_batch, values
 
 ENCODED = pa.struct({"token_ids": pa.list_(pa.int32()), "parity": pa.bool_(), "round_trip": pa.bool_()})
-BLOCK_BYTES, REMEMBERED_BYTES, WORDS_PER_BATCH = 4 * 2**20, 32 * 2**20, 20_000
+BLOCK_BYTES, REMEMBERED_BYTES, WORDS_PER_BATCH = 4 * 2**20, 24 * 2**20, 5000
 NORMALISER_PROBES = ("", " ", "a", "  two  spaces  ", "tab\tline\r\nend\n", "ﬁ Ａ ½ é 漢 🙂", f"a{MARKER}b c")
 
 
@@ -136,7 +136,9 @@ class _Codec:
         return words, np.searchsorted(cuts, text_limits)
 
     def _look_up(self, words: pa.Array) -> pa.RecordBatch:
-        positions = pc.index_in(words, self.known["word"]).fill_null(-1).to_numpy().copy()
+        """The known words are looked for among the given ones, which takes the far smaller hash table."""
+        found, positions = pc.index_in(self.known["word"], words), np.full(len(words), -1)
+        positions[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         is_new = positions < 0
         new = words.filter(is_new)
         batches = (new[start : start + WORDS_PER_BATCH] for start in range(0, len(new), WORDS_PER_BATCH))

@@ -17,13 +17,16 @@ from pyspark.sql.types import StructType
 import clipledger
 from clipledger.llm.scratch import stored_file
 
+# Spark's default batch of 64 MiB is held several times over, off the heap and in the worker, by every running task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
 Item = TypeVar("Item")
 Batches = Iterator[pa.RecordBatch]
 
 
 def per_batch(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a column function."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(function, from_arrow_type(result))
 
 
@@ -38,7 +41,7 @@ def per_row(function: Callable[..., Any], result: pa.DataType) -> Callable[...,
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """Pass the batches of each partition through ``function``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -66,6 +69,13 @@ def in_blocks(items: Iterable[Item], size_of: Callable[[Item], int], limit: int)
         yield block
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Plans run after their operator has returned, so the batch size stays set. A session's own choice is kept."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import the library without installing it. One loaded from an archive is theirs already."""

@@ -36,7 +36,7 @@ SMOOTHING, L1_PENALTY, L2_PENALTY = 0.5, 0.02, 0.3
 LENGTH_UNIT, OTHER_L2_PENALTIES = 2000, (0.01, 0.1)
 
 SIEVE_SHIFT = np.uint64(64 - 18)
-NGRAMS_PER_BLOCK = 2_000_000
+NGRAMS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
