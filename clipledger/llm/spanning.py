@@ -51,7 +51,7 @@ class Spanner:
         payload in bytes. ``payloads`` has one binary ``payload`` per ``node``. Both are read more than once.
         ``regroup`` maps distinct nodes to rows of ``group`` and ``node``; without it, strays make all their visits.
         """
-        key = members.columns[0]
+        (key,) = members.drop("node", "size").columns
         groups = members.groupBy(key).agg(F.count("*").alias("count"), self._tiles("parts"))
         groups = stored(groups.where(F.col("count") > 1), "groups")
         shared = salted_join(members, groups, key, spread_by="node", counted=True)
