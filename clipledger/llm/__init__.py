@@ -3,4 +3,7 @@
 The subpackage stands on its own; nothing else in the library imports it. Operators take a DataFrame of documents
 and the names of the columns that they read. Other columns never influence a score or disturb the work, whatever
 their names. Where an operator adds a column whose name is taken, the new column replaces the old one.
+
+Most operators read their input more than once, so it must give the same rows each time: store a DataFrame that has
+random or clock values first.
 """
