@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of steps grows only with the logarithm of a component's size, and each step is stored. Neighbours are
     never gathered into lists, so a node may have any number of them.
     """
-    edges = _as_edges(links)
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+    edges, steps = _as_edges(links), cycle((_large_star, _small_star))
+    while not _are_stars(nodes := _neighbourhoods(edges)):
+        edges = _as_edges(next(steps)(edges, nodes))
     return edges.toDF("node", "root")
 
 
@@ -25,24 +27,26 @@ def _as_edges(links: DataFrame) -> DataFrame:
     return stored(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's numbers of ``smaller`` and ``larger`` neighbours, and the ``least`` of them and itself."""
+    ends, is_high = edges.select("low", F.explode(F.array("low", "high")).alias("node")), F.col("node") != F.col("low")
+    counts = F.count_if(is_high).alias("smaller"), F.count_if(~is_high).alias("larger")
+    return stored(ends.groupBy("node").agg(F.min("low").alias("least"), *counts), "nodes")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to the least node that it knows, which may be itself."""
-    known = salted_join(edges, _least_neighbours(edges).toDF("low", "least"), "low", "left", spread_by="high")
-    return _as_edges(known.select("high", F.coalesce("least", "low").alias("low")))
+    known = nodes.where(F.col("larger") > 0).select("node", "least", "larger").toDF("low", "least", "count")
+    return salted_join(edges, known, "low", spread_by="high", counted=True).select("high", "least")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the least of them."""
-    least = _least_neighbours(edges)
-    return _as_edges(salted_join(edges, least, "high", spread_by="low").select("low", "least").union(least))
+    known = nodes.where(F.col("smaller") > 0).select("node", "least", "smaller").toDF("high", "least", "count")
+    handed_over = salted_join(edges, known, "high", spread_by="low", counted=True).select("low", "least")
+    return handed_over.union(known.select("high", "least"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(nodes: DataFrame) -> bool:
     """Whether each node with a smaller neighbour has no other neighbour at all."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_smaller"), F.count("*").alias("degree"))
-    return nodes.where((F.col("has_smaller") == 1) & (F.col("degree") > 1)).count() == 0
+    return nodes.where((F.col("smaller") > 0) & (F.col("smaller") + F.col("larger") > 1)).isEmpty()

@@ -54,10 +54,9 @@ class Spanner:
         (key,) = members.drop("node", "size").columns
         groups = members.groupBy(key).agg(F.count("*").alias("count"), self._tiles("parts"))
         groups = stored(groups.where(F.col("count") > 1), "groups")
-        shared = salted_join(members, groups, key, spread_by="node", counted=True)
-        shared = shared.select(F.col(key).alias("group"), "node", "size", "parts")
+        shared = salted_join(members, groups, key, spread_by="node", counted=True).withColumnRenamed(key, "group")
         seated = stored(shared.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), "seats")
-        hubs = seated.where(F.col("parts") > 1).groupBy("group", "parts").agg(F.min("node").alias("node"))
+        hubs = seated.where(F.col("parts") > 1).groupBy("group", "count", "parts").agg(F.min("node").alias("node"))
         hub_seats = hubs.withColumns({"part": _each_of("parts"), "size": F.lit(0)})
         home = self._search(seated.unionByName(hub_seats).withColumn("visit", F.lit(0)), payloads)
         home = stored(home, "tile-links")
@@ -66,11 +65,10 @@ class Spanner:
         if strays.isEmpty():
             return links
 
-        visits = stored(strays.groupBy("group").agg(self._tiles("visits")), "visits")
+        visits = stored(strays.groupBy("group", "count").agg(self._tiles("visits")), "visits")
         is_tangled = F.col("visits") > self.most_visits
         if regroup and not visits.where(is_tangled).isEmpty():
-            tangled = salted_join(seated, visits.where(is_tangled), "group", spread_by="node")
-            nodes = stored(tangled.select("node", "size").distinct(), "tangled")
+            nodes = stored(_with_visits(seated, visits.where(is_tangled)).select("node", "size").distinct(), "tangled")
             regrouped = stored(regroup(nodes.select("node")).join(nodes, "node"), "regrouped")
             links, visits = links.union(self.links(regrouped, payloads)), visits.where(~is_tangled)
         return links.union(self._search(_visiting_seats(seated, strays, visits), payloads).select("node", "root"))
@@ -95,10 +93,14 @@ class Spanner:
             yield seats.append_column("reaches_first", pa.array(roots == 0))
 
 
+def _with_visits(seats: DataFrame, visits: DataFrame) -> DataFrame:
+    return salted_join(seats.drop("count"), visits, "group", spread_by="node", counted=True)
+
+
 def _visiting_seats(seated: DataFrame, strays: DataFrame, visits: DataFrame) -> DataFrame:
     """Tiles in which each part of a group meets all of the group's strays, a tileful per ``visit``."""
-    hosts = salted_join(seated, visits, "group", spread_by="node").withColumn("visit", _each_of("visits"))
-    guests = salted_join(strays, visits, "group", spread_by="node").withColumn("part", _each_of("parts"))
+    hosts = _with_visits(seated, visits).withColumn("visit", _each_of("visits"))
+    guests = _with_visits(strays, visits).withColumn("part", _each_of("parts"))
     guests = guests.withColumn("visit", F.pmod(F.xxhash64("node"), "visits"))
     return hosts.select(*TILE, "node").union(guests.select(*TILE, "node"))
 

@@ -92,7 +92,7 @@ def test_pages_of_one_template_are_not_compared_throughout(spark, monkeypatch):
     texts = [f"{prose('template', 100)} {numbered_words(f'own{page}-', 0, 14)}" for page in range(600)]
     texts += [f"{text} again" for text in texts[:60]]
     assert_like_brute_force(spark, texts, NearDedup(percent=85, tile_members=4))
-    assert all(count <= Spanner.most_visits for _, count in visits)
+    assert all(count <= Spanner.most_visits for *_, count in visits)
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
