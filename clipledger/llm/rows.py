@@ -24,6 +24,11 @@ def bytes_of(name: str) -> Column:
     return text_of(name).cast("binary")
 
 
+def unused_name(rows: DataFrame, label: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    return "_" * max(map(len, rows.columns)) + label
+
+
 def row_identity(id_column: str, text_column: str) -> Column:
     """A short value that names a row and gives its place in line; its field ``id`` is the row's id.
 

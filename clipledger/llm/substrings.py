@@ -9,13 +9,19 @@ its own documents, so a passage in a third of all documents reaches its bucket o
 number of buckets grows with the corpus, and a second hash picks the bucket. So both the memory of a task and the
 chance that a window is mistaken for another, about 1 in 10**13, stay the same at every size.
 
+A corpus of terabytes has more buckets than a block has windows, which would leave nothing to pack. So windows are
+dealt as in a radix sort: first to wide ranges of buckets, then from each range to narrower ones. With the default
+sizes one such pass serves 64 GiB of text and two serve a petabyte. The result is the same for any number of passes.
+
 Null, empty and short texts have no windows. A row with a null id is neither earlier nor later than any other, so it
 stays whole and takes nothing from others. Rows with equal ids are each judged on their own text, and take nothing
 from each other. An empty table gives an empty result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -25,12 +31,15 @@ from pyspark.sql import functions as F
 
 from clipledger.llm import tasks
 from clipledger.llm import text as texts
-from clipledger.llm.rows import bytes_of, column, salted_join
+from clipledger.llm.rows import bytes_of, column, salted_join, unused_name
 from clipledger.llm.scratch import stored
 from clipledger.session import shuffle_partitions
 
 # A window that is ``settled`` is already known to be a repeat. ``variant`` parts different texts under one id.
-WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("settled", "?")])
+WINDOW = np.dtype(
+    [("hash", "<u8"), ("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("bucket", "<u4"), ("settled", "?")]
+)
+PACKED = "range int, windows binary"
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 CUT_TEXT = pa.struct(
     [("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed_spans", pa.list_(SPAN)), ("kept_text", pa.binary())]
@@ -41,7 +50,8 @@ CUT_TEXT = pa.struct(
 class SubstringDedup:
     """Finds repeats of ``width`` consecutive words across documents with integer ids.
 
-    A bucket receives the windows of about ``bucket_bytes`` of text. Tasks work on ``block_windows`` at a time.
+    A bucket receives the windows of about ``bucket_bytes`` of text. Tasks work on ``block_windows`` at a time, and
+    deal them at most ``fan_out`` ways in one pass.
     """
 
     id_column: str = "doc_id"
@@ -49,10 +59,11 @@ class SubstringDedup:
     width: int = 13
     bucket_bytes: int = 4 * 2**20
     block_windows: int = 700_000
+    fan_out: int = 2**14
 
     def __post_init__(self) -> None:
-        if self.width < 1:
-            raise ValueError("width must be positive")
+        if self.width < 1 or self.fan_out < 2:
+            raise ValueError("width must be at least 1, and fan_out at least 2")
 
     def cut(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``n_removed``, ``removed_spans`` and ``kept_text`` to every row.
@@ -65,7 +76,7 @@ class SubstringDedup:
         repeats = self._repeats(docs.where(doc_id.isNotNull()).select(key, text.alias("text")), size or 0)
 
         rows = docs.select(key, F.struct("*").alias("values"), F.spark_partition_id().alias("origin"))
-        starts = "_" * max(map(len, docs.columns)) + "starts"
+        starts = unused_name(docs, "starts")
         joined = salted_join(rows, repeats, "key", "left", spread_by="origin")
         result = tasks.per_row(self._cut_text, CUT_TEXT)(text, starts)
         added = {name: result[name] for name in CUT_TEXT.names} | {"kept_text": result["kept_text"].cast("string")}
@@ -75,31 +86,42 @@ class SubstringDedup:
         """Per document with repeats, the ``starts`` of the first occurrence of each repeated window."""
         partitions = shuffle_partitions(docs.sparkSession)
         buckets = partitions * (size // (partitions * self.bucket_bytes) + 1)
+        widths = _range_widths(buckets, self.fan_out)
         # The sort makes a task that is run again form the same blocks, whatever order its rows arrive in.
         ordered = docs.select("key.*", "text").sortWithinPartitions("id", "variant")
-        packed = tasks.map_batches(ordered, lambda batches: self._deal(batches, buckets), "bucket int, windows binary")
-        by_bucket = packed.repartitionById(partitions, "bucket").groupBy("bucket")
+        packed = tasks.map_batches(ordered, partial(self._deal, buckets, widths[0]), PACKED)
+        for wide, narrow in pairwise(widths):
+            gathered = _by_range(packed, math.ceil(buckets / wide), partitions)
+            packed = tasks.map_batches(gathered, partial(self._deal_again, narrow), PACKED)
+        by_bucket = packed.repartitionById(partitions, "range").groupBy("range")
         repeats = by_bucket.applyInArrow(_bucket_counter(self.block_windows), "id long, variant int, start int")
         per_document = repeats.groupBy("id", "variant").agg(F.collect_list("start").alias("starts"))
         return stored(per_document.select(F.struct("id", "variant").alias("key"), "starts"), "repeated-windows")
 
-    def _deal(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    def _deal(self, buckets: int, range_width: int, batches: tasks.Batches) -> tasks.Batches:
+        """Settled windows need not meet their like, so those of one document travel together."""
         hashed = (self._windows(*row) for row, _ in groupby(tasks.rows_of(batches)))
-        for block in tasks.in_blocks(hashed, lambda found: len(found[0]) + self.width, self.block_windows):
-            windows, routes = map(np.concatenate, zip(*block, strict=True))
+        for block in tasks.in_blocks(hashed, lambda found: len(found) + self.width, self.block_windows):
+            windows = np.concatenate(block)
             block.clear()
             late = _are_late(windows)
-            windows["settled"], windows["hash"][late], routes[late] = late, 0, windows["id"][late]
-            yield _packed(windows, routes % np.uint32(buckets))
+            windows["settled"], windows["hash"][late] = late, 0
+            windows["bucket"][late] = windows["id"][late] ^ windows["variant"][late]
+            windows["bucket"] %= np.uint32(buckets)
+            yield _packed(windows, range_width)
 
-    def _windows(self, doc_id: int, variant: int, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The different windows of a text, and for each the number that picks its bucket."""
+    def _deal_again(self, range_width: int, batches: tasks.Batches) -> tasks.Batches:
+        for block in tasks.in_blocks(_unpacked(batches), len, self.block_windows):
+            yield _packed(np.concatenate(block), range_width)
+
+    def _windows(self, doc_id: int, variant: int, text: bytes) -> np.ndarray:
+        """The different windows of a text, each with the 32 bits that pick its ``bucket``."""
         words = texts.word_hashes(text.split())
         hashes, starts = np.unique(texts.window_hashes(words, self.width), return_index=True)
         windows = np.zeros(len(hashes), WINDOW)
         windows["hash"], windows["id"], windows["variant"], windows["start"] = hashes, doc_id, variant, starts
-        routes = texts.window_hashes(words, self.width, texts.OTHER_BASE)[starts] >> np.uint64(32)
-        return windows, routes.astype(np.uint32)
+        windows["bucket"] = texts.window_hashes(words, self.width, texts.OTHER_BASE)[starts] >> np.uint64(32)
+        return windows
 
     def _cut_text(self, text: bytes, repeats: list[int] | None) -> tuple[int, int, list[tuple[int, int]], bytes]:
         words, spans = text.split(), []
@@ -112,12 +134,25 @@ class SubstringDedup:
         return len(words), len(words) - len(kept), spans, b" ".join(kept)
 
 
+def _range_widths(buckets: int, fan_out: int) -> list[int]:
+    """The number of buckets in a range after each pass; after the last it is 1."""
+    passes = max(1, math.ceil(math.log(buckets, fan_out)))
+    ways = min(fan_out, math.ceil(buckets ** (1 / passes)))
+    return [ways**later for later in reversed(range(passes))]
+
+
+def _by_range(packed: DataFrame, ranges: int, partitions: int) -> DataFrame:
+    """Bring a range's rows together. If there are fewer ranges than partitions, each is shared among several."""
+    lanes = math.ceil(partitions / ranges)
+    laned = packed.withColumn("lane", F.col("range") * lanes + F.spark_partition_id() % lanes)
+    return laned.repartitionById(partitions, "lane").sortWithinPartitions("range")
+
+
 def _bucket_counter(block_windows: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield a bucket's repeats block by block, remembering only the owner of each window so far."""
-        arrived = (_unpacked(packed) for batch in batches for packed in tasks.values(batch["windows"]))
         owners = np.empty(0, WINDOW)
-        for block in tasks.in_blocks(arrived, len, block_windows):
+        for block in tasks.in_blocks(_unpacked(batches), len, block_windows):
             windows = np.concatenate([owners, *block])
             block.clear()
             late = windows["settled"] | _are_late(windows)
@@ -137,14 +172,17 @@ def _are_late(windows: np.ndarray) -> np.ndarray:
     return late
 
 
-def _packed(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Its windows are laid out byte plane by byte plane, which the shuffle compresses well."""
-    order = np.argsort(buckets, kind="stable")
-    firsts = texts.run_starts(buckets[order])
+def _packed(windows: np.ndarray, range_width: int) -> pa.RecordBatch:
+    """One row per range. Its windows are laid out byte plane by byte plane, which the shuffle compresses well."""
+    ranges = windows["bucket"] // np.uint32(range_width)
+    order = np.argsort(ranges, kind="stable")
+    firsts = texts.run_starts(ranges[order])
     records = windows.view(np.uint8).reshape(-1, WINDOW.itemsize)
     rows = [records[order[start:end]].T.tobytes() for start, end in pairwise([*firsts, len(order)])]
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "windows": pa.array(rows, pa.binary())})
+    return pa.record_batch({"range": ranges[order[firsts]].astype(np.int32), "windows": pa.array(rows, pa.binary())})
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(WINDOW.itemsize, -1).T.copy().view(WINDOW).ravel()
+def _unpacked(batches: tasks.Batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed in tasks.values(batch["windows"]):
+            yield np.frombuffer(packed, np.uint8).reshape(WINDOW.itemsize, -1).T.copy().view(WINDOW).ravel()

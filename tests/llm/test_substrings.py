@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from clipledger.llm.substrings import SubstringDedup
+from clipledger.llm.substrings import SubstringDedup, _range_widths
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import frame, odd_texts, prose, with_clashes
@@ -36,6 +36,18 @@ def test_dense_repeats_in_any_blocks_and_buckets(spark, many_partitions, block_w
     assert_like_brute_force(spark, rows, SubstringDedup(width=5, bucket_bytes=300, block_windows=block_windows))
 
 
+@pytest.mark.parametrize("fan_out", [3, 8])
+def test_dealing_in_several_passes_loses_no_window(spark, many_partitions, fan_out):
+    draw = random.Random(2)
+    rows = [(draw.randrange(99), " ".join(draw.choices("abcde", k=draw.randint(0, 40)))) for _ in range(150)]
+    assert_like_brute_force(spark, rows, SubstringDedup(width=5, bucket_bytes=150, block_windows=60, fan_out=fan_out))
+
+
+def test_no_pass_deals_more_ways_than_allowed():
+    sizes = (1, 2**14, 2**14 + 1, 25_000_000, 2**30)
+    assert [_range_widths(buckets, 2**14) for buckets in sizes] == [[1], [1], [129, 1], [5000, 1], [2**20, 2**10, 1]]
+
+
 def test_a_passage_in_most_documents(spark):
     rows = [(number, f"{prose(number, 20)} {prose('shared', 60)} {prose(-number - 0.5, 5)}") for number in range(600)]
     assert_like_brute_force(spark, rows, SubstringDedup(block_windows=2000))
