@@ -24,6 +24,10 @@ MIN_HASHES = 6
 MAX_CASCADE_BYTES = 256 * 2**20
 
 
+class CascadeTooLarge(ValueError):
+    """The filters would take more memory than executors are to be sent."""
+
+
 @dataclass(frozen=True)
 class _Hashing:
     """Maps a key to ``hashes`` bits among ``words`` 64-bit words. Levels differ in their ``seed``."""
@@ -91,7 +95,7 @@ class BloomCascade:
             hashing = _Hashing(math.ceil(count * hashes / math.log(2) / 64), hashes, seed=len(levels))
             size += 8 * hashing.words
             if size > max_bytes:
-                raise ValueError(f"the cascade needs more than {max_bytes} bytes; raise the bound or split the list")
+                raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
             level = _Level.of(held, hashing)
             mistaken = level.passing(others) if levels else level.passing(universe).distinct().join(held, "key", "anti")
             levels.append(level)

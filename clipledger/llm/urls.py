@@ -5,23 +5,26 @@ rule's. So a URL has a few keys, its host's endings joined to its path's beginni
 them. One cascade, built over the keys of all the corpus's URLs, tells exactly which keys are rules. A second, built
 over the rules, tells which of them block. The pages are never shuffled.
 
+A cascade is broadcast, so its size is bounded. The default bound holds tens of millions of rules; a list that exceeds
+it is joined to the URLs' keys instead, with the same result.
+
 The longest fitting rule wins, and among equally long ones that with the longer host. A rule that is listed with both
 verdicts blocks. A URL that is null or has no ``://`` has an empty host and path, which no rule fits. Rows are judged
 one for one, however long or often repeated their URLs are. An empty table gives an empty result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, compress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.functions.parsing import lower_ascii
-from clipledger.llm.cascade import MAX_CASCADE_BYTES, BloomCascade
-from clipledger.llm.rows import text_of
+from clipledger.llm.cascade import MAX_CASCADE_BYTES, BloomCascade, CascadeTooLarge
+from clipledger.llm.rows import salted_join, text_of, unused_name
 from clipledger.llm.scratch import stored
 from clipledger.llm.tasks import in_blocks, per_batch, per_row, values
 
@@ -48,9 +51,15 @@ class UrlFilter:
         host, path = lower_ascii(F.regexp_extract(url, HOST_AND_PATH, 1)), F.regexp_extract(url, HOST_AND_PATH, 2)
         shapes = sorted(map(tuple, rules.select("labels", "length").distinct().collect()), reverse=True)
         keys_of = partial(_keys, shapes=shapes)
-        universe = pages.select(F.explode_outer(per_row(keys_of, pa.list_(pa.string()))(host, path)).alias("key"))
-        listed = BloomCascade.build(rules, universe, self.max_bytes)
-        blocking = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules, self.max_bytes)
+        key_lists = per_row(keys_of, pa.list_(pa.string()))
+        universe = pages.select(F.explode_outer(key_lists(host, path)).alias("key"))
+        try:
+            listed = BloomCascade.build(rules, universe, self.max_bytes)
+            blocking = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules, self.max_bytes)
+        except CascadeTooLarge:
+            name, place = unused_name(pages, "winner"), F.struct(host.alias("host"), path.alias("path"))
+            joined = _join_winners(pages, place, key_lists, rules).select("values.*", F.col("winner").alias(name))
+            return self._with_verdicts(joined, host, path, F.col(name)).drop(name)
 
         def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
             winners = []
@@ -61,11 +70,25 @@ class UrlFilter:
             return pa.record_batch({"rule": winners, "blocks": blocking.contains(winners)}).to_struct_array()
 
         winner = per_batch(longest_rule, pa.struct({"rule": pa.string(), "blocks": pa.bool_()}))(host, path)
-        verdict = F.when(winner["rule"] == "", self.default).when(winner["blocks"], BLOCK).otherwise(ALLOW)
+        return self._with_verdicts(pages, host, path, winner)
+
+    def _with_verdicts(self, pages: DataFrame, host: Column, path: Column, winner: Column) -> DataFrame:
         rule = F.when(winner["rule"] != "", winner["rule"])
+        verdict = F.when(rule.isNull(), self.default).when(winner["blocks"], BLOCK).otherwise(ALLOW)
         return pages.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict})
 
 
+def _join_winners(pages: DataFrame, place: Column, key_lists: Callable[..., Column], rules: DataFrame) -> DataFrame:
+    """Each page's ``values`` and the ``winner`` among the rules for its ``place``, a struct of host and path."""
+    rows = pages.select(place.alias("place"), F.struct("*").alias("values"), F.spark_partition_id().alias("origin"))
+    key = F.explode_outer(key_lists("place.host", "place.path")).alias("key")
+    keys = stored(rows.select("place").distinct().select("place", key), "url-keys").dropna()
+    verdicts = rules.groupBy("key", "labels").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
+    longest = F.max(F.struct(F.length("key"), "labels", F.col("key").alias("rule"), "blocks")).alias("winner")
+    winners = salted_join(keys, verdicts, "key", spread_by="place").groupBy("place").agg(longest)
+    return salted_join(rows, winners, "place", "left", spread_by="origin")
+
+
 def _keyed(rules: DataFrame) -> DataFrame:
     """Each rule's ``key`` and ``verdict``, with the ``labels`` in its host and the ``length`` of its path."""
     host, path = lower_ascii(text_of("host")), text_of("path")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clipledger.llm.cascade import BloomCascade
+from clipledger.llm.cascade import MAX_CASCADE_BYTES, BloomCascade
 from clipledger.llm.queries import URL_RULES
 from clipledger.llm.urls import RULE_SCHEMA, UrlFilter
 from tests.helpers import assert_same_rows, plan_of
@@ -43,9 +43,13 @@ def test_parsing_and_the_longest_rule(spark):
     result = judged(spark, URL_RULES, [row[0] for row in expected])
     assert "Join" not in plan_of(result)
     assert_same_rows(result.select("url", "host", "path", "rule", "verdict"), expected)
+    over_the_bound = judged(spark, URL_RULES, [row[0] for row in expected], max_bytes=0)
+    assert over_the_bound.dtypes == result.dtypes
+    assert_same_rows(over_the_bound, result)
 
 
-def test_many_rules_against_brute_force(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 100], ids=["cascades", "too large to broadcast"])
+def test_many_rules_against_brute_force(spark, max_bytes):
     draw = random.Random(0)
 
     def place(depth):
@@ -58,13 +62,14 @@ def test_many_rules_against_brute_force(spark):
         fitting = (rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2]))
         best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]), default=None)
         expected.append((f"http://{host}{path}", best and best[1] + best[2], best[0] if best else "block"))
-    result = judged(spark, rules, [row[0] for row in expected], default="block")
+    result = judged(spark, rules, [row[0] for row in expected], default="block", max_bytes=max_bytes)
+    assert ("Join" in plan_of(result)) == (max_bytes < MAX_CASCADE_BYTES)
     assert_same_rows(result.select("url", "rule", "verdict"), expected)
 
 
 def test_no_rules_and_no_pages(spark):
     assert_same_rows(judged(spark, [], ["http://example.com/"]).select("rule", "verdict"), [(None, "allow")])
-    assert judged(spark, URL_RULES, []).collect() == []
+    assert judged(spark, URL_RULES, []).collect() == judged(spark, URL_RULES, [], max_bytes=0).collect() == []
 
 
 def test_a_malformed_rule_fails_the_job(spark):
