@@ -9,8 +9,9 @@ A source's words miss its target by at most half of one document. All budgets us
 nested: whatever a smaller budget takes, a larger one takes too.
 
 A null source is a source like any other. A null text has no words, and a source without words or without a positive
-weight gives nothing. Rows that agree in id and text, null or not, share a draw and are taken equally often. An empty
-table gives an empty mix.
+weight gives nothing. Rows that agree in id and text, null or not, share a draw and are taken equally often, unless the
+target is reached among them: then just as many of them as it needs are taken once more. An empty table gives an empty
+mix.
 """
 
 from collections.abc import Sequence
@@ -95,9 +96,11 @@ class MixPlan:
     def _with_copies(self, rows: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"the plan has the budgets {self.budgets}, not {budget}")
-        joined = _join_sources(rows, self.thresholds.where(F.col("budget") == budget), "left", self.few_sources)
+        thresholds = self.thresholds.where(F.col("budget") == budget)
+        joined = _join_sources(rows, thresholds, "left", self.few_sources)
         copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int")
-        return joined.withColumn("copies", F.coalesce(copies.cast("int"), F.lit(0)))
+        counted = joined.withColumn("copies", F.coalesce(copies.cast("int"), F.lit(0)))
+        return counted if thresholds.where(F.col("ties_taken") > 0).isEmpty() else _divide_ties(counted)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -117,6 +120,19 @@ def _join_sources(rows: DataFrame, per_source: DataFrame, how: str, few_sources:
     return salted_join(rows, per_source, "source", how, spread_by="draw")
 
 
+def _divide_ties(rows: DataFrame) -> DataFrame:
+    """Of the ``ties``, a source's rows whose draw is its threshold, take ``ties_taken`` once more.
+
+    They may be a third of the corpus, so they are numbered in parallel. Only rows that are alike in every column can
+    exchange numbers between runs.
+    """
+    is_tied = F.col("draw").eqNullSafe(F.col("threshold")) & (F.col("ties_taken") > 0)
+    turn = F.struct("source", F.xxhash64(F.struct("*").cast("string")), F.monotonically_increasing_id())
+    tied = with_places(stored(rows.where(is_tied).withColumn("turn", turn), "ties"), [F.col("turn")])
+    once_more = (F.col("place") % F.col("ties") < F.col("ties_taken")).cast("int")
+    return rows.where(~is_tied).unionByName(tied.withColumn("copies", F.col("copies") + once_more).select(rows.columns))
+
+
 def _weighted_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).where(F.col("source_size") > 0)
     given = weights.groupBy(_source_key(F.col("source"))).agg(F.sum("weight").cast("double").alias("weight"))
@@ -149,22 +165,26 @@ def _thresholds(sizes: DataFrame, targets: DataFrame, few_sources: bool) -> Data
         boundaries = stored(_refine(sizes, boundaries, shift, few_sources), "boundaries")
         if boundaries.where(F.col("lowest") < F.col("highest")).isEmpty():
             break
-    takes_boundary = (2 * F.col("wanted") >= F.col("words")).cast("int")
+    taken = F.floor(F.col("wanted") / (F.col("words") / F.col("ties")) + 0.5)
+    takes_boundary = (taken == F.col("ties")).cast("int")
     return boundaries.select(
         *targets.columns,
         F.round((F.col("target") - remainder) / F.col("source_size")).cast("int").alias("epochs"),
         F.when(remainder > 0, F.col("lowest") + takes_boundary).otherwise(0).alias("threshold"),
+        "ties",
+        (taken % F.col("ties")).alias("ties_taken"),
     )
 
 
 def _refine(sizes: DataFrame, boundaries: DataFrame, shift: int, few_sources: bool) -> DataFrame:
     """Split each boundary bucket by the next bits of the draw, and keep the part where its ``wanted`` words end."""
     in_boundary = F.shiftright("draw", shift + BUCKET_BITS) == F.col("bucket")
+    extent = F.min("draw").alias("lowest"), F.max("draw").alias("highest")
     histogram = (
         _join_sources(sizes.where(F.col("size") > 0), boundaries, "inner", few_sources)
         .where(in_boundary)
         .groupBy("source", "source_size", "budget", "target", "wanted", F.shiftright("draw", shift).alias("bucket"))
-        .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+        .agg(F.sum("size").alias("words"), F.count("*").alias("ties"), *extent)
     )
     before = F.sum("words").over(Window.partitionBy("source", "budget").orderBy("bucket")) - F.col("words")
     left = histogram.withColumn("wanted", F.col("wanted") - before)

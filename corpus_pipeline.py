@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row 0 to 3 times, so that the sources weigh 1, 2, 3 in turn and the number of words stays.
 
-    Null is a source too, and a null text has no words. Repeated rows are taken equally often.
+    Null is a source too, and a null text has no words. Repeated rows are taken equally often, or some of them once
+    more where the target is reached among them.
     """
     return mix_plan(docs).documents()
 
