@@ -1,6 +1,7 @@
 """Training the redemption model on in-store CSV files, and scoring receipts with it."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,21 +34,24 @@ def run_predictions(
 
     One fit on a random 80% gives the ``validation_auc`` among the result's metrics. A second fit on all rows,
     over the same stored examples, gives the model that scores, and that is saved if ``model_dir`` is given.
-    Every file's header is checked before anything is replaced; only the receipts may lack ``Date``.
+    Scoring does not wait for the validation. Every file's header is checked before anything is replaced; only the
+    receipts may lack ``Date``.
     """
     ledger = read_offline_csv(spark, ledger_paths, by_header=True, needs_date=True, multiline=multiline)
     receipts = read_offline_csv(spark, receipt_paths, by_header=True, multiline=multiline)
     examples, _ = run_together(
         spark, lambda: split_examples(training_features(spread(ledger), cutoff), settings), lambda: _check(receipts)
     )
-    validation, model = run_together(
-        spark, lambda: validate(examples, settings).first(), lambda: fit_examples(examples, settings)
-    )
+
+    def fit_and_score() -> JobResult:
+        model = fit_examples(examples, settings)
+        if model_dir:
+            model.save(spark, model_dir)
+        return _publish(model.predict(spread(receipts)).drop("merchant_id"), output_dir, "predictions")
+
+    validation, scored = run_together(spark, lambda: validate(examples, settings).first(), fit_and_score)
     log.info("area under ROC on %d held-out receipts: %s", validation.validation_rows, validation.validation_auc)
-    if model_dir:
-        model.save(spark, model_dir)
-    scores = model.predict(spread(receipts)).drop("merchant_id")
-    return _publish(scores, output_dir, "predictions", validation.asDict())
+    return replace(scored, metrics=validation.asDict())
 
 
 def run_scoring(
@@ -66,7 +70,7 @@ def run_scoring(
     receipts = read_offline_csv(spark, receipt_paths, refuse_reordered=not ignore_headers, multiline=multiline)
     if not ignore_headers:
         _check(receipts)
-    return _publish(RedemptionModel.load(spark, model_dir).predict(spread(receipts)), output_dir, "scores", {})
+    return _publish(RedemptionModel.load(spark, model_dir).predict(spread(receipts)), output_dir, "scores")
 
 
 def _check(receipts: DataFrame) -> None:
@@ -74,6 +78,6 @@ def _check(receipts: DataFrame) -> None:
     log.info("%d rows to score", receipts.count())
 
 
-def _publish(scores: DataFrame, output_dir: str, name: str, metrics: dict[str, float | None]) -> JobResult:
+def _publish(scores: DataFrame, output_dir: str, name: str) -> JobResult:
     written = write_csv(scores, child(output_dir, name))
-    return JobResult(written.records.toDF(*scores.columns), {name: written}, metrics)
+    return JobResult(written.records.toDF(*scores.columns), {name: written})
