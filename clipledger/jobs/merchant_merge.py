@@ -22,19 +22,29 @@ class MerchantTable:
         self._counts = KeyedTable(self._store, "counts", CONSUMPTION_SCHEMA, ["merchant_id"])
         self.merged_files = KeyedTable(self._store, "merged_files", "file_name string", ["file_name"])
 
-    def merge(self, online_paths: str | list[str]) -> int:
-        """Add the files that are not counted yet, and return their number. Known files are not even opened."""
+    def merge(self, online_paths: str | list[str], files_per_commit: int = 10_000) -> int:
+        """Add the files that are not counted yet, and return their number. Known files are not even opened.
+
+        A backlog is worked off in name order, ``files_per_commit`` at a time, so a stop loses one step at most.
+        """
+        if files_per_commit < 1:
+            raise ValueError("files_per_commit must be positive")
         spark = self._store.spark
         delivered = list_online_files(spark, online_paths).groupBy("file_name").agg(F.min("path").alias("path"))
         new_files = materialize(delivered.join(self.merged_files.read(), "file_name", "left_anti"))
-        paths = [row.path for row in new_files.select("path").collect()]
-        if paths:
-            additions = consumption(parse_online_lines(read_online_lines(spark, paths)))
-            with self._store.transaction():
-                self._counts.upsert(self._counts.plus(additions, SAMPLE_CLASSES))
-                self.merged_files.upsert(new_files.select("file_name"))
-        return len(paths)
+        merged, last_name = 0, ""
+        while step := new_files.where(F.col("file_name") > last_name).orderBy("file_name").take(files_per_commit):
+            in_step = F.col("file_name").between(step[0].file_name, step[-1].file_name)
+            self._add([row.path for row in step], new_files.where(in_step).select("file_name"))
+            merged, last_name = merged + len(step), step[-1].file_name
+        return merged
 
     def read(self) -> DataFrame:
         """The current merchant table."""
         return self._counts.read()
+
+    def _add(self, paths: list[str], names: DataFrame) -> None:
+        additions = consumption(parse_online_lines(read_online_lines(self._store.spark, paths)))
+        with self._store.transaction():
+            self._counts.upsert(self._counts.plus(additions, SAMPLE_CLASSES))
+            self.merged_files.upsert(names)
