@@ -33,7 +33,7 @@ from clipledger.llm import tasks
 from clipledger.llm import text as texts
 from clipledger.llm.components import connected_components
 from clipledger.llm.prefixes import rare_element_groups
-from clipledger.llm.rows import bytes_of, keep_rows, row_identity, salted_join
+from clipledger.llm.rows import bytes_of, column, keep_rows, row_identity, salted_join
 from clipledger.llm.scratch import stored
 from clipledger.llm.spanning import Matches, Spanner
 
@@ -94,6 +94,31 @@ class NearDedup:
         firsts = self._components(docs).where(F.col("row") == F.col("root")).select("row")
         return keep_rows(docs, self._identity(), stored(firsts.distinct(), "first-rows"))
 
+    def thin(self, docs: DataFrame, within: str) -> DataFrame:
+        """Leave out near copies among the texts that agree in the column ``within``, by their signatures alone.
+
+        This is for training data, and takes far fewer steps than ``drop`` and no ids. Texts are ordered by a hash,
+        and one goes if its signature matches that of the first text in any of its buckets. Matches are not confirmed,
+        so a text somewhat under the threshold may go too. Rows with equal texts stay or go together.
+        """
+        text, group = bytes_of(self.text_column), F.xxhash64(column(within))
+        node, sketch = F.xxhash64(group, text), tasks.per_row(self._sketch, SKETCH)(text)
+        sketched = docs.select(node.alias("node"), group.alias("group"), sketch.alias("sketch"))
+        sketches = stored(sketched.select("node", "group", "sketch.signature", "sketch.bands").distinct(), "sketches")
+        bands = sketches.select("node", "group", F.explode("bands").alias("band"))
+        members = bands.select("node", F.xxhash64("group", "band").alias("bucket"))
+        buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("count"))
+        shared = stored(buckets.where(F.col("count") > 1), "shared-buckets")
+        pairs = salted_join(members, shared, "bucket", spread_by="node", counted=True).select("node", "first")
+        pairs = stored(pairs.where(F.col("node") != F.col("first")).distinct(), "pairs")
+
+        signatures = sketches.select("node", "signature")
+        signed = salted_join(pairs, signatures.toDF("first", "other"), "first", spread_by="node")
+        matches = tasks.per_row(lambda *pair: self._signature_matcher(list(pair))(0, [1])[0], pa.bool_())
+        copies = signed.join(signatures, "node").where(matches("signature", "other"))
+        copies = stored(copies.select("node").distinct(), "near-copies")
+        return docs.join(copies, node == copies["node"], "left_anti")
+
     def _band_miss_chance(self, width: int) -> float:
         return (1 - (self.percent / 100) ** width) ** (self.hashes // width)
 

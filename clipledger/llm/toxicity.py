@@ -1,9 +1,10 @@
 """A toxicity classifier: linear in character n-grams that are scaled by naive Bayes log-count ratios.
 
-Spark counts the n-grams of the labelled sample by class. Those whose counts depart most from chance become the
+Spark counts the n-grams of the labelled sample by class. All whose counts depart clearly from chance become the
 features, each scaled by the log of its share in toxic text over its share in clean text (Wang and Manning, 2012).
 A logistic regression on these features and the text's length gives the score. All counts are damped by a
-logarithm, so one repetitive text cannot dominate.
+logarithm, so one repetitive text cannot dominate. Nor can one that is often copied: near copies with the same label
+are reduced to one text before the sample is drawn.
 
 Whole texts of any length are scored, and equal texts score alike. A null or empty text has no n-grams and gets the
 score of the intercept. Without any labelled text every score is 0.5; with one label only, scores lean to that label.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from clipledger.llm import tasks
 from clipledger.llm import text as texts
 from clipledger.llm.logistic import SparseRows, fit_logistic, sigmoid
+from clipledger.llm.minhash import NearDedup
 from clipledger.llm.rows import bytes_of
 from clipledger.llm.sampling import draw_sample
 from clipledger.llm.scratch import stored
@@ -53,14 +55,16 @@ class NgramFeatures:
         sieve[self.ngrams >> SIEVE_SHIFT] = True
         return sieve
 
-    def of(self, text: bytes) -> np.ndarray:
-        """The scaled count of each n-gram, then the constant and the length."""
-        plain, counts = texts.plain_text(text), np.zeros(len(self.ngrams), np.int64)
+    def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and their values: the scaled count of each n-gram in the text, then the constant and the length."""
+        plain, counts = texts.plain_text(text), np.zeros(len(self.ngrams), np.int32)
         for hashes in texts.ngram_hashes(plain, ORDERS):
             likely = hashes[self._sieve.take((hashes >> SIEVE_SHIFT).view(np.int64))]
             positions = np.searchsorted(self.ngrams, likely, side="right") - 1
-            counts += np.bincount(positions[self.ngrams[positions] == likely], minlength=len(counts))
-        return np.append(np.log1p(counts) * self.ratios, (1.0, np.log1p(len(plain) / LENGTH_UNIT)))
+            np.add.at(counts, positions[self.ngrams[positions] == likely], np.int32(1))
+        found, others = np.flatnonzero(counts > 0), (1.0, np.log1p(len(plain) / LENGTH_UNIT))
+        columns = np.append(found, (len(counts), len(counts) + 1))
+        return columns, np.append(np.log1p(counts[found]) * self.ratios[found], others)
 
 
 @dataclass(frozen=True)
@@ -71,17 +75,14 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     @classmethod
-    def fit(
-        cls, labelled: DataFrame, *, max_examples: int = 12_000, max_bytes: int = 64 * 2**20, max_features: int = 2000
-    ) -> "ToxicityModel":
+    def fit(cls, labelled: DataFrame, *, max_examples: int = 12_000, max_bytes: int = 64 * 2**20) -> "ToxicityModel":
         """Learn from rows of ``text`` and ``label`` (1: toxic), sampled to ``max_examples`` and ``max_bytes``."""
-        sample = draw_sample(labelled, max_examples, max_bytes)
-        features = _telling_ngrams(sample.rows, max_features)
+        sample = draw_sample(NearDedup().thin(labelled, within="label"), max_examples, max_bytes)
+        features = _telling_ngrams(sample.rows)
         entry = np.dtype([("column", np.int32), ("value", np.float32)])
 
         def packed_entries(text: bytes) -> bytes:
-            values = features.of(text)
-            return np.rec.fromarrays([np.flatnonzero(values), values[values != 0]], entry).tobytes()
+            return np.rec.fromarrays(features.of(text), entry).tobytes()
 
         packed, labels, weights = sample.gather(tasks.per_row(packed_entries, pa.binary())("text"))
         rows = np.arange(len(packed)).repeat([len(entries) // entry.itemsize for entries in packed])
@@ -96,10 +97,11 @@ class ToxicityModel:
         return tasks.per_row(self._score, pa.float64())(bytes_of(text_column))
 
     def _score(self, text: bytes) -> float:
-        return sigmoid(self.features.of(text) @ self.coefficients)
+        columns, values = self.features.of(text)
+        return sigmoid(values @ self.coefficients[columns])
 
 
-def _telling_ngrams(examples: DataFrame, most: int) -> NgramFeatures:
+def _telling_ngrams(examples: DataFrame) -> NgramFeatures:
     marked = examples.select("text", (F.col("label").cast("int") == 1).alias("is_toxic"))
     partial = tasks.map_batches(marked, _count_ngrams, "ngram long, texts long, toxic long, clean long")
     sums = (F.sum(name).alias(name) for name in ("texts", "toxic", "clean"))
@@ -110,7 +112,7 @@ def _telling_ngrams(examples: DataFrame, most: int) -> NgramFeatures:
         toxic, clean, share = F.col("toxic"), F.col("clean"), totals.toxic / sum(totals)
         ratio = F.log((toxic / share + SMOOTHING) / (clean / (1 - share) + SMOOTHING))
         evidence = _surprise(toxic, (toxic + clean) * share) + _surprise(clean, (toxic + clean) * (1 - share))
-        telling = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "ngram").limit(most)
+        telling = counts.where(evidence >= MIN_EVIDENCE)
         chosen = sorted((ngram % 2**64, value) for ngram, value in telling.select("ngram", ratio).collect())
     return NgramFeatures(np.array([row[0] for row in chosen], np.uint64), np.array([row[1] for row in chosen]))
 

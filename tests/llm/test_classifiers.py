@@ -7,6 +7,7 @@ import pytest
 
 from clipledger.llm.compression import CompressionModel
 from clipledger.llm.language import LanguageModel
+from clipledger.llm.minhash import NearDedup
 from clipledger.llm.text import ngram_hashes
 from clipledger.llm.toxicity import ToxicityModel
 from tests.llm.corpus import SYLLABLES, apply_to, frame, good_and_bad, junk, labelled, odd_texts, prose
@@ -71,6 +72,38 @@ def test_toxicity_fit_ignores_partitioning_and_repeated_rows(spark, toxicity):
     assert again.coefficients.tolist() == toxicity.coefficients.tolist()
 
 
+def test_toxicity_keeps_every_telling_ngram(spark):
+    # A large vocabulary of insults, made up for the test.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("бвгджзклмнпрстфхцчшщ", k=8)) for _ in range(150)]
+    toxic = [(f"{prose(-seed, 30)} {' '.join(draw.sample(insults, 25))}", 1) for seed in range(1, 200)]
+    model = ToxicityModel.fit(labelled(spark, [*toxic, *((prose(seed, 100), 0) for seed in range(500))]))
+    telling = {ngram for insult in insults for ngram in next(ngram_hashes(insult, range(3, 7)))}
+    assert len(telling) > 2500 and telling <= set(model.features.ngrams)
+
+
+def test_a_large_group_of_toxic_near_copies_counts_once(spark):
+    # The small language, its insult and the copied text are made up for the test.
+    def in_small_language(seed):
+        return prose(seed, 40, LANGUAGES["да"]) + " хрюмз" * (seed % 5 == 0), int(seed % 5 == 0)
+
+    copied = f"{prose('copied', 400, tuple('bcfhjqwxy'))} {' '.join(INSULTS)}"
+    rows = [*rude_and_clean(range(400)), *map(in_small_language, range(60))]
+    rows += [(f"{copied} {number}", 1) for number in range(2000)]
+    model = ToxicityModel.fit(labelled(spark, rows), max_examples=1000)
+    texts, labels = zip(*map(in_small_language, range(60, 160)), *rude_and_clean(range(400, 500)), strict=True)
+    assert [score >= 0.7 for score in apply_to(spark, model.score(), [*texts, copied])] == [*labels, 1]
+    assert not np.isin(next(ngram_hashes(copied[:500], range(3, 7))), model.features.ngrams).any()
+
+
+def test_thinning_keeps_one_near_copy_per_label_and_all_other_texts(spark):
+    copied, footer = prose("copied", 200), prose("footer", 40)
+    others = [(f"{prose(seed, 40)} {footer}", seed % 2) for seed in range(200)]
+    copies = [(f"{copied} {number}", number % 2) for number in range(300)]
+    kept = list(map(tuple, NearDedup().thin(labelled(spark, others + copies), within="label").collect()))
+    assert set(others) <= set(kept) and sorted(row[1] for row in kept if row not in others) == [0, 1]
+
+
 def test_compression_scores_of_unseen_texts_are_right_and_calibrated(spark, compression):
     texts, labels = zip(*good_and_bad(range(600, 900)), strict=True)
     scores = np.array(apply_to(spark, compression.score(), texts))
