@@ -12,6 +12,9 @@ from clipledger.llm.scratch import stored
 
 MAX_CLASSES = 1000
 
+# Twice a label's part and so many texts more are drawn at first, so neither chance nor an estimate leaves it short.
+SPARE_DRAWS = 50
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -55,6 +58,7 @@ def labelled_texts(
 def draw_sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> Sample:
     """Draw different texts at random from rows of ``text`` and ``label``; each label has an equal part of both bounds.
 
+    A label's texts are taken in the order of their draws until its part is full, however often each is repeated.
     Null labels, null and empty texts, and texts that would fill over a quarter of their label's part are left out.
     """
     rows = labelled.where(F.col("label").isNotNull()).select("label", bytes_of("text").alias("text"))
@@ -62,8 +66,9 @@ def draw_sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> Sampl
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"a classifier takes at most {MAX_CLASSES} different labels")
     examples, size = (bound // max(len(counts), 1) for bound in (max_examples, max_bytes))
-    shares = {label: min(1.0, examples / count) for label, count in counts.items()}
     usable = rows.where(F.length("text").between(1, size // 4)).withColumn("draw", _draw("text"))
+    different = usable.groupBy("label").agg(F.approx_count_distinct("draw")).collect()
+    shares = {label: min(1.0, (2 * examples + SPARE_DRAWS) / count) for label, count in different}
     drawn = stored(usable.where(_is_drawn(shares)).distinct(), "sample")
 
     taken, filled = dict.fromkeys(counts, 0), dict.fromkeys(counts, 0)

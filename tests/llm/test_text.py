@@ -77,6 +77,16 @@ def test_samples_keep_their_bounds_and_the_shares_of_the_labels(spark):
     assert np.average(labels, weights=weights) == pytest.approx(0.05, abs=0.01)
 
 
+def test_copies_and_unusable_texts_do_not_shrink_a_sample(spark):
+    rows = [(f"rare {number}", 0) for number in range(3)] + [(f"common {number}", 1) for number in range(500)]
+    copies = [rows[0], rows[-1], ("", 0)] * 5000
+    too_long = [(f"{number} {'x' * 300}", 1) for number in range(5000)]
+    plain, padded = (sampling.draw_sample(labelled(spark, rows + more), 40, 2000) for more in ([], copies + too_long))
+    texts, labels, _ = padded.gather()
+    assert Counter(labels.tolist()) == {0: 3, 1: 20}
+    assert texts == plain.gather()[0] and padded.weights == plain.weights
+
+
 def test_too_many_labels_are_refused(spark, monkeypatch):
     monkeypatch.setattr(sampling, "MAX_CLASSES", 2)
     with pytest.raises(ValueError, match="different labels"):
