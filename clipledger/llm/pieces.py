@@ -5,7 +5,8 @@ has not met, in multithreaded batches, and assembles the texts' ids from them. A
 words is given whole texts instead.
 
 Parity with the ``sentencepiece`` library is verified twice. A model is refused unless both normalise a set of
-awkward texts alike. And every word is encoded by both, so each document says whether they agree on all of it.
+awkward texts alike. And every text is normalised and every word encoded by both, so each document says whether they
+agree on all of it.
 
 A null text counts as empty and has no tokens. Names of special tokens within a text are ordinary text. Rows are
 encoded one for one, whatever their ids and however often they repeat. An empty table gives an empty result.
@@ -41,7 +42,7 @@ class PieceTokenizer:
     threads: int = 2
 
     def __post_init__(self) -> None:
-        _codec(self.content).check_normaliser(SentencePieceProcessor(model_proto=self.content))
+        _codec(self.content).check_normaliser()
 
     @classmethod
     def load(cls, path: str, threads: int = 2) -> "PieceTokenizer":
@@ -84,23 +85,30 @@ class _Codec:
         self.model = PieceModel.parse(content)
         self.by_word = self.model.splits_into_words
         self.normaliser, self.tokenizer = self.model.normaliser(), self.model.tokenizer()
-        self.original = SentencePieceProcessor(model_proto=content + WITHOUT_NORMALISER)
+        self.original = SentencePieceProcessor(model_proto=content)
+        self.original_for_words = SentencePieceProcessor(model_proto=content + WITHOUT_NORMALISER)
         self.surfaces = pa.array([*self.model.surfaces(), self.model.unknown_surface], pa.binary())
         self.known = self._encode_words(pa.array([], pa.string()))
 
-    def check_normaliser(self, original: SentencePieceProcessor) -> None:
+    def check_normaliser(self) -> None:
         for probe in NORMALISER_PROBES:
-            if self._normalised(probe) != original.normalize(probe).replace(MARKER, " "):
+            if self._normalised(probe) != self._normalised_by_original(probe):
                 raise ValueError(f"the rebuilt normaliser departs from the model's on {probe!r}")
 
     def encode(self, texts: list[bytes]) -> pa.StructArray:
-        words, limits = self._words([self._normalised(text.decode(errors="replace")).encode() for text in texts])
+        normalised, normalised_alike = [], np.empty(len(texts), bool)
+        for position, text in enumerate(text.decode(errors="replace") for text in texts):
+            own = self._normalised(text)
+            normalised.append(own.encode())
+            normalised_alike[position] = own == self._normalised_by_original(text)
+        words, limits = self._words(normalised)
         numbered = words.dictionary_encode()
         entries = self._look_up(numbered.dictionary).select(["ids", "differs"]).take(numbered.indices)
         ids = pa.ListArray.from_arrays(entries["ids"].offsets.take(limits), entries["ids"].values)
         differences = np.append(0, entries["differs"].to_numpy(zero_copy_only=False).cumsum())[limits]
         round_trip = pc.equal(self.decode(ids).cast(pa.binary()), pa.array(texts, pa.binary()))
-        fields = {"token_ids": ids, "parity": pa.array(np.diff(differences) == 0), "round_trip": round_trip}
+        parity = pa.array(normalised_alike & (np.diff(differences) == 0))
+        fields = {"token_ids": ids, "parity": parity, "round_trip": round_trip}
         return pa.record_batch(fields).to_struct_array()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -112,6 +120,9 @@ class _Codec:
     def _normalised(self, text: str) -> str:
         return self.normaliser.normalize_str(text).replace(MARKER, " ")
 
+    def _normalised_by_original(self, text: str) -> str:
+        return self.original.normalize(text).replace(MARKER, " ")
+
     def _finished(self, joined: bytes) -> str:
         try:
             text = joined.decode()
@@ -151,7 +162,7 @@ class _Codec:
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
         texts = pc.replace_substring(words, " ", MARKER).to_pylist()
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        expected = self.original.encode(texts, num_threads=1) if texts else []
+        expected = self.original_for_words.encode(texts, num_threads=1) if texts else []
         differs = pa.array([own != other for own, other in zip(ids, expected, strict=True)], pa.bool_())
         return pa.record_batch({"word": words, "ids": pa.array(ids, pa.list_(pa.int32())), "differs": differs})
 

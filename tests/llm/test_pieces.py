@@ -112,6 +112,17 @@ def test_a_departure_from_the_original_is_reported(content):
     assert codec.encode([b"plain", b"", b"a line\nbreak"]).field("parity").to_pylist() == [True, True, False]
 
 
+def test_a_text_that_is_normalised_differently_has_no_parity():
+    normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    content = model_file(spec.BPE, normaliser=normaliser + field(spec.ESCAPE_SPACES, 1))
+    codec, original = pieces._codec(PieceTokenizer(content).content), SentencePieceProcessor(model_proto=content)
+    # Made up for the test: the two libraries map a ligature or a wide letter differently if an accent follows it.
+    texts = ["kami ﬁ", "kami ﬁ\u0301", "", "Ａ\u0301 tora"]
+    encoded = codec.encode([text.encode() for text in texts]).to_pylist()
+    same_ids = [row["token_ids"] == original.encode(text) for row, text in zip(encoded, texts, strict=True)]
+    assert [row["parity"] for row in encoded] == same_ids == [True, False, True, False]
+
+
 def test_decoding_odd_ids(spark, content):
     original = SentencePieceProcessor(model_proto=content)
     word, cut_character = original.encode("word"), original.piece_to_id(["<0xE2>", "<0x96>"])
