@@ -1,7 +1,8 @@
 """The redemption record of a receipt's user, merchant and coupon, as it was known on the day of receipt."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from clipledger.functions.parsing import parse_day
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS
 from clipledger.model.features import is_redeemed
 from clipledger.operators.events import having
-from clipledger.operators.skew import look_up
-from clipledger.session import materialize, run_together
+from clipledger.operators.skew import HOT_KEY_ROWS, hot_keys, look_up
+from clipledger.session import materialize, run_together, tasks_for
 from clipledger.sources.schemas import RECEIPT_KEY
 
 # Whose record is kept, and the ids that name them.
@@ -22,23 +23,34 @@ SUBJECTS = {
     "pair": ("user_id", "merchant_id"),
 }
 
+# Subjects that are counted in one shuffle. The ids of each begin with those of the one before it.
+SHUFFLES = (("coupon",), ("merchant",), ("user", "pair"))
 
-def with_history(training: DataFrame, scoring: DataFrame) -> DataFrame:
+# Rows that need not meet the others of their id are dealt out in runs of 2 ** RUN_BITS stored rows.
+RUN_BITS = 10
+
+
+def with_history(training: DataFrame, scoring: DataFrame, *, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every training and scoring receipt with ``<subject>_receipts`` and ``<subject>_redeemed`` for all ``SUBJECTS``.
 
     Only training receipts whose redemption window had closed before the row's own day count, so no label leaks.
-    The counts are null where an id or the date is missing. They are summed over daily totals, so even the largest
-    merchant brings a window one row per day.
+    The counts are null where an id or the date is missing. The receipts of an ordinary id are counted by a window
+    over themselves. Those of an id with ``hot_rows`` or more stay spread, and look up sums of its daily totals.
     """
     labelled = training.select(F.lit("training").alias("data_set"), *RECEIPT_KEY, "label")
     unlabelled = scoring.select(F.lit("scoring").alias("data_set"), *RECEIPT_KEY)
-    day = F.unix_date(parse_day(F.col("date_received")))
-    receipts = materialize(labelled.unionByName(unlabelled, allowMissingColumns=True).withColumn("day", day))
-    records = run_together(receipts.sparkSession, *(partial(_records, receipts, *entry) for entry in SUBJECTS.items()))
-    rows = receipts
-    for ids, record in zip(SUBJECTS.values(), records, strict=True):
-        rows = look_up(rows.select("*", _key(ids)), record, ["key"], keys_like=receipts.select(_key(ids))).drop("key")
-    return rows.drop("day")
+    day, run = F.unix_date(parse_day(F.col("date_received"))), F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
+    both = labelled.unionByName(unlabelled, allowMissingColumns=True)
+    receipts = materialize(both.withColumns({"day": day, "run": run}))
+    summing = (partial(_hot_records, receipts, subject, hot_rows) for subject in SUBJECTS)
+    tasks, *sums = run_together(receipts.sparkSession, partial(tasks_for, receipts), *summing)
+    rows, records = receipts, dict(zip(SUBJECTS, sums, strict=True))
+    for subjects in SHUFFLES:
+        for subject in subjects:
+            key = _key(SUBJECTS[subject])
+            rows = look_up(rows.select("*", key), records[subject], ["key"], keys_like=receipts.select(key)).drop("key")
+        rows = _count_the_rest(rows, subjects, tasks)
+    return rows.select(*labelled.columns, *(name for subject in SUBJECTS for name in _counts(subject)))
 
 
 def _key(ids: Sequence[str]) -> Column:
@@ -46,10 +58,40 @@ def _key(ids: Sequence[str]) -> Column:
     return F.struct(F.struct(*ids).alias("ids"), "day").alias("key")
 
 
-def _records(receipts: DataFrame, subject: str, ids: Sequence[str]) -> DataFrame:
-    counts = {"receipts": F.count("label"), "redeemed": F.count_if(is_redeemed())}
-    daily = having(receipts, *ids, "day").groupBy(*ids, "day").agg(*(n.alias(name) for name, n in counts.items()))
-    by_day = Window.partitionBy(*ids).orderBy("day")
-    settled = by_day.rangeBetween(Window.unboundedPreceding, -REDEMPTION_WINDOW_DAYS - 1)
-    sums = (F.coalesce(F.sum(name).over(settled), F.lit(0)).alias(f"{subject}_{name}") for name in counts)
+def _counts(subject: str) -> dict[str, Column]:
+    counted = F.col("day").isNotNull() & F.col("label").isNotNull()
+    return {f"{subject}_receipts": F.count_if(counted), f"{subject}_redeemed": F.count_if(counted & is_redeemed())}
+
+
+def _over_settled(amount: Column, *group: str) -> Column:
+    by_day = Window.partitionBy(*group).orderBy("day")
+    return amount.over(by_day.rangeBetween(Window.unboundedPreceding, -REDEMPTION_WINDOW_DAYS - 1))
+
+
+def _has_history(subject: str) -> Column:
+    return reduce(and_, (F.col(column).isNotNull() for column in (*SUBJECTS[subject], "day")))
+
+
+def _hot_records(receipts: DataFrame, subject: str, hot_rows: int) -> DataFrame:
+    """The counts of hot ids. Even the largest merchant brings this window only one row per day."""
+    ids, counts = list(SUBJECTS[subject]), _counts(subject)
+    known = having(receipts, *ids, "day")
+    hot = known.join(hot_keys(known, ids, hot_rows), ids, "left_semi")
+    daily = hot.groupBy(*ids, "day").agg(*(count.alias(name) for name, count in counts.items()))
+    sums = (F.coalesce(_over_settled(F.sum(name), *ids), F.lit(0)).alias(name) for name in counts)
     return materialize(daily.select(_key(ids), *sums))
+
+
+def _count_the_rest(rows: DataFrame, subjects: Sequence[str], tasks: int) -> DataFrame:
+    """Fill in the counts that were not looked up. A row's ``lane`` holds all rows of its widest uncounted subject."""
+    lanes = []
+    for subject in subjects:
+        uncounted = _has_history(subject) & F.col(f"{subject}_receipts").isNull()
+        lanes.append(F.when(uncounted, F.xxhash64(F.lit(subject), *SUBJECTS[subject][1:])))
+    dealt = rows.withColumn("lane", F.coalesce(*lanes, "run")).repartition(tasks, *SUBJECTS[subjects[0]], "lane")
+    counts = {
+        name: F.when(_has_history(subject), F.coalesce(name, _over_settled(count, "lane", *SUBJECTS[subject])))
+        for subject in subjects
+        for name, count in _counts(subject).items()
+    }
+    return dealt.withColumns(counts).drop("lane")

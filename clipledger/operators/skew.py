@@ -48,6 +48,11 @@ def look_up(
     return rows.join(hot, key, "left_anti").join(lookup, key, how).unionByName(in_place)
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The keys that a sample shows to have ``hot_rows`` or more, at most ``MAX_HOT_KEYS``, as a table to broadcast."""
+    return F.broadcast(rows.sparkSession.createDataFrame(_hot_keys(rows, list(key), hot_rows)))
+
+
 def repeat_rows(counted: DataFrame, *, run_length: int = RUN_LENGTH) -> DataFrame:
     """Write each row out as many times as its ``copies`` say, numbered from 1 in ``copy_no``.
 

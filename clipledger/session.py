@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -17,6 +18,9 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # Spark is asked to clear the checkpoints that a session no longer uses, or a long-running stream would pile them up.
 SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
+# So many ledger rows can be sorted or grouped in a few hundred megabytes.
+TASK_ROWS = 1_000_000
+
 Result = TypeVar("Result")
 
 
@@ -79,6 +83,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The session's number of tasks for a shuffle of ``rows``, or as many more as leave each about ``TASK_ROWS``."""
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / TASK_ROWS))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, as a single gzip file does.
 
