@@ -6,15 +6,19 @@ the parts follow one another in name order. Only reports of a fixed length are s
 
 import re
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipledger import files
+from clipledger.session import default_settings
 from clipledger.sources.offline import MULTILINE_OPTIONS
 from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, OFFLINE_COLUMNS
 
+OPEN_FILES_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class Output:
@@ -24,6 +28,14 @@ class Output:
     records: DataFrame
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a partitioned write keeps a file open per partition, instead of sorting all rows of a task.
+
+    Only a task that meets ``OPEN_FILES_PER_TASK`` partitions sorts the rest of its rows.
+    """
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK})
+
+
 def write_lines(lines: DataFrame, folder: str) -> Output:
     """Write a one-column DataFrame as text part files."""
     lines.write.mode("overwrite").text(folder)

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -87,6 +88,20 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark, action):
+    """Run ``action``, and return Spark's record of each stage that it took."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    return [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}
