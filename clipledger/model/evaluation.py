@@ -1,6 +1,6 @@
 """Measuring the redemption model on receipts that it was not fitted on.
 
-Examples are encoded and stored once for all fits that can share them, and independent fits run side by side.
+Examples are encoded and stored once for all fits that can share them, and fits run side by side as memory allows.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -8,16 +8,18 @@ from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS
 from clipledger.model.features import HOLDOUT_START, is_redeemed, received_before
-from clipledger.model.fitting import fit, fit_examples, fit_without_ids, store_examples
+from clipledger.model.fitting import fit, fit_examples, fit_without_ids, fits_at_once, store_examples
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.model.splitting import count_by_side
 from clipledger.operators.roc import exact_auc, score_counts
+from clipledger.operators.skew import copies_of
 from clipledger.session import materialize, run_together
+from clipledger.sources.schemas import ID_COLUMNS, RECEIPT_KEY
 
 PENALTIES = ("0.001", "0.01", "0.1", "1")
 BACKTEST_MONTHS = ("2016-03", "2016-04", "2016-05", "2016-06")
@@ -84,7 +86,7 @@ def compare_penalties(
         model = fit_examples(examples.where(earlier), replace(settings, penalty=float(penalty)))
         return _holdout_report("penalty", penalty, model, model.score_encoded(examples.where(~earlier)))
 
-    results = _measure_each(features.sparkSession, measure, penalties)
+    results = _measure_each(examples, measure, penalties)
     best_first = Window.orderBy(F.desc_nulls_last("auc"), F.col("penalty").cast("double").desc())
     return results.withColumn("is_best", F.row_number().over(best_first) == 1)
 
@@ -92,18 +94,26 @@ def compare_penalties(
 def compare_id_features(
     features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
-    """The holdout AUC of each of the ``ID_VARIANTS``, which leave out some of the hashed ids."""
-    stored, earlier = materialize(features), received_before(holdout_start)
+    """The holdout AUC of each of the ``ID_VARIANTS``, which leave out some of the hashed ids.
+
+    The ids are hashed and stored once. A variant makes its vectors from the buckets of its own ids as it reads them.
+    """
+    hashed = replace(settings.encoding, id_columns=ID_COLUMNS).with_buckets(features)
+    hashed = hashed.withColumn("copies", copies_of(features))
+    earlier = received_before(holdout_start)
+    fitted, holdout = (materialize(hashed.where(side).drop(*RECEIPT_KEY)) for side in (earlier, ~earlier))
 
     def measure(variant: str) -> DataFrame:
-        if id_columns := ID_VARIANTS[variant]:
-            encoding = replace(settings.encoding, id_columns=id_columns)
-            model = fit(stored.where(earlier), replace(settings, encoding=encoding))
+        encoding = replace(settings.encoding, id_columns=ID_VARIANTS[variant])
+        if encoding.id_columns:
+            model = fit_examples(encoding.vectors_from_buckets(fitted), replace(settings, encoding=encoding))
+            scored = model.score_encoded(encoding.vectors_from_buckets(holdout))
         else:
-            model = fit_without_ids(stored.where(earlier), settings.penalty)
-        return _holdout_report("variant_name", variant, model, model.score(stored.where(~earlier)))
+            model = fit_without_ids(fitted, settings.penalty)
+            scored = model.score(holdout)
+        return _holdout_report("variant_name", variant, model, scored)
 
-    return _measure_each(features.sparkSession, measure, ID_VARIANTS)
+    return _measure_each(fitted, measure, ID_VARIANTS)
 
 
 def backtest(
@@ -129,11 +139,12 @@ def backtest(
             F.when(learned, mean).alias("mean_probability"),
         )
 
-    return _measure_each(features.sparkSession, measure, months)
+    return _measure_each(examples, measure, months)
 
 
-def _measure_each(spark: SparkSession, measure: Callable[[str], DataFrame], cases: Iterable[str]) -> DataFrame:
-    return reduce(DataFrame.unionByName, run_together(spark, *(partial(measure, case) for case in cases)))
+def _measure_each(examples: DataFrame, measure: Callable[[str], DataFrame], cases: Iterable[str]) -> DataFrame:
+    actions = (partial(measure, case) for case in cases)
+    return reduce(DataFrame.unionByName, run_together(examples.sparkSession, *actions, at_once=fits_at_once(examples)))
 
 
 def _holdout_report(column: str, name: str, model: RedemptionModel, scored: DataFrame) -> DataFrame:

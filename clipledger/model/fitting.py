@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
 GRADIENTS_PER_MERGE = 32
 
+# A running fit keeps its own copy of the examples in the executors' cache, at about 120 bytes each.
+CACHED_ROWS_PER_CORE = 5_000_000
+
 
 def fit(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RedemptionModel:
     """The model of the given ``training_features``."""
@@ -77,6 +80,12 @@ def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
     return replace(model, evidence=cache(partial(evidence_of, model, examples)))
 
 
+def fits_at_once(examples: DataFrame) -> int:
+    """How many fits of the stored ``examples`` can run side by side without pushing each other out of the cache."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return max(1, cores * CACHED_ROWS_PER_CORE // max(1, examples.count()))
+
+
 def _totals(examples: DataFrame) -> Row:
     copies = F.col("copies")
     amounts = {"rows": copies, "positives": F.when(is_redeemed(), copies), "squared_copies": copies**2}

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from clipledger.model import logistic
 from clipledger.model.evidence import TermSums, bucket_sums, term_sums
-from clipledger.model.features import with_defaults
 from clipledger.model.logistic import TERMS, Evidence, RedemptionModel
-from clipledger.model.vectors import Encoding
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +54,8 @@ class Belief:
         """Add the model's ``probability`` and, to learn from, each id's bucket and the row's ``id_effect``."""
         encoding = self.model.settings.encoding
         weights = logistic.bucket_table(features.sparkSession, weight=self.model.bucket_weights)
-        rows = with_defaults(features).withColumn("id_effect", F.lit(0.0))
+        rows = encoding.with_buckets(features).withColumn("id_effect", F.lit(0.0))
         for column in encoding.id_columns:
-            alone = Encoding((column,), encoding.buckets)
-            rows = alone.with_bucket(rows, F.lit(column), F.col(column), f"{column}_bucket")
             rows = logistic.add_id_effect(rows, weights, F.col(f"{column}_bucket"))
         return rows.withColumn("probability", logistic.probability(self.model.term_weights))
 

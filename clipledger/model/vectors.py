@@ -2,9 +2,13 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from clipledger.model.features import NUMERIC_FEATURES, with_defaults
 from clipledger.sources.schemas import HEADER_NAMES, ID_COLUMNS
@@ -55,6 +59,51 @@ class Encoding:
         assembled = VectorAssembler(inputCols=inputs, outputCol="vector").transform(rows)
         return _declare_size(assembled.drop("hashed_ids"), "vector", self.size)
 
+    def with_buckets(self, features: DataFrame) -> DataFrame:
+        """Give missing numeric features their defaults, and add each id's own bucket as ``<id column>_bucket``.
+
+        A call of the hasher costs far more than a hash. So it gets all ids in one call, once, twice and four times
+        over, and the bits of a bucket's entry say which of them fell into it.
+        """
+        rows, bits = with_defaults(features), {column: 2**place for place, column in enumerate(self.id_columns)}
+        if not bits:
+            return rows
+        positions, entries = nonzero_positions("hashed_ids"), nonzero_entries("hashed_ids")
+
+        def bucket(bit: int) -> Column:
+            holds = (F.get(entries, slot).cast("int").bitwiseAND(bit) > 0 for slot in range(len(bits)))
+            return F.coalesce(*(F.when(test, F.get(positions, slot)) for slot, test in enumerate(holds)))
+
+        hashed = self._hash(rows, {column: F.col(column) for column in bits}, times=bits)
+        return hashed.withColumns({f"{column}_bucket": bucket(bit) for column, bit in bits.items()}).drop("hashed_ids")
+
+    def vectors_from_buckets(self, rows: DataFrame) -> DataFrame:
+        """Add the same ``vector`` as ``with_vectors`` to rows of ``with_buckets``, without hashing any id again."""
+        ids, first_numeric, size = len(self.id_columns), self.id_positions, self.size
+        fields = list(to_arrow_type(VectorUDT()))
+
+        def assemble(*columns: pa.Array) -> pa.Array:
+            count = len(columns[0])
+            positions = np.tile(np.arange(first_numeric - ids, size, dtype=np.int32), (count, 1))
+            for slot, buckets in enumerate(columns[:ids]):
+                positions[:, slot] = buckets.fill_null(-1)
+            positions[:, :ids].sort()
+            entries = np.column_stack([positions[:, :ids] >= 0, *columns[ids:]])
+            # Ids that share a bucket add up in its last slot.
+            for slot in range(1, ids):
+                shared = entries[:, slot - 1] * (positions[:, slot - 1] == positions[:, slot])
+                entries[:, slot] += shared
+                entries[:, slot - 1] -= shared
+            kept = entries != 0
+            offsets = pa.array(np.append(0, kept.sum(axis=1).cumsum()), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, values[kept]) for values in (positions, entries)]
+            parts = [pa.array(np.zeros(count, np.int8)), pa.array(np.full(count, size, np.int32)), *lists]
+            typed = [part.cast(field.type) for part, field in zip(parts, fields, strict=True)]
+            return pa.StructArray.from_arrays(typed, fields=fields)
+
+        inputs = [*(f"{column}_bucket" for column in self.id_columns), *NUMERIC_FEATURES]
+        return _declare_size(rows.withColumn("vector", F.arrow_udf(assemble, VectorUDT())(*inputs)), "vector", size)
+
     def numeric_features(self, vector: str) -> dict[str, Column]:
         """The numeric features as they stand in an input vector, whether that is stored sparsely or densely."""
         positions = nonzero_positions(vector)
@@ -70,11 +119,12 @@ class Encoding:
         alone = {column: F.when(id_column == column, id_value) for column in self.id_columns}
         return self._hash(ids, alone).withColumn(name, F.get(nonzero_positions("hashed_ids"), 0)).drop("hashed_ids")
 
-    def _hash(self, rows: DataFrame, ids: dict[str, Column]) -> DataFrame:
+    def _hash(self, rows: DataFrame, ids: dict[str, Column], times: dict[str, int] | None = None) -> DataFrame:
         """The row travels as a struct, because Spark cannot tell ``user_id`` from the hasher's ``User_id``."""
         titles = [HEADER_NAMES[column] for column in ids]
         titled = [value.cast("string").alias(title) for title, value in zip(titles, ids.values(), strict=True)]
-        hasher = FeatureHasher(numFeatures=self.buckets, inputCols=titles, outputCol="hashed_ids")
+        inputs = [HEADER_NAMES[column] for column in ids for _ in range(times[column] if times else 1)]
+        hasher = FeatureHasher(numFeatures=self.buckets, inputCols=inputs, outputCol="hashed_ids")
         return hasher.transform(rows.select(F.struct("*").alias("_row"), *titled)).select("_row.*", "hashed_ids")
 
 
