@@ -25,6 +25,13 @@ class TermSums(NamedTuple):
     curvature: np.ndarray
     measurable: np.ndarray
 
+    @classmethod
+    def of(cls, rows: int, positives: int, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> "TermSums":
+        """The sums with those of overflowing terms blanked."""
+        measurable = np.isfinite(gradient) & np.isfinite(np.diag(curvature))
+        curvature = np.where(np.outer(measurable, measurable), curvature, 0)
+        return cls(rows, positives, loss, np.where(measurable, gradient, 0), curvature, measurable)
+
 
 def log_loss(term_weights: np.ndarray) -> Column:
     """The logistic loss of a scored row under the given weights of the ``TERMS``, in a form that cannot overflow."""
@@ -42,10 +49,7 @@ def term_sums(rows: DataFrame, term_weights: np.ndarray) -> TermSums:
     count, positives, loss, gradient, products = found
     curvature, upper = np.zeros((len(TERMS), len(TERMS))), np.triu_indices(len(TERMS))
     curvature[upper] = curvature.T[upper] = np.array(products, float)
-    gradient = np.array(gradient, float)
-    measurable = np.isfinite(gradient) & np.isfinite(np.diag(curvature))
-    curvature = np.where(np.outer(measurable, measurable), curvature, 0)
-    return TermSums(count, positives, loss or 0.0, np.where(measurable, gradient, 0), curvature, measurable)
+    return TermSums.of(count, positives, loss or 0.0, np.array(gradient, float), curvature)
 
 
 def bucket_sums(rows: DataFrame, bucket: Column, term_weights: np.ndarray, ids: Column | int = 1) -> DataFrame:

@@ -3,18 +3,20 @@
 What a fit and earlier batches taught is kept as a Gaussian belief about the weights, a mean and a precision, and each
 batch moves the mean by Newton steps against that belief (the Laplace approximation; Chapelle, Manavoglu and Rosales,
 2014). Weights that have seen much evidence move little, while a new merchant or coupon is learned at once.
-Each step is one Spark aggregation, whose result has at most one row per bucket.
+Each step is one Spark job over the packed batch, whose result has at most two numbers per bucket.
 """
 
 import logging
+from contextlib import closing
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipledger.model import logistic
-from clipledger.model.evidence import TermSums, bucket_sums, term_sums
+from clipledger.model.batches import PackedBatch
+from clipledger.model.evidence import TermSums
 from clipledger.model.logistic import TERMS, Evidence, RedemptionModel
 
 log = logging.getLogger(__name__)
@@ -61,16 +63,19 @@ class Belief:
 
     def learn(self, scored: DataFrame) -> "Belief":
         """The belief after a stored batch of labelled rows that this one has scored."""
+        with closing(PackedBatch(scored, self.model.settings.encoding)) as batch:
+            return self._learn(batch)
+
+    def _learn(self, batch: PackedBatch) -> "Belief":
         model, before = self.model, self.model.evidence()
-        term_weights, sums, converged = self._learn_terms(scored)
+        term_weights, sums, converged = self._learn_terms(batch)
         if not sums.rows:
             return self
-        weights, evidence = model.bucket_weights, before.buckets
+        weights, evidence, moves = model.bucket_weights, before.buckets, {}
         for column in sorted(model.settings.encoding.id_columns, key=LEARNING_ORDER.index):
-            bucket = F.col(f"{column}_bucket")
-            moved, curvature, settled = self._learn_buckets(scored, bucket, term_weights, evidence)
+            moved, curvature, settled = self._learn_buckets(batch, column, term_weights, moves, evidence)
             weights, evidence, converged = weights + moved, evidence + curvature, converged and settled
-            scored = _moved_by(scored, bucket, moved)
+            moves[column] = moved
         if not converged:
             log.warning("learning from %d receipts did not converge in %d passes", sums.rows, PATIENCE)
         counts = {"rows": model.rows + sums.rows, "positives": model.positives + sums.positives}
@@ -78,21 +83,21 @@ class Belief:
         return Belief(taught.backed_by(Evidence(before.terms + sums.curvature, evidence)), converged)
 
     @np.errstate(over="ignore", invalid="ignore")
-    def _learn_terms(self, rows: DataFrame) -> tuple[np.ndarray, TermSums, bool]:
+    def _learn_terms(self, batch: PackedBatch) -> tuple[np.ndarray, TermSums, bool]:
         """Newton's method. A step that does harm is halved, and one that overflows does harm."""
         start, prior = self.model.term_weights, TERM_PRECISION * np.eye(len(TERMS)) + self.model.evidence().terms
 
         def objective(moved: np.ndarray, sums: TermSums) -> float:
             return sums.loss + moved @ prior @ moved / 2
 
-        moved, sums, damping = np.zeros(len(TERMS)), term_sums(rows, start), 1.0
+        moved, sums, damping = np.zeros(len(TERMS)), batch.term_sums(start), 1.0
         for _ in range(PATIENCE):
             precision = prior + sums.curvature
             step = -_solve(precision, sums.gradient + prior @ moved, sums.measurable)
             if step @ precision @ step < TOLERANCE**2:
                 return start + moved, sums, True
             further = moved + damping * step
-            tried = term_sums(rows, start + further)
+            tried = batch.term_sums(start + further)
             if objective(further, tried) < objective(moved, sums):
                 moved, sums, damping = further, tried, min(2 * damping, 1.0)
             else:
@@ -100,7 +105,12 @@ class Belief:
         return start + moved, sums, False
 
     def _learn_buckets(
-        self, rows: DataFrame, bucket: Column, term_weights: np.ndarray, evidence: np.ndarray
+        self,
+        batch: PackedBatch,
+        column: str,
+        term_weights: np.ndarray,
+        earlier_moves: dict[str, np.ndarray],
+        evidence: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, bool]:
         """Newton's method for each bucket of one id, given its ``evidence`` so far: moves, curvature and success.
 
@@ -109,8 +119,7 @@ class Belief:
         """
         prior, moved, offset = BUCKET_PRECISION + evidence, np.zeros_like(evidence), None
         for _ in range(PATIENCE):
-            per_bucket = bucket_sums(_moved_by(rows, bucket, moved), bucket, term_weights)
-            gradient, curvature = logistic.bucket_arrays(per_bucket, self.model.settings.encoding).values()
+            gradient, curvature = batch.bucket_sums(column, term_weights, earlier_moves | {column: moved})
             offset = self._shared_error(gradient, curvature) if offset is None else offset
             step = (offset - gradient - prior * moved) / (prior + curvature)
             moved = moved + np.sign(step) * np.log1p(np.abs(step))
@@ -129,12 +138,6 @@ class Belief:
         return familiar * curvature * (familiar @ gradient) / (familiar @ curvature + BUCKET_PRECISION)
 
 
-def _moved_by(rows: DataFrame, bucket: Column, moves: np.ndarray) -> DataFrame:
-    if not moves.any():
-        return rows
-    return logistic.add_id_effect(rows, logistic.bucket_table(rows.sparkSession, weight=moves), bucket)
-
-
 def _solve(precision: np.ndarray, gradient: np.ndarray, free: np.ndarray) -> np.ndarray:
     """Solve for the ``free`` terms, in units of each one's own spread, or a far larger one would drown the others."""
     unit = free / np.sqrt(np.diag(precision))
