@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS
 from clipledger.model.features import HOLDOUT_START, is_redeemed, received_before
-from clipledger.model.fitting import fit, fit_examples, fit_without_ids, fits_at_once, store_examples
+from clipledger.model.fitting import (
+    fit,
+    fit_examples,
+    fit_without_ids,
+    fits_at_once,
+    store_examples,
+    store_in_small_parts,
+)
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.model.splitting import count_by_side
 from clipledger.operators.roc import exact_auc, score_counts
 from clipledger.operators.skew import copies_of
-from clipledger.session import materialize, run_together
+from clipledger.session import run_together
 from clipledger.sources.schemas import ID_COLUMNS, RECEIPT_KEY
 
 PENALTIES = ("0.001", "0.01", "0.1", "1")
@@ -101,7 +108,7 @@ def compare_id_features(
     hashed = replace(settings.encoding, id_columns=ID_COLUMNS).with_buckets(features)
     hashed = hashed.withColumn("copies", copies_of(features))
     earlier = received_before(holdout_start)
-    fitted, holdout = (materialize(hashed.where(side).drop(*RECEIPT_KEY)) for side in (earlier, ~earlier))
+    fitted, holdout = (store_in_small_parts(hashed.where(side).drop(*RECEIPT_KEY)) for side in (earlier, ~earlier))
 
     def measure(variant: str) -> DataFrame:
         encoding = replace(settings.encoding, id_columns=ID_VARIANTS[variant])

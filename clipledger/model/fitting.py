@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clipledger.functions.parsing import is_finite
@@ -18,15 +18,19 @@ from clipledger.model.features import NUMERIC_FEATURES, feature_cells, is_redeem
 from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, RedemptionModel
 from clipledger.model.vectors import Encoding
 from clipledger.operators.skew import copies_of
-from clipledger.session import materialize
+from clipledger.session import default_settings, materialize
 
 log = logging.getLogger(__name__)
 
 # In every iteration each task sends a gradient of the vectors' full width. So tasks should not be small, and
-# their gradients are added up in a tree in which no task takes in more than a few dozen.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 5_000_000
+# their gradients are added up in a tree in which no task takes in more than a few dozen. But a task also reads
+# all its examples in every iteration, as one cached block that is either in memory or on disk as a whole.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_500_000
 GRADIENTS_PER_MERGE = 32
 
+# A ledger row takes about ten bytes of Parquet, so one split of Spark's usual size would overfill a task.
+SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": 8 * 2**20}
+
 # A running fit keeps its own copy of the examples in the executors' cache, at about 120 bytes each.
 CACHED_ROWS_PER_CORE = 5_000_000
 
@@ -45,10 +49,16 @@ def fit_without_ids(features: DataFrame, penalty: float = DEFAULT_SETTINGS.penal
 def store_examples(features: DataFrame, encoding: Encoding, *kept: str) -> DataFrame:
     """Store what fitting and scoring need, and the ``kept`` columns, so that no pass or retry hashes ids again."""
     copies = copies_of(features).alias("copies")
-    stored = materialize(encoding.with_vectors(features).select("vector", "label", copies, *kept))
+    stored = store_in_small_parts(encoding.with_vectors(features).select("vector", "label", copies, *kept))
     return stored.withColumns(encoding.numeric_features("vector"))
 
 
+def store_in_small_parts(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` from small splits of their files, so that a fit can size its tasks without a shuffle."""
+    with default_settings(rows.sparkSession, SPLIT_SETTINGS):
+        return materialize(rows)
+
+
 def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RedemptionModel:
     """The model of some or all rows of ``store_examples``, each weighing as much as its ``copies``.
 
@@ -63,7 +73,7 @@ def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
     # MLlib takes weights for reliabilities, not repeats, when it estimates the variances that scale the penalty.
     # This factor turns them back into sample variances; it is 1 for unweighted rows.
     as_repeats = (totals.rows - totals.squared_copies / totals.rows) / (totals.rows - 1)
-    tasks = _fitting_tasks(examples.sparkSession, totals.examples)
+    vectors, tasks = _deal(examples.select("vector", "label", "copies"), totals)
     learner = LogisticRegression(
         featuresCol="vector",
         weightCol="copies",
@@ -72,8 +82,7 @@ def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
         tol=settings.tolerance,
         aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENTS_PER_MERGE))),
     )
-    vectors = _only_measurable(examples.select("vector", "label", "copies"), settings.encoding, totals.measurable)
-    regression = learner.fit(vectors.coalesce(tasks))
+    regression = learner.fit(_only_measurable(vectors, settings.encoding, totals.measurable))
     bucket_weights, slopes = np.split(regression.coefficients.toArray(), [settings.encoding.id_positions])
     term_weights = np.append(slopes, regression.intercept)
     model = RedemptionModel(settings, bucket_weights, term_weights, totals.rows, totals.positives)
@@ -90,8 +99,11 @@ def _totals(examples: DataFrame) -> Row:
     copies = F.col("copies")
     amounts = {"rows": copies, "positives": F.when(is_redeemed(), copies), "squared_copies": copies**2}
     has_spread = [(F.min(name) < F.max(name)) & is_finite(F.var_pop(name) * F.sum(copies)) for name in NUMERIC_FEATURES]
-    return examples.agg(
+    # The lower 33 bits of this id number the rows of each partition.
+    numbered = examples.withColumn("_row_no", F.monotonically_increasing_id() % 2**33 + 1)
+    return numbered.agg(
         F.count("*").alias("examples"),
+        F.max("_row_no").alias("largest_part"),
         *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()),
         F.array(*has_spread).alias("measurable"),
     ).first()
@@ -110,6 +122,15 @@ def _only_measurable(examples: DataFrame, encoding: Encoding, measurable: list[b
     return blanker.transform(examples.withColumnRenamed("vector", "_whole"))
 
 
-def _fitting_tasks(spark: SparkSession, examples: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(examples / MIN_TASK_ROWS)), math.ceil(examples / MAX_TASK_ROWS))
+def _deal(vectors: DataFrame, totals: Row) -> tuple[DataFrame, int]:
+    """The vectors in tasks of at most about ``MAX_TASK_ROWS``, and the number of those.
+
+    Stored parts are put together as they are. Only if one is too large by itself are the rows shuffled.
+    """
+    tasks = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(totals.examples / MIN_TASK_ROWS))
+    if totals.largest_part > MAX_TASK_ROWS:
+        tasks = max(tasks, math.ceil(totals.examples / MAX_TASK_ROWS))
+        return materialize(vectors.repartition(tasks, F.monotonically_increasing_id())), tasks
+    if totals.examples > MAX_TASK_ROWS:
+        tasks = max(tasks, math.ceil(vectors.rdd.getNumPartitions() / (MAX_TASK_ROWS // totals.largest_part)))
+    return vectors.coalesce(tasks), tasks
