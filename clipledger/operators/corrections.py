@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clipledger.functions.days import MONTH_PARTS, in_month_part, month_of
 from clipledger.functions.parsing import parse_day
 from clipledger.operators.events import receipts
-from clipledger.operators.skew import look_up
+from clipledger.operators.skew import look_up_few
 from clipledger.session import materialize
 from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE
 
@@ -56,7 +56,7 @@ def revised_bookings(bookings: DataFrame, reports: DataFrame) -> DataFrame:
     """The ``bookings`` in the state that stored ``unapplied_reports`` give them, and a new one where there was none."""
     states = reports.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report"))
     revisions = {name: F.nvl2("report", F.col("report")[name], name) for name in REPORT_FIELDS}
-    revised = look_up(bookings, states, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
+    revised = look_up_few(bookings, states, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
     return revised.unionByName(reports.where(F.col("bookings").isNull()).select(*bookings.columns))
 
 
@@ -113,6 +113,6 @@ def _order_of(report: Column) -> Column:
 def _with_bookings(reports: DataFrame, ledger: DataFrame, *aggregates: Column) -> DataFrame:
     """Add to stored reports, one per receipt, the number of its ``bookings`` and their aggregates; null without any."""
     keyed = within_days_of(ledger, reports).where(names_a_receipt()).drop("update_id")
-    matched = look_up(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
+    matched = look_up_few(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
     booked = matched.groupBy("update_id").agg(F.count("*").alias("bookings"), *aggregates)
     return reports.join(booked, "update_id", "left")

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipledger.session import shuffle_partitions
+from clipledger.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -16,6 +16,9 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
 
+# The size of a Bloom filter in 64-bit words. With ten million keys in it, about 6% of all other keys pass too.
+FILTER_WORDS = 2**20
+
 # The most copies of a row that are written out in one piece.
 RUN_LENGTH = 100_000
 
@@ -48,6 +51,29 @@ def look_up(
     return rows.join(hot, key, "left_anti").join(lookup, key, how).unionByName(in_place)
 
 
+def look_up_few(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``look_up``, for stored ``rows`` of which few have a match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows that
+    pass it are shuffled and joined; the others cannot have a match.
+    """
+    key = list(key)
+    if _may_broadcast(lookup, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup), key, how)
+    digest = F.xxhash64(*key)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    found = look_up(probed.where(passes).select(*rows.columns), lookup, key, how)
+    if how == "inner":
+        return found
+    return found.unionByName(probed.where(~passes).select(*rows.columns), allowMissingColumns=True)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The keys that a sample shows to have ``hot_rows`` or more, at most ``MAX_HOT_KEYS``, as a table to broadcast."""
     return F.broadcast(rows.sparkSession.createDataFrame(_hot_keys(rows, list(key), hot_rows)))
