@@ -6,7 +6,7 @@ the parts follow one another in name order. Only reports of a fixed length are s
 
 import re
 import uuid
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +78,9 @@ def write_offline_csv(ledger: DataFrame, folder: str, *, compression: str = "gzi
 
 def write_table(rows: DataFrame, folder: str, *, partition_by: str | None = None) -> Output:
     """Write a Parquet table, replacing all of it even where the session overwrites partitions dynamically."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    with unsorted_writes(rows.sparkSession) if partition_by else nullcontext():
+        writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
     return Output(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
