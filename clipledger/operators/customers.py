@@ -11,6 +11,8 @@ from clipledger.functions.parsing import parse_day
 from clipledger.functions.samples import REDEMPTION_WINDOW_DAYS, sample_tests, within_window
 from clipledger.operators.events import having, purchases, receipts
 from clipledger.operators.redemption import redemption_rate, redemption_totals
+from clipledger.operators.skew import hot_keys
+from clipledger.session import tasks_for
 
 # The habit that each class of online sample shows, from the strongest down.
 ONLINE_HABITS = {"positive": "coupon_buyer", "normal": "buyer", "negative": "collector"}
@@ -53,24 +55,16 @@ def redemption_by_habit(online: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def redemption_by_familiarity(ledger: DataFrame) -> DataFrame:
-    """Redemption rates by the number of earlier days on which the receiver bought from the merchant."""
-    dated = having(ledger, "user_id", "merchant_id").withColumns(
-        {
-            "received_on": F.when(F.col("coupon_id").isNotNull(), parse_day(F.col("date_received"))),
-            "used_on": parse_day(F.col("date_used")),
-        }
-    )
-    events = dated.select("*", F.posexplode(F.array("received_on", "used_on")).alias("position", "day"))
-    is_receipt = F.col("position") == 0
-    days = (
-        having(events, "day")
-        .groupBy("user_id", "merchant_id", "day")
-        .agg(
-            F.count_if(is_receipt).alias("receipts"),
-            F.count_if(is_receipt & within_window(F.datediff("used_on", "received_on"))).alias("redeemed"),
-            F.bool_or(~is_receipt).alias("bought"),
-        )
-    )
+    """Redemption rates by the number of earlier days on which the receiver bought from the merchant.
+
+    Few pairs of user and merchant meet twice a day, so adding days up before the shuffle would only fill each
+    scanning task's memory with its rows. That is done for the hot pairs alone.
+    """
+    pair = ["user_id", "merchant_id"]
+    rows = having(ledger, *pair)
+    hot = hot_keys(rows, pair)
+    busy, others = (_pair_events(rows.join(hot, pair, how)) for how in ("left_semi", "left_anti"))
+    days = _per_day(others.unionByName(_per_day(busy)).repartition(tasks_for(ledger), *pair))
     earlier = Window.partitionBy("user_id", "merchant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.withColumn("prior_purchase_days", F.count_if("bought").over(earlier))
@@ -95,3 +89,27 @@ def return_rates(ledger: DataFrame, within_days: int = REDEMPTION_WINDOW_DAYS) -
         .agg(F.count("*").alias("visits"), F.count_if("followed").alias("followed_visits"))
         .withColumn("return_rate", F.col("followed_visits") / F.col("visits"))
     )
+
+
+def _pair_events(ledger: DataFrame) -> DataFrame:
+    dated = ledger.withColumns(
+        {
+            "received_on": F.when(F.col("coupon_id").isNotNull(), parse_day(F.col("date_received"))),
+            "used_on": parse_day(F.col("date_used")),
+        }
+    )
+    events = dated.select("*", F.posexplode(F.array("received_on", "used_on")).alias("position", "day"))
+    is_receipt = F.col("position") == 0
+    return having(events, "day").select(
+        "user_id",
+        "merchant_id",
+        "day",
+        is_receipt.cast("long").alias("receipts"),
+        (is_receipt & within_window(F.datediff("used_on", "received_on"))).cast("long").alias("redeemed"),
+        (~is_receipt).alias("bought"),
+    )
+
+
+def _per_day(events: DataFrame) -> DataFrame:
+    days = events.groupBy("user_id", "merchant_id", "day")
+    return days.agg(*redemption_totals(), F.bool_or("bought").alias("bought"))
