@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clipledger import files
 from clipledger.operators.skew import look_up
-from clipledger.session import default_settings, materialize
+from clipledger.session import default_settings, materialize, tasks_for
 
 # Left to itself, Spark lists many folders with a task for each, which costs far more than the listing.
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -120,6 +120,9 @@ class KeyedTable:
         rows = self._store.read(layers, self._schema)
         if layers and keys is not None:
             rows = look_up(rows, keys.select(*self._key), self._key, "inner")
+        elif len(layers) > 1:
+            # Left to itself, the window would first sort each split of the scan, however many rows that unpacks to.
+            rows = rows.repartition(tasks_for(rows), *self._key)
         if len(layers) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_layer")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)

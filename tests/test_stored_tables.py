@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clipledger import session
 from clipledger.sinks.stored import KeyedTable, PartitionedTable, TableStore
 from tests.helpers import Stopped, assert_same_rows, plan_of, tuples
 
@@ -50,6 +51,18 @@ def test_only_the_changed_keys_reach_the_window_over_the_layers(spark, tmp_path)
     assert tuples(totals) == [("b", 6)]
 
 
+def test_a_whole_table_is_sorted_only_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    table = keyed(TableStore(spark, str(tmp_path)))
+    older, newer = {f"k{n}": 1 for n in range(2000)}, {f"k{n}": 2 for n in range(1000, 3000)}
+    table.replace(amounts(spark, **older))
+    table.upsert(amounts(spark, **newer))
+    rows = table.read()
+    assert "Sort" not in plan_of(rows).partition("Exchange hashpartitioning")[2]
+    assert max(count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())) <= 100
+    assert_same_rows(rows, (older | newer).items())
+
+
 def test_a_failed_transaction_changes_no_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.transaction():
