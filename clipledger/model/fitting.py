@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clipledger.functions.parsing import is_finite
@@ -54,9 +54,19 @@ def store_examples(features: DataFrame, encoding: Encoding, *kept: str) -> DataF
 
 
 def store_in_small_parts(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` from small splits of their files, so that a fit can size its tasks without a shuffle."""
+    """Store ``rows`` in parts of at most about ``MAX_TASK_ROWS``, which bounds the tasks of every pass over them.
+
+    Small splits of their files usually see to that. Where they do not, as with large row groups or gzip files,
+    the rows are dealt out again, once for all the fits that share them.
+    """
     with default_settings(rows.sparkSession, SPLIT_SETTINGS):
-        return materialize(rows)
+        stored = materialize(rows)
+    sizes = _sizes(stored)
+    if sizes.largest_part <= MAX_TASK_ROWS:
+        return stored
+    parts = max(_least_tasks(stored, sizes), math.ceil(sizes.examples / MAX_TASK_ROWS))
+    in_turn = (_row_no() + F.spark_partition_id()) % parts
+    return materialize(stored.withColumn("_part", in_turn.cast("int")).repartitionById(parts, "_part").drop("_part"))
 
 
 def fit_examples(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RedemptionModel:
@@ -99,14 +109,22 @@ def _totals(examples: DataFrame) -> Row:
     copies = F.col("copies")
     amounts = {"rows": copies, "positives": F.when(is_redeemed(), copies), "squared_copies": copies**2}
     has_spread = [(F.min(name) < F.max(name)) & is_finite(F.var_pop(name) * F.sum(copies)) for name in NUMERIC_FEATURES]
-    # The lower 33 bits of this id number the rows of each partition.
-    numbered = examples.withColumn("_row_no", F.monotonically_increasing_id() % 2**33 + 1)
-    return numbered.agg(
-        F.count("*").alias("examples"),
-        F.max("_row_no").alias("largest_part"),
+    return _sizes(
+        examples,
         *(F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()),
         F.array(*has_spread).alias("measurable"),
-    ).first()
+    )
+
+
+def _sizes(examples: DataFrame, *more: Column) -> Row:
+    """The number of ``examples``, that in their ``largest_part``, and any ``more`` aggregates, from one pass."""
+    largest = F.coalesce(F.max("_row_no"), F.lit(0)).alias("largest_part")
+    return examples.withColumn("_row_no", _row_no()).agg(F.count("*").alias("examples"), largest, *more).first()
+
+
+def _row_no() -> Column:
+    """The lower 33 bits of this id number the rows of each partition."""
+    return F.monotonically_increasing_id() % 2**33 + 1
 
 
 def _only_measurable(examples: DataFrame, encoding: Encoding, measurable: list[bool]) -> DataFrame:
@@ -123,14 +141,13 @@ def _only_measurable(examples: DataFrame, encoding: Encoding, measurable: list[b
 
 
 def _deal(vectors: DataFrame, totals: Row) -> tuple[DataFrame, int]:
-    """The vectors in tasks of at most about ``MAX_TASK_ROWS``, and the number of those.
-
-    Stored parts are put together as they are. Only if one is too large by itself are the rows shuffled.
-    """
-    tasks = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(totals.examples / MIN_TASK_ROWS))
-    if totals.largest_part > MAX_TASK_ROWS:
-        tasks = max(tasks, math.ceil(totals.examples / MAX_TASK_ROWS))
-        return materialize(vectors.repartition(tasks, F.monotonically_increasing_id())), tasks
+    """The stored parts put together into tasks of at most about ``MAX_TASK_ROWS``, and the number of those."""
+    tasks = _least_tasks(vectors, totals)
     if totals.examples > MAX_TASK_ROWS:
-        tasks = max(tasks, math.ceil(vectors.rdd.getNumPartitions() / (MAX_TASK_ROWS // totals.largest_part)))
+        parts_per_task = max(1, MAX_TASK_ROWS // totals.largest_part)
+        tasks = max(tasks, math.ceil(vectors.rdd.getNumPartitions() / parts_per_task))
     return vectors.coalesce(tasks), tasks
+
+
+def _least_tasks(examples: DataFrame, sizes: Row) -> int:
+    return min(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(sizes.examples / MIN_TASK_ROWS))

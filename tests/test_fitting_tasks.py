@@ -8,7 +8,7 @@ from clipledger.model import fitting
 from clipledger.model.features import training_features
 from clipledger.model.logistic import ModelSettings
 from clipledger.model.vectors import Encoding
-from tests.helpers import ledger_frame, tuples
+from tests.helpers import assert_same_rows, ledger_frame, tuples
 
 
 @pytest.mark.parametrize("parts", [1, 7], ids=["one large part", "small parts"])
@@ -28,3 +28,12 @@ def test_no_task_is_overfilled_and_the_model_stays_the_same(spark, monkeypatch,
     assert sum(sizes) == 700 and max(sizes) <= 280
     assert dealt.bucket_weights == pytest.approx(whole.bucket_weights, abs=1e-6)
     assert dealt.term_weights == pytest.approx(whole.term_weights, abs=1e-6)
+
+
+def test_a_file_that_cannot_be_split_is_stored_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_TASK_ROWS", 100)
+    spark.range(700, numPartitions=1).select((F.col("id") % 2).alias("value")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    stored = fitting.store_in_small_parts(rows)
+    assert [count for _, count in tuples(stored.groupBy(F.spark_partition_id()).count())] == [100] * 7
+    assert_same_rows(stored, rows)
