@@ -3,7 +3,7 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -32,6 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from; 0 if they come from elsewhere."""
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    path, uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    targets = (path(uri(name)) for name in rows.inputFiles())
+    return sum(target.getFileSystem(settings).getFileStatus(target).getLen() for target in targets)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _locate(spark, path)

@@ -25,7 +25,7 @@ from clipledger.model.logistic import DEFAULT_SETTINGS, ModelSettings, Redemptio
 from clipledger.model.splitting import count_by_side
 from clipledger.operators.roc import exact_auc, score_counts
 from clipledger.operators.skew import copies_of
-from clipledger.session import run_together
+from clipledger.session import run_together, shuffles_sized_for
 from clipledger.sources.schemas import ID_COLUMNS, RECEIPT_KEY
 
 PENALTIES = ("0.001", "0.01", "0.1", "1")
@@ -56,7 +56,8 @@ def auc_per_coupon(scored: DataFrame) -> DataFrame:
 
 def split_examples(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stored examples with their random ``side``. Identical rows on one side become one weighted example."""
-    return store_examples(count_by_side(features), settings.encoding, "side")
+    with shuffles_sized_for(features):
+        return store_examples(count_by_side(features), settings.encoding, "side")
 
 
 def validate(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:

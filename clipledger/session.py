@@ -6,12 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clipledger.files import input_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -21,6 +23,9 @@ SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTrackin
 # So many ledger rows can be sorted or grouped in a few hundred megabytes.
 TASK_ROWS = 1_000_000
 
+# What a ledger row takes, roughly, in a Parquet or gzip file.
+FILE_BYTES_PER_ROW = 10
+
 Result = TypeVar("Result")
 
 
@@ -88,6 +93,21 @@ def tasks_for(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / TASK_ROWS))
 
 
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which Spark's own shuffles get a task for about every ``TASK_ROWS`` in the files behind ``rows``.
+
+    Unlike repartitioning, this lets a grouping add up a busy key before the shuffle. The estimate takes no scan,
+    and where it is too high Spark merges the small tasks again.
+    """
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), math.ceil(input_bytes(rows) / FILE_BYTES_PER_ROW / TASK_ROWS))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return default_settings(spark, settings)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, as a single gzip file does.
 
