@@ -19,6 +19,9 @@ from clipledger.sources.schemas import HEADER_NAMES, NULL_MARKER, OFFLINE_COLUMN
 
 OPEN_FILES_PER_TASK = 64
 
+# A file that is gzipped, or may have line breaks within its cells, can only be read whole by one task.
+ROWS_PER_LEDGER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class Output:
@@ -49,13 +52,16 @@ def write_report(lines: DataFrame, path: str, length: int) -> Output:
     return Output(path, spark.read.text(path))
 
 
-def write_csv(rows: DataFrame, folder: str, *, null_marker: str = "", compression: str = "none") -> Output:
+def write_csv(
+    rows: DataFrame, folder: str, *, null_marker: str = "", compression: str = "none", rows_per_file: int | None = None
+) -> Output:
     """Write CSV part files, each under a header of the capitalised column names.
 
     Values are quoted where needed and never trimmed, and an empty string stays distinct from a null.
     """
     titled = rows.toDF(*(HEADER_NAMES.get(column, column.capitalize()) for column in rows.columns))
-    titled.write.mode("overwrite").csv(
+    writer = titled.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else titled.write
+    writer.mode("overwrite").csv(
         folder,
         header=True,
         nullValue=null_marker,
@@ -73,7 +79,7 @@ def write_csv(rows: DataFrame, folder: str, *, null_marker: str = "", compressio
 def write_offline_csv(ledger: DataFrame, folder: str, *, compression: str = "gzip") -> Output:
     """Write in-store rows in the exchange format. Rows without ``date_used`` give files without ``Date``."""
     rows = ledger.select(*(column for column in OFFLINE_COLUMNS if column in ledger.columns))
-    return write_csv(rows, folder, null_marker=NULL_MARKER, compression=compression)
+    return write_csv(rows, folder, null_marker=NULL_MARKER, compression=compression, rows_per_file=ROWS_PER_LEDGER_FILE)
 
 
 def write_table(rows: DataFrame, folder: str, *, partition_by: str | None = None) -> Output:
