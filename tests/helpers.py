@@ -99,7 +99,9 @@ def stages_of(spark, action):
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    return [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
