receipt_late_upsert: match reports to bookings once per merge

Symptom: A merge scanned the reports twice and set up their lookup in the ledger twice; with too many reports to broadcast, each lookup scanned the named days repeatedly.
Evidence: Storing 5 million bookings, merging 250,000 reports and returning the ledger read 16,546,071 rows in 27 stages and shuffled 382 MB.
Fix: One pass over the reports feeds the merge and the quarantine. One lookup serves both the search for news and the rewrite, and stores the bookings that pass its Bloom filter instead of finding them again.
Effect: at 1 GB of input CPU 986 -> 875 s, shuffle 4.16 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 2.86 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3692 -> 3560 s, shuffle 25.80 -> 25.51 GB, spill 0.00 -> 0.00 GB, read 30.28 -> 18.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1075 -> 868 s, shuffle 4.05 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -38,20 +38,25 @@ class StoredLedger:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of late reports."""
-        unnamed = updates.where(~corrections.names_a_receipt()).distinct()
+        reports = materialize(corrections.latest_reports(updates, keep_unnamed=True).drop("reports"))
+        winners = reports.where(corrections.names_a_receipt())
+        unnamed = reports.where(~corrections.names_a_receipt()).hint("rebalance")
         with self._store.transaction():
-            run_together(self._store.spark, lambda: self._revise(updates), lambda: self.quarantine.upsert(unnamed))
+            run_together(self._store.spark, lambda: self._revise(winners), lambda: self.quarantine.upsert(unnamed))
 
     def read(self) -> DataFrame:
         """The current ledger, with the ``update_id`` of the report that each row took, if any."""
         return self._rows.read().select(*OFFLINE_COLUMNS, "update_id")
 
-    def _revise(self, updates: DataFrame) -> None:
-        """One probe of the named days finds both the reports that are news and those that add a receipt."""
-        winners = materialize(corrections.latest_reports(updates))
-        news = materialize(corrections.unapplied_reports(winners, self._rows.read(self._rows.partitions_of(winners))))
-        if days := self._rows.partitions_of(news):
-            self._rows.replace_partitions(corrections.revised_bookings(self._rows.read(days), news))
+    def _revise(self, winners: DataFrame) -> None:
+        """One lookup over the named days finds the reports that are news, and serves the rewrite if all days change."""
+        named_days = self._rows.partitions_of(winners)
+        bookings = corrections.with_reports(self._rows.read(named_days), winners)
+        news = materialize(corrections.unapplied_reports(winners, bookings))
+        if changed_days := self._rows.partitions_of(news):
+            if changed_days != named_days:
+                bookings = corrections.with_reports(self._rows.read(changed_days), news)
+            self._rows.replace_partitions(corrections.revised_bookings(bookings, news))
 
 
 class StoredTimeCounts:

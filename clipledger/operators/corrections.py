@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipledger.functions.days import MONTH_PARTS, in_month_part, month_of
 from clipledger.functions.parsing import parse_day
-from clipledger.operators.events import receipts
+from clipledger.operators.events import having, receipts
 from clipledger.operators.skew import look_up_few
 from clipledger.session import materialize
 from clipledger.sources.schemas import RECEIPT_KEY, RECEIPT_STATE
@@ -32,32 +32,45 @@ def within_days_of(rows: DataFrame, partners: DataFrame) -> DataFrame:
     return rows.where(F.col("date_received").between(first, last))
 
 
-def latest_reports(updates: DataFrame) -> DataFrame:
-    """The winning report of each receipt and the number of its ``reports`` rows, from a batch or a stream."""
-    return (
-        updates.where(names_a_receipt())
-        .groupBy(*RECEIPT_KEY)
-        .agg(F.max(F.struct(*REPORT_FIELDS)).alias("winner"), F.count("*").alias("reports"))
-        .select(*RECEIPT_KEY, "winner.*", "reports")
-    )
+def latest_reports(updates: DataFrame, *, keep_unnamed: bool = False) -> DataFrame:
+    """The winning report of each receipt and the number of its ``reports`` rows, from a batch or a stream.
+
+    With ``keep_unnamed``, the same pass also gives each distinct report that names no receipt.
+    """
+    if keep_unnamed:
+        groups = updates.groupBy(*RECEIPT_KEY, F.when(~names_a_receipt(), F.struct(*REPORT_FIELDS)))
+    else:
+        groups = updates.where(names_a_receipt()).groupBy(*RECEIPT_KEY)
+    latest = groups.agg(F.max(F.struct(*REPORT_FIELDS)).alias("winner"), F.count("*").alias("reports"))
+    return latest.select(*RECEIPT_KEY, "winner.*", "reports")
+
+
+def with_reports(bookings: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add to stored ``bookings`` the ``report`` that the stored ``winners`` have on their receipt; null without one.
+
+    ``bookings`` are ledger rows with the ``REPORT_ORDER`` of the report that they last took, if any.
+    """
+    return look_up_few(bookings, winners.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report")), RECEIPT_KEY)
 
 
 def unapplied_reports(winners: DataFrame, bookings: DataFrame) -> DataFrame:
     """The stored ``winners`` that would change the ledger, each with the number of its ``bookings`` or null.
 
-    ``bookings`` are ledger rows with the ``REPORT_ORDER`` of the report that they last took, if any.
+    ``bookings`` are rows of ``with_reports`` for these winners.
     """
     order = F.struct(*REPORT_ORDER)
-    probed = _with_bookings(winners, bookings.withColumn("taken", order), F.max("taken").alias("taken"))
+    matches = within_days_of(bookings, winners).select("report.update_id", order.alias("taken"))
+    probed = _with_bookings(winners, having(matches, "update_id"), F.max("taken").alias("taken"))
     return probed.where(order > _order_of(F.col("taken"))).drop("taken")
 
 
 def revised_bookings(bookings: DataFrame, reports: DataFrame) -> DataFrame:
-    """The ``bookings`` in the state that stored ``unapplied_reports`` give them, and a new one where there was none."""
-    states = reports.select(*RECEIPT_KEY, F.struct(*REPORT_FIELDS).alias("report"))
-    revisions = {name: F.nvl2("report", F.col("report")[name], name) for name in REPORT_FIELDS}
-    revised = look_up_few(bookings, states, RECEIPT_KEY).withColumns(revisions).select(*bookings.columns)
-    return revised.unionByName(reports.where(F.col("bookings").isNull()).select(*bookings.columns))
+    """Rows of ``with_reports`` in their latest state, and a new one for stored ``unapplied_reports`` that had none."""
+    report = F.col("report")
+    is_newer = report.isNotNull() & (_order_of(report) > F.struct(*REPORT_ORDER))
+    revisions = {name: F.when(is_newer, report[name]).otherwise(F.col(name)) for name in REPORT_FIELDS}
+    revised = bookings.withColumns(revisions).drop("report")
+    return revised.unionByName(reports.where(F.col("bookings").isNull()).select(*revised.columns))
 
 
 def superseding_reports(winners: DataFrame, applied: DataFrame) -> DataFrame:
@@ -85,13 +98,15 @@ def time_count_changes(ledger: DataFrame, reports: DataFrame) -> DataFrame:
         return F.sum(bookings * uses(F.col("date_used"), part) - before).alias(f"{part}_uses")
 
     booked_uses = [F.sum(uses(F.col("date_used"), part)).alias(part) for part in MONTH_PARTS]
-    return _with_bookings(reports, ledger, *booked_uses).groupBy("coupon_id").agg(*map(change, MONTH_PARTS))
+    booked = _with_bookings(reports, _reported_rows(ledger, reports), *booked_uses)
+    return booked.groupBy("coupon_id").agg(*map(change, MONTH_PARTS))
 
 
 def label_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """Per month of receipt, how many 15-day labels the late reports overturn, and how many receipts they add."""
     reports = materialize(receipts(latest_reports(updates)))
-    compared = _with_bookings(reports, receipts(ledger), F.count_if("redeemed").alias("booked_redeemed"))
+    matches = _reported_rows(receipts(ledger), reports)
+    compared = _with_bookings(reports, matches, F.count_if("redeemed").alias("booked_redeemed"))
     bookings, booked_redeemed, redeemed = F.col("bookings"), F.col("booked_redeemed"), F.col("redeemed")
     return (
         compared.fillna(0, ["bookings", "booked_redeemed"])
@@ -110,9 +125,13 @@ def _order_of(report: Column) -> Column:
     return F.struct(*(report[name].alias(name) for name in REPORT_ORDER))
 
 
-def _with_bookings(reports: DataFrame, ledger: DataFrame, *aggregates: Column) -> DataFrame:
-    """Add to stored reports, one per receipt, the number of its ``bookings`` and their aggregates; null without any."""
+def _reported_rows(ledger: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ledger rows that stored reports, one per receipt, name; each with the ``update_id`` of its report."""
     keyed = within_days_of(ledger, reports).where(names_a_receipt()).drop("update_id")
-    matched = look_up_few(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
-    booked = matched.groupBy("update_id").agg(F.count("*").alias("bookings"), *aggregates)
+    return look_up_few(keyed, reports.select(*RECEIPT_KEY, "update_id"), RECEIPT_KEY, "inner")
+
+
+def _with_bookings(reports: DataFrame, matches: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add to each report the number of its ``bookings`` among ``matches``, and their aggregates; null without any."""
+    booked = matches.groupBy("update_id").agg(F.count("*").alias("bookings"), *aggregates)
     return reports.join(booked, "update_id", "left")

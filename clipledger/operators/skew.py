@@ -55,7 +55,8 @@ def look_up_few(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """Like ``look_up``, for stored ``rows`` of which few have a match.
 
     If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows that
-    pass it are shuffled and joined; the others cannot have a match.
+    pass it are shuffled and joined; the others cannot have a match. A left join stores those that pass, so it
+    scans ``rows`` again only for the others, and not at all where only its matches are used.
     """
     key = list(key)
     if _may_broadcast(lookup, MAX_BROADCAST_BYTES):
@@ -68,9 +69,10 @@ def look_up_few(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     words = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    found = look_up(probed.where(passes).select(*rows.columns), lookup, key, how)
+    candidates = probed.where(passes).select(*rows.columns)
     if how == "inner":
-        return found
+        return look_up(candidates, lookup, key, how)
+    found = look_up(materialize(candidates), lookup, key, how)
     return found.unionByName(probed.where(~passes).select(*rows.columns), allowMissingColumns=True)
 
 
